@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
-from commentlens.operators.partitioning import task_count
+from commentlens.operators.partitioning import task_count, with_costly_column
 from commentlens.operators.selection import first_rows
 from commentlens.session import side_by_side
 from commentlens.sources.tables import union_sources
@@ -86,8 +86,7 @@ def _describe(model: LDAModel, documents: DataFrame, vocabulary: DataFrame) -> D
         .agg(F.expr("sort_array(collect_list(struct(weight, term)), false) AS leading"))
     )
     reach = (
-        model.transform(documents)
-        .select("video_id", vector_to_array(F.col("topicDistribution")).alias("mixture"))
+        with_costly_column(model.transform(documents), "mixture", vector_to_array(F.col("topicDistribution")))
         .selectExpr("*", "posexplode(mixture) AS (topic, share)")
         .groupBy("topic")
         .agg(

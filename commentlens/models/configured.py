@@ -22,7 +22,12 @@ _SCREEN_CONTEXT_TOKENS = 1024
 def screen_model(spark: SparkSession) -> HostedModel:
     """The small chat model named in ``SCREEN_MODEL``, or the rehearsal engine."""
     name = _model_name(spark, SCREEN_MODEL)
-    return HostedModel(VllmEngine(name, max_model_len=_SCREEN_CONTEXT_TOKENS) if name else RehearsalEngine())
+    return hosted_screen_model(name) if name else HostedModel(RehearsalEngine())
+
+
+def hosted_screen_model(name: str) -> HostedModel:
+    """A chat model with just the context that a screening prompt needs, which leaves room for larger batches."""
+    return HostedModel(VllmEngine(name, max_model_len=_SCREEN_CONTEXT_TOKENS))
 
 
 def label_model(spark: SparkSession) -> HostedModel:

@@ -20,21 +20,18 @@ COMMENTS_PER_PROMPT = 5
 PROMPTS_PER_SAVE = 100
 ANSWER_COLUMNS = (*LABELS, "parse_status", "raw_output")
 
-# Several lanes per task even out the tasks' loads.
-_LANES_PER_TASK = 8
-
 
 def pack_batches(rows: DataFrame, size: int = COMMENTS_PER_PROMPT) -> DataFrame:
     """Gather whole rows into lists ``members`` of up to ``size``, in one shuffle and without a global order.
 
-    Rows are hashed into lanes by their unique ``row_no``, and only the last batch of a lane can be short. A task
-    that is run again builds the same batches.
+    Rows are hashed by their unique ``row_no`` into one lane per task, and only the last batch of a lane can be short.
+    A task that is run again builds the same batches.
     """
     n_tasks = task_count(rows)
-    lane = F.pmod(F.xxhash64("row_no"), F.lit(n_tasks * _LANES_PER_TASK))
+    lane = F.pmod(F.hash("row_no"), F.lit(n_tasks))
     return (
         rows.select(F.struct("*").alias("member"), lane.alias("lane"))
-        .repartition(n_tasks, "lane")
+        .repartitionById(n_tasks, "lane")
         .withColumn("position", F.row_number().over(Window.partitionBy("lane").orderBy("member.row_no")))
         .groupBy("lane", F.expr(f"(position - 1) div {size:d}"))
         .agg(_in_order("member", "position").alias("members"))

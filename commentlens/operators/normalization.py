@@ -49,7 +49,8 @@ def normalize(
     rows = _with_plain_words(comments.where(language.isin(*LANGUAGES))).withColumn("_words", kept)
     if lemmas is not None:
         rows = lemmatize(rows, "_words", lemmas, where=is_english)
-    return rows.select(*comments.columns, F.array_join("_words", " ").alias("normalized_text"), "extracted_domains")
+    joined = with_costly_column(rows, "normalized_text", F.array_join("_words", " "))
+    return joined.select(*comments.columns, "normalized_text", "extracted_domains")
 
 
 def _with_plain_words(comments: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def sample_rows(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:
         .orderBy("_wait", "_content")
         .limit(n)
     )
-    return marked.join(F.broadcast(drawn), "_content").dropDuplicates(["_content", "_copy"]).select(*rows.columns)
+    return marked.join(F.broadcast(drawn), "_content").distinct().select(*rows.columns)
 
 
 def sample_per_group(rows: DataFrame, key: str, identity: str, n: int, seed: int = 0) -> DataFrame:

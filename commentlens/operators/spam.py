@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.text import extract_domains, lowercase, may_mention_domain
 from commentlens.operators.catalog import attach_metadata
 from commentlens.operators.graphs import connected_components
-from commentlens.operators.partitioning import lookup_join, reuse
+from commentlens.operators.partitioning import lookup_join, reuse, with_costly_column
 from commentlens.operators.screening import attach_verdicts
 from commentlens.sources.workspace import materialize
 
@@ -17,7 +17,7 @@ def domain_mentions(comments: DataFrame) -> DataFrame:
     """One row per comment row and ``domain_name`` in it, without a leading ``www.``, and the row's least domain."""
     lowered = comments.withColumn("text", lowercase("text")).where(may_mention_domain("text"))
     hosts = F.transform(extract_domains("text"), lambda domain: F.regexp_replace(domain, r"\Awww\.", ""))
-    return lowered.withColumn("domains", F.array_distinct(hosts)).selectExpr(
+    return with_costly_column(lowered, "domains", F.array_distinct(hosts)).selectExpr(
         "row_no", "comment_id", "video_id", "explode(domains) AS domain_name", "array_min(domains) AS least_domain"
     )
 

@@ -19,7 +19,7 @@ from commentlens.sources.workspace import materialize
 def corpus_vocabulary(normalized: DataFrame) -> DataFrame:
     """Every term of ``normalized_text`` per language, with its uses and the rows and videos that hold it."""
     return (
-        normalized.select("source_lang", "video_id", F.sort_array(split_words("normalized_text")).alias("terms"))
+        with_costly_column(normalized, "terms", F.sort_array(split_words("normalized_text")))
         .selectExpr("*", "posexplode(terms) AS (index, term)")
         .selectExpr("*", "NOT term <=> get(terms, index - 1) AS is_first_use")
         .groupBy("source_lang", "term")
@@ -66,8 +66,7 @@ def suggest_cue_terms(
 def frequent_phrases(comments: DataFrame, ignored: Set[str], support: float = 0.002) -> DataFrame:
     """Per language, the common pairs of consecutive words of which neither is ``ignored``; see ``frequent_items``."""
     phrases = (
-        spread(comments)
-        .select("source_lang", letter_words("text").alias("words"))
+        with_costly_column(spread(comments), "words", letter_words("text"))
         .selectExpr("*", "posexplode(words) AS (index, word)")
         .selectExpr("source_lang", "word", "get(words, index + 1) AS next_word")
         .where(f"next_word IS NOT NULL AND NOT {sql_in('word', ignored)} AND NOT {sql_in('next_word', ignored)}")

@@ -3,3 +3,33 @@
 A query that saves tables writes them to a new folder under ``spark.checkpoint.dir``. To choose the paths yourself,
 call the job that it wraps. The ``*_sql`` modules state the same results in DuckDB's SQL, as an independent test.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "collection",
+    "screening",
+    "labeling",
+    "replies",
+    "corpus",
+    "exploration",
+    "topics",
+    "reports",
+    "streams",
+    "learning",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in ``AREAS``."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for name, member in vars(module).items()
+        if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__
+    }

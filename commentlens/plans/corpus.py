@@ -11,6 +11,7 @@ from commentlens.models.base import LanguageDetector
 from commentlens.models.detectors import StopWordDetector
 from commentlens.operators import exports, language, normalization, sketches, transcripts, vocabulary
 from commentlens.operators.partitioning import spread
+from commentlens.plans.inputs import normalized_comments
 from commentlens.sources.dataset import load, load_stop_words
 from commentlens.sources.tables import union_sources
 from commentlens.sources.word_lists import in_any_language
@@ -32,12 +33,6 @@ def normalize_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalize_portuguese(comments, load_stop_words(spark, data_dir)).select(*_NORMALIZED_COLUMNS)
 
 
-def normalized_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both collections, each normalised by its own rules."""
-    comments, lemmas = spread(load(spark, data_dir, "raw_comments")), load(spark, data_dir, "lemmas")
-    return normalization.normalize(comments, F.col("source_lang"), load_stop_words(spark, data_dir), lemmas)
-
-
 def detect_language(spark: SparkSession, data_dir: str, detector: LanguageDetector | None = None) -> DataFrame:
     """The language of every comment, by its stop words or by a ``detector`` of your own."""
     detector = detector or StopWordDetector(load_stop_words(spark, data_dir))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from commentlens.jobs.classify import classify
 from commentlens.jobs.settings import CUE_TERMS_PREFIX, LabelSettings
 from commentlens.models import configured
-from commentlens.models.offline import CueTermModel
 from commentlens.operators import labeling, progress, transcripts
 from commentlens.operators.answers import LABELS
 from commentlens.operators.selection import pending_rows, top_comments
+from commentlens.plans.inputs import offline_model
 from commentlens.session import apply_defaults
 from commentlens.sources import files
 from commentlens.sources.dataset import load, save, table_path
@@ -113,10 +113,6 @@ def inference_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.inference_budget(comments, labels, load(spark, data_dir, "transcripts"))
 
 
-def offline_model(spark: SparkSession, data_dir: str) -> CueTermModel:
-    return CueTermModel(load(spark, data_dir, "cue_terms"))
-
-
 def _offline_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {
         "input_file": table_path(data_dir, "raw_comments"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.learning import classifiers, themes
-from commentlens.plans.corpus import normalized_comments
+from commentlens.plans.inputs import normalized_comments
 from commentlens.sources.dataset import load, load_guide
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.models.offline import StoredReplies
 from commentlens.operators.answers import LABELS
-from commentlens.plans.labeling import offline_model
+from commentlens.plans.inputs import offline_model
 from commentlens.session import apply_defaults
 from commentlens.sources.dataset import SCHEMAS, load, table_path
 from commentlens.sources.tables import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.operators import agreement, topics, validation, vocabulary
-from commentlens.plans.labeling import offline_model
+from commentlens.plans.inputs import offline_model
 from commentlens.sources.dataset import load, load_guide, load_stop_words
 from commentlens.sources.word_lists import fetch, in_any_language
 
