@@ -8,14 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from commentlens.jobs.classify import classify
+from commentlens.jobs.classify import classify, retry_failed
 from commentlens.jobs.explore import explore, headline_figures
 from commentlens.jobs.profile import profile_corpus
 from commentlens.jobs.report import REPORT_VIDEOS, report_from_files
 from commentlens.jobs.screen import screen_sources
 from commentlens.jobs.settings import LabelSettings
-from commentlens.models.configured import hosted_screen_model
 from commentlens.models.detectors import StopWordDetector
+from commentlens.models.engines import VllmEngine
+from commentlens.models.hosted import HostedModel
 from commentlens.models.offline import StoredReplies
 from commentlens.operators.normalization import LANGUAGES
 from commentlens.plans import all_queries
@@ -37,15 +38,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drop short comments and spam from CSV files, and save the rest."""
-    model = StoredReplies(read_table(spark, options.replies)) if options.replies else hosted_screen_model(options.model)
-    clean = screen_sources(spark, options.sources, options.output, model, options.run_id)
+    if options.replies:
+        model = StoredReplies(read_table(spark, options.replies, ["comment_id", "reply"]))
+    else:
+        model = HostedModel(VllmEngine(options.model))
+    clean = screen_sources(spark, options.sources, options.output, model, options.run_id, options.max_chars)
     print(f"{clean.count()} clean comments are in {options.output}.")
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Label each video's most-liked comments, resuming from an earlier run."""
     settings = LabelSettings.from_file(spark, options.settings)
-    print(f"{classify(spark, settings).count()} labelled comments are in {settings.output_file}.")
+    labels = retry_failed(spark, settings) if options.retry_failed else classify(spark, settings)
+    print(f"{labels.count()} labelled comments are in {settings.output_file}.")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,11 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("sources", nargs="+", type=_source, metavar="LANG=PATH")
     screen.add_argument("--output", required=True)
     screen.add_argument("--run-id", help="skip the work if the output was written under this id")
+    screen.add_argument("--max-chars", type=int, help="show the model only this much of each comment")
     judge = screen.add_mutually_exclusive_group(required=True)
     judge.add_argument("--model", help="a small chat model for vLLM")
     judge.add_argument("--replies", help="a table of comment_id and reply, in place of a model")
 
-    command("classify", _classify).add_argument("settings", help="a YAML or JSON file")
+    label = command("classify", _classify)
+    label.add_argument("settings", help="a YAML or JSON file")
+    label.add_argument("--retry-failed", action="store_true", help="only ask again about the output's failed rows")
 
     report = command("report", _report)
     report.add_argument("labels")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.text import or_empty
 
-# The screening model has a small context, so its prompt quotes this much of a comment.
+# How much of a comment a prompt for an outside screening service quotes, to fit a small model's context.
 SCREEN_PROMPT_CHARS = 400
 
 

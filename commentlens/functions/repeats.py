@@ -11,6 +11,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Hashable, Iterable, Iterator
 from itertools import accumulate
+from operator import eq
 
 # The shortest phrase without a line feed that is followed by white space and by itself, once or more.
 REPEAT = re.compile(r"\b([^\n]+?)(?:\s+\1\b)+")
@@ -25,6 +26,8 @@ _LONG_PHRASE = 12
 
 def collapse(text: str) -> str:
     """Replace every repeat by its first copy, in one pass from left to right."""
+    if not _may_repeat(text):
+        return text
     kept, done = [], 0
     index = _PhraseIndex(text)
     for start in index.candidates():
@@ -35,6 +38,16 @@ def collapse(text: str) -> str:
     return "".join(kept) + text[done:]
 
 
+def _may_repeat(text: str) -> bool:
+    """A quick test that clears most short texts: no token is doubled, and no pair of tokens comes twice."""
+    tokens = text.split()
+    if not "".join(tokens).isalnum():
+        tokens = _TOKEN.findall(text)
+    following = tokens[1:]
+    has_equal_pairs = len(set(zip(tokens, following))) < len(following)
+    return has_equal_pairs or any(map(eq, tokens, following)) or bool(_WIDE_GAP.search(text))
+
+
 class _PhraseIndex:
     """Where in one text a repeat can start. Token ``k`` spans ``edges[2k + 1]`` to ``edges[2k + 2]``."""
 
@@ -43,15 +56,13 @@ class _PhraseIndex:
         self.text = text
         self.tokens = tokens = pieces[1::2]
         self.wide_gaps = {gap.start(): gap.end() for gap in _WIDE_GAP.finditer(text)}
-        self.first_token_at: dict[int, int] = {}
-        if len(set(tokens)) == len(tokens):
-            return
         self.edges = [0, *accumulate(map(len, pieces))]
         self.line_starts = [k for k, gap in enumerate(pieces[::2]) if "\n" in gap] + [len(tokens)]
         self.next_token = _next_occurrence(tokens)
         self.next_long_phrase = _next_occurrence(zip(*(tokens[shift:] for shift in range(_LONG_PHRASE))))
-        for first in self.next_token:
-            if any(self._copies(first)):
+        self.first_token_at: dict[int, int] = {}
+        for first, second in self.next_token.items():
+            if (second - first < _LONG_PHRASE or first in self.next_long_phrase) and any(self._copies(first)):
                 self.first_token_at[self.edges[2 * first]] = self.first_token_at[self.edges[2 * first + 1]] = first
 
     def candidates(self) -> list[int]:

@@ -12,7 +12,7 @@ from commentlens.jobs.settings import LabelSettings
 from commentlens.models.base import Model
 from commentlens.operators.labeling import classify_comments, no_labels
 from commentlens.operators.selection import limit_rows, pending_rows, top_comments
-from commentlens.sources.tables import SavedTable, read_table, require_columns, with_row_no
+from commentlens.sources.tables import SavedTable, read_table, require_columns, union_sources, with_row_no
 from commentlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,8 @@ def classify(spark: SparkSession, settings: LabelSettings, model: Model | None =
     """Label the top comments that the output lacks, append them to it save by save, and return the whole output.
 
     The top comments are chosen before the finished ones are taken out, so a rerun adds nothing. A row whose reply
-    was unreadable counts as finished. ``model`` takes the place of the one in the settings, which is not loaded
-    unless something is pending.
+    was unreadable counts as finished; see ``retry_failed``. ``model`` takes the place of the one in the settings,
+    which is not loaded unless something is pending.
     """
     comments = with_row_no(read_table(spark, settings.input_file, ["comment_id", "video_id", "text", "like_count"]))
     task = settings.task(spark)
@@ -46,6 +46,23 @@ def classify(spark: SparkSession, settings: LabelSettings, model: Model | None =
     return output.read()
 
 
+def retry_failed(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
+    """Ask again about the output's failed rows, one per prompt, and replace the table by the repaired one.
+
+    One awkward comment spoils the reply for its whole batch, and at temperature 0 the same batch would fail again.
+    """
+    output = SavedTable(spark, settings.output_file)
+    labels = read_table(spark, settings.output_file, ["row_no", "text", "raw_output"])
+    has_failed = F.isnotnull("raw_output")
+    if "parse_status" in labels.columns:
+        has_failed |= F.expr("coalesce(parse_status <> 'ok', false)")
+    failed = labels.where(has_failed)
+    if failed.isEmpty():
+        return labels
+    retried = classify_comments(failed, model or settings.model(spark), settings.task(spark), batch_size=1)
+    return output.replace(union_sources([labels.where(~has_failed), retried]))
+
+
 def _split_into_saves(pending: DataFrame, n_saves: int) -> list[DataFrame]:
     """All rows of a comment share a save. Otherwise a restart would take its unsaved rows for finished."""
     if n_saves == 1:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
-from commentlens.operators.partitioning import task_count, with_costly_column
+from commentlens.operators.partitioning import with_costly_column
 from commentlens.operators.selection import first_rows
 from commentlens.session import side_by_side
+from commentlens.sources.sizes import task_count
 from commentlens.sources.tables import union_sources
 from commentlens.sources.workspace import materialize
 
@@ -65,8 +66,8 @@ def _vocabulary(uses: DataFrame, n_videos: int) -> DataFrame:
 
 def _documents(uses: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
     """One sparse vector per video. Spark has no expression that builds one, but it reads them from JSON."""
-    sparse = f"struct(struct(0 AS type, {n_terms} AS size, entries.index AS indices, entries.amount AS values) AS vector)"
-    vector = F.from_json(F.to_json(F.expr(sparse)), StructType([StructField("vector", VectorUDT())]))["vector"]
+    sparse = f"struct(0 AS type, {n_terms} AS size, entries.index AS indices, entries.amount AS values) AS vector"
+    vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType([StructField("vector", VectorUDT())])).vector
     return (
         uses.join(F.broadcast(vocabulary), "term")
         .repartition(task_count(uses), "video_id")

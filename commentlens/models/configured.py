@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import SparkSession
 
 from commentlens.models.detectors import FastTextIdentifier, PretrainedDetector, StopWordDetector
-from commentlens.models.engines import RehearsalEngine, VllmEngine
+from commentlens.models.engines import VllmEngine
 from commentlens.models.hosted import HostedModel
+from commentlens.models.rehearsal import RehearsalEngine
 
 log = logging.getLogger(__name__)
 
@@ -16,24 +17,15 @@ SCREEN_MODEL = "spark.commentlens.screenModel"
 LABEL_MODEL = "spark.commentlens.labelModel"
 LANGUAGE_MODEL = "spark.commentlens.languageModel"
 
-_SCREEN_CONTEXT_TOKENS = 1024
-
 
 def screen_model(spark: SparkSession) -> HostedModel:
     """The small chat model named in ``SCREEN_MODEL``, or the rehearsal engine."""
-    name = _model_name(spark, SCREEN_MODEL)
-    return hosted_screen_model(name) if name else HostedModel(RehearsalEngine())
-
-
-def hosted_screen_model(name: str) -> HostedModel:
-    """A chat model with just the context that a screening prompt needs, which leaves room for larger batches."""
-    return HostedModel(VllmEngine(name, max_model_len=_SCREEN_CONTEXT_TOKENS))
+    return _chat_model(spark, SCREEN_MODEL)
 
 
 def label_model(spark: SparkSession) -> HostedModel:
     """The large chat model named in ``LABEL_MODEL``, or the rehearsal engine."""
-    name = _model_name(spark, LABEL_MODEL)
-    return HostedModel(VllmEngine(name) if name else RehearsalEngine())
+    return _chat_model(spark, LABEL_MODEL)
 
 
 def language_detector(spark: SparkSession) -> PretrainedDetector | StopWordDetector:
@@ -42,6 +34,11 @@ def language_detector(spark: SparkSession) -> PretrainedDetector | StopWordDetec
     return PretrainedDetector(FastTextIdentifier(name)) if name else StopWordDetector.bundled()
 
 
+def _chat_model(spark: SparkSession, setting: str) -> HostedModel:
+    name = _model_name(spark, setting)
+    return HostedModel(VllmEngine(name) if name else RehearsalEngine())
+
+
 def _model_name(spark: SparkSession, setting: str) -> str | None:
     name = spark.conf.get(setting, None)
     if not name:

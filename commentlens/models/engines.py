@@ -1,12 +1,8 @@
-"""Engines for ``HostedModel``: a real one on vLLM, and a stand-in for rehearsing a job without accelerators."""
+"""The vLLM engine for ``HostedModel``."""
 
 from __future__ import annotations
 
-import json
-import math
 import os
-import re
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark import TaskContext
@@ -14,10 +10,17 @@ from pyspark import TaskContext
 from commentlens.models.base import Task
 from commentlens.models.hosted import Generate, Reply
 
+TOO_LONG = Reply("The prompt is longer than max_model_len allows.")
+_CHAT_TEMPLATE_TOKENS = 64
+
 
 @dataclass(frozen=True)
 class VllmEngine:
-    """A chat model run by vLLM at temperature 0. ``name`` is its id or path; the executors need ``vllm``."""
+    """A chat model run by vLLM at temperature 0. ``name`` is its id or path; the executors need ``vllm``.
+
+    Equal prompts of a batch are answered once. A prompt beyond the context is neither cut nor allowed to stop the
+    job: it gets the reply ``TOO_LONG``, so its rows are saved as failed and can be retried.
+    """
 
     name: str
     quantization: str | None = None
@@ -40,18 +43,25 @@ class VllmEngine:
             enable_prefix_caching=True,
         )
 
+        def fits(task: Task, message: str) -> bool:
+            prompt = task.instructions + message + task.answer_start
+            room = self.max_model_len - task.max_tokens - _CHAT_TEMPLATE_TOKENS
+            return len(prompt.encode()) <= room or len(runtime.get_tokenizer().encode(prompt)) <= room
+
         def generate(task: Task, messages: list[str]) -> list[Reply]:
+            asked = [message for message in dict.fromkeys(messages) if fits(task, message)]
             greedy = vllm.SamplingParams(
                 temperature=0, max_tokens=task.max_tokens, logprobs=0 if task.kind == "score" else None
             )
-            results = runtime.chat(
-                [_conversation(task, message) for message in messages],
+            results = asked and runtime.chat(
+                [_conversation(task, message) for message in asked],
                 greedy,
                 add_generation_prompt=not task.answer_start,
                 continue_final_message=bool(task.answer_start),
                 use_tqdm=False,
             )
-            return [_reply(result.outputs[0]) for result in results]
+            replies = {message: _reply(result.outputs[0]) for message, result in zip(asked, results)}
+            return [replies.get(message, TOO_LONG) for message in messages]
 
         return generate
 
@@ -72,58 +82,3 @@ def _reply(completion) -> Reply:
         return Reply(completion.text)
     chosen = [choices[token] for token, choices in zip(completion.token_ids, completion.logprobs)]
     return Reply(completion.text, [token.decoded_token for token in chosen], [token.logprob for token in chosen])
-
-
-@dataclass(frozen=True)
-class RehearsalEngine:
-    """Not a language model: a few rules that reply in the right formats, to try a job's plumbing at full size.
-
-    Its labels are crude, and its probabilities say only how much of the text supports them.
-    """
-
-    name: str = "rehearsal-rules"
-
-    def load(self) -> Generate:
-        return lambda task, messages: [_rehearse(task, message) for message in messages]
-
-
-_AI_WORDS = frozenset("agi ai algorithm algoritmo artificial chatbot ia llm neural".split())
-_GENERATED_WORDS = frozenset("deepfake generated gerado sintético synthetic".split())
-_COMMON_WORDS = {
-    "English": frozenset("and is it of that the this to was with you".split()),
-    "Portuguese": frozenset("com da de do e eu não o os que é".split()),
-    "Spanish": frozenset("con el es la las lo los muy pero y yo".split()),
-}
-_LINK = re.compile(r"https?://|\w\w\.[a-z]{3,}\b")
-
-
-def _rehearse(task: Task, message: str) -> Reply:
-    if task.kind == "screen":
-        words = _words(message)
-        language = max(_COMMON_WORDS, key=lambda name: sum(word in _COMMON_WORDS[name] for word in words))
-        sign, verdict = ("a link", "yes") if _LINK.search(message) else ("none", "no")
-        return Reply(f" {sign}\nLanguage: {language}\nSpam: {verdict}")
-    texts = message.split("\n")[1:]
-    if task.kind == "label_each":
-        return Reply(json.dumps([_guess_labels(task, _words(text)) for text in texts]))
-    words = _words(" ".join(texts))
-    labels = _guess_labels(task, words)
-    n_signs = sum(word in _AI_WORDS for word in words)
-    labels["summary"] = f"Mentions {', '.join(labels['keywords']) or 'nothing in particular'}."
-    parts = [f"{n_signs} of {len(words)} words name AI.\n```json\n", f"{json.dumps(labels)}\n```"]
-    support = [math.sqrt(len(words)), n_signs or math.log1p(len(words))]
-    return Reply("".join(parts), parts, [math.log((amount + 1) / (amount + 2)) for amount in support])
-
-
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W\d_]+", text.lower())
-
-
-def _guess_labels(task: Task, words: list[str]) -> dict:
-    long_words = Counter(word for word in words if len(word) > 4)
-    return {
-        "keywords": [word for word, _ in long_words.most_common(5)],
-        "topics": [topic for topic in task.topics if any(word in long_words for word in _words(topic))][:3],
-        "is_ai_related": not _AI_WORDS.isdisjoint(words),
-        "is_ai_generated_content": not _GENERATED_WORDS.isdisjoint(words),
-    }

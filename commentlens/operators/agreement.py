@@ -1,4 +1,4 @@
-"""Check labels against other labels: those of a replacement model, and those of the video itself."""
+"""Check labels against other labels: those of another run or model, and those of the video itself."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.lists import distinct_entries, distinct_lowercase
 from commentlens.functions.literals import sql_string
 from commentlens.models.base import Model
 from commentlens.operators.answers import FLAG_LABELS
@@ -22,7 +23,7 @@ def model_agreement(comments: DataFrame, model: Model, guide: Sequence[str]) ->
     saved = comments.select("row_no", "text", F.struct("topics", *FLAG_LABELS).alias("saved"))
     tables = [_confusion("flag", flag, f"saved.{flag}", flag) for flag in FLAG_LABELS]
     for topic in guide:
-        old, new = (f"array_contains(array_compact({side}), {sql_string(topic)})" for side in ("saved.topics", "topics"))
+        old, new = (f"array_position({side}, {sql_string(topic)}) > 0" for side in ("saved.topics", "topics"))
         tables.append(_confusion("topic", topic, old, new))
     return (
         classify_comments(saved, model)
@@ -40,19 +41,55 @@ def model_agreement(comments: DataFrame, model: Model, guide: Sequence[str]) ->
 
 def _confusion(kind: str, name: str, saved: str, new: str) -> str:
     return f"""struct('{kind}' AS kind, {sql_string(name)} AS label_name,
-                      count_if({saved} AND {new}) AS n_both, count_if({saved} AND NOT {new}) AS n_saved_only,
-                      count_if(NOT {saved} AND {new}) AS n_new_only, count_if(NOT {saved} AND NOT {new}) AS n_neither)"""
+                      count_if({saved} AND {new}) AS n_both,
+                      count_if({saved} AND NOT {new}) AS n_saved_only,
+                      count_if(NOT {saved} AND {new}) AS n_new_only,
+                      count_if(NOT {saved} AND NOT {new}) AS n_neither)"""
+
+
+def run_consistency(labels: DataFrame) -> DataFrame:
+    """Per label, how often a comment that was labelled more than once with the same text got the same value each time.
+
+    Lists compare as sets, and keywords without case. This is the noise against which to read ``model_agreement``.
+    """
+    values = {
+        "keywords": F.sort_array(distinct_lowercase("keywords")),
+        "topics": F.sort_array(distinct_entries("topics")),
+        **{flag: F.coalesce(flag, F.lit(False)) for flag in FLAG_LABELS},
+    }
+    relabelled = (
+        labels.where("raw_output IS NULL")
+        .groupBy("comment_id", F.md5("text"))
+        .agg(F.count("*").alias("n_runs"), *((F.min(v) == F.max(v)).alias(name) for name, v in values.items()))
+        .where("n_runs > 1")
+    )
+    tallies = (f"struct('{name}' AS label_name, count(*) AS n_comments, count_if({name}) AS n_same)" for name in values)
+    counts = relabelled.selectExpr(f"inline(array({', '.join(tallies)}))")
+    return counts.selectExpr("*", "try_divide(n_same, n_comments) AS same_share")
+
+
+def confidence_calibration(comments: DataFrame, scored_videos: DataFrame, n_bands: int = 20) -> DataFrame:
+    """Per band of ``conf_classification``, how often a video's verdict matches that of most of its ``comments``.
+
+    If the share does not rise with the confidence, the score is no guide to which videos need a second look.
+    """
+    judged = scored_videos.where("is_ai_related IS NOT NULL AND conf_classification BETWEEN 0 AND 1")
+    band = F.expr(f"least(int(conf_classification * {n_bands:d}), {n_bands - 1:d}) / {n_bands:d} AS lower_edge")
+    return (
+        judged.groupBy("video_id", band, "is_ai_related")
+        .count()
+        .join(_audiences(comments), "video_id")
+        .groupBy("lower_edge")
+        .agg(
+            F.expr("sum(count) AS n_judgements"),
+            F.expr("sum(if(is_ai_related = audience_is_ai, count, 0)) / sum(count) AS agreement_share"),
+        )
+    )
 
 
 def video_agreement(comments: DataFrame, scored_videos: DataFrame) -> DataFrame:
     """Per video, whether its own AI label matches that of more than half of its ``comments``."""
-    audiences = (
-        comments.where("is_ai_related IS NOT NULL")
-        .groupBy("video_id")
-        .agg(F.expr("count(*) AS n_comments"), F.expr("count_if(is_ai_related) AS n_ai_comments"))
-        .selectExpr("*", "2 * n_ai_comments > n_comments AS audience_is_ai")
-    )
-    joined = video_verdicts(scored_videos).join(audiences, "video_id")
+    joined = video_verdicts(scored_videos).join(_audiences(comments), "video_id")
     return joined.selectExpr("*", "video_is_ai = audience_is_ai AS agrees")
 
 
@@ -60,3 +97,12 @@ def video_verdicts(scored_videos: DataFrame) -> DataFrame:
     """One ``video_is_ai`` per judged video: true if any of its judgements says so."""
     judged = scored_videos.where("is_ai_related IS NOT NULL")
     return judged.groupBy("video_id").agg(F.bool_or("is_ai_related").alias("video_is_ai"))
+
+
+def _audiences(comments: DataFrame) -> DataFrame:
+    return (
+        comments.where("is_ai_related IS NOT NULL")
+        .groupBy("video_id")
+        .agg(F.expr("count(*) AS n_comments"), F.expr("count_if(is_ai_related) AS n_ai_comments"))
+        .selectExpr("*", "2 * n_ai_comments > n_comments AS audience_is_ai")
+    )

@@ -104,6 +104,21 @@ def failure_rates(batch_replies: DataFrame) -> DataFrame:
     )
 
 
+def position_effects(batch_replies: DataFrame) -> DataFrame:
+    """The logged answers by their ``place`` in the prompt. A drift with the place means that prompts are too full."""
+    good = "FILTER (WHERE parse_status = 'ok')"
+    return (
+        logged_answers(batch_replies)
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS n_answers"),
+            F.expr("avg(int(parse_status <> 'ok')) AS failure_share"),
+            F.expr(f"avg(int(is_ai_related)) {good} AS ai_share"),
+            F.expr(f"avg(size(topics)) {good} AS mean_topics"),
+        )
+    )
+
+
 def best_answers(batch_replies: DataFrame) -> DataFrame:
     """Each comment's latest good answer, or else its latest, and its ``n_attempts``. Works on streams too."""
     merit = F.expr("struct(parse_status = 'ok' AS is_ok, replied_at, batch_id, place)")

@@ -12,9 +12,10 @@ from commentlens.models import tasks
 from commentlens.models.base import Model, Task
 from commentlens.operators.answers import LABELS, align_answers, read_object_replies
 from commentlens.operators.ordering import with_position
-from commentlens.operators.partitioning import spread, task_count
+from commentlens.operators.partitioning import spread
 from commentlens.operators.screening import filter_min_words
 from commentlens.operators.selection import COMMENTS_PER_VIDEO, top_comments
+from commentlens.sources.sizes import task_count
 
 COMMENTS_PER_PROMPT = 5
 PROMPTS_PER_SAVE = 100

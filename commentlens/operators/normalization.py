@@ -24,6 +24,16 @@ WORD_COUNTS = ("word_count", "word_count_regular", "word_count_delta")
 # Portuguese stop words that carry a comment's meaning: the negations and the plural "you".
 PORTUGUESE_KEPT_WORDS = frozenset({"não", "nao", "nem", "nunca", "jamais", "nada", "vocês", "voces"})
 
+CLEAN_UP_STEPS = {
+    "links": T.strip_urls,
+    "e-mail addresses": T.strip_emails,
+    "domains": T.strip_domains,
+    "non-ASCII": T.fold_ascii,
+    "punctuation": T.strip_punctuation,
+    "numbers": T.strip_numbers,
+    "repeats": T.collapse_repeats,
+}
+
 # Spark searches a map literal entry by entry, so a longer lemma table is joined instead.
 MAX_INLINE_LEMMAS = 2_000
 
@@ -62,6 +72,25 @@ def _with_plain_words(comments: DataFrame) -> DataFrame:
     return unlinked.withColumn("_words", T.split_words(T.collapse_repeats(plain))).drop("_text")
 
 
+def step_effects(comments: DataFrame) -> DataFrame:
+    """Per source language and clean-up step, in order, the comments that it changes and the characters that it saves.
+
+    This shows what normalisation costs a collection, for instance how much text is in scripts that it cannot keep.
+    """
+    texts = with_costly_column(comments, "text_0", T.lowercase("text"))
+    effects = []
+    for number, (name, step) in enumerate(CLEAN_UP_STEPS.items(), 1):
+        before, after = f"text_{number - 1}", f"text_{number}"
+        texts = with_costly_column(texts, after, step(before))
+        effects.append(
+            f"""struct({number} AS step_no, '{name}' AS step, count(*) AS n_comments,
+                       count_if({after} <> {before}) AS n_changed,
+                       sum(length({before}) - length({after})) AS chars_removed)"""
+        )
+    totals = texts.groupBy("source_lang").agg(F.expr(f"array({', '.join(effects)}) AS effects"))
+    return totals.select("source_lang", F.inline("effects"))
+
+
 def remove_stop_words(words: str, stop_words: Set[str]) -> Column:
     """The list column ``words`` without the stop words; order and repeats stay."""
     return F.expr(f"filter({words}, word -> NOT {sql_in('word', stop_words)})")

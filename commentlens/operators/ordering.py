@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.operators.partitioning import is_small
+from commentlens.sources.sizes import is_small
 from commentlens.sources.workspace import materialize
 
 SORT_KEY = "sort_key"

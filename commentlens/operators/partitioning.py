@@ -2,39 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.sources.sizes import is_small, shuffle_partitions, split_count
 from commentlens.sources.workspace import materialize
 
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``. Spark reports a source of unknown size as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the whole input of ``rows`` is within the session's broadcast threshold."""
-    return input_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks costly per-row work deserves: one per core, or the shuffle partitions for a large input."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(_split_count(rows), _sql_settings(spark).numShufflePartitions()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input with fewer splits than there are cores. A large input is not shuffled."""
+    """Deal out a stream's batch, or an input with fewer splits than there are cores. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or _split_count(rows) >= cores else rows.repartition(cores)
+    return rows.repartition(cores) if rows.isStreaming or split_count(rows) < cores else rows
 
 
 def reuse(rows: DataFrame) -> DataFrame:
@@ -54,12 +35,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column | str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, with a ``lookup`` that has one row per key.
 
-    Spark broadcasts a small lookup. Otherwise the rows of the most frequent keys, and those without a key, are split
-    by ``salt_by``, which must vary within a key, and the lookup's row is copied for each part.
+    A small lookup is broadcast. Otherwise the rows of the most frequent keys, and those without a key, are split by
+    ``salt_by``, which must vary within a key, and the lookup's row is copied for each part. All other keys join as
+    usual. A stream's keys cannot be counted ahead, so there the splitting is left to adaptive execution.
     """
-    if rows.isStreaming or is_small(lookup):
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    if rows.isStreaming:
         return rows.join(lookup, key, how)
-    most_salts = 4 * _sql_settings(rows.sparkSession).numShufflePartitions()
+    most_salts = 4 * shuffle_partitions(rows.sparkSession)
     hot_keys = F.broadcast(
         rows.groupBy(key)
         .count()
@@ -72,12 +56,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column |
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
     copied = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_n_salts").join(copied.drop("_n_salts"), [key, "_salt"], how).drop("_salt")
-
-
-def _split_count(rows: DataFrame) -> int:
-    return math.ceil(input_bytes(rows) / _sql_settings(rows.sparkSession).filesMaxPartitionBytes())
-
-
-def _sql_settings(spark: SparkSession):
-    """The session's SQL settings with sizes such as ``10MB`` already parsed."""
-    return spark._jsparkSession.sessionState().conf()

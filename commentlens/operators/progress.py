@@ -1,4 +1,4 @@
-"""How far labelling has come, and what the rest would cost."""
+"""What the collection holds, how far labelling has come, and what the rest would cost."""
 
 from __future__ import annotations
 
@@ -13,6 +13,16 @@ from commentlens.operators.selection import top_comments
 from commentlens.sources.tables import union_sources
 
 
+def collection_counts(comments: DataFrame) -> DataFrame:
+    """The exact numbers of rows, comments and videos per source language, and under ``all`` for them together."""
+    tagged = comments.withColumn("source_lang", F.explode(F.array("source_lang", F.lit("all"))))
+    return tagged.groupBy("source_lang").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT comment_id) AS n_comments"),
+        F.expr("count(DISTINCT video_id) AS n_videos"),
+    )
+
+
 def label_coverage(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """Per video, its top rows by whether they are labelled, and its saved comments that are stale or only failed."""
     top = _top_with_progress(comments, labels).select("video_id", "comment_id", "is_done")

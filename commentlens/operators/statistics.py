@@ -65,7 +65,7 @@ def describe_numeric(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each ordered pair of measures, over the rows that have both; null if one is constant."""
+    """Pearson's correlation per ordered pair of measures, over the rows with both; null if one is constant."""
 
     def entry(first: str, second: str) -> str:
         x, y = sorted([f"if({second} IS NULL, NULL, {first})", f"if({first} IS NULL, NULL, {second})"])

@@ -35,7 +35,8 @@ def with_comment_problems(comments: DataFrame) -> DataFrame:
             "repeat": F.expr("row_no > _first_row_no"),
         }
     )
-    return lookup_join(comments, refetched, "comment_id", "row_no").select(*comments.columns, problems.alias("problems"))
+    joined = lookup_join(comments, refetched, "comment_id", "row_no")
+    return joined.select(*comments.columns, problems.alias("problems"))
 
 
 def with_label_problems(labels: DataFrame, guide: Sequence[str]) -> DataFrame:

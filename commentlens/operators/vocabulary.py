@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.lists import distinct_entries
 from commentlens.functions.literals import sql_array, sql_in
 from commentlens.functions.text import letter_words, split_words
-from commentlens.operators.partitioning import lookup_join, spread
+from commentlens.operators.partitioning import lookup_join, spread, with_costly_column
 from commentlens.operators.selection import top_k_per_group
 from commentlens.operators.sketches import frequent_items
 from commentlens.sources.workspace import materialize

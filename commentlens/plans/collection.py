@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.jobs import maintenance
-from commentlens.operators import exports, sketches
+from commentlens.operators import exports, progress, sketches
 from commentlens.sources.dataset import load, table_path
 from commentlens.sources.tables import read_table
 from commentlens.sources.workspace import new_folder
@@ -40,6 +40,11 @@ def merge_comment_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.backfill_fetches(fetches, new_folder(spark, "current-comments")).drop("published_at")
 
 
+def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows, different comments and different videos each language's files hold, and all together."""
+    return progress.collection_counts(load(spark, data_dir, "raw_comments"))
+
+
 def approx_monthly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different comments and commented videos, per language and month and overall."""
     counted = {"est_comments": "comment_id", "est_videos": "video_id"}

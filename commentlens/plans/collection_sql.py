@@ -26,3 +26,9 @@ SELECT comment_id, row_no, video_id, text, like_count, source_lang, fetched_at,
        min(fetched_at) OVER (PARTITION BY comment_id) AS first_fetched_at
 FROM raw_comments QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC, row_no DESC) = 1
 """
+
+COLLECTION_COUNTS = """
+SELECT coalesce(source_lang, 'all') AS source_lang, count(*) AS n_rows, count(DISTINCT comment_id) AS n_comments,
+       count(DISTINCT video_id) AS n_videos
+FROM raw_comments GROUP BY ROLLUP (raw_comments.source_lang) HAVING n_rows > 0
+"""

@@ -1,6 +1,7 @@
 """DuckDB fragments that several of the ``*_sql`` modules share. Upper-case constants are subqueries."""
 
 _NON_SPACE = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
+_LANGUAGE = r"language:[\s\p{Z}]*([\p{L}\p{N}_]+)"
 
 
 def word_count(text: str) -> str:
@@ -42,7 +43,7 @@ def cue_labels(rows: str, text: str = "text") -> str:
 
 def verdicts(rows: str) -> str:
     """The rows with the verdicts of their ``reply``."""
-    return rf"""(
+    return f"""(
     SELECT * EXCLUDE (said),
         said LIKE '%final judgment: spam%' OR said LIKE '%contains a scam%' OR said LIKE '%is an advertisement%'
             OR said LIKE '%spam: yes%' OR (said LIKE '%is spam%' AND said NOT LIKE '%is not spam%')
@@ -51,7 +52,7 @@ def verdicts(rows: str) -> str:
         CASE WHEN said LIKE '%english%' THEN 'en'
              WHEN said LIKE '%portuguese%' OR said LIKE '%português%' THEN 'pt'
              WHEN said LIKE '%spanish%' OR said LIKE '%español%' THEN 'es'
-             ELSE coalesce(nullif(regexp_extract(said, 'language:[\s\p{{Z}}]*([\p{{L}}\p{{N}}_]+)', 1)[:2], ''), 'unknown')
+             ELSE coalesce(nullif(regexp_extract(said, '{_LANGUAGE}', 1)[:2], ''), 'unknown')
         END AS detected_lang
     FROM (SELECT *, lower(regexp_extract(coalesce(reply, ''), '(?s){_NON_SPACE}.*')) AS said FROM {rows}))"""
 

@@ -33,6 +33,11 @@ def normalize_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalize_portuguese(comments, load_stop_words(spark, data_dir)).select(*_NORMALIZED_COLUMNS)
 
 
+def normalization_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each clean-up step takes out of each language's comments."""
+    return normalization.step_effects(spread(load(spark, data_dir, "raw_comments")))
+
+
 def detect_language(spark: SparkSession, data_dir: str, detector: LanguageDetector | None = None) -> DataFrame:
     """The language of every comment, by its stop words or by a ``detector`` of your own."""
     detector = detector or StopWordDetector(load_stop_words(spark, data_dir))

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.jobs.classify import classify
+from commentlens.jobs.classify import classify, retry_failed
 from commentlens.jobs.settings import CUE_TERMS_PREFIX, LabelSettings
 from commentlens.models import configured
 from commentlens.operators import labeling, progress, transcripts
@@ -55,6 +55,13 @@ def classify_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("comment_id", "video_id", "text", "like_count", *LABELS, "raw_output", "is_new")
 
 
+def retry_failed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the saved labels: ask the offline model about each failed row by itself."""
+    settings = LabelSettings(**_offline_settings(spark, data_dir))
+    SavedTable(spark, settings.output_file).append(load(spark, data_dir, "labeled_comments"))
+    return retry_failed(spark, settings).select(*_LABELLED_COLUMNS)
+
+
 def classify_trial_run(spark: SparkSession, data_dir: str, row_limit: int = TRIAL_ROWS) -> DataFrame:
     """Try a prompt or model cheaply on the first rows. The settings file stays beside the output, to edit and rerun."""
     values = {**_offline_settings(spark, data_dir), "row_limit": row_limit}

@@ -32,6 +32,13 @@ UNION ALL
 SELECT comment_id, video_id, text, like_count, {LABEL_COLUMNS}, NULL, true FROM {cue_labels(PENDING_ROWS)}
 """
 
+_FAILED_ROWS = f"(SELECT * EXCLUDE ({LABEL_COLUMNS}) FROM labeled_comments WHERE raw_output IS NOT NULL)"
+
+RETRY_FAILED_LABELS = f"""
+SELECT row_no, comment_id, video_id, text, like_count, published_at, {LABEL_COLUMNS}, NULL::varchar AS raw_output
+FROM (FROM labeled_comments WHERE raw_output IS NULL UNION ALL BY NAME FROM {cue_labels(_FAILED_ROWS)})
+"""
+
 CLASSIFY_TRIAL_RUN = f"""
 SELECT row_no, comment_id, video_id, like_count, {LABEL_COLUMNS}
 FROM {cue_labels(top_ten("(SELECT * FROM raw_comments ORDER BY row_no LIMIT 1000)"))}

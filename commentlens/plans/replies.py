@@ -33,6 +33,11 @@ def reply_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.failure_rates(_batch_replies(spark, data_dir))
 
 
+def answer_position_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a comment's place in its prompt affects the answer that it gets."""
+    return answers.position_effects(_batch_replies(spark, data_dir))
+
+
 def merge_batch_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged answers into a copy of the saved labels: add new comments and repair failed ones."""
     copy = new_folder(spark, "merged-labels")

@@ -56,6 +56,16 @@ def label_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.model_agreement(_comments(spark, data_dir), model, guide)
 
 
+def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the model gave the same labels when it met the same comment again."""
+    return agreement.run_consistency(load(spark, data_dir, "labeled_comments"))
+
+
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether video verdicts with a higher confidence are borne out more often by the comments."""
+    return agreement.confidence_calibration(_comments(spark, data_dir), load(spark, data_dir, "scored_videos"))
+
+
 def suggest_cue_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the saved labels tie closely to a topic, but that the offline model's word list lacks."""
     listed = {cue.term for cue in fetch(load(spark, data_dir, "cue_terms"), "cue term")}

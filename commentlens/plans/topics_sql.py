@@ -95,6 +95,29 @@ SELECT * EXCLUDE (n, chance), n_both / nullif(n_both + n_new_only, 0) AS new_pre
 FROM counts
 """
 
+LABEL_CONSISTENCY = """
+WITH runs AS (
+    SELECT comment_id, text, unnest(['keywords', 'topics', 'is_ai_related', 'is_ai_generated_content']) AS label_name,
+           unnest([list_sort(list_distinct([lower(keyword) FOR keyword IN coalesce(keywords, [])])),
+                   list_sort(list_distinct(coalesce(topics, []))), [(is_ai_related IS TRUE)::varchar],
+                   [(is_ai_generated_content IS TRUE)::varchar]]) AS given
+    FROM labeled_comments WHERE raw_output IS NULL),
+relabelled AS (
+    SELECT label_name, count(DISTINCT given) AS n FROM runs GROUP BY label_name, comment_id, text HAVING count(*) > 1)
+SELECT label_name, count(n) AS n_comments, count(*) FILTER (n = 1) AS n_same, avg((n = 1)::int) AS same_share
+FROM (SELECT unnest(['keywords', 'topics', 'is_ai_related', 'is_ai_generated_content']) AS label_name)
+LEFT JOIN relabelled USING (label_name) GROUP BY label_name
+"""
+
+CONFIDENCE_CALIBRATION = f"""
+WITH audiences AS (SELECT video_id, avg(is_ai_related::int) > 0.5 AS is_ai FROM {CURRENT_LABELS} GROUP BY video_id)
+SELECT least(floor(conf_classification * 20), 19) / 20 AS lower_edge, count(*) AS n_judgements,
+       avg((is_ai_related = is_ai)::int) AS agreement_share
+FROM scored_videos JOIN audiences USING (video_id)
+WHERE (is_ai_related = is_ai) IS NOT NULL AND isfinite(conf_classification) AND conf_classification BETWEEN 0 AND 1
+GROUP BY lower_edge
+"""
+
 SUGGEST_CUE_TERMS = f"""
 WITH words AS (
     SELECT *, count(*) OVER (PARTITION BY term) AS n_comments

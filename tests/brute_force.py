@@ -6,7 +6,6 @@ import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -25,8 +24,8 @@ REPEAT = r"\b([^\n]+?)(?:\s+\1\b)+"
 UNREADABLE = object()
 
 
-def delete(patterns, text):
-    return reduce(lambda rest, pattern: re.sub(pattern, "", rest), patterns, text)
+def fold(text):
+    return re.sub(NON_ASCII, "", unicodedata.normalize("NFKD", text))
 
 
 def collapse(text):
@@ -41,9 +40,17 @@ def hosts(text):
     return {domain.removeprefix("www.") for domain in domains(text)}
 
 
+def clean_up_stages(text):
+    """The lower-cased text, and what each step leaves of it. A pattern stands for deleting its matches."""
+    steps = [URL, EMAIL, DOMAIN, fold, PUNCTUATION, NUMBER, collapse]
+    stages = [(text or "").lower()]
+    for step in steps:
+        stages.append(step(stages[-1]) if callable(step) else re.sub(step, "", stages[-1]))
+    return stages
+
+
 def plain_words(text):
-    decomposed = unicodedata.normalize("NFKD", delete([URL, EMAIL, DOMAIN], (text or "").lower()))
-    return collapse(delete([NON_ASCII, PUNCTUATION, NUMBER], decomposed)).split()
+    return clean_up_stages(text)[-1].split()
 
 
 def letter_words(text):
@@ -57,8 +64,7 @@ class Lexicon:
         self.lists = defaultdict(set)
         for row in table_rows(data_dir, "stop_words"):
             self.lists[row["lang"]].add(row["word"])
-        folded = {delete([NON_ASCII], unicodedata.normalize("NFKD", word)) for word in self.lists["pt"] - protected}
-        self.dropped = {"en": self.lists["en"], "pt": folded}
+        self.dropped = {"en": self.lists["en"], "pt": set(map(fold, self.lists["pt"] - protected))}
         self.lemmas = {"en": {row["form"]: row["lemma"] for row in table_rows(data_dir, "lemmas")}, "pt": {}}
 
     def terms(self, text, lang):
@@ -79,7 +85,7 @@ def csv_records(text):
     """The header, the complete records, and whether a last one was cut off inside a quote."""
     records, is_cut = [], False
     try:
-        for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True):
+        for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=True):
             records += [record] if record else []
     except csv.Error:
         is_cut = bool(records)

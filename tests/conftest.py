@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -76,11 +76,12 @@ class OnFakeVllm:
 
     def _start(self, name, **options):
         note(name, kind="load", **options)
-        return types.SimpleNamespace(chat=self._chat)
+        return types.SimpleNamespace(chat=self._chat, get_tokenizer=lambda: types.SimpleNamespace(encode=str.split))
 
     def _chat(self, conversations, sampling, **options):
         note(self.name, kind="chat", conversations=conversations, **sampling, **options)
-        return [types.SimpleNamespace(outputs=[self._complete(turns[1]["content"], sampling)]) for turns in conversations]
+        completions = (self._complete(turns[1]["content"], sampling) for turns in conversations)
+        return [types.SimpleNamespace(outputs=[completion]) for completion in completions]
 
     def _complete(self, message, sampling):
         texts = [text.replace("LAST", message.split()[-1]) for text, _ in self.tokens]

@@ -13,7 +13,7 @@ from commentlens.sources.csv_files import COMMENT_COLUMNS, WRITE_OPTIONS, Source
 from commentlens.sources.dataset import SCHEMAS
 from commentlens.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_rows, column_of, table_rows
+from tests.helpers import assert_rows, column_of, settings, table_rows
 
 VALUES = ["", " ", "NA", "null", "a,b", 'say "hi"', '"', '""', "x\ny", "x\r\ny\r", "\\", "12", "-3.0", "1.2K", "9" * 19]
 
@@ -27,7 +27,7 @@ def random_exports(count):
         writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting)
         writer.writerow(header)
         writer.writerows(chance.choices(VALUES, k=chance.randint(0, 7)) for _ in range(chance.randint(0, 6)))
-        content = chance.choice(["", "﻿"]) + text.getvalue() + chance.choice(["", "a,b", 'a,"cut\n""off', "\n"])
+        content = chance.choice(["", "\ufeff"]) + text.getvalue() + chance.choice(["", "a,b", 'a,"cut\n""off', "\n"])
         yield {"file_name": f"{number}.csv", "source_lang": "en", "csv_text": content}
 
 
@@ -35,7 +35,8 @@ def test_random_exports_load_as_in_python(spark):
     empty = [{"file_name": f"{text!r}.csv", "source_lang": "pt", "csv_text": text} for text in ["", "\n", '"text']]
     files = [*random_exports(1_500), *empty]
     records = exports.split_records(spark.createDataFrame(files, SCHEMAS["comment_exports"]))
-    assert_rows(exports.loaded_comments(records), [row for file in files for row in brute_force.exported_comments(file)])
+    comments = [row for file in files for row in brute_force.exported_comments(file)]
+    assert_rows(exports.loaded_comments(records), comments)
     assert_rows(exports.load_audit(records), [brute_force.export_audit(file) for file in files])
 
 
@@ -61,13 +62,13 @@ def test_skipped_records_go_to_the_quarantine(spark, tmp_path):
 
 
 def test_texts_survive_writing_and_reading(spark, tmp_path):
-    rows = [{"row_no": 2**40 + number, "text": text} for number, text in enumerate([None, "#x", "﻿a", *VALUES])]
+    rows = [{"row_no": 2**40 + number, "text": text} for number, text in enumerate([None, "#x", "\ufeffa", *VALUES])]
     spark.createDataFrame(rows, "row_no bigint, text string").write.csv(f"{tmp_path}/out", **WRITE_OPTIONS)
     assert_rows(read_sources(spark, [Source(f"{tmp_path}/out", "en")], {"text": "string"}).drop("source_lang"), rows)
 
 
 def test_sources_combine_by_column_name_and_missing_ones_are_skipped(spark, tmp_path):
-    (tmp_path / "pt.csv").write_text("﻿text,author,like_count\nolá,x,12.0\ntchau,y,1.2K\n", encoding="utf-8")
+    (tmp_path / "pt.csv").write_text("\ufefftext,author,like_count\nolá,x,12.0\ntchau,y,1.2K\n", encoding="utf-8")
     (tmp_path / "en.csv").write_bytes(b'video_id,text\r\nv,"two\nlines"\r\n')
     (tmp_path / "de.csv").write_text("")
     sources = [Source(f"{tmp_path}/{lang}.csv", lang) for lang in ("pt", "es", "de", "en")]
@@ -89,3 +90,11 @@ def test_lenient_reading_skips_long_records_and_pads_short_ones(spark, tmp_path)
     (tmp_path / "en.csv").write_text("text,like_count\nfine,1\nshort\nlong,2,3\nlonger,2,,,4\n")
     rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, skip_long_records=True)
     assert dict(rows.select("text", "like_count").collect()) == {"fine": 1, "short": None}
+
+
+def test_the_rows_of_one_large_file_are_dealt_out_and_keep_their_order(spark, tmp_path):
+    (tmp_path / "en.csv").write_text("like_count\n" + "\n".join(map(str, range(2_000))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS)
+        assert rows.rdd.getNumPartitions() > 4
+        assert column_of(rows.orderBy("row_no"), "like_count") == list(range(2_000))

@@ -36,7 +36,7 @@ def test_pagerank_of_slowly_mixing_shapes_with_a_sharded_hub(spark, monkeypatch)
     weights = {("hub", f"leaf{number}"): 1 + number % 3 for number in range(150)}
     weights |= {(f"path{number}", f"path{number + 1}"): 1 for number in range(40)}
     weights |= {("left", "right"): 100_000}
-    edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], "a string, b string, weight long")
+    edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], ["a", "b", "weight"])
     assert_ranks(graphs.weighted_pagerank(edges), weights)
 
 

@@ -84,12 +84,13 @@ def test_held_out_labels_have_no_influence(spark, awkward_dir):
     def chances(flag, topic, lang, reply):
         labels = spoiled("labeled_comments", "comment_id", is_ai_related=flag, topics=[topic], detected_lang=lang)
         comments, transcripts = load(spark, awkward_dir, "raw_comments"), load(spark, awkward_dir, "transcripts")
+        videos = spoiled("scored_videos", "video_id", is_ai_related=flag)
         fitted = [
             classifiers.fit_ai_classifier(labels),
             classifiers.fit_topic_classifier(labels, load_guide(spark, awkward_dir)),
             classifiers.fit_language_detector(labels),
             classifiers.fit_spam_filter(comments, spoiled("screen_replies", "comment_id", reply=reply)),
-            classifiers.fit_transcript_classifier(transcripts, spoiled("scored_videos", "video_id", is_ai_related=flag)),
+            classifiers.fit_transcript_classifier(transcripts, videos),
         ]
         text = spark.createDataFrame([("the AI will replace the teacher",)], "text string")
         return [classifier.with_chances(text).first().chances for classifier in fitted]

@@ -8,9 +8,10 @@ import pytest
 from commentlens.jobs.explore import explore, headline_figures
 from commentlens.models import configured, tasks
 from commentlens.models.detectors import PretrainedDetector
-from commentlens.models.engines import RehearsalEngine, VllmEngine
+from commentlens.models.engines import TOO_LONG, VllmEngine
 from commentlens.models.hosted import HostedModel
-from commentlens.operators.labeling import classify_comments, classify_groups
+from commentlens.models.rehearsal import RehearsalEngine
+from commentlens.operators.labeling import classify_comments, classify_groups, classify_transcripts
 from commentlens.operators.screening import screen_comments
 from commentlens.operators.transcripts import score_transcripts
 from commentlens.plans import corpus, labeling, screening
@@ -30,10 +31,11 @@ def test_screening_asks_once_about_each_long_comment_and_starts_the_answer(spark
     assert column_of(judged.where("NOT is_spam AND is_answered"), "detected_lang") == ["ge", "ge"]
 
     chats = notes(tmp_path, "chat")
-    assert {(chat["temperature"], chat["max_tokens"], chat["continue_final_message"]) for chat in chats} == {(0, 64, True)}
+    assert {(chat["temperature"], chat["max_tokens"]) for chat in chats} == {(0, 64)}
+    assert all(chat["continue_final_message"] for chat in chats)
     assert sorted([turn["content"] for turn in turns] for chat in chats for turns in chat["conversations"]) == [
         [tasks.SCREEN.instructions, f'Analyze: "{text}"', "Analysis:\n- Indicators:"]
-        for text in ("four words are enough", "x " * 200)
+        for text in ("four words are enough", "x " * 300)
     ]
 
 
@@ -49,12 +51,20 @@ def test_a_worker_loads_the_model_once_and_only_when_needed(spark, tmp_path):
     assert {(chat["temperature"], chat["max_tokens"]) for chat in notes(tmp_path, "chat")} == {(0, 512)}
 
 
+def test_a_prompt_beyond_the_context_fails_alone(spark, tmp_path):
+    model = HostedModel(OnFakeVllm(str(tmp_path), (("[{}]", 0.0),)), tasks=1)
+    talks = spark.createDataFrame([(n_words, "word " * n_words) for n_words in (5_000, 9_000)], ["n", "transcript"])
+    outcomes = classify_transcripts(talks, model).select("n", "raw_output")
+    assert dict(outcomes.collect()) == {5_000: None, 9_000: TOO_LONG.text}
+
+
 def test_transcripts_are_scored_whole_and_equal_ones_once(spark, tmp_path):
     answer = '{"summary": "LAST.", "keywords": ["LAST"], "topics": ["jobs"], "is_ai_related": true}'
     model = HostedModel(OnFakeVllm(str(tmp_path), (("It is ", -0.2), ("about work. ", -0.4), (answer, -0.9))))
     talk = "one two three\nfour five sixsixsixsixsix end"
     transcripts = spark.createDataFrame([("a", talk), ("b", talk), ("c", " "), ("d", None)], ["video_id", "transcript"])
-    first, second, blank, absent = score_transcripts(transcripts, model, passage_chars=12).toArrow().sort_by("video_id").to_pylist()
+    scored = score_transcripts(transcripts, model, passage_chars=12)
+    first, second, blank, absent = scored.toArrow().sort_by("video_id").to_pylist()
 
     sent = [turns[1]["content"] for chat in notes(tmp_path, "chat") for turns in chat["conversations"]]
     passages = ["one two", "three four", "five", "sixsixsixsix", "six end"]
@@ -76,7 +86,7 @@ def test_session_settings_choose_the_models(spark):
     chosen = {configured.LABEL_MODEL: "large", configured.SCREEN_MODEL: "small", configured.LANGUAGE_MODEL: "lid.bin"}
     with settings(spark, chosen):
         assert configured.label_model(spark).engine == VllmEngine("large")
-        assert configured.screen_model(spark).engine == VllmEngine("small", max_model_len=1024)
+        assert configured.screen_model(spark).engine == VllmEngine("small")
         assert configured.language_detector(spark).name == "lid.bin"
 
 
@@ -99,7 +109,7 @@ def test_rehearsals_answer_every_prompt_readably(spark, awkward_dir):
 
 def test_scored_transcripts_can_be_explored(spark, awkward_dir, tmp_path, at_scale):
     scored = labeling.score_transcripts_with_language_model(spark, awkward_dir)
-    figures = {(section, item): figure for section, item, figure in headline_figures(explore(scored, tmp_path)).collect()}
+    figures = {row[:2]: row.figure for row in headline_figures(explore(scored, tmp_path)).collect()}
     assert figures["rows", "total"] == len(table_rows(awkward_dir, "transcripts"))
     assert all(0 < figure < 1 for (section, _), figure in figures.items() if section == "mean")
 

@@ -4,6 +4,7 @@ import json
 import random
 from collections import defaultdict
 from datetime import datetime
+from statistics import fmean
 
 from commentlens.jobs.maintenance import merge_logged_answers
 from commentlens.operators import answers
@@ -65,7 +66,7 @@ def test_screening_verdicts(spark):
         "Final judgment: spam. Language: German": (True, "ge"),
         "Spanish, not English": (False, "en"),
         "ESPAÑOL": (False, "es"),
-        "Language: Русский": (False, "ру"),
+        "Language:\u00a0Русский": (False, "ру"),
         "Language: ? language: x": (False, "x"),
         " yes it may be spam": (False, "unknown"),
         "": (False, "unknown"),
@@ -106,6 +107,25 @@ def test_failure_rates(spark, data_dir):
     assert_rows(replies.reply_failure_rates(spark, data_dir), expected)
 
 
+def test_position_effects(spark, awkward_dir):
+    by_place = defaultdict(list)
+    for batch in table_rows(awkward_dir, "batch_replies"):
+        for answer in brute_force.aligned_answers(batch):
+            by_place[answer["place"]].append(answer)
+    expected = [
+        {
+            "place": place,
+            "n_answers": len(found),
+            "failure_share": 1 - len(good) / len(found),
+            "ai_share": fmean(answer["is_ai_related"] for answer in good),
+            "mean_topics": fmean(len(answer["topics"]) for answer in good),
+        }
+        for place, found in by_place.items()
+        for good in [[answer for answer in found if answer["parse_status"] == "ok"]]
+    ]
+    assert_rows(replies.answer_position_effects(spark, awkward_dir), expected)
+
+
 def attempts_by_comment(data_dir):
     """Each comment's answers, the best one last."""
     attempts = defaultdict(list)

@@ -37,7 +37,8 @@ def test_skewed_values_with_an_outlier_match_numpy(spark, at_scale):
     rows, exact = values_frame(spark, [*values, None, math.nan, -math.inf]), np.array(values)
 
     summary = statistics.describe_numeric(rows, ["x"]).first()
-    assert summary[1:] == pytest.approx((3_001, exact.mean(), exact.std(ddof=1), *np.percentile(exact, range(0, 101, 25))))
+    five_numbers = np.percentile(exact, [0, 25, 50, 75, 100])
+    assert summary[1:] == pytest.approx((3_001, exact.mean(), exact.std(ddof=1), *five_numbers))
 
     counts, edges = np.histogram(exact, "fd")
     bins = statistics.histogram(rows, ["x"]).orderBy("bin_no")
@@ -113,7 +114,7 @@ def test_frequent_phrases(spark, data_dir):
 
 
 def test_frequent_items_among_more_than_the_sketch_can_track(spark):
-    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 330 = 1 THEN 'just' WHEN id % 1200 = 2 THEN 'not' ELSE string(id) END"
+    item = "if(id % 3 = 0, 'hot', if(id % 330 = 1, 'just', if(id % 1200 = 2, 'not quite', string(id))))"
     rows = spark.range(300_000).selectExpr("'all' AS kind", f"{item} AS item")
     estimates = dict(sketches.frequent_items(rows, "kind", "item").drop("kind").collect())
     assert estimates.keys() == {"hot", "just"}
@@ -125,7 +126,7 @@ def test_sampled_videos_are_real_rows_and_depend_only_on_the_seed(spark, data_di
     drawn = exploration.sample_ai_videos(spark, data_dir)
     pool = videos.where("is_ai_related").selectExpr(f"concat('{WATCH_URL}', video_id) AS url", *drawn.columns[1:])
     assert drawn.count() == 10 and drawn.exceptAll(pool).isEmpty()
-    assert repr(sorted(drawn.collect(), key=repr)) == repr(sorted(sample_ai_videos(videos.repartition(7)).collect(), key=repr))
+    assert drawn.exceptAll(sample_ai_videos(videos.repartition(7))).isEmpty()
     assert not sample_ai_videos(videos, seed=1).exceptAll(drawn).isEmpty()
     assert sample_ai_videos(videos, n=10_000).count() == pool.count()
 

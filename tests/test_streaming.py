@@ -5,9 +5,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from commentlens.models.engines import RehearsalEngine
 from commentlens.models.hosted import HostedModel
 from commentlens.models.offline import StoredReplies
+from commentlens.models.rehearsal import RehearsalEngine
 from commentlens.operators.answers import best_answers
 from commentlens.plans import streams_sql
 from commentlens.plans.inputs import offline_model

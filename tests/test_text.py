@@ -4,6 +4,7 @@ import random
 import time
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -22,8 +23,8 @@ from tests.helpers import assert_rows, column_of, evaluate, rows_of, table_rows
 
 STOP_WORDS = {"en": {"i", "or", "the", "don't"}, "pt": {"eu", "de", "não", "vocês", "até"}}
 PIECES = [
-    *["a", "b", "ab", "com", "www", "1", "x1", "A", "_", "é", "é", "²", "™", "𝐚", "😀", "ß", "İ"],
-    *[" ", " ", " ", "  ", "\n", "\r", "\t", " ", "​", "\x1c"],
+    *["a", "b", "ab", "com", "www", "1", "x1", "A", "_", "é", "e\u0301", "²", "™", "𝐚", "😀", "ß", "İ"],
+    *[" ", " ", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u200b", "\x1c"],
     *[".", ".", ".", ",", "-", "@", "+", "http://"],
 ]
 
@@ -108,7 +109,7 @@ def test_a_domain_of_thousands_of_labels_does_not_overflow_the_stack(spark):
 
 
 def test_words_split_on_unicode_white_space(spark):
-    texts = [None, "", " ", "a b", "a​b", "😀", *random_texts(2_000, seed=2)]
+    texts = [None, "", " ", "a\u00a0b", "a\u200bb", "😀", *random_texts(2_000, seed=2)]
     counts = [len((text or "").split()) for text in texts]
     assert evaluate(spark, T.word_count, texts) == counts
     assert evaluate(spark, lambda text: T.has_more_words_than(text, 3), texts) == [count > 3 for count in counts]
@@ -133,7 +134,7 @@ def test_word_lists_survive_being_written_as_sql(spark):
 
 
 def test_detector_ties_and_blanks(spark):
-    cases = {"The eu": "en", "eu\nde the": "pt", "nao": "und", "😀": "und", " ": None, None: None}
+    cases = {"The eu": "en", "eu\nde the": "pt", "nao": "und", "😀": "und", "\u00a0": None, None: None}
     detected = StopWordDetector(STOP_WORDS).detect(texts_frame(spark, cases))
     assert dict(detected.collect()) == cases
     assert column_of(StopWordDetector({}).detect(texts_frame(spark, ["the"])), "detected_language") == ["und"]
@@ -154,6 +155,16 @@ def test_normalised_collections(spark, data_dir, lexicon, query, lang):
     assert_rows(query(spark, data_dir), expected)
 
 
+def test_step_effects(spark, awkward_dir):
+    totals = defaultdict(Counter)
+    for row in table_rows(awkward_dir, "raw_comments"):
+        for number, (before, after) in enumerate(pairwise(brute_force.clean_up_stages(row["text"])), 1):
+            effect = {"n_comments": 1, "n_changed": int(before != after), "chars_removed": len(before) - len(after)}
+            totals[row["source_lang"], number].update(effect)
+    expected = [{"source_lang": lang, "step_no": number, **effect} for (lang, number), effect in totals.items()]
+    assert_rows(corpus.normalization_step_effects(spark, awkward_dir).drop("step"), expected)
+
+
 def test_word_counts_and_their_distribution(spark, data_dir, lexicon):
     counted = [
         {"row_no": row["row_no"], "source_lang": lang, **lexicon.word_counts(row["text"], lang)}
