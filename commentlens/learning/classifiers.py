@@ -16,7 +16,7 @@ from commentlens.functions.verdicts import UNKNOWN_LANGUAGE
 from commentlens.learning.text_classifier import TextClassifier, naive_bayes, sparse_regression
 from commentlens.models.tasks import MAX_TOPICS
 from commentlens.operators.agreement import video_verdicts
-from commentlens.operators.partitioning import lookup_join
+from commentlens.operators.partitioning import lookup_join, spread
 from commentlens.operators.screening import attach_verdicts
 from commentlens.operators.selection import dedup_keep_first
 from commentlens.operators.topics import current_labels
@@ -39,7 +39,7 @@ def fit_ai_classifier(labels: DataFrame) -> TextClassifier:
 
 def fit_spam_filter(comments: DataFrame, replies: DataFrame) -> TextClassifier:
     judged = attach_verdicts(comments.where(~is_held_out("comment_id")), replies, "inner").where("is_answered")
-    return TextClassifier.fit(_examples(judged, "is_spam"), naive_bayes())
+    return TextClassifier.fit(spread(_examples(judged, "is_spam")), naive_bayes())
 
 
 def fit_language_detector(labels: DataFrame) -> TextClassifier:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.literals import sql_array
@@ -17,9 +17,9 @@ from commentlens.operators.partitioning import spread
 from commentlens.sources import word_lists
 from commentlens.sources.workspace import materialize
 
-# A feature is a word, a character of a script without spaces, an emoji, or a sign of a price, address or link.
-_UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
-_FEATURE = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}\p{{S}}@/]"
+# A feature is a kana or Chinese character, a word, an emoji, or a sign of a price, address or link. Every text also
+# ends in the empty feature, so that the vocabulary is never empty.
+_FEATURE = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]+|[\p{S}@/]|\z"
 
 
 def sparse_regression() -> Estimator:
@@ -42,13 +42,15 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, estimator: Estimator) -> TextClassifier:
         """Learn from rows of ``text``, a string ``label`` and a ``weight``."""
-        prepared = materialize(spread(examples).select(_features_of_text(), "label", "weight"))
+        prepared = materialize(examples.select(_features_of_text(), "label", "weight"))
         classes = sorted(row.label for row in word_lists.fetch(prepared.select("label").distinct(), "class"))
         if len(classes) < 2:
             return cls(classes, None)
         indexed = prepared.withColumn("label", F.expr(f"double(array_position({sql_array(classes)}, label) - 1)"))
         vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=2)
-        return cls(classes, Pipeline(stages=[vectorizer, estimator]).fit(indexed))
+        fitted = Pipeline(stages=[vectorizer, estimator]).fit(indexed)
+        _drop_training_summary(fitted.stages[-1], examples.sparkSession)
+        return cls(classes, fitted)
 
     def with_chances(self, rows: DataFrame) -> DataFrame:
         """Add ``chances``, a map from each class to its probability."""
@@ -61,6 +63,11 @@ class TextClassifier:
         return scored.select(*rows.columns, chances.alias("chances"))
 
 
+def _drop_training_summary(model: Model, spark: SparkSession) -> None:
+    """The summary holds the session, which Spark 4.1 cannot send to a task once anyone has used an ``Observation``."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 def _features_of_text() -> Column:
-    """Every text also has the empty feature, so that the vocabulary is never empty."""
-    return F.array_append(F.regexp_extract_all(lowercase("text"), F.lit(_FEATURE), 0), "").alias("words")
+    return F.regexp_extract_all(lowercase("text"), F.lit(_FEATURE), 0).alias("words")

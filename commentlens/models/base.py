@@ -8,12 +8,14 @@ from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
 
+Kind = Literal["screen", "label_each", "label_group", "score"]
+
 
 @dataclass(frozen=True)
 class Task:
     """The part of a prompt that is the same for every row, and the kind of reply that it asks for."""
 
-    kind: Literal["screen", "label_each", "label_group", "score"]
+    kind: Kind
     instructions: str
     max_tokens: int
     topics: Sequence[str] = ()

@@ -2,47 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from commentlens.models.base import Task
+from commentlens.models.base import Kind, Task
 
-# The topic guide for single comments. Saved labels use exactly these names.
-COMMENT_TOPICS = (
-    "scientific progress",
-    "productivity and workplace efficiency",
-    "labor displacement",
-    "education and learning",
-    "creativity",
-    "regulation and governance",
-    "AI ethics",
-    "existential risk / AGI concerns",
-    "misinformation and deepfakes",
-    "geopolitical competition",
-    "everyday AI applications",
-)
+# The topic guide for single comments: the names that saved labels use, and when each applies.
+COMMENT_TOPICS = {
+    "scientific progress": "what the technology has newly become able to do, or helps to discover",
+    "productivity and workplace efficiency": "getting more work done with it",
+    "labor displacement": "people losing their livelihood to it",
+    "education and learning": "its place in schools and in study",
+    "creativity": "making pictures, songs or stories with it",
+    "regulation and governance": "what courts and lawmakers do or should do about it",
+    "AI ethics": "whether it is fair and is built responsibly",
+    "existential risk / AGI concerns": "machines outgrowing or endangering humanity",
+    "misinformation and deepfakes": "using it to deceive",
+    "geopolitical competition": "countries racing each other for it",
+    "everyday AI applications": "using it in private life",
+}
 
-# The topic guide for whole videos. Saved labels use exactly these names.
-VIDEO_TOPICS = (
-    "war",
-    "robots",
-    "art/video/audio",
-    "programming",
-    "devices/softwares",
-    "jobs",
-    "AI celebrities or companies",
-    "AI models",
-    "games",
-    "fears",
-    "regulamentation or laws",
-    "politics",
-    "environment",
-    "hardware",
-    "science",
-    "investment in AI",
-    "business/money",
-    "religion/spirituality",
-    "tutorial/general use",
-)
+# The topic guide for whole videos: the names that saved labels use, and when each applies.
+VIDEO_TOPICS = {
+    "war": "armies, weapons and armed conflict",
+    "robots": "machines that act by themselves in factories, homes or streets",
+    "art/video/audio": "making or editing pictures, film and sound",
+    "programming": "writing software",
+    "devices/softwares": "gadgets and apps that people buy or use",
+    "jobs": "employment and careers",
+    "AI celebrities or companies": "the well-known people and firms of the field",
+    "AI models": "a particular model, and what it can do",
+    "games": "playing or building computer games",
+    "fears": "dread of where the technology leads",
+    "regulamentation or laws": "rules that bind its makers and users",
+    "politics": "parties, campaigns and those in power",
+    "environment": "nature, the climate and the use of resources",
+    "hardware": "processors and data centres",
+    "science": "research in any discipline",
+    "investment in AI": "shares, valuations and who finances the field",
+    "business/money": "making an income or running a firm",
+    "religion/spirituality": "faith and the soul",
+    "tutorial/general use": "how to use it, other than for code or art",
+}
 
 MAX_TOPICS = 3
 MAX_GROUP_KEYWORDS = 10
@@ -59,39 +59,41 @@ SCREEN = Task(
 )
 
 
-def label_each(topics: Sequence[str] = COMMENT_TOPICS) -> Task:
+def label_each(guide: Mapping[str, str] = COMMENT_TOPICS) -> Task:
     """Labels for each numbered text of a prompt, as a JSON list."""
     instructions = (
         "You code texts from online videos for a study of how people talk about artificial intelligence. Judge each "
         "numbered text by itself. Reply with nothing but a JSON array that has one object per text, in the order of "
         "their numbers. Each object has these fields:\n"
     )
-    return Task("label_each", instructions + _fields("a few", "one to three", topics), LABEL_REPLY_TOKENS, topics)
+    return _label_task("label_each", instructions, "a few", "one to three", guide)
 
 
-def label_group(topics: Sequence[str] = VIDEO_TOPICS) -> Task:
+def label_group(guide: Mapping[str, str] = VIDEO_TOPICS) -> Task:
     """One set of labels for all comments of a prompt, as reasoning followed by a JSON object."""
     instructions = (
         "The numbered comments all stand under one online video. Work out in two or three sentences what its "
         "audience is discussing. Then give one JSON object between ``` marks, with these fields:\n"
     )
-    return Task("label_group", instructions + _fields("five to ten", "up to three", topics), LABEL_REPLY_TOKENS, topics)
+    return _label_task("label_group", instructions, "five to ten", "up to three", guide)
 
 
-def score(topics: Sequence[str] = VIDEO_TOPICS) -> Task:
+def score(guide: Mapping[str, str] = VIDEO_TOPICS) -> Task:
     """A summary and labels for a transcript, as reasoning followed by a JSON object."""
     instructions = (
         "You are given the transcript of an online video, or one part of it. Work out in two or three sentences "
         "whether it deals with artificial intelligence. Then give one JSON object between ``` marks, with these "
         'fields:\n"summary": what is said, in one sentence.\n'
     )
-    return Task("score", instructions + _fields("five to ten", "up to three", topics), LABEL_REPLY_TOKENS, topics)
+    return _label_task("score", instructions, "five to ten", "up to three", guide)
 
 
-def _fields(n_keywords: str, n_topics: str, topics: Sequence[str]) -> str:
-    return (
-        f'"keywords": a list of {n_keywords} telling words or phrases.\n'
-        '"is_ai_related": true if the subject is artificial intelligence, else false.\n'
-        '"is_ai_generated_content": true if the subject involves machine-made images, sound or text, else false.\n'
-        f'"topics": a list of {n_topics} of these names, spelled exactly so: {"; ".join(topics)}.'
-    )
+def _label_task(kind: Kind, opening: str, n_keywords: str, n_topics: str, guide: Mapping[str, str]) -> Task:
+    fields = [
+        f'"keywords": a list of {n_keywords} telling words or phrases.',
+        '"is_ai_related": true if the subject is artificial intelligence, else false.',
+        '"is_ai_generated_content": true if the subject involves machine-made images, sound or text, else false.',
+        f'"topics": a list of {n_topics} of these names, spelled exactly so:',
+        *(f'  "{topic}", for {meaning}' for topic, meaning in guide.items()),
+    ]
+    return Task(kind, opening + "\n".join(fields), LABEL_REPLY_TOKENS, tuple(guide))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators.partitioning import lookup_join
@@ -81,69 +81,58 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """For distinct edges ``(a, b, weight)``, each ``node`` with its ``degree``, ``strength`` and ``rank``.
 
-    An undirected graph's transition matrix has real eigenvalues, so Chebyshev acceleration (Golub and Varga, 1961)
-    applies and needs a quarter of the plain iteration's steps. It stops when no rank changes by more than the share
+    An undirected graph's transition matrix has real eigenvalues, so iterating with momentum (Golub and Varga, 1961)
+    converges, in about a third of the plain iteration's steps. It stops when no rank changes by more than the share
     ``tolerance``. The edges of a hub are divided into shards so that they are not all in one task.
     """
     arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
-    sizes = Observation()
     nodes = materialize(
         arcs.groupBy("node")
         .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
-        .selectExpr("*", f"int(ceil(degree / {EDGES_PER_SHARD})) AS n_shards")
-        .observe(sizes, F.expr("count(*) AS n"), F.expr("sum(strength) AS strength"), F.expr("max(n_shards) AS shards"))
+        .selectExpr("*", f"int(ceil(degree / {EDGES_PER_SHARD})) AS n_shards", "monotonically_increasing_id() AS id")
     )
-    if not sizes.get["n"]:
+    n_nodes, total_strength, is_sharded = nodes.selectExpr("count(*)", "sum(strength)", "max(n_shards) > 1").first()
+    if not n_nodes:
         return nodes.selectExpr("node", "degree", "strength", "0D AS rank")
 
-    restart = (1 - damping) / sizes.get["n"]
-    is_sharded = sizes.get["shards"] > 1
+    restart = (1 - damping) / n_nodes
     flows = materialize(_flows(arcs, nodes, damping))
-    guess = f"{restart!r}D + {damping!r}D * strength / {sizes.get['strength']}"
-    ranks = nodes.selectExpr("node", "n_shards", f"{guess} AS rank", f"{guess} AS previous")
-    momenta = _chebyshev_momenta(damping)
-    change = math.inf
-    while change > tolerance:
-        for _ in range(STEPS_PER_SAVE):
-            ranks = _pagerank_step(ranks, flows, restart, next(momenta), is_sharded)
-        progress = Observation()
-        ranks = materialize(ranks.observe(progress, F.expr("max(abs(1 - try_divide(previous, rank))) AS change")))
-        change = progress.get["change"]
-    return nodes.join(ranks, "node").select("node", "degree", "strength", "rank")
+    guess = f"{restart!r}D + {damping!r}D * strength / {total_strength}"
+    ranks = nodes.selectExpr("id", "n_shards", f"{guess} AS rank", f"{guess} AS previous")
+    while True:
+        ranks = materialize(_advance(ranks, flows, restart, damping, is_sharded))
+        if ranks.where(f"abs(rank - previous) > {tolerance!r}D * rank").isEmpty():
+            return nodes.join(ranks, "id").select("node", "degree", "strength", "rank")
 
 
 def _flows(arcs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of a node's rank that goes along each arc.
+    """The share of a node's rank that goes along each arc, with numbers in place of the nodes' names.
 
     Each node also has an arc to itself, marked by ``own_shards``, that carries its state into the next step. A step
     thus reads the ranks once, and a chain of steps makes a plan of linear size.
     """
-    between = lookup_join(arcs, nodes, "node", "target").selectExpr(
-        "node",
-        "pmod(hash(target), n_shards) AS shard",
-        "target",
+    numbered = lookup_join(arcs, nodes.selectExpr("node AS target", "id AS target_id"), "target", "node")
+    between = lookup_join(numbered, nodes, "node", "target_id").selectExpr(
+        "id",
+        "pmod(hash(target_id), n_shards) AS shard",
+        "target_id",
         f"{damping!r}D * weight / strength AS share",
         "int(NULL) AS own_shards",
     )
-    return between.union(nodes.selectExpr("node", "0", "node", "0D", "n_shards"))
+    return between.union(nodes.selectExpr("id", "0", "id", "0D", "n_shards"))
 
 
-def _pagerank_step(ranks: DataFrame, flows: DataFrame, restart: float, momentum: float, is_sharded: bool) -> DataFrame:
-    if is_sharded:
-        ranks = ranks.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+def _advance(ranks: DataFrame, flows: DataFrame, restart: float, damping: float, is_sharded: bool) -> DataFrame:
+    """The ranks ``STEPS_PER_SAVE`` steps later. The flows are shuffled once for all of these steps."""
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
     own = "FILTER (WHERE own_shards IS NOT NULL)"
-    rank = f"{momentum!r}D * ({restart!r}D + sum(share * rank)) + {1 - momentum!r}D * max(previous) {own}"
-    return (
-        flows.join(ranks.hint("shuffle_hash"), ["node", "shard"] if is_sharded else "node")
-        .groupBy("target")
-        .agg(F.max("own_shards"), F.expr(rank), F.expr(f"max(rank) {own}"))
-        .toDF("node", "n_shards", "rank", "previous")
+    rank = f"{momentum!r}D * ({restart!r}D + sum(share * rank)) - {momentum - 1!r}D * max(previous) {own}"
+    node, *state = map(
+        F.expr, ["target_id AS id", "max(own_shards) AS n_shards", f"{rank} AS rank", f"max(rank) {own} AS previous"]
     )
-
-
-def _chebyshev_momenta(radius: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - radius**2 * momentum / 4)
-        yield momentum
+    key = ["id", "shard"] if is_sharded else "id"
+    for _ in range(STEPS_PER_SAVE):
+        if is_sharded:
+            ranks = ranks.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+        ranks = flows.join(ranks.hint("shuffle_hash"), key).groupBy(node).agg(*state)
+    return ranks

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.models.base import LanguageDetector
 from commentlens.models.detectors import UNDETERMINED
 from commentlens.operators.frequencies import retention_stats, row_counts
+from commentlens.operators.partitioning import reuse
 from commentlens.operators.screening import attach_verdicts
 
 IN_OWN_LANGUAGE = "detected_language = source_lang"
@@ -25,7 +26,8 @@ def language_retention(comments: DataFrame, detector: LanguageDetector) -> DataF
 
 def language_agreement(comments: DataFrame, replies: DataFrame, detector: LanguageDetector) -> DataFrame:
     """Count the screened comments by their file's tag, the screening model's verdict and the detector's."""
-    views = attach_verdicts(detector.detect(comments), replies, "inner").selectExpr(
+    detected = reuse(detector.detect(comments).select("row_no", "comment_id", "source_lang", "detected_language"))
+    views = attach_verdicts(detected, replies, "inner").selectExpr(
         "source_lang", "detected_lang AS model_lang", f"coalesce(detected_language, '{UNDETERMINED}') AS text_lang"
     )
     counts = row_counts(views, "source_lang", "model_lang", "text_lang")

@@ -19,7 +19,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def reuse(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for being read several times: save them, unless computing them again is cheaper."""
+    """Save ``rows``, to read them several times or to learn their size, unless their whole input is small."""
     return rows if is_small(rows) else materialize(rows)
 
 
@@ -37,7 +37,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column |
 
     A small lookup is broadcast. Otherwise the rows of the most frequent keys, and those without a key, are split by
     ``salt_by``, which must vary within a key, and the lookup's row is copied for each part. All other keys join as
-    usual. A stream's keys cannot be counted ahead, so there the splitting is left to adaptive execution.
+    usual. Counting the keys reads ``rows`` once more. A stream's keys cannot be counted ahead, so there the splitting
+    is left to adaptive execution.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.functions import html
 from commentlens.operators.catalog import attach_metadata
 from commentlens.operators.ordering import with_position
-from commentlens.operators.partitioning import lookup_join
+from commentlens.operators.partitioning import lookup_join, reuse
 from commentlens.operators.selection import by_likes, first_rows
 
 ROWS_PER_PAGE = 50_000
@@ -36,7 +36,7 @@ def report_rows(labels: DataFrame, videos: DataFrame, n_videos: int | None = Non
 
 def report_table(rows: DataFrame) -> DataFrame:
     """What the pages of ``report_rows`` show, unescaped, with each row's ``place`` within its section."""
-    starts = rows.groupBy("section_no").agg(F.min("line_no").alias("first_line_no"))
+    starts = reuse(rows.groupBy("section_no").agg(F.min("line_no").alias("first_line_no")))
     return lookup_join(rows, starts, "section_no", "line_no", "inner").selectExpr(
         "section_no",
         "int(line_no - first_line_no + 1) AS place",

@@ -76,7 +76,7 @@ def language_contrast(comments: DataFrame) -> DataFrame:
 def cooccurrence(comments: DataFrame) -> DataFrame:
     """The topics that share a comment, with ``lift``: how much more often they do than if they were independent."""
     lists = reuse(_count_lists(comments, distinct_entries("topics")))
-    singles = lists.select(F.explode("entries").alias("topic"), "count").groupBy("topic").sum("count")
+    singles = reuse(lists.select(F.explode("entries").alias("topic"), "count").groupBy("topic").sum("count"))
     return (
         _count_pairs(lists)
         .toDF("topic_a", "topic_b", "n_both")

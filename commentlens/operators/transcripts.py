@@ -12,6 +12,7 @@ from commentlens.models import tasks
 from commentlens.models.base import Model
 from commentlens.operators.answers import FLAG_LABELS, read_object_replies
 from commentlens.operators.partitioning import lookup_join, spread
+from commentlens.sources.workspace import materialize
 
 # At about three characters per token, this fits a context of 8,192 tokens beside the instructions and the reply.
 PASSAGE_CHARS = 16_000
@@ -43,7 +44,7 @@ def score_transcripts(transcripts: DataFrame, model: Model, passage_chars: int =
         .select("_digest", "passage_no", F.concat(F.lit("Transcript:\n"), "passage").alias("user_message"))
     )
     judged = read_object_replies(model.answer(prompts, tasks.score()), ["summary"]).where("parse_status = 'ok'")
-    scores = _combine_passages(_with_reasoning_share(judged))
+    scores = materialize(_combine_passages(_with_reasoning_share(judged)))
     return lookup_join(keyed, scores, "_digest", F.xxhash64("video_id", F.spark_partition_id())).drop("_digest")
 
 

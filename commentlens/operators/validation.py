@@ -13,15 +13,16 @@ from commentlens.functions.text import has_content
 from commentlens.functions.times import utc_date
 from commentlens.models.tasks import MAX_TOPICS
 from commentlens.operators.answers import LABELS, LIST_LABELS
-from commentlens.operators.partitioning import lookup_join
+from commentlens.operators.partitioning import lookup_join, with_costly_column
 from commentlens.sources.csv_files import COMMENT_COLUMNS
 from commentlens.sources.tables import require_columns
+from commentlens.sources.workspace import materialize
 
 
 def with_comment_problems(comments: DataFrame) -> DataFrame:
     """Add each row's ``problems``, an empty list for a valid one. Every row of a comment but its first is a repeat."""
     require_columns(comments, ["row_no", *COMMENT_COLUMNS], "The comment table")
-    refetched = (
+    refetched = materialize(
         comments.groupBy("comment_id")
         .agg(F.expr("min(row_no) AS _first_row_no"), F.expr("count(*) AS _n_rows"))
         .where("_n_rows > 1")
@@ -36,7 +37,7 @@ def with_comment_problems(comments: DataFrame) -> DataFrame:
         }
     )
     joined = lookup_join(comments, refetched, "comment_id", "row_no")
-    return joined.select(*comments.columns, problems.alias("problems"))
+    return with_costly_column(joined, "problems", problems).select(*comments.columns, "problems")
 
 
 def with_label_problems(labels: DataFrame, guide: Sequence[str]) -> DataFrame:
@@ -53,4 +54,4 @@ def with_label_problems(labels: DataFrame, guide: Sequence[str]) -> DataFrame:
         }
     )
     checked = labels.withColumn("unknown_topics", F.when(failed, F.array()).otherwise(unknown))
-    return checked.withColumn("problems", F.when(failed, F.array(F.lit("failed"))).otherwise(problems))
+    return with_costly_column(checked, "problems", F.when(failed, F.array(F.lit("failed"))).otherwise(problems))

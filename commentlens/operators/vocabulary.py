@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.lists import distinct_entries
 from commentlens.functions.literals import sql_array, sql_in
 from commentlens.functions.text import letter_words, split_words
-from commentlens.operators.partitioning import lookup_join, spread, with_costly_column
+from commentlens.operators.partitioning import lookup_join, reuse, spread, with_costly_column
 from commentlens.operators.selection import top_k_per_group
 from commentlens.operators.sketches import frequent_items
 from commentlens.sources.workspace import materialize
@@ -35,7 +35,7 @@ def distinctive_terms(comments: DataFrame, ignored: Set[str], n: int = 10) -> Da
     """Each video's ``n`` words with the highest TF-IDF, taking all its comments as one document."""
     words = _each_word(comments.where("video_id IS NOT NULL"), letter_words("text"), ignored)
     uses = materialize(words.groupBy("video_id", "term").agg(F.count("*").alias("n_uses")))
-    reach = uses.groupBy("term").agg(F.count("*").alias("n_videos"))
+    reach = reuse(uses.groupBy("term").agg(F.count("*").alias("n_videos")))
     n_all_videos = uses.select(F.count_distinct("video_id")).scalar()
     scored = lookup_join(uses, reach, "term", "video_id", "inner").withColumn(
         "score", F.col("n_uses") * F.ln(n_all_videos / F.col("n_videos"))

@@ -67,9 +67,7 @@ def language_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts before and after normalisation, for every comment that is in its collection's language."""
-    stop_words = load_stop_words(spark, data_dir)
-    kept = language.keep_language(load(spark, data_dir, "raw_comments"), StopWordDetector(stop_words))
-    normalized = normalization.normalize(kept, F.col("source_lang"), stop_words, load(spark, data_dir, "lemmas"))
+    normalized = normalized_comments(spark, data_dir, own_language_only=True)
     return normalization.with_word_counts(normalized).select("row_no", "source_lang", *normalization.WORD_COUNTS)
 
 

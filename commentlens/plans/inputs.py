@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.models.detectors import StopWordDetector
 from commentlens.models.offline import CueTermModel
+from commentlens.operators.language import keep_language
 from commentlens.operators.normalization import normalize
 from commentlens.operators.partitioning import spread
 from commentlens.sources.dataset import load, load_stop_words
@@ -15,7 +17,8 @@ def offline_model(spark: SparkSession, data_dir: str) -> CueTermModel:
     return CueTermModel(load(spark, data_dir, "cue_terms"))
 
 
-def normalized_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_comments(spark: SparkSession, data_dir: str, own_language_only: bool = False) -> DataFrame:
     """The English and the Portuguese collection, each normalised by its own rules."""
-    comments, lemmas = spread(load(spark, data_dir, "raw_comments")), load(spark, data_dir, "lemmas")
-    return normalize(comments, F.col("source_lang"), load_stop_words(spark, data_dir), lemmas)
+    comments, stop_words = load(spark, data_dir, "raw_comments"), load_stop_words(spark, data_dir)
+    chosen = keep_language(comments, StopWordDetector(stop_words)) if own_language_only else spread(comments)
+    return normalize(chosen, F.col("source_lang"), stop_words, load(spark, data_dir, "lemmas"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commentlens.jobs.classify import classify, retry_failed
 from commentlens.jobs.settings import CUE_TERMS_PREFIX, LabelSettings
-from commentlens.models import configured
+from commentlens.models import configured, tasks
 from commentlens.operators import labeling, progress, transcripts
 from commentlens.operators.answers import LABELS
 from commentlens.operators.selection import pending_rows, top_comments
@@ -21,6 +21,7 @@ from commentlens.sources.tables import SavedTable
 from commentlens.sources.workspace import new_folder
 
 TRIAL_ROWS = 1_000
+TRIAL_PROMPTS_PER_SAVE = 200
 _LABELLED_COLUMNS = ("row_no", "comment_id", "video_id", "text", "like_count", "published_at", *LABELS, "raw_output")
 
 
@@ -63,11 +64,21 @@ def retry_failed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_trial_run(spark: SparkSession, data_dir: str, row_limit: int = TRIAL_ROWS) -> DataFrame:
-    """Try a prompt or model cheaply on the first rows. The settings file stays beside the output, to edit and rerun."""
-    values = {**_offline_settings(spark, data_dir), "row_limit": row_limit}
-    settings_file = f"{values['output_file']}.json"
-    files.write_new(spark, settings_file, json.dumps(values, indent=2).encode())
-    labels = classify(spark, LabelSettings.from_file(spark, settings_file))
+    """Try a prompt or model cheaply: label from a settings file that has its row limit set.
+
+    The settings and the prompt stay beside the output, to be edited and run again.
+    """
+    folder = new_folder(spark, "trial")
+    values = {
+        **_offline_settings(spark, data_dir),
+        "output_file": f"{folder}/labels",
+        "prompt_file": f"{folder}/prompt.txt",
+        "chunk_size": TRIAL_PROMPTS_PER_SAVE,
+        "row_limit": row_limit,
+    }
+    files.write_new(spark, values["prompt_file"], tasks.label_each().instructions.encode())
+    files.write_new(spark, f"{folder}/settings.json", json.dumps(values, indent=2).encode())
+    labels = classify(spark, LabelSettings.from_file(spark, f"{folder}/settings.json"))
     return labels.select("row_no", "comment_id", "video_id", "like_count", *LABELS)
 
 

@@ -43,8 +43,11 @@ def learn_transcript_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def discover_discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes of the discussions under the videos, per language, found without a topic guide."""
-    return themes.discover_themes(normalized_comments(spark, data_dir))
+    """Themes of the discussions under the videos, per language, found without a topic guide.
+
+    Comments in a foreign language are set aside, since each such language would come out as a theme of its own.
+    """
+    return themes.discover_themes(normalized_comments(spark, data_dir, own_language_only=True))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ from tests.helpers import settings
 def spark(tmp_path_factory):
     session = get_session(
         {
-            "spark.master": "local[4]",
+            # Each task gets two attempts, as a stand-in for a cluster that replaces lost executors.
+            "spark.master": "local[4, 2]",
+            # The tests run thousands of short jobs, which the optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -7,11 +7,12 @@ import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from commentlens.models.detectors import FastTextIdentifier
 from commentlens.models.engines import VllmEngine
+from commentlens.models.rehearsal import RehearsalEngine
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,6 +49,21 @@ class Parrot:
         return prompts.withColumn("reply", F.lit(self.reply))
 
 
+@dataclass(frozen=True)
+class Flaky:
+    """The rehearsal engine on machines that get lost: every task fails on its first attempt."""
+
+    name: str = "flaky"
+
+    def load(self):
+        def generate(task, messages):
+            if TaskContext.get().attemptNumber() == 0:
+                raise Stopped
+            return RehearsalEngine().load()(task, messages)
+
+        return generate
+
+
 def note(folder, **event):
     Path(folder, f"{uuid.uuid4().hex}.note").write_text(json.dumps(event))
 

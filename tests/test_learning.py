@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from commentlens.learning import classifiers, themes
@@ -105,6 +106,13 @@ def test_a_single_class_needs_no_model(spark, tiny_dir):
     assert set(column_of(predictions, "score")) == {1.0}
 
 
+def test_a_classifier_works_in_a_session_that_observes_metrics(spark, tiny_dir):
+    labels = load(spark, tiny_dir, "labeled_comments")
+    n_rows = labels.observe(Observation(), F.count("*")).count()
+    predictions = classifiers.predict_flag(labels, classifiers.fit_ai_classifier(labels), "predicted")
+    assert len(column_of(predictions, "score")) == n_rows
+
+
 def test_planted_themes_are_found(spark):
     chance = random.Random(0)
     rows = [
