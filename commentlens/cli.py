@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from commentlens.jobs.classify import classify, retry_failed
+from commentlens.jobs.classify import classify, classify_transcripts, classify_videos, retry_failed
 from commentlens.jobs.explore import explore, headline_figures
 from commentlens.jobs.profile import profile_corpus
 from commentlens.jobs.report import REPORT_VIDEOS, report_from_files
@@ -25,6 +25,13 @@ from commentlens.sources.csv_files import COMMENT_COLUMNS, Source, read_sources
 from commentlens.sources.tables import SavedTable, read_table
 from commentlens.sources.word_lists import stop_word_lists
 
+_LABEL_JOBS = {
+    "comments": classify,
+    "videos": classify_videos,
+    "transcripts": classify_transcripts,
+    "failed": retry_failed,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -47,10 +54,10 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Label each video's most-liked comments, resuming from an earlier run."""
+    """Label each video's most-liked comments, resuming from an earlier run, or label videos or transcripts."""
     settings = LabelSettings.from_file(spark, options.settings)
-    labels = retry_failed(spark, settings) if options.retry_failed else classify(spark, settings)
-    print(f"{labels.count()} labelled comments are in {settings.output_file}.")
+    labels = _LABEL_JOBS[options.what](spark, settings)
+    print(f"{labels.count()} labelled rows are in {settings.output_file}.")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     label = command("classify", _classify)
     label.add_argument("settings", help="a YAML or JSON file")
-    label.add_argument("--retry-failed", action="store_true", help="only ask again about the output's failed rows")
+    label.add_argument("--what", choices=_LABEL_JOBS, default="comments", help="'failed' retries saved failures")
 
     report = command("report", _report)
     report.add_argument("labels")

@@ -3,11 +3,13 @@
 Asked for strings, ``from_json`` returns any value as text, so ``true`` and ``"true"`` look alike. Every JSON string is
 therefore given a leading tag before parsing. The first character of a *tagged value* then tells its type: the tag
 for a string, ``[`` for a list and ``{`` for an object. A wrongly typed field spoils only itself.
+
+The larger expressions take a column's name and are built once, because a job needs them again for every save.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +22,16 @@ _FENCED = r"(?s)```(?:json)?(.*?)```"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def list_payload(reply: Column | str) -> Column:
+@cache
+def list_payload(reply: str) -> Column:
     """The part of a reply that should be a JSON list: its first fenced block, or else the outermost brackets."""
-    reply = or_empty(reply)
     start = F.coalesce(_first(reply, "["), _first(reply, "{"))
     end = F.coalesce(_last(reply, "]"), _last(reply, "}"), F.lit(0))
     return _fenced_or(reply, F.coalesce(F.substr(F.left(reply, end), start), reply))
 
 
-def object_payload(reply: Column | str) -> Column:
+@cache
+def object_payload(reply: str) -> Column:
     """The part of a reply that should be a JSON object: its first fenced block, or else the outermost braces."""
     return _fenced_or(reply, F.substr(F.left(reply, _last(reply, "}")), _first(reply, "{")))
 
@@ -46,7 +49,8 @@ def _last(text: Column | str, mark: str) -> Column:
     return F.when(F.contains(text, F.lit(mark)), F.length(text) - F.length(F.substring_index(text, mark, -1)))
 
 
-def parse_strictly(payload: Column | str) -> Column:
+@cache
+def parse_strictly(payload: str) -> Column:
     """The payload as a tagged value if it is exactly one RFC 8259 value, and null otherwise.
 
     Spark ignores text after the first value. So the payload is parsed as the first of two list entries, and the
@@ -69,7 +73,8 @@ def is_list(value: Column | str) -> Column:
     return F.startswith(value, F.lit("["))
 
 
-def kind_of(value: Column | str) -> Column:
+@cache
+def kind_of(value: str) -> Column:
     """``list``, ``object`` or ``scalar`` for a tagged value, and ``invalid`` for null."""
     return (
         F.when(F.isnull(value), "invalid")
@@ -79,19 +84,22 @@ def kind_of(value: Column | str) -> Column:
     )
 
 
-def elements(value: Column | str) -> Column:
+@cache
+def elements(value: str) -> Column:
     """The tagged entries of a list, or null for any other value."""
     return F.from_json(F.when(is_list(value), or_empty(value)), "array<string>", _STRICT)
 
 
-def fields(value: Column | str, names: Sequence[str]) -> Column:
+@cache
+def fields(value: str, names: tuple[str, ...]) -> Column:
     """A struct of an object's tagged fields, or null for any other value. Of a repeated field the last counts."""
     tagged_names = ", ".join(f"{_TAG}{name} string" for name in names)
     parsed = F.from_json(F.when(is_object(value), or_empty(value)), tagged_names, _STRICT)
     return parsed.cast(f"struct<{', '.join(f'{name}: string' for name in names)}>")
 
 
-def as_flag(value: Column | str) -> Column:
+@cache
+def as_flag(value: str) -> Column:
     """True only for the JSON value ``true``."""
     return F.equal_null(value, F.lit("true"))
 
@@ -101,7 +109,8 @@ def as_string(value: Column | str) -> Column:
     return F.when(F.startswith(value, F.lit(_TAG)), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
-def as_string_list(value: Column | str) -> Column:
+@cache
+def as_string_list(value: str) -> Column:
     """A list that holds nothing but strings, or else the empty list."""
     strings = F.array(F.transform(elements(value), as_string))
     return F.flatten(F.filter(strings, lambda entries: F.forall(entries, F.isnotnull)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from commentlens.functions.literals import sql_string
+
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_CLOCK}:(?:[0-5]\d|60)(?:\.\d+)?(?:[Zz]|[+-]{_CLOCK})\z"
 
@@ -12,17 +14,16 @@ _MINUTES_PER_DAY = 24 * 60
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def utc_date(time: Column | str) -> Column:
-    """The UTC date of an RFC 3339 time; null for impossible dates and for any other text."""
-    sign = F.substring(time, -6, 1)
-    offset = F.when(sign == "+", _minutes_at(time, -5)).when(sign == "-", -_minutes_at(time, -5)).otherwise(0)
-    days_moved = F.floor((_minutes_at(time, 12) - offset) / _MINUTES_PER_DAY).cast("int")
-    local_date = F.substring(time, 1, 10).try_cast("date")
-    return F.when(F.rlike(time, F.lit(RFC_3339)), F.date_add(local_date, days_moved))
+def utc_date(time: str) -> Column:
+    """The UTC date of the RFC 3339 text in the column ``time``; null for impossible dates and for any other text."""
 
+    def minutes_at(position: int) -> str:
+        return f"(int(substr({time}, {position}, 2)) * 60 + int(substr({time}, {position + 3}, 2)))"
 
-def _minutes_at(time: Column | str, position: int) -> Column:
-    return F.substring(time, position, 2).try_cast("int") * 60 + F.substring(time, position + 3, 2).try_cast("int")
+    offset = f"CASE substr({time}, -6, 1) WHEN '+' THEN {minutes_at(-5)} WHEN '-' THEN -{minutes_at(-5)} ELSE 0 END"
+    days_moved = f"int(floor(({minutes_at(12)} - {offset}) / {_MINUTES_PER_DAY}))"
+    date = f"date_add(try_cast(left({time}, 10) AS date), {days_moved})"
+    return F.expr(f"if({time} RLIKE {sql_string(RFC_3339)}, {date}, NULL)")
 
 
 def utc_date_of_instant(instant: Column | str) -> Column:
@@ -35,11 +36,11 @@ def year_month(date: Column | str) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> Column:
     """The first day of the UTC month of an RFC 3339 time, or null."""
     return F.trunc(utc_date(time), "month")
 
 
-def week_of(time: Column | str) -> Column:
+def week_of(time: str) -> Column:
     """The Monday on or before the UTC date of an RFC 3339 time, or null."""
     return F.trunc(utc_date(time), "week")

@@ -1,33 +1,40 @@
-"""Label each video's most-liked comments, resuming from whatever an earlier run has saved."""
+"""Label comments, whole videos or transcripts by a ``LabelSettings``, and save the labels.
+
+In every job, a ``model`` argument takes the place of the model in the settings.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.jobs.settings import LabelSettings
+from commentlens.models import tasks
 from commentlens.models.base import Model
-from commentlens.operators.labeling import classify_comments, no_labels
+from commentlens.operators import labeling
 from commentlens.operators.selection import limit_rows, pending_rows, top_comments
 from commentlens.sources.tables import SavedTable, read_table, require_columns, union_sources, with_row_no
 from commentlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_COMMENT_COLUMNS = ("comment_id", "video_id", "text", "like_count")
+_MAX_FILES_PER_TASK = 16
+
 
 def classify(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
     """Label the top comments that the output lacks, append them to it save by save, and return the whole output.
 
     The top comments are chosen before the finished ones are taken out, so a rerun adds nothing. A row whose reply
-    was unreadable counts as finished; see ``retry_failed``. ``model`` takes the place of the one in the settings,
-    which is not loaded unless something is pending.
+    was unreadable counts as finished; see ``retry_failed``. The model is not loaded unless something is pending.
     """
-    comments = with_row_no(read_table(spark, settings.input_file, ["comment_id", "video_id", "text", "like_count"]))
+    comments = _read_input(spark, settings, _COMMENT_COLUMNS)
     task = settings.task(spark)
-    pending = top_comments(limit_rows(comments, settings.row_limit), settings.comments_per_video).drop("place")
+    pending = top_comments(comments, settings.comments_per_video).drop("place")
     output = SavedTable(spark, settings.output_file)
     is_resumed = output.exists()
     if is_resumed:
@@ -39,10 +46,10 @@ def classify(spark: SparkSession, settings: LabelSettings, model: Model | None =
         model = model or settings.model(spark)
         n_saves = max(settings.min_saves, math.ceil(n_pending / (settings.chunk_size * settings.comments_per_prompt)))
         for number, rows in enumerate(_split_into_saves(pending, n_saves), 1):
-            output.append(classify_comments(rows, model, task, settings.comments_per_prompt))
+            output.append(labeling.classify_comments(rows, model, task, settings.comments_per_prompt))
             log.info("Finished save %d of %d for %d pending rows.", number, n_saves, n_pending)
     elif not is_resumed:
-        output.append(no_labels(pending))
+        output.append(labeling.no_labels(pending))
     return output.read()
 
 
@@ -59,14 +66,35 @@ def retry_failed(spark: SparkSession, settings: LabelSettings, model: Model | No
     failed = labels.where(has_failed)
     if failed.isEmpty():
         return labels
-    retried = classify_comments(failed, model or settings.model(spark), settings.task(spark), batch_size=1)
+    retried = labeling.classify_comments(failed, model or settings.model(spark), settings.task(spark), batch_size=1)
     return output.replace(union_sources([labels.where(~has_failed), retried]))
 
 
+def classify_videos(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
+    """Replace the output by one set of labels per video, for its top comments taken together."""
+    comments = _read_input(spark, settings, _COMMENT_COLUMNS)
+    task = settings.task(spark, tasks.label_group())
+    labels = labeling.classify_groups(comments, model or settings.model(spark), task, settings.comments_per_video)
+    return SavedTable(spark, settings.output_file).replace(labels)
+
+
+def classify_transcripts(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
+    """Replace the output by the input's rows with the labels of their whole ``transcript``."""
+    transcripts = _read_input(spark, settings, ["transcript"])
+    labels = labeling.classify_transcripts(transcripts, model or settings.model(spark), settings.task(spark))
+    return SavedTable(spark, settings.output_file).replace(labels)
+
+
+def _read_input(spark: SparkSession, settings: LabelSettings, required: Sequence[str]) -> DataFrame:
+    return limit_rows(with_row_no(read_table(spark, settings.input_file, required)), settings.row_limit)
+
+
 def _split_into_saves(pending: DataFrame, n_saves: int) -> list[DataFrame]:
     """All rows of a comment share a save. Otherwise a restart would take its unsaved rows for finished."""
     if n_saves == 1:
         return [pending]
     numbered = pending.withColumn("save_no", F.pmod(F.xxhash64("comment_id"), F.lit(n_saves)))
-    staged = materialize(numbered.hint("rebalance", "save_no"), partition_by="save_no")
+    if n_saves > _MAX_FILES_PER_TASK:
+        numbered = numbered.hint("rebalance", "save_no")
+    staged = materialize(numbered, partition_by="save_no")
     return [staged.where(f"save_no = {number}").select(*pending.columns) for number in range(n_saves)]

@@ -63,11 +63,13 @@ class LabelSettings:
             raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}.")
         return cls(**{name: value for name, value in values.items() if value is not None})
 
-    def task(self, spark: SparkSession) -> Task:
-        task = replace(tasks.label_each(), max_tokens=self.max_new_tokens)
+    def task(self, spark: SparkSession, standard: Task | None = None) -> Task:
+        """The ``standard`` task, by default that for single comments, with these settings' prompt and reply length."""
+        task = replace(standard or tasks.label_each(), max_tokens=self.max_new_tokens)
         return replace(task, instructions=files.read_text(spark, self.prompt_file)) if self.prompt_file else task
 
     def model(self, spark: SparkSession) -> Model:
+        """The model that ``model_id`` names. A chat model's weights load only once an executor has a prompt."""
         if not self.model_id:
             raise ValueError(f"Set model_id to a chat model, or to {CUE_TERMS_PREFIX}PATH for the offline model.")
         if self.model_id.startswith(CUE_TERMS_PREFIX):

@@ -64,7 +64,8 @@ def read_object_replies(replies: DataFrame, text_fields: Sequence[str] = ()) ->
 
     ``text_fields`` names further fields to read, each a string or null.
     """
-    parsed = with_costly_column(replies, "_answer", reply_json.parse_strictly(reply_json.object_payload("reply")))
+    found = replies.withColumn("_answer", reply_json.object_payload("reply"))
+    parsed = with_costly_column(found, "_answer", reply_json.parse_strictly("_answer"))
     status = F.when(reply_json.is_object("_answer"), "ok").otherwise("unparsed")
     labelled = _with_labels(parsed, text_fields).withColumn("parse_status", status)
     return labelled.withColumn("raw_output", _raw_output(F.expr("parse_status <> 'ok'"))).drop("reply", "_answer")
@@ -76,7 +77,7 @@ def _with_labels(answers: DataFrame, text_fields: Sequence[str] = ()) -> DataFra
         **dict.fromkeys(LIST_LABELS, reply_json.as_string_list),
         **dict.fromkeys(FLAG_LABELS, reply_json.as_flag),
     }
-    parsed = answers.withColumn("_fields", reply_json.fields("_answer", list(readers)))
+    parsed = answers.withColumn("_fields", reply_json.fields("_answer", tuple(readers)))
     return parsed.withColumns({name: read(f"_fields.{name}") for name, read in readers.items()}).drop("_fields")
 
 

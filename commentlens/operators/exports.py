@@ -27,6 +27,7 @@ def split_records(exports: DataFrame) -> DataFrame:
     """One row per record after the header, with its ``fields`` and the reason to skip it, if any.
 
     ``skip_reason`` is ``unclosed``, ``too_long`` or null. A file without records keeps one row with a null ``record``.
+    The records are dealt out before their fields are read, so one large file does not hold up the rest.
     """
     text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
     files = with_costly_column(exports, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))

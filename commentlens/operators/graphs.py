@@ -15,6 +15,7 @@ from commentlens.sources.workspace import materialize, ship_library
 MAX_NODES_PER_FOREST = 500_000
 EDGES_PER_SHARD = 100_000
 STEPS_PER_SAVE = 8
+MAX_STEPS = 400
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,10 +100,11 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     flows = materialize(_flows(arcs, nodes, damping))
     guess = f"{restart!r}D + {damping!r}D * strength / {total_strength}"
     ranks = nodes.selectExpr("id", "n_shards", f"{guess} AS rank", f"{guess} AS previous")
-    while True:
+    for _ in range(MAX_STEPS // STEPS_PER_SAVE):
         ranks = materialize(_advance(ranks, flows, restart, damping, is_sharded))
         if ranks.where(f"abs(rank - previous) > {tolerance!r}D * rank").isEmpty():
             return nodes.join(ranks, "id").select("node", "degree", "strength", "rank")
+    raise RuntimeError(f"PageRank did not reach the tolerance {tolerance} within {MAX_STEPS} steps.")
 
 
 def _flows(arcs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.sources.sizes import is_small, shuffle_partitions, split_count
 from commentlens.sources.workspace import materialize
 
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 
 

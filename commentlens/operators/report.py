@@ -11,7 +11,7 @@ from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import lookup_join, reuse
 from commentlens.operators.selection import by_likes, first_rows
 
-ROWS_PER_PAGE = 50_000
+ROWS_PER_PAGE = 10_000
 SHOWN_COLUMNS = ("video_id", "comment_id", "text", "like_count", "is_ai_related", "topics", "keywords")
 
 

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import lookup_join
 
 COMMENTS_PER_VIDEO = 10
+MAX_ROWS_IN_ONE_TASK = 100_000
 
 
 def by_likes() -> list[Column]:
@@ -45,8 +47,12 @@ def pending_rows(rows: DataFrame, done: DataFrame, key: str = "comment_id") -> D
 
 
 def limit_rows(rows: DataFrame, n: int | None, order: Sequence[Column | str] = ("row_no",)) -> DataFrame:
-    """The first ``n`` rows; none, zero or less means all."""
-    return rows.orderBy(*order).limit(n) if n and n > 0 else rows
+    """The first ``n`` rows; none, zero or less means all. Spark's ``limit`` ends in one task, so many are numbered."""
+    if not n or n <= 0:
+        return rows
+    if n <= MAX_ROWS_IN_ONE_TASK:
+        return rows.orderBy(*order).limit(n)
+    return with_position(rows, order, "_position").where(f"_position <= {n:d}").drop("_position")
 
 
 def first_rows(rows: DataFrame, ascending: Sequence[Column | str], n: int, place: str = "place") -> DataFrame:

@@ -20,6 +20,8 @@ from commentlens.operators.partitioning import lookup_join, reuse, with_costly_c
 from commentlens.operators.selection import dedup_keep_first, sample_per_group, top_k_per_group
 from commentlens.operators.statistics import quantiles
 
+_ENTRIES_PER_BLOCK = 64
+
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """Each comment's most recently saved row among those that did not fail."""
@@ -167,12 +169,16 @@ def _count_lists(comments: DataFrame, entries: Column) -> DataFrame:
 
 
 def _count_pairs(lists: DataFrame) -> DataFrame:
-    """How many comments hold two entries together. Entries are paired only within one answer's short list, and equal
-    lists have been counted first, so comments are never paired and copies cost nothing.
+    """How many comments hold two entries together.
+
+    Entries are paired only within one answer's list, and equal lists have been counted first, so comments are never
+    paired and copies cost nothing. The work on a freakishly long list is dealt out in blocks.
     """
     return (
-        lists.selectExpr("*", "posexplode(entries) AS (index, a)")
-        .selectExpr("a", "explode(slice(entries, index + 2, size(entries))) AS b", "count")
+        lists.selectExpr("*", f"explode(sequence(0, size(entries), {_ENTRIES_PER_BLOCK})) AS start")
+        .repartition("entries", "start")
+        .selectExpr("*", f"posexplode(slice(entries, start + 1, {_ENTRIES_PER_BLOCK})) AS (index, a)")
+        .selectExpr("a", "explode(slice(entries, start + index + 2, size(entries))) AS b", "count")
         .groupBy("a", "b")
         .agg(F.sum("count").alias("weight"))
     )

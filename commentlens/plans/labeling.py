@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.jobs.classify import classify, retry_failed
+from commentlens.jobs import classify as jobs
 from commentlens.jobs.settings import CUE_TERMS_PREFIX, LabelSettings
 from commentlens.models import configured, tasks
 from commentlens.operators import labeling, progress, transcripts
 from commentlens.operators.answers import LABELS
 from commentlens.operators.selection import pending_rows, top_comments
 from commentlens.plans.inputs import offline_model
-from commentlens.session import apply_defaults
 from commentlens.sources import files
 from commentlens.sources.dataset import load, save, table_path
 from commentlens.sources.tables import SavedTable
@@ -44,23 +44,23 @@ def batch_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each video's ten most-liked comments with the offline model, and save them."""
-    return classify(spark, LabelSettings(**_offline_settings(spark, data_dir))).select(*_LABELLED_COLUMNS)
+    return jobs.classify(spark, _offline_settings(spark, data_dir)).select(*_LABELLED_COLUMNS)
 
 
 def classify_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume labelling, in several saves, on a copy of the saved labels. ``is_new`` marks the rows that are added."""
-    settings = LabelSettings(**_offline_settings(spark, data_dir), min_saves=3)
+    settings = replace(_offline_settings(spark, data_dir), min_saves=3)
     earlier = load(spark, data_dir, "labeled_comments").withColumn("is_new", F.lit(False))
     SavedTable(spark, settings.output_file).append(earlier)
-    labels = classify(spark, settings).fillna(True, ["is_new"])
+    labels = jobs.classify(spark, settings).fillna(True, ["is_new"])
     return labels.select("comment_id", "video_id", "text", "like_count", *LABELS, "raw_output", "is_new")
 
 
 def retry_failed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the saved labels: ask the offline model about each failed row by itself."""
-    settings = LabelSettings(**_offline_settings(spark, data_dir))
+    settings = _offline_settings(spark, data_dir)
     SavedTable(spark, settings.output_file).append(load(spark, data_dir, "labeled_comments"))
-    return retry_failed(spark, settings).select(*_LABELLED_COLUMNS)
+    return jobs.retry_failed(spark, settings).select(*_LABELLED_COLUMNS)
 
 
 def classify_trial_run(spark: SparkSession, data_dir: str, row_limit: int = TRIAL_ROWS) -> DataFrame:
@@ -70,15 +70,16 @@ def classify_trial_run(spark: SparkSession, data_dir: str, row_limit: int = TRIA
     """
     folder = new_folder(spark, "trial")
     values = {
-        **_offline_settings(spark, data_dir),
+        "input_file": table_path(data_dir, "raw_comments"),
         "output_file": f"{folder}/labels",
         "prompt_file": f"{folder}/prompt.txt",
+        "model_id": CUE_TERMS_PREFIX + table_path(data_dir, "cue_terms"),
         "chunk_size": TRIAL_PROMPTS_PER_SAVE,
         "row_limit": row_limit,
     }
     files.write_new(spark, values["prompt_file"], tasks.label_each().instructions.encode())
     files.write_new(spark, f"{folder}/settings.json", json.dumps(values, indent=2).encode())
-    labels = classify(spark, LabelSettings.from_file(spark, f"{folder}/settings.json"))
+    labels = jobs.classify(spark, LabelSettings.from_file(spark, f"{folder}/settings.json"))
     return labels.select("row_no", "comment_id", "video_id", "like_count", *LABELS)
 
 
@@ -89,19 +90,18 @@ def classify_with_language_model(spark: SparkSession, data_dir: str) -> DataFram
     """
     model = configured.label_model(spark)
     settings = LabelSettings(table_path(data_dir, "raw_comments"), new_folder(spark, "labels"))
-    return classify(spark, settings, model).select(*_LABELLED_COLUMNS, F.lit(model.engine.name).alias("model"))
+    return jobs.classify(spark, settings, model).select(*_LABELLED_COLUMNS, F.lit(model.engine.name).alias("model"))
 
 
 def classify_comment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each video one set of labels for its top comments taken together, and save them."""
-    labels = labeling.classify_groups(load(spark, data_dir, "raw_comments"), offline_model(spark, data_dir))
-    return save(labels, "video-labels").select("video_id", "n_comments", *LABELS)
+    return jobs.classify_videos(spark, _offline_settings(spark, data_dir)).select("video_id", "n_comments", *LABELS)
 
 
 def classify_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every whole transcript with the offline model, and save the labels."""
-    labels = labeling.classify_transcripts(load(spark, data_dir, "transcripts"), offline_model(spark, data_dir))
-    return save(labels, "transcript-labels").select("video_id", "title", *LABELS)
+    settings = _offline_settings(spark, data_dir, "transcripts")
+    return jobs.classify_transcripts(spark, settings).select("video_id", "title", *LABELS)
 
 
 def score_transcripts_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +131,9 @@ def inference_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.inference_budget(comments, labels, load(spark, data_dir, "transcripts"))
 
 
-def _offline_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return {
-        "input_file": table_path(data_dir, "raw_comments"),
-        "output_file": new_folder(apply_defaults(spark), "labels"),
-        "model_id": CUE_TERMS_PREFIX + table_path(data_dir, "cue_terms"),
-    }
+def _offline_settings(spark: SparkSession, data_dir: str, table: str = "raw_comments") -> LabelSettings:
+    model_id = CUE_TERMS_PREFIX + table_path(data_dir, "cue_terms")
+    return LabelSettings(table_path(data_dir, table), new_folder(spark, "labels"), model_id=model_id)
 
 
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:

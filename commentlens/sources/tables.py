@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commentlens.session import side_by_side
+from commentlens.session import apply_defaults, side_by_side
 from commentlens.sources import files
 
 MARKER = "_save.json"
@@ -27,7 +27,7 @@ _SAVE_NO = "_save_no"
 
 def read_table(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a saved table or ordinary Parquet, stopping with a clear message if it or a required column is missing."""
-    return require_columns(SavedTable(spark, path).read(), required, f"The table at {path}")
+    return require_columns(SavedTable(apply_defaults(spark), path).read(), required, f"The table at {path}")
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -82,6 +82,8 @@ class _Save:
 class SavedTable:
     """A folder of saves. Ordinary Parquet files that are already in the folder count as its earliest rows.
 
+    A table grows either by appends or by upserts under one key, not by both.
+
     A write may carry a ``tag`` that names its input. After a restart, ``last_tag`` tells whether that input is in.
     """
 

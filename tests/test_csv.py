@@ -98,3 +98,15 @@ def test_the_rows_of_one_large_file_are_dealt_out_and_keep_their_order(spark, tm
         rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS)
         assert rows.rdd.getNumPartitions() > 4
         assert column_of(rows.orderBy("row_no"), "like_count") == list(range(2_000))
+
+
+@pytest.mark.parametrize("skip_long_records", [False, True])
+def test_crlf_files_keep_their_quoted_line_breaks(spark, tmp_path, skip_long_records):
+    content = b'text,a.b,like_count,published_at\r\n"x\r\ny\nz",,1,now\r\n\r\nshort\r\nlast empty,,2,\r\n'
+    (tmp_path / "en.csv").write_bytes(content)
+    rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, (), skip_long_records)
+    assert list(map(tuple, rows.select("text", "like_count", "published_at").collect())) == [
+        ("x\r\ny\nz", 1, "now"),
+        ("short", None, None),
+        ("last empty", 2, None),
+    ]

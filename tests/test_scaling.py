@@ -1,6 +1,7 @@
 """The plans that large and skewed tables depend on."""
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from commentlens.operators import partitioning
 from commentlens.operators.labeling import pack_batches
 from commentlens.operators.ordering import cumulative_counts, with_position
+from commentlens.operators.selection import limit_rows
+from commentlens.operators.topics import cooccurrence
 from commentlens.plans import corpus, exploration, labeling, replies, screening, topics
 from commentlens.sources.dataset import load
 from tests.helpers import assert_rows, column_of, final_plan, rows_of, settings
@@ -45,11 +48,23 @@ def test_positions_and_running_counts_need_no_single_task(skewed, at_scale):
     assert "band" in final_plan(hot)
 
 
+def test_a_large_row_limit_needs_no_single_task(spark):
+    first = limit_rows(spark.range(300_000).selectExpr("-id AS row_no"), 200_000)
+    assert "TakeOrdered" not in final_plan(first)
+    assert tuple(first.selectExpr("count(*)", "max(row_no)").first()) == (200_000, -100_000)
+
+
 def test_prompts_are_spread_evenly_and_built_alike_from_any_input_order(skewed):
     assert largest_share(pack_batches(skewed)) < 0.4
     assert_rows(pack_batches(skewed.repartition(9)), rows_of(pack_batches(skewed)))
 
 
+def test_a_very_long_list_is_paired_in_blocks(spark):
+    names = [f"topic {number:03}" for number in range(192)]
+    pairs = cooccurrence(spark.createDataFrame([(names,)] * 2, ["topics"])).select("topic_a", "topic_b", "n_both")
+    assert sorted(map(tuple, pairs.collect())) == [(*pair, 2) for pair in combinations(names, 2)]
+
+
 def test_only_small_inputs_are_dealt_out(spark, tiny_dir):
     comments = load(spark, tiny_dir, "raw_comments")
     assert partitioning.spread(comments).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
