@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from commentlens.operators import exports
 from commentlens.operators.answers import merge_answers
 from commentlens.operators.ordering import number_sorted, sort_rows
-from commentlens.operators.partitioning import reuse
 from commentlens.operators.selection import by_likes
 from commentlens.operators.validation import with_comment_problems
-from commentlens.sources.tables import SavedTable, replace_tables
+from commentlens.sources.tables import SavedTable
 
 
 def validate_comments(comments: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Save every row under ``output``, in either ``valid`` or, with its ``problems``, ``quarantine``."""
-    checked = reuse(with_comment_problems(comments))
-    valid, faulty = checked.where("size(problems) = 0").drop("problems"), checked.where("size(problems) > 0")
-    return replace_tables({"valid": valid, "quarantine": faulty}, output)
+    """Save every row at ``output``, in either the table ``valid`` or, with its ``problems``, in ``quarantine``.
+
+    The two are the ``status`` partitions of one save, so they take one pass and always appear together.
+    """
+    checked = with_comment_problems(comments).selectExpr("*", "if(size(problems) = 0, 'valid', 'quarantine') AS status")
+    saved = SavedTable(comments.sparkSession, output).replace(checked, partition_by="status")
+    return {
+        "valid": saved.where("status = 'valid'").drop("status", "problems"),
+        "quarantine": saved.where("status = 'quarantine'").drop("status"),
+    }
 
 
 def audit_exports(export_files: DataFrame, quarantine: str) -> DataFrame:

@@ -50,7 +50,7 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
         n_terms = vocabulary.count()
         if not n_terms:
             return None
-        documents = _documents(own_uses, vocabulary, n_terms)
+        documents = materialize(_documents(own_uses, vocabulary, n_terms))
         lda = LDA(k=n_themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
         return _describe(lda.fit(documents), documents, vocabulary).withColumn("source_lang", F.lit(lang))
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.operators.partitioning import spread, with_costly_column
+from commentlens.operators.partitioning import with_costly_column
 from commentlens.sources.csv_files import COMMENT_COLUMNS
+from commentlens.sources.sizes import input_bytes, task_count
 
 # RFC 4180 fields. A quote is special only at the start of a field, and a lone carriage return is data.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -22,12 +23,15 @@ _UNCLOSED_FIELD = rf"\A{_QUOTED}\z"
 # A count, perhaps written as a float.
 _WHOLE_NUMBER = r"\A(-?[0-9]{1,18})(?:\.0)?\z"
 
+# The most that Spark can hold in one value.
+_MAX_FILE_BYTES = 2**31
+
 
 def split_records(exports: DataFrame) -> DataFrame:
     """One row per record after the header, with its ``fields`` and the reason to skip it, if any.
 
     ``skip_reason`` is ``unclosed``, ``too_long`` or null. A file without records keeps one row with a null ``record``.
-    The records are dealt out before their fields are read, so one large file does not hold up the rest.
+    Wherever one file could be more than a core's share of the input, the records are dealt out before they are read.
     """
     text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
     files = with_costly_column(exports, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
@@ -35,9 +39,11 @@ def split_records(exports: DataFrame) -> DataFrame:
     records = files.select("file_name", "source_lang", "records", header.alias("header")).selectExpr(
         "file_name", "source_lang", "header", "posexplode_outer(slice(records, 2, size(records))) AS (index, record)"
     )
+    if input_bytes(exports) < _MAX_FILE_BYTES * exports.sparkSession.sparkContext.defaultParallelism:
+        records = records.repartition(task_count(exports))
     reason = F.when(F.try_element_at("fields", F.lit(-1)).rlike(_UNCLOSED_FIELD), "unclosed")
     reason = reason.when(F.size("fields") > F.size("header"), "too_long")
-    return with_costly_column(spread(records), "fields", _split_fields("record")).withColumn("skip_reason", reason)
+    return with_costly_column(records, "fields", _split_fields("record")).withColumn("skip_reason", reason)
 
 
 def loaded_comments(records: DataFrame) -> DataFrame:

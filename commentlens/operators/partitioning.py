@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.sources.sizes import is_small, shuffle_partitions, split_count
+from commentlens.sources.sizes import fills_all_cores, is_small, shuffle_partitions
 from commentlens.sources.workspace import materialize
 
 ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
+_TASKS_PER_SKETCH = 100
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a stream's batch, or an input with fewer splits than there are cores. A large input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or split_count(rows) < cores else rows
+    """Deal out a stream's batch, or an input whose scan would leave cores idle. A large input is not shuffled."""
+    if not rows.isStreaming and fills_all_cores(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def reuse(rows: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column |
 
     A small lookup is broadcast. Otherwise the rows of the most frequent keys, and those without a key, are split by
     ``salt_by``, which must vary within a key, and the lookup's row is copied for each part. All other keys join as
-    usual. Counting the keys reads ``rows`` once more. A stream's keys cannot be counted ahead, so there the splitting
+    usual. Finding the frequent keys reads ``rows`` once more. A stream cannot be read ahead, so there the splitting
     is left to adaptive execution.
     """
     if is_small(lookup):
@@ -45,15 +47,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column |
     if rows.isStreaming:
         return rows.join(lookup, key, how)
     most_salts = 4 * shuffle_partitions(rows.sparkSession)
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {most_salts}) AS _n_salts")
-    )
+    hot_keys = F.broadcast(_hot_keys(rows, key, most_salts))
     n_salts = F.expr(f"if({key} IS NULL, {most_salts}, coalesce(_n_salts, 1))")
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
     copied = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_n_salts").join(copied.drop("_n_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str, most_salts: int) -> DataFrame:
+    """The most frequent keys with their number of salts, from sketches, so that the keys themselves need no shuffle.
+
+    The estimates decide only where a row is joined. They are saved so that both sides of the join see the same ones.
+    """
+    return materialize(
+        rows.where(F.isnotnull(key))
+        .select(key, F.expr(f"spark_partition_id() div {_TASKS_PER_SKETCH} AS _tasks"))
+        .groupBy("_tasks")
+        .agg(F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS}) AS leaders"))
+        .select(F.inline("leaders"))
+        .groupBy("item")
+        .agg(F.expr(f"ceil(sum(count) / {ROWS_PER_SALT}) AS wanted"))
+        .where("wanted > 1")
+        .orderBy(F.desc("wanted"))
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(f"item AS {key}", f"least(wanted, {most_salts}) AS _n_salts")
+    )

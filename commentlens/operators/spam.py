@@ -56,9 +56,10 @@ def linked_domain_groups(comments: DataFrame) -> DataFrame:
 
 def channel_spam_rates(comments: DataFrame, replies: DataFrame, videos: DataFrame) -> DataFrame:
     """Per channel, the spam among its distinct judged comments, and the video with the most."""
-    distinct = comments.groupBy("video_id", "comment_id").agg(F.min("row_no").alias("row_no"))
     per_video = (
-        attach_verdicts(distinct.where("video_id IS NOT NULL"), replies, "inner")
+        attach_verdicts(comments.where("video_id IS NOT NULL"), replies, "inner")
+        .select("video_id", "comment_id", "is_spam")
+        .distinct()
         .groupBy("video_id")
         .agg(F.expr("count(*) AS judged"), F.expr("count_if(is_spam) AS spam"))
     )

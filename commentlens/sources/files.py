@@ -38,6 +38,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of pieces into which a Parquet file can be split at most."""
+    system, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as settings or a prompt."""
     system, location = _locate(spark, path)

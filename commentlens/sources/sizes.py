@@ -1,11 +1,14 @@
-"""How large the input of a DataFrame is, from file sizes alone; nothing here runs a job."""
+"""How large the input of a DataFrame is, from its files alone; nothing here runs a job."""
 
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentlens.sources import files
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``. Spark reports a source of unknown size as huge."""
@@ -27,6 +30,20 @@ def split_count(rows: DataFrame) -> int:
     return math.ceil(input_bytes(rows) / split_bytes(rows.sparkSession))
 
 
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether scanning the input gives every core a task with rows. At middling sizes, its row groups decide."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    bytes_per_core = input_bytes(rows) / cores
+    if bytes_per_core >= split_bytes(spark):
+        return True
+    if bytes_per_core < _parsed_settings(spark).filesOpenCostInBytes():
+        return False
+    paths = rows.inputFiles()
+    is_parquet = paths and paths[0].endswith(".parquet")
+    return len(paths) * (files.row_group_count(spark, unquote(paths[0])) if is_parquet else 1) >= cores
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return _parsed_settings(spark).numShufflePartitions()
 

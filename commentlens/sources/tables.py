@@ -188,6 +188,8 @@ class SavedTable:
     def _apply_upserts(self, rows: DataFrame, upserts: Sequence[_Save]) -> DataFrame:
         key = upserts[-1].key
         changes = union_sources(self._read_saves(upserts))
-        recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_SAVE_NO)))
-        latest = changes.withColumn(_SAVE_NO, recency).where(f"{_SAVE_NO} = 1").drop(_SAVE_NO)
-        return union_sources([latest, rows.join(changes.select(*key), key, "left_anti")])
+        untouched = rows.join(changes.select(*key), key, "left_anti")
+        if len(upserts) > 1:
+            recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_SAVE_NO)))
+            changes = changes.withColumn(_SAVE_NO, recency).where(f"{_SAVE_NO} = 1")
+        return union_sources([changes.drop(_SAVE_NO), untouched])

@@ -72,6 +72,13 @@ def test_only_small_inputs_are_dealt_out(spark, tiny_dir):
         assert partitioning.spread(comments) is comments
 
 
+def test_a_middling_input_is_dealt_out_only_if_it_has_too_few_row_groups(spark, tiny_dir, awkward_dir):
+    one_group, many_groups = load(spark, tiny_dir, "raw_comments"), load(spark, awkward_dir, "raw_comments")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        assert partitioning.spread(one_group) is not one_group
+        assert partitioning.spread(many_groups) is many_groups
+
+
 def test_top_comments_are_thinned_before_the_shuffle_and_read_no_text(spark, tiny_dir):
     plan = final_plan(labeling.pending_comments(spark, tiny_dir))
     assert re.search(r"(?s)Exchange hashpartitioning\(video_id.*WindowGroupLimit.*Partial", plan)
@@ -114,5 +121,5 @@ def test_large_plans_have_no_cross_join_and_broadcast_only_hot_keys(spark, tiny_
     monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 1)
     plan = final_plan(query(spark, tiny_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    broadcast_sources = re.findall(r"- BroadcastExchange.*\n(?:.* Filter .*\n)?(.*)", plan)
-    assert all("TakeOrdered" in source for source in broadcast_sources)
+    broadcast_sources = re.findall(r"- BroadcastExchange.*\n(?:.* (?:Filter|ColumnarToRow).*\n)*(.*)", plan)
+    assert all(re.search(r"FileScan parquet \[\w+#\d+,_n_salts", source) for source in broadcast_sources)

@@ -120,8 +120,8 @@ def test_sorted_files_follow_the_order(spark, awkward_dir, tmp_path, at_scale):
 
 def test_every_comment_is_either_valid_or_in_quarantine(spark, awkward_dir, tmp_path):
     comments = read_table(spark, table_path(awkward_dir, "raw_comments"))
-    maintenance.validate_comments(comments, str(tmp_path))
-    valid, faulty = (read_table(spark, f"{tmp_path}/{name}") for name in ("valid", "quarantine"))
+    valid, faulty = maintenance.validate_comments(comments, str(tmp_path)).values()
+    assert {folder.name for folder in tmp_path.glob("*/status=*")} == {"status=valid", "status=quarantine"}
     assert_rows(valid.unionByName(faulty.drop("problems")), comments.toArrow().to_pylist())
     with pytest.raises(ValueError, match="lacks the column.* like_count"):
         maintenance.validate_comments(comments.drop("like_count"), str(tmp_path))
