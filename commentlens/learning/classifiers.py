@@ -6,6 +6,7 @@ Each ``fit_*`` function leaves out the ids that ``is_held_out`` marks, so that t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from commentlens.functions.verdicts import UNKNOWN_LANGUAGE
 from commentlens.learning.text_classifier import TextClassifier, naive_bayes, sparse_regression
 from commentlens.models.tasks import MAX_TOPICS
 from commentlens.operators.agreement import video_verdicts
-from commentlens.operators.partitioning import lookup_join, spread
+from commentlens.operators.partitioning import lookup_join, spread, with_costly_column
 from commentlens.operators.screening import attach_verdicts
 from commentlens.operators.selection import dedup_keep_first
 from commentlens.operators.topics import current_labels
@@ -27,25 +28,39 @@ _NO_TOPIC = "(no topic)"
 _LIKELIEST_FIRST = "sort_array(transform(map_entries(chances), entry -> struct(-entry.value, entry))).entry"
 
 
+@dataclass(frozen=True)
+class LearnedDetector:
+    """A classifier of language codes, usable wherever a ``LanguageDetector`` is."""
+
+    classifier: TextClassifier
+
+    def detect(self, rows: DataFrame) -> DataFrame:
+        language = F.when(has_content("text"), F.expr(f"get({_LIKELIEST_FIRST}, 0).key"))
+        return with_costly_column(self.classifier.with_chances(rows), "detected_language", language).drop("chances")
+
+
 def is_held_out(id_column: str) -> Column:
     """Ids that end in a digit: a split that is the same in every table and run."""
     return F.rlike(id_column, F.lit(r"[0-9]\z"))
 
 
 def fit_ai_classifier(labels: DataFrame) -> TextClassifier:
+    """Learn ``is_ai_related`` from each comment's current label."""
     known = current_labels(labels.where(~is_held_out("comment_id"))).where("is_ai_related IS NOT NULL")
     return TextClassifier.fit(_examples(known, "is_ai_related"), sparse_regression())
 
 
 def fit_spam_filter(comments: DataFrame, replies: DataFrame) -> TextClassifier:
+    """Learn the screening model's spam verdict from the rows that it answered."""
     judged = attach_verdicts(comments.where(~is_held_out("comment_id")), replies, "inner").where("is_answered")
     return TextClassifier.fit(spread(_examples(judged, "is_spam")), naive_bayes())
 
 
-def fit_language_detector(labels: DataFrame) -> TextClassifier:
+def fit_language_detector(labels: DataFrame) -> LearnedDetector:
+    """Learn the language codes that screening gave the labelled comments."""
     latest = dedup_keep_first(labels.where(~is_held_out("comment_id")), "comment_id", [F.desc("row_no")])
     known = latest.where(f"detected_lang <> '{UNKNOWN_LANGUAGE}'")
-    return TextClassifier.fit(_examples(known, "detected_lang"), naive_bayes())
+    return LearnedDetector(TextClassifier.fit(_examples(known, "detected_lang"), naive_bayes()))
 
 
 def fit_topic_classifier(labels: DataFrame, guide: Sequence[str]) -> TextClassifier:
@@ -60,6 +75,7 @@ def fit_topic_classifier(labels: DataFrame, guide: Sequence[str]) -> TextClassif
 
 
 def fit_transcript_classifier(transcripts: DataFrame, scored_videos: DataFrame) -> TextClassifier:
+    """Learn a video's AI verdict from each of its distinct, whole transcripts."""
     texts = _distinct_texts(transcripts.where(~is_held_out("video_id")))
     judged = lookup_join(texts, video_verdicts(scored_videos), "video_id", "text", "inner")
     return TextClassifier.fit(_examples(judged, "video_is_ai"), sparse_regression())
@@ -85,12 +101,6 @@ def predict_topics(rows: DataFrame, classifier: TextClassifier) -> DataFrame:
     return classifier.with_chances(rows).withColumn("predicted_topics", topics).drop("chances")
 
 
-def predict_language(rows: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """Add ``predicted_lang``, null for blank text."""
-    language = F.when(has_content("text"), F.expr(f"get({_LIKELIEST_FIRST}, 0).key"))
-    return classifier.with_chances(rows).withColumn("predicted_lang", language).drop("chances")
-
-
 def _examples(rows: DataFrame, label: str) -> DataFrame:
     return rows.selectExpr("text", f"string({label}) AS label", "1D AS weight")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.literals import sql_array
 from commentlens.functions.text import lowercase
 from commentlens.operators.partitioning import spread
-from commentlens.sources import word_lists
+from commentlens.sources import files, word_lists
 from commentlens.sources.workspace import materialize
 
 # A feature is a kana or Chinese character, a word, an emoji, or a sign of a price, address or link. Every text also
@@ -52,6 +53,18 @@ class TextClassifier:
         _drop_training_summary(fitted.stages[-1], examples.sparkSession)
         return cls(classes, fitted)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextClassifier:
+        """Read what ``save`` wrote."""
+        classes = json.loads(files.read_text(spark, f"{path}/classes.json"))
+        return cls(classes, PipelineModel.load(f"{path}/stages") if len(classes) > 1 else None)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new folder, to apply it in later jobs and streams."""
+        if self.stages is not None:
+            self.stages.save(f"{path}/stages")
+        files.write_new(spark, f"{path}/classes.json", json.dumps(self.classes).encode())
+
     def with_chances(self, rows: DataFrame) -> DataFrame:
         """Add ``chances``, a map from each class to its probability."""
         if self.stages is None:

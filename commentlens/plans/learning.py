@@ -31,8 +31,9 @@ def learn_spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a language detector from the saved language codes, and apply it to every comment."""
-    classifier = classifiers.fit_language_detector(load(spark, data_dir, "labeled_comments"))
-    return classifiers.predict_language(_texts(spark, data_dir), classifier).drop("text")
+    detector = classifiers.fit_language_detector(load(spark, data_dir, "labeled_comments"))
+    detected = detector.detect(_texts(spark, data_dir))
+    return detected.selectExpr("row_no", "comment_id", "detected_language AS predicted_lang")
 
 
 def learn_transcript_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same on every machine."""
+    """The path as a full URI, so that it means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             # Far from UTC, so that a result which depends on the session's zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         }

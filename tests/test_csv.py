@@ -62,7 +62,10 @@ def test_skipped_records_go_to_the_quarantine(spark, tmp_path):
 
 
 def test_texts_survive_writing_and_reading(spark, tmp_path):
-    rows = [{"row_no": 2**40 + number, "text": text} for number, text in enumerate([None, "#x", "\ufeffa", *VALUES])]
+    chance = random.Random(1)
+    noise = ["".join(chance.choices('"",\n\r \t\\a#\x00', k=chance.randint(1, 7))) for _ in range(10_000)]
+    texts = [None, "\ufeffa", *VALUES, *noise]
+    rows = [{"row_no": 2**40 + number, "text": text} for number, text in enumerate(texts)]
     spark.createDataFrame(rows, "row_no bigint, text string").write.csv(f"{tmp_path}/out", **WRITE_OPTIONS)
     assert_rows(read_sources(spark, [Source(f"{tmp_path}/out", "en")], {"text": "string"}).drop("source_lang"), rows)
 

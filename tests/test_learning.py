@@ -7,6 +7,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from commentlens.learning import classifiers, themes
+from commentlens.learning.text_classifier import TextClassifier
+from commentlens.operators.language import keep_language
 from commentlens.plans import learning
 from commentlens.plans.common_sql import CURRENT_LABELS, verdicts
 from commentlens.sources.dataset import load, load_guide
@@ -89,7 +91,7 @@ def test_held_out_labels_have_no_influence(spark, awkward_dir):
         fitted = [
             classifiers.fit_ai_classifier(labels),
             classifiers.fit_topic_classifier(labels, load_guide(spark, awkward_dir)),
-            classifiers.fit_language_detector(labels),
+            classifiers.fit_language_detector(labels).classifier,
             classifiers.fit_spam_filter(comments, spoiled("screen_replies", "comment_id", reply=reply)),
             classifiers.fit_transcript_classifier(transcripts, videos),
         ]
@@ -100,6 +102,13 @@ def test_held_out_labels_have_no_influence(spark, awkward_dir):
         assert one == pytest.approx(other, rel=1e-6)
 
 
+def test_a_saved_detector_can_replace_the_stop_words(spark, tiny_dir, tmp_path):
+    classifiers.fit_language_detector(load(spark, tiny_dir, "labeled_comments")).classifier.save(spark, str(tmp_path))
+    detector = classifiers.LearnedDetector(TextClassifier.load(spark, str(tmp_path)))
+    comments = spark.createDataFrame([("pt", "eu acho\nque não"), ("pt", "I think it was")], ["source_lang", "text"])
+    assert column_of(keep_language(comments, detector), "text") == ["eu acho\nque não"]
+
+
 def test_a_single_class_needs_no_model(spark, tiny_dir):
     labels = load(spark, tiny_dir, "labeled_comments").withColumn("is_ai_related", F.lit(True))
     predictions = classifiers.predict_flag(labels, classifiers.fit_ai_classifier(labels), "predicted")

@@ -86,6 +86,7 @@ def test_tracked_tables(spark, awkward_dir, replay, table, start, sql):
 
 def test_csv_files_are_screened_by_a_hosted_model(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
+    # Both comments, the second an advert, are made up for the test.
     (tmp_path / "inbox" / "1.csv").write_text(
         "row_no,comment_id,video_id,text,like_count,published_at,source_lang,fetched_at\n"
         '1,a,v,"this is the\n""best"" one",3,,en,\n2,b,v,get rich now at https://made-up.example,0,,en,\n'

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, table):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file
+    assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in unquote(file)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

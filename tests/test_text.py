@@ -231,10 +231,10 @@ def test_profile_saves_its_tables(spark, lemmas, tmp_path):
     assert [(row["n_loaded"], row["n_kept"], row["p50"]) for row in nothing_kept] == [(1, 0, None)] * 3
 
 
-def test_collapsed_transcripts(spark, awkward_dir):
+def test_collapsed_transcripts(spark, data_dir):
     expected = [
         {"video_id": row["video_id"], "collapsed": text, "chars_removed": len(row["transcript"] or "") - len(text)}
-        for row in table_rows(awkward_dir, "transcripts")
+        for row in table_rows(data_dir, "transcripts")
         for text in [brute_force.collapse(row["transcript"])]
     ]
-    assert_rows(corpus.collapse_transcript_repeats(spark, awkward_dir), expected)
+    assert_rows(corpus.collapse_transcript_repeats(spark, data_dir), expected)
