@@ -24,9 +24,11 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that cannot change once a session runs. The jobs repeat the same plans for every save and batch, so more
+# generated code is kept than usual, and call sites are not recorded while plans are built.
 NEW_SESSION = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
