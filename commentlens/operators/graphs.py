@@ -14,7 +14,7 @@ from commentlens.sources.workspace import materialize, ship_library
 
 MAX_NODES_PER_FOREST = 500_000
 EDGES_PER_SHARD = 100_000
-STEPS_PER_SAVE = 8
+STEPS_PER_SAVE = 10
 MAX_STEPS = 400
 
 
@@ -79,7 +79,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield stars()
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """For distinct edges ``(a, b, weight)``, each ``node`` with its ``degree``, ``strength`` and ``rank``.
 
     An undirected graph's transition matrix has real eigenvalues, so iterating with momentum (Golub and Varga, 1961)

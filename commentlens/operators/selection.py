@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.functions.text import or_empty
 from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import lookup_join
 
@@ -42,8 +43,9 @@ def dedup_keep_first(rows: DataFrame, key: str, order: Sequence[Column | str]) -
 
 
 def pending_rows(rows: DataFrame, done: DataFrame, key: str = "comment_id") -> DataFrame:
-    """The rows whose key occurs nowhere in ``done``."""
-    return lookup_join(rows, done.select(key).distinct(), key, "row_no", "left_anti").select(*rows.columns)
+    """The rows whose text ``key`` occurs nowhere in ``done``. Null counts as empty, or it would never be finished."""
+    finished = done.select(or_empty(key).alias("_key")).distinct()
+    return lookup_join(rows.withColumn("_key", or_empty(key)), finished, "_key", "row_no", "left_anti").drop("_key")
 
 
 def limit_rows(rows: DataFrame, n: int | None, order: Sequence[Column | str] = ("row_no",)) -> DataFrame:

@@ -10,7 +10,7 @@ from commentlens.functions.lists import distinct_entries
 from commentlens.functions.times import week_of
 from commentlens.operators.answers import best_answers
 from commentlens.operators.frequencies import monthly_share
-from commentlens.operators.partitioning import with_costly_column
+from commentlens.operators.partitioning import spread, with_costly_column
 from commentlens.streaming.runner import start_upserts
 
 _SALTS = 256
@@ -18,7 +18,7 @@ _SALTS = 256
 
 def track_best_answers(replies: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep a saved table of each comment's best answer. Those whose status is not ``ok`` need another try."""
-    return start_upserts(best_answers(replies), ["comment_id"], output, checkpoint, interval)
+    return start_upserts(best_answers(spread(replies)), ["comment_id"], output, checkpoint, interval)
 
 
 def track_monthly_share(labels: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

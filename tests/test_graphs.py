@@ -18,7 +18,7 @@ def assert_ranks(frame, weights):
     found, expected = {node: rest for node, *rest in frame.collect()}, brute_force.pagerank(weights)
     assert found.keys() == expected.keys()
     for node, figures in expected.items():
-        assert found[node] == pytest.approx(figures, rel=1e-6)
+        assert found[node] == pytest.approx(figures, rel=1e-7)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, at_scale):

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from commentlens.plans import all_queries
-from tests.helpers import assert_rows, sql_rows
+from tests.helpers import assert_rows, rows_of, sql_rows
 
 QUERIES = all_queries()
 
@@ -29,4 +29,5 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if stated_sql(name):
         assert_rows(result, sql_rows(empty_dir, stated_sql(name)))
     else:
-        assert all(row.asDict().get("n_values", row.asDict().get("n_loaded")) == 0 for row in result.collect())
+        # Only summaries keep their rows, and these count nothing.
+        assert all(row.get("n_values") == 0 or row.get("n_loaded") == 0 for row in rows_of(result))
