@@ -56,11 +56,16 @@ def final_plan(frame):
 
 def assert_rows(frame, expected):
     """The frame holds the expected dicts, in any order. Floats may differ in their last digits."""
-    assert all(set(row) == set(frame.columns) for row in expected), (frame.columns, list(expected[0]))
-    actual = sorted((list(row.values()) for row in rows_of(frame)), key=_order)
-    wanted = sorted(([row[name] for name in frame.columns] for row in expected), key=_order)
+    assert_arrow_rows(frame.toArrow(), expected)
+
+
+def assert_arrow_rows(table, expected):
+    names = table.column_names
+    assert all(set(row) == set(names) for row in expected), (names, list(expected[0]))
+    actual = sorted((list(row.values()) for row in table.to_pylist()), key=_order)
+    wanted = sorted(([row[name] for name in names] for row in expected), key=_order)
     for left, right in zip(actual, wanted):
-        assert all(map(_same, left, right)), f"\n{frame.columns}\nfound    {left}\nexpected {right}"
+        assert all(map(_same, left, right)), f"\n{names}\nfound    {left}\nexpected {right}"
     assert len(actual) == len(wanted), f"found {len(actual)} rows, expected {len(wanted)}"
 
 

@@ -1,12 +1,13 @@
 """Every query whose result SQL can state returns what DuckDB does, and every query copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from commentlens.plans import all_queries
-from tests.helpers import assert_rows, rows_of, sql_rows
+from tests.helpers import assert_arrow_rows, sql_rows
 
 QUERIES = all_queries()
 
@@ -16,18 +17,41 @@ def stated_sql(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def finished_runs():
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_runs):
+    """Gives a query's result. Small queries mostly wait, so all selected ones run side by side on first use."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    def result(name, folder):
+        if folder not in finished_runs:
+            cases = [item for item in request.session.items if item.originalname == request.node.originalname]
+            names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+            with ThreadPoolExecutor(4) as pool:
+                finished_runs[folder] = {other: pool.submit(run, other, folder) for other in names}
+        return finished_runs[folder][name].result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if stated_sql(name)])
-def test_query_matches_sql(spark, data_dir, name):
+def test_query_matches_sql(result_of, data_dir, name):
     expected = sql_rows(data_dir, stated_sql(name))
     assert expected
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    assert_arrow_rows(result_of(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_query_copes_with_empty_tables(result_of, empty_dir, name):
+    result = result_of(name, empty_dir)
     if stated_sql(name):
-        assert_rows(result, sql_rows(empty_dir, stated_sql(name)))
+        assert_arrow_rows(result, sql_rows(empty_dir, stated_sql(name)))
     else:
         # Only summaries keep their rows, and these count nothing.
-        assert all(row.get("n_values") == 0 or row.get("n_loaded") == 0 for row in rows_of(result))
+        assert all(row.get("n_values") == 0 or row.get("n_loaded") == 0 for row in result.to_pylist())
