@@ -17,6 +17,7 @@ from operator import eq
 REPEAT = re.compile(r"\b([^\n]+?)(?:\s+\1\b)+")
 
 _TOKEN = re.compile(r"(\w+|[^\w\s]+)")
+_WORD = re.compile(r"\w")
 _BOUNDARY = re.compile(r"\b")
 _WIDE_GAP = re.compile(r"\s(?<=\w\s)\s\s+(?=\w)")
 
@@ -57,9 +58,13 @@ class _PhraseIndex:
         self.tokens = tokens = pieces[1::2]
         self.wide_gaps = {gap.start(): gap.end() for gap in _WIDE_GAP.finditer(text)}
         self.edges = [0, *accumulate(map(len, pieces))]
-        self.line_starts = [k for k, gap in enumerate(pieces[::2]) if "\n" in gap] + [len(tokens)]
+        gaps = pieces[::2]
+        self.widest_gap = max(map(len, gaps))
+        self.line_starts = [k for k, gap in enumerate(gaps) if "\n" in gap] + [len(tokens)]
         self.next_token = _next_occurrence(tokens)
         self.next_long_phrase = _next_occurrence(zip(*(tokens[shift:] for shift in range(_LONG_PHRASE))))
+        if self.next_long_phrase:
+            self._skip_unfinishable_copies(gaps)
         self.first_token_at: dict[int, int] = {}
         for first, second in self.next_token.items():
             if (second - first < _LONG_PHRASE or first in self.next_long_phrase) and any(self._copies(first)):
@@ -76,7 +81,21 @@ class _PhraseIndex:
             return False
         first = self.first_token_at[start]
         indent = self.edges[2 * first + 1] - start
-        return any(self._is_copy(start, second, indent) for second in self._copies(first))
+        return indent < self.widest_gap and any(self._is_copy(start, second, indent) for second in self._copies(first))
+
+    def _skip_unfinishable_copies(self, gaps: list[str]) -> None:
+        """Keep ``la, la, la, ...``, which recurs everywhere and never matches, from costing quadratic time.
+
+        A copy ends at the edge of a word. A phrase that ends in punctuation therefore needs spare white space after
+        it, or a place where a word follows the same ending directly.
+        """
+        tokens, following = self.tokens, self.next_long_phrase
+        before_words = {(tokens[k - 2], tokens[k - 1]) for k in range(2, len(tokens)) if not gaps[k]}
+        for first, second in sorted(following.items(), reverse=True):
+            ending = (tokens[second - 2], tokens[second - 1])
+            can_end = _WORD.match(ending[1]) or ending in before_words or len(gaps[second]) > 1
+            if not (gaps[second] and can_end):
+                following[first] = following.get(second, len(tokens))
 
     def _copies(self, first: int) -> Iterator[int]:
         """Tokens at which the phrase from ``first`` seems to come again, because both of its ends do."""

@@ -96,10 +96,21 @@ def test_collapse_equals_the_pattern_on_random_texts():
         assert repeats.collapse(text) == brute_force.collapse(text), repr(text)
 
 
-def test_collapse_finds_a_very_long_phrase_quickly():
+def test_collapse_equals_the_pattern_on_nearly_periodic_texts():
+    chance = random.Random(3)
+    for _ in range(3_000):
+        pieces = [chance.choice(["la, ", "la,", "a, b. ", ", la ", "la,  "])] * chance.randint(5, 16)
+        for _ in range(chance.randint(0, 2)):
+            pieces.insert(chance.randrange(len(pieces)), chance.choice(PIECES))
+        text = chance.choice(["", " ", "  "]).join(["".join(pieces).strip()] * 2) + chance.choice(["", "x", " x"])
+        assert repeats.collapse(text) == brute_force.collapse(text), repr(text)
+
+
+def test_collapse_is_quick_on_very_long_lines():
     phrase = " ".join(f"w{number % 997}x{number % 13}" for number in range(10_000))
     started = time.monotonic()
     assert repeats.collapse(f"start {phrase} {phrase} end") == f"start {phrase} end"
+    assert all(repeats.collapse(chant) == chant for chant in ("la, " * 30_000, "la - " * 30_000))
     assert time.monotonic() - started < 10
 
 
