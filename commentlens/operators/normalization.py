@@ -52,7 +52,7 @@ def normalize(
     comments: DataFrame, language: Column, stop_words: StopWords, lemmas: DataFrame | None = None
 ) -> DataFrame:
     """Normalise each row by its ``language`` in one pass. Rows that are not in ``LANGUAGES`` are left out."""
-    is_english = language == "en"
+    is_english = language.isin("en")
     portuguese = {T.to_ascii(word) for word in stop_words.get("pt", set()) - PORTUGUESE_KEPT_WORDS}
     english = stop_words.get("en", set())
     kept = F.when(is_english, remove_stop_words("_words", english)).otherwise(remove_stop_words("_words", portuguese))
