@@ -17,9 +17,11 @@ EDGES_PER_SHARD = 100_000
 STEPS_PER_SAVE = 10
 MAX_STEPS = 400
 
+Node = str | int
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For string edges ``(a, b)``, each ``node`` with its ``component``, the least node that it can reach.
+    """For edges ``(a, b)`` of strings or numbers, each ``node`` with its ``component``, the least node in reach.
 
     The least node of a component has no row. Large-star and small-star steps (Kiveris et al., 2014) shorten long
     chains geometrically, and between them each task merges the edges that it holds. No node's neighbours are ever
@@ -28,7 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ship_library(edges.sparkSession)
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
     while True:
-        links = materialize(links.distinct().mapInArrow(_merge_locally, "node string, lesser string"))
+        links = materialize(links)
+        # The more links a task sees together, the more it merges, so tasks are filled up to the size of a forest.
+        n_tasks = 1 + 2 * links.count() // MAX_NODES_PER_FOREST
+        links = materialize(links.repartition(n_tasks).mapInArrow(_merge_locally, links.schema))
         if _is_settled(links):
             return links.toDF("node", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -56,9 +61,9 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by stars that connect the same nodes, with a union-find forest of bounded size."""
-    parent: dict[str, str] = {}
+    parent: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while node in parent:
             parent[node] = parent.get(parent[node], parent[node])
             node = parent[node]
@@ -68,7 +73,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.record_batch({"node": list(parent), "lesser": list(map(root, parent))})
 
     for batch in batches:
-        for ends in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+        for ends in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
             lesser, greater = sorted(map(root, ends))
             if lesser != greater:
                 parent[greater] = lesser
