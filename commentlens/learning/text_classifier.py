@@ -7,20 +7,23 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.literals import sql_array
 from commentlens.functions.text import lowercase
+from commentlens.learning.hashing import vector_width
 from commentlens.operators.partitioning import spread
 from commentlens.sources import files, word_lists
 from commentlens.sources.workspace import materialize
 
-# A feature is a kana or Chinese character, a word, an emoji, or a sign of a price, address or link. Every text also
-# ends in the empty feature, so that the vocabulary is never empty.
-_FEATURE = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]+|[\p{S}@/]|\z"
+# A feature is a kana or Chinese character, a word, an emoji, or a sign of a price, address or link.
+_FEATURE = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]+|[\p{S}@/]"
+
+# The most weights, over all classes, that a model holds.
+MAX_WEIGHTS = 1 << 21
 
 
 def sparse_regression() -> Estimator:
@@ -42,13 +45,15 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, estimator: Estimator) -> TextClassifier:
-        """Learn from rows of ``text``, a string ``label`` and a ``weight``."""
+        """Learn from rows of ``text``, a string ``label`` and a ``weight``. Words are hashed, so none is left out."""
         prepared = materialize(examples.select(_features_of_text(), "label", "weight"))
         classes = sorted(row.label for row in word_lists.fetch(prepared.select("label").distinct(), "class"))
         if len(classes) < 2:
             return cls(classes, None)
         indexed = prepared.withColumn("label", F.expr(f"double(array_position({sql_array(classes)}, label) - 1)"))
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=2)
+        (n_words,) = prepared.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+        width = vector_width(n_words, MAX_WEIGHTS // len(classes))
+        vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=width, binary=True)
         fitted = Pipeline(stages=[vectorizer, estimator]).fit(indexed)
         _drop_training_summary(fitted.stages[-1], examples.sparkSession)
         return cls(classes, fitted)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
+from commentlens.learning.hashing import vector_width
 from commentlens.operators.partitioning import with_costly_column
-from commentlens.operators.selection import first_rows
 from commentlens.session import side_by_side
 from commentlens.sources.sizes import task_count
 from commentlens.sources.tables import union_sources
@@ -21,20 +21,17 @@ THEME_SCHEMA = """
     source_lang string, theme_no int, terms array<string>, term_weights array<double>, n_videos bigint,
     theme_share double, example_video_id string"""
 
-VOCABULARY_SIZE = 50_000
+MAX_BUCKETS = 1 << 17
 TERMS_PER_THEME = 10
 
-# A word under more than this share of the videos says nothing about any of them.
-MAX_VIDEO_SHARE = 0.1
-MIN_VIDEOS = 2
-
 
 def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10, seed: int = 0) -> DataFrame:
     """Model ``n_themes`` per language, with all ``normalized_text`` under a video as one document.
 
     Returns each theme's leading ``terms``, its mean share of a video's discussion, the number of videos that it
-    leads, and the video that shows it most. A document is a vector of term counts, so its size is bounded by the
-    vocabulary, and the counts are damped so that a viral video cannot claim every theme.
+    leads, and the video that shows it most. Every term counts: a document is a vector of hashed terms, whose width is
+    at most ``MAX_BUCKETS``. Counts are damped so that a viral video cannot claim every theme, and a term weighs the
+    less the more videos have it.
     """
     uses = materialize(
         normalized.where("video_id IS NOT NULL")
@@ -42,47 +39,51 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
         .groupBy("source_lang", "video_id", "term")
         .count()
     )
-    n_videos = dict(uses.groupBy("source_lang").agg(F.count_distinct("video_id")).collect())
-
-    def model_language(lang: str) -> DataFrame | None:
-        own_uses = uses.where(F.col("source_lang") == lang)
-        vocabulary = materialize(_vocabulary(own_uses, n_videos[lang]))
-        n_terms = vocabulary.count()
-        if not n_terms:
-            return None
-        documents = materialize(_documents(own_uses, vocabulary, n_terms))
+    per_language = uses.groupBy("source_lang").agg(F.count_distinct("video_id"), F.approx_count_distinct("term"))
+    sizes = {lang: counts for lang, *counts in per_language.collect()}
+
+    def model_language(lang: str) -> DataFrame:
+        n_videos, n_terms = sizes[lang]
+        width = vector_width(n_terms, MAX_BUCKETS)
+        own_uses = uses.where(F.col("source_lang") == lang).withColumn("index", F.pmod(F.hash("term"), F.lit(width)))
+        buckets = materialize(_buckets(own_uses, n_videos))
+        documents = materialize(_documents(own_uses, buckets, width))
         lda = LDA(k=n_themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
-        return _describe(lda.fit(documents), documents, vocabulary).withColumn("source_lang", F.lit(lang))
+        return _describe(lda.fit(documents), documents, buckets).withColumn("source_lang", F.lit(lang))
 
-    themes = [table for table in side_by_side(model_language, sorted(n_videos)) if table is not None]
+    themes = side_by_side(model_language, sorted(sizes))
     return union_sources([normalized.sparkSession.createDataFrame([], THEME_SCHEMA).limit(0), *themes])
 
 
-def _vocabulary(uses: DataFrame, n_videos: int) -> DataFrame:
-    most = max(MIN_VIDEOS, int(MAX_VIDEO_SHARE * n_videos))
-    telling = uses.groupBy("term").count().where(f"count BETWEEN {MIN_VIDEOS} AND {most}")
-    return first_rows(telling, [F.negative("count"), "term"], VOCABULARY_SIZE).selectExpr("term", "place - 1 AS index")
+def _buckets(uses: DataFrame, n_videos: int) -> DataFrame:
+    """Each bucket in use, named by its most widespread ``term`` and with that term's inverse document frequency."""
+    terms = uses.groupBy("index", "term").count()
+    return terms.groupBy("index").agg(
+        F.expr("min_by(term, struct(-count, term)) AS term"), F.expr(f"ln(({n_videos}L + 1) / max(count)) AS idf")
+    )
 
 
-def _documents(uses: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
+def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     """One sparse vector per video. Spark has no expression that builds one, but it reads them from JSON."""
-    sparse = f"struct(0 AS type, {n_terms} AS size, entries.index AS indices, entries.amount AS values) AS vector"
+    sparse = f"struct(0 AS type, {width} AS size, entries.index AS indices, entries.amount AS values) AS vector"
     vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType([StructField("vector", VectorUDT())])).vector
     return (
-        uses.join(F.broadcast(vocabulary), "term")
+        uses.groupBy("video_id", "index")
+        .agg(F.sum("count").alias("count"))
+        .join(F.broadcast(buckets.drop("term")), "index")
         .repartition(task_count(uses), "video_id")
         .groupBy("video_id")
-        .agg(F.expr("sort_array(collect_list(struct(index, log2(1 + count) AS amount))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(index, idf * log2(1 + count) AS amount))) AS entries"))
         .sortWithinPartitions("video_id")
         .select("video_id", vector.alias("features"))
     )
 
 
-def _describe(model: LDAModel, documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _describe(model: LDAModel, documents: DataFrame, buckets: DataFrame) -> DataFrame:
     terms = (
         model.describeTopics(TERMS_PER_THEME)
         .selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (index, weight)")
-        .join(F.broadcast(vocabulary), "index")
+        .join(F.broadcast(buckets), "index")
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(weight, term)), false) AS leading"))
     )

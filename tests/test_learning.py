@@ -7,10 +7,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from commentlens.learning import classifiers, themes
-from commentlens.learning.text_classifier import TextClassifier
+from commentlens.learning.text_classifier import TextClassifier, naive_bayes
 from commentlens.operators.language import keep_language
 from commentlens.plans import learning
 from commentlens.plans.common_sql import CURRENT_LABELS, verdicts
+from commentlens.plans.inputs import normalized_comments
 from commentlens.sources.dataset import load, load_guide
 from tests.helpers import column_of, rows_of, sql_rows, table_rows
 
@@ -122,6 +123,21 @@ def test_a_classifier_works_in_a_session_that_observes_metrics(spark, tiny_dir):
     assert len(column_of(predictions, "score")) == n_rows
 
 
+def test_a_word_seen_once_counts_beside_300_000_commoner_ones(spark):
+    word = "translate(string(id % 300000), '0123456789', 'abcdefghij')"
+    common = spark.range(600_000).selectExpr(f"{word} AS text", "string(id < 300000) AS label", "1D AS weight")
+    classifier = TextClassifier.fit(common.union(spark.sql("VALUES ('telling', 'true', 20D)")), naive_bayes())
+    texts = spark.createDataFrame([("telling",), ("bcd",)], "text string")
+    telling, ordinary = column_of(classifiers.predict_flag(texts, classifier, "flag").orderBy(F.desc("text")), "score")
+    assert telling > 0.9 and ordinary == pytest.approx(0.5, abs=0.01)
+
+
+def test_every_video_has_a_theme_however_rare_or_common_its_terms(spark):
+    text = "if(id < 600, 'everywhere', concat('everywhere only', id)) AS normalized_text"
+    comments = spark.range(60_000).selectExpr("'en' AS source_lang", "string(id div 600) AS video_id", text)
+    assert sum(column_of(themes.discover_themes(comments, n_themes=2, passes=1), "n_videos")) == 100
+
+
 def test_planted_themes_are_found(spark):
     chance = random.Random(0)
     rows = [
@@ -141,3 +157,5 @@ def test_themes_cover_both_languages(spark, sample_dir):
     found = learning.discover_discussion_themes(spark, sample_dir).collect()
     assert sorted(theme[:2] for theme in found) == [(lang, no) for lang in ("en", "pt") for no in range(1, 21)]
     assert all(len(set(theme.terms)) == 10 for theme in found)
+    with_text = normalized_comments(spark, sample_dir).where("video_id IS NOT NULL AND normalized_text <> ''")
+    assert sum(theme.n_videos for theme in found) == with_text.select("source_lang", "video_id").distinct().count()
