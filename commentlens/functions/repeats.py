@@ -1,131 +1,107 @@
 """Collapse phrases that repeat in sequence.
 
 The result is that of ``REPEAT.sub(r"\\1", text)``. Used that way, the pattern tries every length of phrase at every
-word, which takes minutes on a transcript that is one long line. A copy must begin with the same tokens as its
-original, so an index of recurring tokens finds the few places where the pattern can match, and it runs only there.
+word, which takes minutes on a transcript that is one long line. A repeat is a stretch of tokens that equals itself
+shifted by some period, so all such stretches are found first, in array operations (Main and Lorentz, 1984), and the
+pattern runs only where it will match.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
-from operator import eq
+
+import numpy as np
 
 # The shortest phrase without a line feed that is followed by white space and by itself, once or more.
 REPEAT = re.compile(r"\b([^\n]+?)(?:\s+\1\b)+")
 
+# Up to this length, the pattern alone is quicker.
+SHORT_TEXT_CHARS = 400
+
 _TOKEN = re.compile(r"(\w+|[^\w\s]+)")
 _WORD = re.compile(r"\w")
 _BOUNDARY = re.compile(r"\b")
 _WIDE_GAP = re.compile(r"\s(?<=\w\s)\s\s+(?=\w)")
-
-# Shorter phrases are looked up by their first token, all others by their first this many tokens.
-_LONG_PHRASE = 12
+_ANCHORS_PER_STEP = 200_000
 
 
 def collapse(text: str) -> str:
     """Replace every repeat by its first copy, in one pass from left to right."""
-    if not _may_repeat(text):
-        return text
+    if len(text) <= SHORT_TEXT_CHARS:
+        return REPEAT.sub(r"\1", text)
     kept, done = [], 0
-    index = _PhraseIndex(text)
-    for start in index.candidates():
-        if start >= done and index.repeats_at(start):
+    for start in sorted(set(_repeat_starts(text))):
+        if start >= done:
             repeat = REPEAT.match(text, start)
             kept.append(text[done : repeat.end(1)])
             done = repeat.end()
     return "".join(kept) + text[done:]
 
 
-def _may_repeat(text: str) -> bool:
-    """A quick test that clears most short texts: no token is doubled, and no pair of tokens comes twice."""
-    tokens = text.split()
-    if not "".join(tokens).isalnum():
-        tokens = _TOKEN.findall(text)
-    following = tokens[1:]
-    has_equal_pairs = len(set(zip(tokens, following))) < len(following)
-    return has_equal_pairs or any(map(eq, tokens, following)) or bool(_WIDE_GAP.search(text))
-
-
-class _PhraseIndex:
-    """Where in one text a repeat can start. Token ``k`` spans ``edges[2k + 1]`` to ``edges[2k + 2]``."""
-
-    def __init__(self, text: str):
-        pieces = _TOKEN.split(text)
-        self.text = text
-        self.tokens = tokens = pieces[1::2]
-        self.wide_gaps = {gap.start(): gap.end() for gap in _WIDE_GAP.finditer(text)}
-        self.edges = [0, *accumulate(map(len, pieces))]
-        gaps = pieces[::2]
-        self.widest_gap = max(map(len, gaps))
-        self.line_starts = [k for k, gap in enumerate(gaps) if "\n" in gap] + [len(tokens)]
-        self.next_token = _next_occurrence(tokens)
-        self.next_long_phrase = _next_occurrence(zip(*(tokens[shift:] for shift in range(_LONG_PHRASE))))
-        if self.next_long_phrase:
-            self._skip_unfinishable_copies(gaps)
-        self.first_token_at: dict[int, int] = {}
-        for first, second in self.next_token.items():
-            if (second - first < _LONG_PHRASE or first in self.next_long_phrase) and any(self._copies(first)):
-                self.first_token_at[self.edges[2 * first]] = self.first_token_at[self.edges[2 * first + 1]] = first
-
-    def candidates(self) -> list[int]:
-        """A phrase starts at a token or at the white space before it, and may be nothing but white space."""
-        return sorted({*self.first_token_at, *self.wide_gaps})
-
-    def repeats_at(self, start: int) -> bool:
-        if start in self.wide_gaps and REPEAT.match(self.text, start, self.wide_gaps[start] + 1):
-            return True
-        if start not in self.first_token_at or not _BOUNDARY.match(self.text, start):
-            return False
-        first = self.first_token_at[start]
-        indent = self.edges[2 * first + 1] - start
-        return indent < self.widest_gap and any(self._is_copy(start, second, indent) for second in self._copies(first))
-
-    def _skip_unfinishable_copies(self, gaps: list[str]) -> None:
-        """Keep ``la, la, la, ...``, which recurs everywhere and never matches, from costing quadratic time.
-
-        A copy ends at the edge of a word. A phrase that ends in punctuation therefore needs spare white space after
-        it, or a place where a word follows the same ending directly.
-        """
-        tokens, following = self.tokens, self.next_long_phrase
-        before_words = {(tokens[k - 2], tokens[k - 1]) for k in range(2, len(tokens)) if not gaps[k]}
-        for first, second in sorted(following.items(), reverse=True):
-            ending = (tokens[second - 2], tokens[second - 1])
-            can_end = _WORD.match(ending[1]) or ending in before_words or len(gaps[second]) > 1
-            if not (gaps[second] and can_end):
-                following[first] = following.get(second, len(tokens))
-
-    def _copies(self, first: int) -> Iterator[int]:
-        """Tokens at which the phrase from ``first`` seems to come again, because both of its ends do."""
-        tokens = self.tokens
-        farthest = min(self.line_starts[bisect_right(self.line_starts, first)], (first + len(tokens)) // 2)
-        for following, limit in (
-            (self.next_token, min(farthest, first + _LONG_PHRASE - 1)),
-            (self.next_long_phrase, farthest),
-        ):
-            second = first
-            while (second := following.get(second)) and second <= limit:
-                if tokens[second - 1] == tokens[2 * second - first - 1]:
-                    yield second
-
-    def _is_copy(self, start: int, second: int, indent: int) -> bool:
-        """The exact test. The phrase may end in some of the white space that precedes its copy."""
-        copy = self.edges[2 * second + 1] - indent
-        return any(
-            _BOUNDARY.match(self.text, copy + end - start)
-            and self.text.find("\n", start, end) < 0
-            and self.text.startswith(self.text[start:end], copy)
-            for end in range(self.edges[2 * second], copy)
-        )
-
-
-def _next_occurrence(items: Iterable[Hashable]) -> dict[int, int]:
-    """For each position whose item comes again, the nearest position where it does."""
-    latest, following = {}, {}
-    for position, item in enumerate(items):
-        if item in latest:
-            following[latest[item]] = position
-        latest[item] = position
-    return following
+def _repeat_starts(text: str) -> Iterator[int]:
+    """Every offset at which the pattern matches. The text's pieces are by turns white space and tokens."""
+    yield from (gap.start() for gap in _WIDE_GAP.finditer(text) if REPEAT.match(text, gap.start(), gap.end() + 1))
+    pieces = _TOKEN.split(text)
+    edges = [0, *accumulate(map(len, pieces))]
+    is_inner = np.zeros(len(pieces), bool)
+    for period, first, last in _periodic_stretches(pieces):
+        is_inner[first + 2 : last : 2] = True
+        for token in {first, last}:
+            # A phrase starts at a token or at the white space before it, and may end in some of the white space after.
+            for start in {edges[token - 1], edges[token]}:
+                copy = edges[token + period] - (edges[token] - start)
+                ends = range(edges[token + period - 1], copy) if _BOUNDARY.match(text, start) else ()
+                if ends and any(_is_copied(text, start, end, copy) for end in ends):
+                    yield start
+    # Inside a stretch, a phrase and its copy have the same surroundings, so both of its ends must be words.
+    for token in np.flatnonzero(is_inner).tolist():
+        if _WORD.match(pieces[token]) and _WORD.match(pieces[token - 2]):
+            yield edges[token]
+
+
+def _is_copied(text: str, start: int, end: int, copy: int) -> bool:
+    is_whole = _BOUNDARY.match(text, copy + end - start) and text.find("\n", start, end) < 0
+    return bool(is_whole) and text.startswith(text[start:end], copy)
+
+
+def _periodic_stretches(pieces: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Each period, in pieces, with the first and last token of a stretch in which every phrase that long comes twice.
+
+    A phrase of a given period covers one of the anchors that lie a period apart, so only those are examined.
+    """
+    numbers: dict[str | int, int] = {}
+    # No phrase reaches across a line feed, so white space with one equals no other piece.
+    names = [numbers.setdefault(at if "\n" in piece else piece, len(numbers)) for at, piece in enumerate(pieces)]
+    levels = _names_of_runs(np.array([*names, len(numbers)]))
+    all_periods = np.arange(2, len(pieces) // 2 + 1, 2)
+    n_anchors = (len(pieces) - 2) // all_periods
+    first_anchor, n_all = np.cumsum(n_anchors) - n_anchors, n_anchors.sum()
+    for low in range(0, n_all, _ANCHORS_PER_STEP):
+        number = np.arange(low, min(low + _ANCHORS_PER_STEP, n_all))
+        which = np.searchsorted(first_anchor, number, side="right") - 1
+        period = all_periods[which]
+        anchor = 1 + (number - first_anchor[which]) * period
+        recurs = levels[0][anchor] == levels[0][anchor + period]
+        period, anchor = period[recurs], anchor[recurs]
+        start, end = anchor.copy(), anchor.copy()
+        for level, runs in reversed(list(enumerate(levels))):
+            end += (runs[end] == runs[end + period]) << level
+            earlier = np.maximum(start - (1 << level), 0)
+            start -= ((start >= 1 << level) & (runs[earlier] == runs[earlier + period])) << level
+        first, last = start | 1, (end - period) | 1
+        is_new = (first <= last) & (anchor - period < first)
+        yield from zip(period[is_new].tolist(), first[is_new].tolist(), last[is_new].tolist())
+
+
+def _names_of_runs(names: np.ndarray) -> list[np.ndarray]:
+    """At level ``k``, two places have the same name if the ``2**k`` pieces from there on are equal.
+
+    The last piece must be unique. Levels end when no two places are alike any more.
+    """
+    levels = [names]
+    while levels[-1].max() + 1 < len(names):
+        following = np.roll(levels[-1], -(1 << len(levels) - 1))
+        levels.append(np.unique(levels[-1] * len(names) + following, return_inverse=True)[1])
+    return levels

@@ -9,7 +9,9 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,15 @@ BOUNDARY = f"(?:(?<={WORD_CHAR})(?!{WORD_CHAR})|(?<!{WORD_CHAR})(?={WORD_CHAR}))
 # What counts as a link, an e-mail address and a domain in lower-case text. The domain's labels are matched one
 # character at a time, because a repeated group of labels overflows Java's stack on long input.
 URL = rf"(?:https?://|www\.){NON_SPACE}+"
-EMAIL = rf"{BOUNDARY}[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{{2,}}{BOUNDARY}"
-DOMAIN = rf"{BOUNDARY}[a-z0-9-](?:(?!\.\.)[a-z0-9.-])*\.[a-z]{{2,}}{BOUNDARY}"
+_MAILBOX = rf"{BOUNDARY}[a-z0-9._%+-]+"
+_LABELS = rf"{BOUNDARY}[a-z0-9-](?:(?!\.\.)[a-z0-9.-])*"
+EMAIL = rf"{_MAILBOX}@[a-z0-9.-]+\.[a-z]{{2,}}{BOUNDARY}"
+DOMAIN = rf"{_LABELS}\.[a-z]{{2,}}{BOUNDARY}"
+
+# Where an address fails at the start of a run such as a-a-a, it fails at each later word of the run too. The second
+# group takes the whole run, so that it is not scanned again.
+_EMAIL_OR_RUN = f"({EMAIL})|({_MAILBOX})"
+_DOMAIN_OR_RUN = f"({DOMAIN})|({_LABELS})"
 _DOMAIN_HINT = r"\.[a-z]{2}"
 
 
@@ -78,7 +87,7 @@ def may_mention_domain(text: Column | str) -> Column:
 
 def extract_domains(text: Column | str) -> Column:
     """The distinct domains of a lower-case text in first-seen order; e-mail hosts and file names count too."""
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(DOMAIN), 0))
+    found = F.array_distinct(F.array_remove(F.regexp_extract_all(text, F.lit(_DOMAIN_OR_RUN), 1), ""))
     return F.coalesce(F.when(may_mention_domain(text), found), F.array())
 
 
@@ -87,11 +96,11 @@ def strip_urls(text: Column | str) -> Column:
 
 
 def strip_emails(text: Column | str) -> Column:
-    return F.regexp_replace(text, EMAIL, "")
+    return F.regexp_replace(text, _EMAIL_OR_RUN, "$2")
 
 
 def strip_domains(text: Column | str) -> Column:
-    return F.regexp_replace(text, DOMAIN, "")
+    return F.regexp_replace(text, _DOMAIN_OR_RUN, "$2")
 
 
 def strip_punctuation(text: Column | str) -> Column:
@@ -110,18 +119,54 @@ def to_ascii(text: str) -> str:
 
 
 def fold_ascii(text: Column | str) -> Column:
-    """``to_ascii`` as a column. It runs in Python because Spark has no Unicode normalisation."""
-    return _in_python(to_ascii, text)
+    """``to_ascii`` as a column. It runs in Arrow because Spark has no Unicode normalisation."""
+    return _in_arrow(lambda texts: _decomposed(texts, kept=r"\x00-\x7f"), text)
 
 
 def collapse_repeats(text: Column | str) -> Column:
     """Reduce each word or phrase that repeats in sequence to one copy, however long it is."""
-    return _in_python(repeats.collapse, text)
+    return _in_arrow(_collapsed, text)
 
 
-def _in_python(rewrite: Callable[[str], str], text: Column | str) -> Column:
+def plain_ascii_words(text: Column | str) -> Column:
+    """The words after ``fold_ascii``, ``strip_punctuation``, ``strip_numbers`` and ``collapse_repeats``.
+
+    All four take one pass through Arrow, in which only the texts that can hold a repeat are looked at one by one.
+    """
+
+    def clean(texts: pa.Array) -> pa.Array:
+        plain = pc.replace_substring_regex(_decomposed(texts, kept=r"a-zA-Z0-9\t-\r\x1c-\x20"), r"\b[0-9]+\b", "")
+        suspect = _may_repeat_words(plain)
+        return pc.replace_with_mask(plain, suspect, _collapsed(plain.filter(suspect)))
+
+    return split_words(_in_arrow(clean, text))
+
+
+def _decomposed(texts: pa.Array, kept: str) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), f"[^{kept}]+", "")
+
+
+def _collapsed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(repeats.collapse, texts.to_numpy(zero_copy_only=False)), texts.type, size=len(texts))
+
+
+def _may_repeat_words(plain: pa.Array) -> pa.Array:
+    """Whether a text of words and white space has a doubled word, or a pair of words that comes twice."""
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"[\x1c-\x1f]", " "))
+    row = words.value_parent_indices().to_numpy()
+    word = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    is_pair = row[1:] == row[:-1]
+    row, first, second = row[1:][is_pair], word[:-1][is_pair], word[1:][is_pair]
+    pair = pa.array(first * len(word) + second).dictionary_encode().indices.to_numpy()
+    placed = np.sort(row * len(word) + pair)
+    suspect = np.zeros(len(plain), bool)
+    suspect[row[first == second]] = suspect[placed[1:][placed[1:] == placed[:-1]] // len(word)] = True
+    return pa.array(suspect)
+
+
+def _in_arrow(rewrite: Callable[[pa.Array], pa.Array], text: Column | str) -> Column:
     def rewrite_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(rewrite, texts.to_numpy(zero_copy_only=False)), texts.type, size=len(texts))
+        return rewrite(texts)
 
     ship_library(SparkSession.active())
     return F.arrow_udf(rewrite_texts, "string")(or_empty(text))

@@ -68,8 +68,7 @@ def _with_plain_words(comments: DataFrame) -> DataFrame:
     lowered = with_costly_column(comments, "_text", T.lowercase("text"))
     unlinked = lowered.withColumns({"extracted_domains": T.extract_domains("_text"), "_text": T.strip_urls("_text")})
     unaddressed = F.coalesce(F.when(T.may_mention_domain("_text"), T.strip_domains(T.strip_emails("_text"))), "_text")
-    plain = T.strip_numbers(T.strip_punctuation(T.fold_ascii(unaddressed)))
-    return unlinked.withColumn("_words", T.split_words(T.collapse_repeats(plain))).drop("_text")
+    return unlinked.withColumn("_words", T.plain_ascii_words(unaddressed)).drop("_text")
 
 
 def step_effects(comments: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def test_the_language_filter_reaches_the_scan(spark, tiny_dir):
     ("query", "costly", "times"),
     [
         (corpus.word_count_features, r"\p{L}+", 1),
-        (corpus.word_count_ecdf, "ArrowEvalPython", 2),
-        (corpus.corpus_vocabulary, "ArrowEvalPython", 2),
+        (corpus.word_count_ecdf, "ArrowEvalPython", 1),
+        (corpus.corpus_vocabulary, "ArrowEvalPython", 1),
         (corpus.collapse_transcript_repeats, "ArrowEvalPython", 1),
         (labeling.top_comment_topics, r"\p{L}+", 1),
         (replies.reply_failure_rates, '"END"', 1),

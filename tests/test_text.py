@@ -91,12 +91,17 @@ def test_random_texts_normalise_as_the_plain_patterns_do(spark):
     assert_rows(normalization.normalize_portuguese(texts_frame(spark, texts), {}), expected)
 
 
-def test_collapse_equals_the_pattern_on_random_texts():
+@pytest.fixture
+def as_for_long_texts(monkeypatch):
+    monkeypatch.setattr(repeats, "SHORT_TEXT_CHARS", 0)
+
+
+def test_collapse_equals_the_pattern_on_random_texts(as_for_long_texts):
     for text in random_texts(30_000, seed=1):
         assert repeats.collapse(text) == brute_force.collapse(text), repr(text)
 
 
-def test_collapse_equals_the_pattern_on_nearly_periodic_texts():
+def test_collapse_equals_the_pattern_on_nearly_periodic_texts(as_for_long_texts):
     chance = random.Random(3)
     for _ in range(3_000):
         pieces = [chance.choice(["la, ", "la,", "a, b. ", ", la ", "la,  "])] * chance.randint(5, 16)
@@ -114,6 +119,23 @@ def test_collapse_is_quick_on_very_long_lines():
     assert time.monotonic() - started < 10
 
 
+@pytest.mark.parametrize("beats", [["la, ", "la,  "], ["la,  "], ["la - ", "la -  ", "la -   "], ["la,  "] * 30 + ["la, "]])
+def test_collapse_is_quick_on_irregular_chants(beats):
+    chant = "".join(random.Random(0).choices(beats, k=30_000))[:120_000]
+    assert repeats.collapse(chant[:3_000]) == brute_force.collapse(chant[:3_000])
+    started = time.process_time()
+    repeats.collapse(chant)
+    assert time.process_time() - started < 4
+
+
+def test_long_hyphenated_runs_are_scanned_once(spark):
+    run = "a-" * 100_000
+    started = time.monotonic()
+    normalized = normalization.normalize_portuguese(texts_frame(spark, [f"{run} x.example {run}@b {run}b.example"]), {})
+    assert normalized.first()[1:] == (f"{'a' * 100_000} {'a' * 100_000}b", ["x.example", f"{run}b.example"])
+    assert time.monotonic() - started < 60
+
+
 def test_a_domain_of_thousands_of_labels_does_not_overflow_the_stack(spark):
     domain = "a." * 20_000 + "example"
     assert evaluate(spark, T.extract_domains, [domain]) == [[domain]]
