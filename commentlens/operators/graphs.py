@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators.partitioning import lookup_join
+from commentlens.sources.sizes import input_bytes
 from commentlens.sources.workspace import materialize, ship_library
 
 MAX_NODES_PER_FOREST = 500_000
+BYTES_PER_FOREST = 4 << 20
 EDGES_PER_SHARD = 100_000
 STEPS_PER_SAVE = 10
 MAX_STEPS = 400
@@ -31,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
     while True:
         links = materialize(links)
-        # The more links a task sees together, the more it merges, so tasks are filled up to the size of a forest.
-        n_tasks = 1 + 2 * links.count() // MAX_NODES_PER_FOREST
-        links = materialize(links.repartition(n_tasks).mapInArrow(_merge_locally, links.schema))
+        # The more links a task sees together, the more it merges, so tasks are filled to about the size of a forest.
+        filled = links.coalesce(1 + input_bytes(links) // BYTES_PER_FOREST)
+        links = materialize(filled.mapInArrow(_merge_locally, links.schema))
         if _is_settled(links):
             return links.toDF("node", "component")
         links = _small_star(materialize(_large_star(links)))

@@ -121,7 +121,10 @@ def histogram(rows: DataFrame, measures: Sequence[str], axes: DataFrame | None =
         .groupBy("measure", "bin_no")
         .count()
     )
-    bins = axes.selectExpr("*", "explode(sequence(1, n_bins)) AS bin_no")
+    # A tiny interquartile range makes very many bins, so they are listed in blocks and never as one array.
+    bins = axes.selectExpr("*", "explode(sequence(1, n_bins, 50000)) AS first_bin").selectExpr(
+        "*", "explode(sequence(first_bin, first_bin + least(49999, n_bins - first_bin))) AS bin_no"
+    )
     return bins.join(counts, ["measure", "bin_no"], "left").selectExpr(
         "measure",
         "bin_no",

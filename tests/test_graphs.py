@@ -22,7 +22,7 @@ def assert_ranks(frame, weights):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_NODES_PER_FOREST", 800)
+    monkeypatch.setattr(graphs, "BYTES_PER_FOREST", 100)
     chance = random.Random(0)
     chain = [f"chain{number}" for number in chance.sample(range(1_000), 1_000)]
     edges = [*pairwise(chain), *((f"leaf{number}", "zhub") for number in range(500)), ("loop", "loop")]
