@@ -62,6 +62,7 @@ def backfill_fetches(fetches: DataFrame, output: str, n_loads: int = 3) -> DataF
     step = (last - first) // n_loads + 1
     for start in range(first, last + 1, step):
         upsert_fetches(table, fetches.where(F.col("row_no").between(start, min(start + step - 1, last))))
+    table.compact()
     return table.read()
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def on_executor(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path of a ``qualified`` URI for code in a Python worker, which has no session."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, matches anything."""
     system, location = _locate(spark, pattern)
@@ -59,21 +67,34 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
+    concatenate(spark, path, content, [], b"")
+
+
+def concatenate(spark: SparkSession, path: str, head: bytes, parts: Iterable[str], tail: bytes) -> None:
+    """Create a file from other files between a head and a tail. Their bytes only pass through a small buffer."""
     draft = f"{path}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(content)
+        stream.write(head)
+        for part in parts:
+            source = system.open(_locate(spark, part)[1])
+            try:
+                source.transferTo(stream)
+            finally:
+                source.close()
+        stream.write(tail)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that is not in use."""
+    """Give a file or folder a name that is not in use."""
     system, location = _locate(spark, target)
     if system.exists(location):
         raise FileExistsError(f"{target} exists already.")
+    system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"Could not rename {source} to {target}.")
 

@@ -1,16 +1,20 @@
 """Parquet tables that a stopped job cannot leave half-written.
 
-Each write goes to a new numbered subfolder, a *save*, which counts only once its marker file exists. Nothing is
-overwritten or removed, so readers keep a consistent table while a job writes. A table has one writer at a time.
+Each write goes to a new numbered subfolder, a *save*. It is written as ``_save-N``, a name that Parquet readers skip,
+counts once its marker file exists, and then becomes the partition ``save=N``. Saves that it replaces move to
+``_superseded``. So any reader sees the current rows once, and nothing is overwritten or removed. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +24,8 @@ from commentlens.session import apply_defaults, side_by_side
 from commentlens.sources import files
 
 MARKER = "_save.json"
-SAVE_FOLDERS = "save-[0-9]*"
-PLAIN_PARQUET = "{*.parquet,*=*}"
+SAVE_FOLDERS = "{save=,_save-}[0-9]*"
+MAX_APPENDS = 32
 _SAVE_NO = "_save_no"
 
 
@@ -57,16 +61,19 @@ def with_row_no(rows: DataFrame) -> DataFrame:
     return rows if "row_no" in rows.columns else rows.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def next_save_folder(spark: SparkSession, path: str) -> str:
-    """The folder for the next save under ``path``. The number of an abandoned save is not used again."""
+def next_save_number(spark: SparkSession, path: str) -> int:
+    """The number of the next save under ``path``. That of an abandoned save is not used again."""
     if files.is_file(spark, path):
         raise ValueError(f"{path} is a single file. Put it in a folder and name that folder as the output.")
-    taken = files.glob(spark, f"{path}/{SAVE_FOLDERS}")
-    return f"{path}/save-{max(map(_save_number, taken), default=0) + 1:08d}"
+    return max(map(_save_number, files.glob(spark, f"{path}/{SAVE_FOLDERS}")), default=0) + 1
 
 
 def _save_number(folder: str) -> int:
-    return int(folder.rpartition("-")[2])
+    return int(re.search(r"\d+$", folder)[0])
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 @dataclass(frozen=True)
@@ -75,115 +82,151 @@ class _Save:
     mode: str
     schema: str
     key: list[str]
-    tag: str | None
+    partition_by: str | None
+    tag: Any
     n_bytes: int
 
 
 class SavedTable:
     """A folder of saves. Ordinary Parquet files that are already in the folder count as its earliest rows.
 
-    A table grows either by appends or by upserts under one key, not by both.
+    Upserts are merged in by ``read``. Other readers see them once the table is compacted, and its state before them
+    until then. Rows that are appended after an upsert must have new keys.
 
-    A write may carry a ``tag`` that names its input. After a restart, ``last_tag`` tells whether that input is in.
+    A write may carry a ``tag``, any JSON value, that names its input. After a restart, ``last_tag`` tells whether that
+    input is in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._markers: dict[str, _Save] = {}
+        self._adopted = f"{self.path}/save={0:08d}"
+        self._markers: dict[int, dict] = {}
 
     def exists(self) -> bool:
-        return bool(self._current_saves()) or self._has_plain_files() or files.is_file(self.spark, self.path)
+        return bool(self._current_saves() or self._plain_sources())
 
-    def last_tag(self) -> str | None:
+    def last_tag(self) -> Any:
         saves = self._current_saves()
         return saves[-1].tag if saves else None
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now. Earlier saves may be archived or deleted."""
+        """The saves that make up the table now. All other subfolders may be archived or deleted."""
         return [save.folder for save in self._current_saves()]
 
     def read(self) -> DataFrame:
-        """The table as it is now; later saves do not change the returned DataFrame."""
+        """The table as it is now. The DataFrame stays valid until the table is replaced or compacted."""
         saves = self._current_saves()
-        parts = self._read_saves([save for save in saves if save.mode == "replace"]) or self._read_plain_files()
+        parts = self._read_saves([save for save in saves if save.mode == "replace"]) or [
+            self.spark.read.options(**options).parquet(*paths) for paths, options in self._plain_sources()
+        ]
         parts += self._read_saves([save for save in saves if save.mode == "append"])
         if not parts:
             raise FileNotFoundError(f"There is no table at {self.path}. Run the job that writes it first.")
         upserts = [save for save in saves if save.mode == "upsert"]
         return self._apply_upserts(union_sources(parts), upserts) if upserts else union_sources(parts)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None, tag: Any = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as saved."""
-        self._save(rows, "replace", partition_by=partition_by, tag=tag)
+        self._save(rows, "replace", partition_by, tag)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Their columns may differ from those of earlier saves."""
-        self._save(rows, "append")
+    def append(self, rows: DataFrame, partition_by: str | None = None, tag: Any = None) -> None:
+        """Add ``rows``, whose columns may differ from those of earlier saves.
+
+        More than ``MAX_APPENDS`` saves are compacted once they make up a tenth of the table.
+        """
+        first, *later = self._save(rows, "append", partition_by, tag)
+        if len(later) > MAX_APPENDS and 10 * sum(save.n_bytes for save in later) > first.n_bytes:
+            self.compact()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], partition_by: str | None = None, tag: Any = None) -> None:
         """Let ``rows`` take the place of all earlier rows with the same non-null ``key``.
 
-        Only the changed rows are written. They are folded into the table once they outweigh it, so rewriting costs
-        no more in total than the changes themselves.
+        Only the changed rows are written. They are folded into the table once they outweigh it, or once there
+        are more than ``MAX_APPENDS`` saves to merge.
         """
-        if not self.exists():
-            self._save(rows, "replace", tag=tag)
-            return
-        self._save(rows, "upsert", key=key, tag=tag)
-        first, *later = self._current_saves()
-        if sum(save.n_bytes for save in later[:-1]) > first.n_bytes:
-            self._save(self.read(), "replace", tag=tag)
+        first, *later = self._save(rows, "upsert" if self.exists() else "replace", partition_by, tag, key)
+        if len(later) > MAX_APPENDS or sum(save.n_bytes for save in later[:-1]) > first.n_bytes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite a table of several saves as one."""
+        saves = self._current_saves()
+        if len(saves) > 1:
+            self._save(self.read(), "replace", saves[-1].partition_by, saves[-1].tag)
+
+    def publish(self) -> list[_Save]:
+        """Show other readers exactly the current saves, and return those. Every write ends with this step.
+
+        Old rows are hidden before new ones are shown, and a stop in between is made good by the next call.
+        """
+        saves = self._current_saves()
+        if not saves:
+            return []
+        for entry in self._plain_entries():
+            files.rename(self.spark, entry, f"{self._adopted}/{_name(entry)}")
+        if saves[0].mode == "replace":
+            for folder in files.glob(self.spark, f"{self.path}/{SAVE_FOLDERS}"):
+                if _save_number(folder) < _save_number(saves[0].folder):
+                    files.rename(self.spark, folder, f"{self.path}/_superseded/{_name(folder)}")
+        for save in saves:
+            if save.mode != "upsert" and _name(save.folder).startswith("_"):
+                files.rename(self.spark, save.folder, f"{self.path}/save={_save_number(save.folder):08d}")
+        return saves
 
     def _save(
-        self,
-        rows: DataFrame,
-        mode: str,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
-        tag: str | None = None,
-    ) -> None:
-        folder = next_save_folder(self.spark, self.path)
+        self, rows: DataFrame, mode: str, partition_by: str | None, tag: Any, key: Sequence[str] = ()
+    ) -> list[_Save]:
+        number = next_save_number(self.spark, self.path)
+        folder = f"{self.path}/_save-{number:08d}"
         if mode == "upsert":
-            rows = rows.withColumn(_SAVE_NO, F.lit(_save_number(folder)))
+            rows = rows.withColumn(_SAVE_NO, F.lit(number))
         rows.write.parquet(folder, partitionBy=partition_by)
-        n_bytes = files.size_in_bytes(self.spark, folder)
-        marker = {"mode": mode, "schema": rows.schema.json(), "key": list(key), "tag": tag, "n_bytes": n_bytes}
+        if mode == "replace" and partition_by and not files.exists(self.spark, f"{folder}/*=*"):
+            # Without rows there is no partition, and so no file from which other readers could learn the columns.
+            self.spark.createDataFrame([], rows.schema).limit(0).write.parquet(folder, mode="append")
+        details = {"mode": mode, "schema": rows.schema.json(), "key": list(key), "partition_by": partition_by}
+        marker = {**details, "tag": tag, "n_bytes": files.size_in_bytes(self.spark, folder)}
         files.write_new(self.spark, f"{folder}/{MARKER}", json.dumps(marker).encode())
+        return self.publish()
 
     def _current_saves(self) -> list[_Save]:
         """The complete saves from the latest replacement on, oldest first."""
+        markers = files.glob(self.spark, f"{self.path}/{SAVE_FOLDERS}/{MARKER}")
         saves = []
-        for marker in reversed(files.glob(self.spark, f"{self.path}/{SAVE_FOLDERS}/{MARKER}")):
-            if marker not in self._markers:
-                details = json.loads(files.read_text(self.spark, marker))
-                self._markers[marker] = _Save(marker.removesuffix(f"/{MARKER}"), **details)
-            saves.append(self._markers[marker])
+        for folder in sorted((marker.removesuffix(f"/{MARKER}") for marker in markers), key=_save_number, reverse=True):
+            number = _save_number(folder)
+            if number not in self._markers:
+                self._markers[number] = json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
+            saves.append(_Save(folder, **self._markers[number]))
             if saves[-1].mode == "replace":
                 break
         return saves[::-1]
 
     def _read_saves(self, saves: Sequence[_Save]) -> list[DataFrame]:
-        folders_by_schema = defaultdict(list)
+        """Published saves of one layout are read as one table. The others have no common partition to be read by."""
+        groups = defaultdict(list)
         for save in saves:
-            folders_by_schema[save.schema].append(save.folder)
+            base = save.folder if _name(save.folder).startswith("_") else self.path
+            groups[save.schema, save.partition_by, base].append(save.folder)
         parts = []
-        for schema_json, folders in folders_by_schema.items():
+        for (schema_json, _, base), folders in groups.items():
             schema = StructType.fromJson(json.loads(schema_json))
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            parts.append(rows if rows.columns == schema.names else rows.select(*schema.names))
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            parts.append(rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names)))
         return parts
 
-    def _has_plain_files(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{PLAIN_PARQUET}")
+    def _plain_entries(self) -> list[str]:
+        entries = files.glob(self.spark, f"{self.path}/{{*.parquet,*=*}}")
+        return [entry for entry in dict.fromkeys(entries) if not _name(entry).startswith(("save=", ".", "_"))]
 
-    def _read_plain_files(self) -> list[DataFrame]:
+    def _plain_sources(self) -> list[tuple[list[str], dict]]:
+        """The paths and reader options of files that other programs wrote. The first save moves them to ``save=0``."""
         if not files.exists(self.spark, f"{self.path}/{SAVE_FOLDERS}"):
-            return [self.spark.read.parquet(self.path)] if files.exists(self.spark, self.path) else []
-        if self._has_plain_files():
-            return [self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{PLAIN_PARQUET}")]
-        return []
+            return [([self.path], {})] if files.exists(self.spark, self.path) else []
+        sources = [(self._plain_entries(), {"basePath": self.path}), (files.glob(self.spark, self._adopted), {})]
+        return [(paths, options) for paths, options in sources if paths]
 
     def _apply_upserts(self, rows: DataFrame, upserts: Sequence[_Save]) -> DataFrame:
         key = upserts[-1].key

@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own scratch folder, which is removed when the application ends."""
     owner = (spark.sparkContext, shared_folder(spark))
     if owner not in _scratch_folders:
@@ -51,11 +51,11 @@ def _scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back, free of their lineage and with a known size."""
     spark = rows.sparkSession
-    path = _scratch_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    path = scratch_path(spark)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,7 +69,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{_scratch_path(spark)}.zip"
+    path = f"{scratch_path(spark)}.zip"
     files.write_new(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _shipped_to.add(spark.sparkContext)

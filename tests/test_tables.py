@@ -4,12 +4,13 @@ import random
 import shutil
 from urllib.parse import unquote
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from commentlens.jobs import maintenance
 from commentlens.plans.collection_sql import MERGE_COMMENT_FETCHES
-from commentlens.sources import word_lists, workspace
+from commentlens.sources import tables, word_lists, workspace
 from commentlens.sources.dataset import load, table_path
 from commentlens.sources.tables import MARKER, SavedTable, read_table
 from tests.helpers import assert_rows, column_of, sql_rows
@@ -28,19 +29,28 @@ def content(table):
     return sorted(map(tuple, read_table(table.spark, table.path).collect()))
 
 
+def content_for_others(table):
+    """The rows as readers see them that know nothing of saves."""
+    in_spark = sorted(map(tuple, table.spark.read.parquet(table.path).select("key", "value").collect()))
+    assert in_spark == sorted(pd.read_parquet(table.path)[["key", "value"]].itertuples(index=False))
+    return in_spark
+
+
 def test_a_missing_table_is_named(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError, match="There is no table at .*table"):
         table.read()
 
 
-def test_replacing_doubles_nothing_and_leaves_earlier_readers_alone(spark, table):
-    earlier = table.replace(pairs(spark, ("01", 1), ("02", 2)), partition_by="key")
-    table.replace(pairs(spark, ("02", 3)), partition_by="key")
-    assert content(table) == [("02", 3)]
-    assert earlier.count() == 2
+def test_replacing_doubles_nothing_for_any_reader(spark, table, tmp_path):
+    pairs(spark, ("plain", 0)).write.parquet(table.path)
+    table.replace(pairs(spark, ("01", 1), ("02", 2)), partition_by="key")
+    assert content(table) == [("01", 1), ("02", 2)]
+    table.replace(pairs(spark, ("b", 3)), partition_by="key")
+    assert content(table) == content_for_others(table) == [("b", 3)]
+    assert len(list((tmp_path / "table" / "_superseded").iterdir())) == 2
     assert table.replace(pairs(spark), partition_by="key").columns == ["key", "value"]
-    assert content(table) == []
+    assert content(table) == content_for_others(table) == []
 
 
 def test_a_failed_write_is_invisible(spark, table):
@@ -50,14 +60,32 @@ def test_a_failed_write_is_invisible(spark, table):
         with pytest.raises(Exception, match="stop"):
             write(failing)
     table.append(pairs(spark, ("d", 4)))
-    assert content(table) == [("a", 1), ("d", 4)]
+    assert content(table) == content_for_others(table) == [("a", 1), ("d", 4)]
 
 
 def test_a_save_that_was_stopped_before_its_marker_is_invisible(spark, table, tmp_path):
     table.append(pairs(spark, ("a", 1)))
     saves = tmp_path / "table"
-    shutil.copytree(saves / "save-00000001", saves / "save-00000002", ignore=shutil.ignore_patterns(MARKER))
-    assert content(table) == [("a", 1)]
+    shutil.copytree(saves / "save=00000001", saves / "_save-00000002", ignore=shutil.ignore_patterns(MARKER))
+    assert content(table) == content_for_others(table) == [("a", 1)]
+
+
+def test_a_save_that_was_stopped_after_its_marker_is_published_later(spark, table, monkeypatch):
+    table.append(pairs(spark, ("a", 1)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SavedTable, "publish", lambda _: [])
+        table.replace(pairs(spark, ("b", 2)))
+    assert (content(table), content_for_others(table)) == ([("b", 2)], [("a", 1)])
+    SavedTable(spark, table.path).publish()
+    assert content_for_others(table) == [("b", 2)]
+
+
+def test_many_appends_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    for number in range(5):
+        table.append(pairs(spark, ("a", number)), tag=number)
+    assert (len(table.folders()), table.last_tag()) == (2, 4)
+    assert content(table) == content_for_others(table) == [("a", number) for number in range(5)]
 
 
 def test_appends_may_follow_plain_parquet_and_add_columns(spark, table):
