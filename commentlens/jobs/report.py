@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlens.operators.report import ROWS_PER_PAGE, SHOWN_COLUMNS, page_lines, report_rows
+from commentlens.operators.report import SHOWN_COLUMNS, page_body, paged_body, report_rows
 from commentlens.sources.csv_files import VIDEO_COLUMNS, Source, read_sources
-from commentlens.sources.pages import write_pages
+from commentlens.sources.pages import write_page, write_pages
 from commentlens.sources.tables import read_table, with_row_no
 
 REPORT_VIDEOS = 10
@@ -33,10 +33,11 @@ def report_from_files(
     video_sources: Iterable[Source],
     output: str,
     n_videos: int | None = REPORT_VIDEOS,
+    rows_per_page: int | None = None,
 ) -> Report:
     """Report on the first ``n_videos`` of a saved label table, or on all of them."""
     labels = with_row_no(read_table(spark, labels_path, SHOWN_COLUMNS))
-    return write_report(labels, read_video_lists(spark, video_sources), output, n_videos)
+    return write_report(labels, read_video_lists(spark, video_sources), output, n_videos, rows_per_page)
 
 
 def write_report(
@@ -44,8 +45,10 @@ def write_report(
     videos: DataFrame,
     output: str,
     n_videos: int | None = REPORT_VIDEOS,
-    rows_per_page: int = ROWS_PER_PAGE,
+    rows_per_page: int | None = None,
 ) -> Report:
-    """Write the report under ``output``. It is one page, unless that would be too long for a browser."""
+    """Write the report under ``output``. It is one page of any length, unless ``rows_per_page`` is given."""
     rows = report_rows(labels, videos, n_videos)
-    return Report(rows, write_pages(page_lines(rows, rows_per_page), output))
+    if rows_per_page:
+        return Report(rows, write_pages(paged_body(rows, rows_per_page), output))
+    return Report(rows, write_page(page_body(rows), output))

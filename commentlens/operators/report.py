@@ -12,6 +12,7 @@ from commentlens.operators.partitioning import lookup_join, reuse
 from commentlens.operators.selection import by_likes, first_rows
 
 ROWS_PER_PAGE = 10_000
+MAX_BROADCAST_VIDEOS = 10_000
 SHOWN_COLUMNS = ("video_id", "comment_id", "text", "like_count", "is_ai_related", "topics", "keywords")
 
 
@@ -24,8 +25,9 @@ def report_rows(labels: DataFrame, videos: DataFrame, n_videos: int | None = Non
     appearances = labels.groupBy("video_id").agg(F.min("row_no").alias("first_row_no"))
     order = ["first_row_no", "video_id"]
     shown = labels.select("row_no", *SHOWN_COLUMNS)
-    if n_videos is None:
+    if n_videos is None or n_videos > MAX_BROADCAST_VIDEOS:
         sections = with_position(attach_metadata(appearances, videos), order, "section_no")
+        sections = sections.where(F.col("section_no") <= n_videos) if n_videos else sections
         rows = lookup_join(shown, sections, "video_id", "row_no", "inner")
     else:
         sections = first_rows(appearances, order, n_videos, "section_no")
@@ -54,7 +56,7 @@ def report_table(rows: DataFrame) -> DataFrame:
 def report_sections(rows: DataFrame) -> DataFrame:
     """One row per section of ``report_rows``, with its table rows as one text.
 
-    That text must fit in one value, which Spark limits to 2 GB. ``page_lines`` has no such limit.
+    That text must fit in one value, which Spark limits to 2 GB. The HTML files have no such limit.
     """
     section = ["video_id", "section_no", "title", "channel_title"]
     joined = F.expr("concat_ws('', sort_array(collect_list(struct(line_no, rows_html))).rows_html) AS rows_html")
@@ -66,8 +68,19 @@ def report_sections(rows: DataFrame) -> DataFrame:
     return pieces.groupBy(*section).agg(F.sum("n_comments").alias("n_comments"), joined)
 
 
-def page_lines(rows: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Render ``report_rows`` as the lines of complete HTML pages, each page in order within one partition.
+def page_body(rows: DataFrame) -> DataFrame:
+    """Render ``report_rows`` as the ``html`` fragments of a single page, sorted across range partitions."""
+    sections = rows.groupBy("section_no", "title", "channel_title").agg(
+        F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no")
+    )
+    opening = _fragment("first_line_no", -1, html.section_start("title", "channel_title"))
+    closing = _fragment("last_line_no", 1, F.lit(html.SECTION_END))
+    lines = rows.select(F.inline(F.array(_fragment("line_no", 0, _row_html()))))
+    return lines.union(sections.select(F.inline(F.array(opening, closing)))).orderBy("line_no", "side")
+
+
+def paged_body(rows: DataFrame, rows_per_page: int) -> DataFrame:
+    """Render ``report_rows`` as the ``html`` fragments of numbered pages, each ``page`` in order in one partition.
 
     A section that runs over the end of a page repeats its heading on the next.
     """
@@ -75,14 +88,16 @@ def page_lines(rows: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame
     before, after = F.lag("section_no").over(page), F.lead("section_no").over(page)
     line = F.concat_ws(
         "",
-        F.when(F.isnull(before), html.PAGE_START),
         F.when(~F.equal_null(before, "section_no"), html.section_start("title", "channel_title")),
         _row_html(),
         F.when(~F.equal_null(after, "section_no"), html.SECTION_END),
-        F.when(F.isnull(after), html.PAGE_END),
     )
     paged = rows.withColumn("page", F.expr(f"(line_no - 1) div {rows_per_page:d} + 1"))
-    return paged.select("page", "line_no", line.alias("line")).sortWithinPartitions("page", "line_no").drop("line_no")
+    return paged.select("page", "line_no", line.alias("html")).sortWithinPartitions("page", "line_no").drop("line_no")
+
+
+def _fragment(line_no: str, side: int, markup: Column) -> Column:
+    return F.struct(F.col(line_no).alias("line_no"), F.lit(side).alias("side"), markup.alias("html"))
 
 
 def _row_html() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.jobs.report import write_report
 from commentlens.operators.catalog import attach_metadata
-from commentlens.operators.report import report_sections
+from commentlens.operators.report import ROWS_PER_PAGE, report_sections
 from commentlens.sources.dataset import load
 from commentlens.sources.workspace import new_folder
 
@@ -18,6 +18,7 @@ def attach_video_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the HTML report of every labelled video, and return its sections."""
+    """Write the HTML report of every labelled video, in pages that a browser can open, and return its sections."""
     labels, videos = load(spark, data_dir, "labeled_comments"), load(spark, data_dir, "videos")
-    return report_sections(write_report(labels, videos, new_folder(spark, "report"), n_videos=None).rows)
+    report = write_report(labels, videos, new_folder(spark, "report"), n_videos=None, rows_per_page=ROWS_PER_PAGE)
+    return report_sections(report.rows)

@@ -1,44 +1,81 @@
-"""Save HTML pages that the executors render."""
+"""Save the HTML that the executors render. Each report is a new ``save=N`` folder that counts once it is marked."""
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.functions.html import PAGE_END, PAGE_START
 from commentlens.sources import files
-from commentlens.sources.tables import SAVE_FOLDERS, next_save_folder
+from commentlens.sources.tables import SAVE_FOLDERS, next_save_number
+from commentlens.sources.workspace import scratch_path, ship_library
 
-_CONTENTS = "contents.txt"
+_MARKER = "_pages.json"
 
 
-def write_pages(lines: DataFrame, path: str) -> list[str]:
-    """Write the ``line`` column, a file for each ``page``, as a new save under ``path``. Returns the files in order.
+def write_page(fragments: DataFrame, path: str) -> list[str]:
+    """Write the sorted ``html`` column as the body of one page, however long, and return that file.
 
-    All lines of a page must lie in one partition, in order.
+    The executors write their ranges of the page side by side, and these are joined in bounded memory.
     """
-    spark = lines.sparkSession
-    folder = next_save_folder(spark, path)
-    lines.write.option("maxRecordsPerFile", 0).partitionBy("page").text(f"{folder}/_parts", compression="none")
-    parts = files.glob(spark, f"{folder}/_parts/page=*/part-*")
-    names = [_page_name(int(re.findall(r"/page=(\d+)/", part)[-1])) for part in parts]
-    for part, name in zip(parts, names):
-        files.rename(spark, part, f"{folder}/{name}")
-    if not parts:
-        names = [_page_name(1)]
-        files.write_new(spark, f"{folder}/{names[0]}", (PAGE_START + PAGE_END).encode())
-    files.write_new(spark, f"{folder}/{_CONTENTS}", "\n".join(sorted(names)).encode())
-    return latest_pages(spark, path)
+    spark = fragments.sparkSession
+    folder, parts = _new_report(spark, path), scratch_path(spark)
+    fragments.select("html").write.option("maxRecordsPerFile", 0).text(parts, compression="none")
+    return _finish_one_page(spark, folder, files.glob(spark, f"{parts}/part-*"))
+
+
+def write_pages(fragments: DataFrame, path: str) -> list[str]:
+    """Write the ``html`` column as one file per ``page``, numbered from 1, and return the files in order.
+
+    All fragments of a page must lie in one partition, in order. The executors write the finished files.
+    """
+    spark = fragments.sparkSession
+    folder = _new_report(spark, path)
+    ship_library(spark)
+    n_pages = fragments.mapInArrow(partial(_write_own_pages, files.qualified(spark, folder)), "page bigint").count()
+    return _finish(spark, folder, n_pages) if n_pages else _finish_one_page(spark, folder, [])
 
 
 def latest_pages(spark: SparkSession, path: str) -> list[str]:
     """The files, in order, of the last report under ``path`` that was written to its end."""
-    finished = files.glob(spark, f"{path}/{SAVE_FOLDERS}/{_CONTENTS}")
+    finished = files.glob(spark, f"{path}/{SAVE_FOLDERS}/{_MARKER}")
     if not finished:
         raise FileNotFoundError(f"There is no report at {path}.")
-    folder = finished[-1].removesuffix(f"/{_CONTENTS}")
-    return [f"{folder}/{name}" for name in files.read_text(spark, finished[-1]).split()]
+    folder, n_pages = finished[-1].removesuffix(f"/{_MARKER}"), json.loads(files.read_text(spark, finished[-1]))
+    return [f"{folder}/{_page_name(number)}" for number in range(1, n_pages + 1)]
+
+
+def _new_report(spark: SparkSession, path: str) -> str:
+    return f"{path}/save={next_save_number(spark, path):08d}"
+
+
+def _finish_one_page(spark: SparkSession, folder: str, parts: list[str]) -> list[str]:
+    files.concatenate(spark, f"{folder}/{_page_name(1)}", PAGE_START.encode(), parts, PAGE_END.encode())
+    return _finish(spark, folder, 1)
+
+
+def _finish(spark: SparkSession, folder: str, n_pages: int) -> list[str]:
+    files.write_new(spark, f"{folder}/{_MARKER}", json.dumps(n_pages).encode())
+    return latest_pages(spark, folder.rpartition("/")[0])
+
+
+def _write_own_pages(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A page gets its name only when it is whole, so a task that is run again just writes the same page again."""
+    system, root = files.on_executor(folder)
+    system.create_dir(root)
+    for page, fragments in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("page")):
+        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as stream:
+            stream.write((PAGE_START + "\n".join(map(itemgetter("html"), fragments)) + PAGE_END).encode())
+        system.move(draft, f"{root}/{_page_name(page)}")
+        yield pa.record_batch({"page": [page]})
 
 
 def _page_name(number: int) -> str:
