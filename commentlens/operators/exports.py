@@ -1,28 +1,17 @@
 """Load many damaged CSV files whose headers differ, and account for every record.
 
-The input has one row per file: ``file_name``, ``source_lang`` and ``csv_text``. Spark's CSV source applies one header
-to all files and cannot say why it dropped a record, so records are cut out of the text with patterns instead.
+The input has one row per file: ``file_name``, ``source_lang`` and ``csv_text``. The rules are those for real files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.operators.partitioning import with_costly_column
 from commentlens.sources.csv_files import COMMENT_COLUMNS
+from commentlens.sources.csv_records import field, records_of_texts, with_fields
 from commentlens.sources.sizes import input_bytes, task_count
 
-# RFC 4180 fields. A quote is special only at the start of a field, and a lone carriage return is data.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:{_QUOTED}"?+)?+{_BARE}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_UNCLOSED_FIELD = rf"\A{_QUOTED}\z"
-
-# A count, perhaps written as a float.
-_WHOLE_NUMBER = r"\A(-?[0-9]{1,18})(?:\.0)?\z"
-
 # The most that Spark can hold in one value.
 _MAX_FILE_BYTES = 2**31
 
@@ -33,35 +22,22 @@ def split_records(exports: DataFrame) -> DataFrame:
     ``skip_reason`` is ``unclosed``, ``too_long`` or null. A file without records keeps one row with a null ``record``.
     Wherever one file could be more than a core's share of the input, the records are dealt out before they are read.
     """
-    text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
-    files = with_costly_column(exports, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    header = F.transform(_split_fields(F.get("records", 0)), _unquote)
-    records = files.select("file_name", "source_lang", "records", header.alias("header")).selectExpr(
-        "file_name", "source_lang", "header", "posexplode_outer(slice(records, 2, size(records))) AS (index, record)"
-    )
+    records = records_of_texts(exports.select("file_name", "source_lang", "csv_text"))
     if input_bytes(exports) < _MAX_FILE_BYTES * exports.sparkSession.sparkContext.defaultParallelism:
         records = records.repartition(task_count(exports))
-    reason = F.when(F.try_element_at("fields", F.lit(-1)).rlike(_UNCLOSED_FIELD), "unclosed")
-    reason = reason.when(F.size("fields") > F.size("header"), "too_long")
-    return with_costly_column(records, "fields", _split_fields("record")).withColumn("skip_reason", reason)
+    return with_fields(records)
 
 
 def loaded_comments(records: DataFrame) -> DataFrame:
     """The usable ``split_records`` as typed comments. Empty, missing and unlisted fields are null."""
-    values = {
-        name: F.expr(f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}") for name in COMMENT_COLUMNS
-    }
-    picked = records.where("record IS NOT NULL AND skip_reason IS NULL").select(
-        "file_name", "source_lang", *values.values()
-    )
-    comments = picked.withColumns({name: _unquote(name) for name in COMMENT_COLUMNS})
-    return comments.withColumn("like_count", F.regexp_extract("like_count", _WHOLE_NUMBER, 1).try_cast("bigint"))
+    values = (field(name, kind) for name, kind in COMMENT_COLUMNS.items())
+    return records.where("record IS NOT NULL AND skip_reason IS NULL").select("file_name", "source_lang", *values)
 
 
 def skipped_records(records: DataFrame) -> DataFrame:
     """The other ``split_records``, as written, with their number in the file and the reason."""
     return records.where("skip_reason IS NOT NULL").selectExpr(
-        "file_name", "source_lang", "index + 1 AS record_no", "skip_reason AS reason", "record"
+        "file_name", "source_lang", "record_no", "skip_reason AS reason", "record"
     )
 
 
@@ -74,14 +50,3 @@ def load_audit(records: DataFrame) -> DataFrame:
         F.expr("count_if(skip_reason = 'too_long') AS n_too_long"),
         F.expr("count_if(skip_reason = 'unclosed') AS n_unclosed"),
     )
-
-
-def _split_fields(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquote(field: Column | str) -> Column:
-    """A field's value, null if it is empty."""
-    inside = F.replace(F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
-    value = F.coalesce(F.when(F.startswith(field, F.lit('"')), inside), field)
-    return F.when(F.rlike(field, F.lit(r'\A(?!(?:"")?\z)')), value)

@@ -3,9 +3,11 @@
 import csv
 import io
 import random
+from urllib.parse import quote
 
 import pytest
 
+from commentlens.jobs import ingest
 from commentlens.jobs.maintenance import audit_exports
 from commentlens.operators import exports
 from commentlens.plans import collection
@@ -90,9 +92,47 @@ def test_a_source_without_a_required_column_is_refused(spark, tmp_path):
 
 
 def test_lenient_reading_skips_long_records_and_pads_short_ones(spark, tmp_path):
-    (tmp_path / "en.csv").write_text("text,like_count\nfine,1\nshort\nlong,2,3\nlonger,2,,,4\n")
-    rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, skip_long_records=True)
+    (tmp_path / "en.csv").write_text("text,like_count\nfine,1\nshort\nlong,2,3\nlonger,2,,,,,,,,,,4\nspare,2,\n\"open,3\n")
+    rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, lenient=True)
     assert dict(rows.select("text", "like_count").collect()) == {"fine": 1, "short": None}
+    with pytest.raises(Exception, match=r"Record \d of .*en.csv is malformed"):
+        read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS).collect()
+
+
+@pytest.mark.parametrize(("count", "split_bytes"), [(150, "128m"), (25, "40")], ids=["whole", "in_blocks"])
+def test_a_folder_of_random_exports_loads_as_in_python(spark, tmp_path, count, split_bytes):
+    stray = 'text,like_count\n5" disk,1\n"a\n\n""\nx",2\n\r\n' + '"\n' * 61 + ",3\n" + '",4\n'
+    files = [*random_exports(count), {"file_name": "[stray] 100%.csv", "source_lang": "en", "csv_text": stray}]
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["csv_text"].encode())
+    expected = [
+        tuple(row[name] for name in COMMENT_COLUMNS)
+        for file in sorted(files, key=lambda file: quote(file["file_name"]))
+        for row in brute_force.exported_comments(file)
+    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_sources(spark, [Source(str(tmp_path), "en")], COMMENT_COLUMNS, lenient=True)
+        assert [row[1:-1] for row in sorted(rows.collect())] == expected
+
+
+def test_ingesting_keeps_all_columns_and_reads_only_new_files(spark, tmp_path, monkeypatch):
+    def run(**files):
+        for name, content in files.items():
+            (tmp_path / "en" / name).write_text(content)
+        return ingest.ingest_exports(spark, [Source(f"{tmp_path}/en", "en")], f"{tmp_path}/table")
+
+    (tmp_path / "en").mkdir()
+    opened, read = [], ingest.read_records
+    monkeypatch.setattr(ingest, "read_records", lambda _, files: opened.append(files) or read(spark, files))
+    run(**{"a+b c.csv": 'text,author\none,\n\ntoo,long,\ntwo,Kim\n"open', "empty.csv": "text,unused\n"})
+    run(**{"later.csv": "Text,like_count,a.b,text\nupper,2.0,dotted,three\n"})
+    saved = run().select("file_name", "record_no", "text", "like_count", "author", "Text_", "`a.b`", "unused")
+    assert sorted(saved.collect()) == [
+        ("a+b c.csv", 1, "one", None, None, None, None, None),
+        ("a+b c.csv", 3, "two", None, "Kim", None, None, None),
+        ("later.csv", 1, "three", 2, None, "upper", "dotted", None),
+    ]
+    assert [[file.name for file in files] for files in opened] == [["a+b c.csv", "empty.csv"], ["later.csv"]]
 
 
 def test_the_rows_of_one_large_file_are_dealt_out_and_keep_their_order(spark, tmp_path):
@@ -103,12 +143,12 @@ def test_the_rows_of_one_large_file_are_dealt_out_and_keep_their_order(spark, tm
         assert column_of(rows.orderBy("row_no"), "like_count") == list(range(2_000))
 
 
-@pytest.mark.parametrize("skip_long_records", [False, True])
-def test_crlf_files_keep_their_quoted_line_breaks(spark, tmp_path, skip_long_records):
+@pytest.mark.parametrize("lenient", [False, True])
+def test_crlf_files_keep_their_quoted_line_breaks(spark, tmp_path, lenient):
     content = b'text,a.b,like_count,published_at\r\n"x\r\ny\nz",,1,now\r\n\r\nshort\r\nlast empty,,2,\r\n'
     (tmp_path / "en.csv").write_bytes(content)
-    rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, (), skip_long_records)
-    assert list(map(tuple, rows.select("text", "like_count", "published_at").collect())) == [
+    rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, (), lenient)
+    assert list(map(tuple, rows.orderBy("row_no").select("text", "like_count", "published_at").collect())) == [
         ("x\r\ny\nz", 1, "now"),
         ("short", None, None),
         ("last empty", 2, None),
