@@ -16,6 +16,7 @@ from commentlens.jobs.settings import LabelSettings
 from commentlens.models import tasks
 from commentlens.models.base import Model
 from commentlens.operators import labeling
+from commentlens.operators.refresh import with_current_fetch
 from commentlens.operators.selection import limit_rows, pending_rows, top_comments
 from commentlens.sources.tables import SavedTable, read_table, require_columns, union_sources, with_row_no
 from commentlens.sources.workspace import materialize
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _COMMENT_COLUMNS = ("comment_id", "video_id", "text", "like_count")
 _MAX_FILES_PER_TASK = 16
+_UNFINISHED_SHIFT = "unfinished_row_shift"
 
 
 def classify(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
@@ -31,28 +33,51 @@ def classify(spark: SparkSession, settings: LabelSettings, model: Model | None =
 
     The top comments are chosen before the finished ones are taken out, so a rerun adds nothing. A row whose reply
     was unreadable counts as finished; see ``retry_failed``. The model is not loaded unless something is pending.
+
+    Each added row has its input's number in ``source_row_no``. Its ``row_no`` is the same, unless the run's numbers
+    must be shifted to lie above those that the output holds.
     """
     comments = _read_input(spark, settings, _COMMENT_COLUMNS)
     task = settings.task(spark)
-    pending = top_comments(comments, settings.comments_per_video).drop("place")
     output = SavedTable(spark, settings.output_file)
-    is_resumed = output.exists()
+    output.publish()
+    is_resumed, shift = output.exists(), 0
+    pending = materialize(top_comments(comments, settings.comments_per_video).drop("place"))
     if is_resumed:
         done = require_columns(output.read(), ["comment_id"], f"Cannot resume: the output at {output.path}")
-        pending = pending_rows(pending, done)
+        pending = materialize(pending_rows(pending, done))
+        shift = _row_shift(pending, done, output.last_tag())
+    pending = pending.withColumns({"source_row_no": F.col("row_no"), "row_no": F.col("row_no") + shift})
 
     n_pending = pending.count()
     if n_pending:
         model = model or settings.model(spark)
         n_saves = max(settings.min_saves, math.ceil(n_pending / (settings.chunk_size * settings.comments_per_prompt)))
         for number, rows in enumerate(_split_into_saves(pending, n_saves), 1):
-            output.append(labeling.classify_comments(rows, model, task, settings.comments_per_prompt))
+            labels = labeling.classify_comments(rows, model, task, settings.comments_per_prompt)
+            output.append(labels, tag={_UNFINISHED_SHIFT: shift} if number < n_saves else None)
             log.info("Finished save %d of %d for %d pending rows.", number, n_saves, n_pending)
     elif not is_resumed:
         output.append(labeling.no_labels(pending))
     return output.read()
 
 
+def refresh_labels(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
+    """Replace the output by its rows with their comments' latest text and likes, asking only about changed texts.
+
+    The input needs ``fetched_at``. ``outcome`` is ``kept``, ``relabeled``, or ``gone`` if the input lacks the comment.
+    """
+    fetches = with_row_no(read_table(spark, settings.input_file, ["comment_id", "text", "like_count", "fetched_at"]))
+    labels = read_table(spark, settings.output_file, ["row_no", "comment_id", "text", "like_count"])
+    rows = materialize(with_current_fetch(labels, fetches))
+    edited = rows.where("outcome = 'relabeled'")
+    if not edited.isEmpty():
+        model, task = model or settings.model(spark), settings.task(spark)
+        relabelled = labeling.classify_comments(edited, model, task, settings.comments_per_prompt)
+        rows = union_sources([rows.where("outcome <> 'relabeled'"), relabelled])
+    return SavedTable(spark, settings.output_file).replace(rows)
+
+
 def retry_failed(spark: SparkSession, settings: LabelSettings, model: Model | None = None) -> DataFrame:
     """Ask again about the output's failed rows, one per prompt, and replace the table by the repaired one.
 
@@ -89,6 +114,18 @@ def _read_input(spark: SparkSession, settings: LabelSettings, required: Sequence
     return limit_rows(with_row_no(read_table(spark, settings.input_file, required)), settings.row_limit)
 
 
+def _row_shift(pending: DataFrame, done: DataFrame, last_tag: object) -> int:
+    """What to add to the pending rows' numbers. A stopped run keeps its shift, to end like an unbroken one."""
+    if "row_no" not in done.columns:
+        return 0
+    if isinstance(last_tag, dict) and _UNFINISHED_SHIFT in last_tag:
+        shifted = pending.select((F.col("row_no") + last_tag[_UNFINISHED_SHIFT]).alias("row_no"))
+        if shifted.join(done, "row_no", "left_semi").isEmpty():
+            return last_tag[_UNFINISHED_SHIFT]
+    ends = union_sources([done.selectExpr("row_no AS saved"), pending.selectExpr("row_no AS new")])
+    return ends.selectExpr("greatest(max(saved) + 1 - min(new), 0)").first()[0]
+
+
 def _split_into_saves(pending: DataFrame, n_saves: int) -> list[DataFrame]:
     """All rows of a comment share a save. Otherwise a restart would take its unsaved rows for finished."""
     if n_saves == 1:

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import SparkSession
 
-from commentlens.models.detectors import FastTextIdentifier, PretrainedDetector, StopWordDetector
+from commentlens.models.detectors import FastTextIdentifier, PretrainedDetector
 from commentlens.models.engines import VllmEngine
 from commentlens.models.hosted import HostedModel
-from commentlens.models.rehearsal import RehearsalEngine
-
-log = logging.getLogger(__name__)
 
 SCREEN_MODEL = "spark.commentlens.screenModel"
 LABEL_MODEL = "spark.commentlens.labelModel"
@@ -19,28 +14,22 @@ LANGUAGE_MODEL = "spark.commentlens.languageModel"
 
 
 def screen_model(spark: SparkSession) -> HostedModel:
-    """The small chat model named in ``SCREEN_MODEL``, or the rehearsal engine."""
-    return _chat_model(spark, SCREEN_MODEL)
+    """The small chat model named in ``SCREEN_MODEL``."""
+    return HostedModel(VllmEngine(_model_name(spark, SCREEN_MODEL)))
 
 
 def label_model(spark: SparkSession) -> HostedModel:
-    """The large chat model named in ``LABEL_MODEL``, or the rehearsal engine."""
-    return _chat_model(spark, LABEL_MODEL)
-
-
-def language_detector(spark: SparkSession) -> PretrainedDetector | StopWordDetector:
-    """The fastText model named in ``LANGUAGE_MODEL``, or a detector on Spark's bundled stop words."""
-    name = _model_name(spark, LANGUAGE_MODEL)
-    return PretrainedDetector(FastTextIdentifier(name)) if name else StopWordDetector.bundled()
+    """The large chat model named in ``LABEL_MODEL``."""
+    return HostedModel(VllmEngine(_model_name(spark, LABEL_MODEL)))
 
 
-def _chat_model(spark: SparkSession, setting: str) -> HostedModel:
-    name = _model_name(spark, setting)
-    return HostedModel(VllmEngine(name) if name else RehearsalEngine())
+def language_detector(spark: SparkSession) -> PretrainedDetector:
+    """The fastText model named in ``LANGUAGE_MODEL``."""
+    return PretrainedDetector(FastTextIdentifier(_model_name(spark, LANGUAGE_MODEL)))
 
 
-def _model_name(spark: SparkSession, setting: str) -> str | None:
+def _model_name(spark: SparkSession, setting: str) -> str:
     name = spark.conf.get(setting, None)
     if not name:
-        log.warning("%s is not set, so simple rules stand in for the model.", setting)
+        raise ValueError(f"This query needs a model of yours. Set {setting} to its id or its path on the executors.")
     return name

@@ -10,16 +10,12 @@ from pyspark import TaskContext
 from commentlens.models.base import Task
 from commentlens.models.hosted import Generate, Reply
 
-TOO_LONG = Reply("The prompt is longer than max_model_len allows.")
-_CHAT_TEMPLATE_TOKENS = 64
-
 
 @dataclass(frozen=True)
 class VllmEngine:
     """A chat model run by vLLM at temperature 0. ``name`` is its id or path; the executors need ``vllm``.
 
-    Equal prompts of a batch are answered once. A prompt beyond the context is neither cut nor allowed to stop the
-    job: it gets the reply ``TOO_LONG``, so its rows are saved as failed and can be retried.
+    Equal prompts of a batch are answered once. The operators keep every prompt within ``max_model_len``.
     """
 
     name: str
@@ -43,17 +39,12 @@ class VllmEngine:
             enable_prefix_caching=True,
         )
 
-        def fits(task: Task, message: str) -> bool:
-            prompt = task.instructions + message + task.answer_start
-            room = self.max_model_len - task.max_tokens - _CHAT_TEMPLATE_TOKENS
-            return len(prompt.encode()) <= room or len(runtime.get_tokenizer().encode(prompt)) <= room
-
         def generate(task: Task, messages: list[str]) -> list[Reply]:
-            asked = [message for message in dict.fromkeys(messages) if fits(task, message)]
+            asked = list(dict.fromkeys(messages))
             greedy = vllm.SamplingParams(
                 temperature=0, max_tokens=task.max_tokens, logprobs=0 if task.kind == "score" else None
             )
-            results = asked and runtime.chat(
+            results = runtime.chat(
                 [_conversation(task, message) for message in asked],
                 greedy,
                 add_generation_prompt=not task.answer_start,
@@ -61,7 +52,7 @@ class VllmEngine:
                 use_tqdm=False,
             )
             replies = {message: _reply(result.outputs[0]) for message, result in zip(asked, results)}
-            return [replies.get(message, TOO_LONG) for message in messages]
+            return [replies[message] for message in messages]
 
         return generate
 

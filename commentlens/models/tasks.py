@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from commentlens.models.base import Kind, Task
 
@@ -44,6 +45,41 @@ VIDEO_TOPICS = {
     "tutorial/general use": "how to use it, other than for code or art",
 }
 
+# Invented comments and answers that the instructions show as worked examples: the texts, the reasoning before the
+# answer, the keywords, the topics, and whether they are about AI and about machine-made media.
+_COMMENT_EXAMPLES = [
+    (
+        ["Our agency let both illustrators go and has an image model draw the posters now"],
+        "",
+        (["illustrators", "image model", "posters"], ["labor displacement", "creativity"], True, True),
+    ),
+    (["Alguém sabe o nome da praia que aparece no final?"], "", (["praia"], [], False, False)),
+]
+_GROUP_EXAMPLES = [
+    (
+        [
+            "The assistant wrote my whole test suite over lunch",
+            "It still invents functions that do not exist",
+            "Who will hire junior developers after this?",
+            "Uso todo dia para revisar código",
+            "first",
+        ],
+        "Most of these viewers use an AI assistant to write software, and one worries about entry-level work.",
+        (["assistant", "test suite", "functions", "junior developers", "código"], ["programming", "jobs"], True, False),
+    ),
+    (
+        [
+            "My loaf came out flat again",
+            "Try a longer rise in the fridge",
+            "Que crosta linda!",
+            "Does rye flour work too?",
+            "Baked it twice this week",
+        ],
+        "These viewers are trading advice on baking bread. Nobody brings up artificial intelligence.",
+        (["loaf", "rise", "crosta", "rye flour", "baking"], [], False, False),
+    ),
+]
+
 MAX_TOPICS = 3
 MAX_GROUP_KEYWORDS = 10
 SCREEN_REPLY_TOKENS = 64
@@ -59,6 +95,12 @@ SCREEN = Task(
 )
 
 
+def described(topics: Iterable[str]) -> dict[str, str]:
+    """A guide of the given topics, with the standard description of those that have one."""
+    known = {**COMMENT_TOPICS, **VIDEO_TOPICS}
+    return {topic: known.get(topic, "what its name says") for topic in sorted(topics)}
+
+
 def label_each(guide: Mapping[str, str] = COMMENT_TOPICS) -> Task:
     """Labels for each numbered text of a prompt, as a JSON list."""
     instructions = (
@@ -66,16 +108,22 @@ def label_each(guide: Mapping[str, str] = COMMENT_TOPICS) -> Task:
         "numbered text by itself. Reply with nothing but a JSON array that has one object per text, in the order of "
         "their numbers. Each object has these fields:\n"
     )
-    return _label_task("label_each", instructions, "a few", "one to three", guide)
+    texts = [text for (text,), _, _ in _COMMENT_EXAMPLES]
+    reply = f"[{', '.join(_example_answer(guide, *labels) for _, _, labels in _COMMENT_EXAMPLES)}]"
+    return _label_task("label_each", instructions, "a few", "one to three", guide, [_example(texts, reply)])
 
 
 def label_group(guide: Mapping[str, str] = VIDEO_TOPICS) -> Task:
     """One set of labels for all comments of a prompt, as reasoning followed by a JSON object."""
     instructions = (
         "The numbered comments all stand under one online video. Work out in two or three sentences what its "
-        "audience is discussing. Then give one JSON object between ``` marks, with these fields:\n"
+        "audience is discussing. Then give one JSON object in a fenced code block, with these fields:\n"
     )
-    return _label_task("label_group", instructions, "five to ten", "up to three", guide)
+    examples = [
+        _example(texts, f"{reasoning}\n```json\n{_example_answer(guide, *labels)}\n```")
+        for texts, reasoning, labels in _GROUP_EXAMPLES
+    ]
+    return _label_task("label_group", instructions, "five to ten", "up to three", guide, examples)
 
 
 def score(guide: Mapping[str, str] = VIDEO_TOPICS) -> Task:
@@ -88,12 +136,25 @@ def score(guide: Mapping[str, str] = VIDEO_TOPICS) -> Task:
     return _label_task("score", instructions, "five to ten", "up to three", guide)
 
 
-def _label_task(kind: Kind, opening: str, n_keywords: str, n_topics: str, guide: Mapping[str, str]) -> Task:
+def _example(texts: Iterable[str], reply: str) -> str:
+    lines = "".join(f'{number}. "{text}"\n' for number, text in enumerate(texts, 1))
+    return f"\nFor example, given\nComments:\n{lines}you would reply\n{reply}"
+
+
+def _example_answer(guide: Mapping[str, str], keywords: list[str], topics: list[str], ai: bool, made: bool) -> str:
+    answer = {"keywords": keywords, "is_ai_related": ai, "is_ai_generated_content": made}
+    return json.dumps({**answer, "topics": [topic for topic in topics if topic in guide]}, ensure_ascii=False)
+
+
+def _label_task(
+    kind: Kind, opening: str, n_keywords: str, n_topics: str, guide: Mapping[str, str], examples: Iterable[str] = ()
+) -> Task:
     fields = [
         f'"keywords": a list of {n_keywords} telling words or phrases.',
         '"is_ai_related": true if the subject is artificial intelligence, else false.',
         '"is_ai_generated_content": true if the subject involves machine-made images, sound or text, else false.',
         f'"topics": a list of {n_topics} of these names, spelled exactly so:',
-        *(f'  "{topic}", for {meaning}' for topic, meaning in guide.items()),
+        *(f'  "{topic}", for {meaning}' for topic, meaning in sorted(guide.items())),
+        *examples,
     ]
     return Task(kind, opening + "\n".join(fields), LABEL_REPLY_TOKENS, tuple(guide))

@@ -139,8 +139,10 @@ def merge_answers(labels: DataFrame, batch_replies: DataFrame) -> DataFrame:
     """One row per comment, with logged answers filling in for absent and failed labels.
 
     ``outcome`` is ``inserted``, ``repaired`` or ``kept``. A good label is never replaced, so merging the same replies
-    again changes no label. Columns that an answer does not hold stay as they are, and are null in an inserted row.
+    again changes no label. Columns that an answer does not hold stay as they are, and are null in an inserted row,
+    except that it gets a ``row_no`` above all others.
     """
+    (next_row_no,) = labels.selectExpr("coalesce(max(row_no) + 1, 0)").first()
     saved = dedup_keep_first(labels.drop("outcome"), "comment_id", [F.desc("row_no")])
     answers = best_answers(batch_replies).where("parse_status = 'ok'")
     merged = (
@@ -155,4 +157,7 @@ def merge_answers(labels: DataFrame, batch_replies: DataFrame) -> DataFrame:
     )
     updates = {name: F.expr(f"if(outcome = 'kept', {name}, _new.{name})") for name in LABELS}
     updates["raw_output"] = F.expr("if(outcome = 'kept', raw_output, NULL)")
+    updates["row_no"] = F.coalesce("row_no", next_row_no + F.monotonically_increasing_id())
+    if "parse_status" in saved.columns:
+        updates["parse_status"] = F.expr("if(outcome = 'kept', parse_status, 'ok')")
     return merged.withColumns(updates).select(*saved.columns, "outcome")

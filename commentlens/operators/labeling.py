@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from commentlens.functions.lists import most_frequent
 from commentlens.functions.prompts import batch_prompt, on_one_line
+from commentlens.functions.text import or_empty
 from commentlens.models import tasks
 from commentlens.models.base import Model, Task
-from commentlens.operators.answers import LABELS, align_answers, read_object_replies
+from commentlens.models.hosted import message_bytes
+from commentlens.operators.answers import FLAG_LABELS, LABELS, align_answers, read_object_replies
 from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import spread
+from commentlens.operators.passages import QUOTING_BYTES, judge_in_passages
 from commentlens.operators.screening import filter_min_words
 from commentlens.operators.selection import COMMENTS_PER_VIDEO, top_comments
 from commentlens.sources.sizes import task_count
@@ -65,9 +69,17 @@ def classify_comments(
     """Add labels, ``parse_status`` and ``raw_output`` to every row, which needs a ``text`` and a unique ``row_no``.
 
     The rows travel with their prompt, so nothing is joined back. Each action on the result asks the model again.
+    A text that needs more than its share of the model's context is judged by itself, in passages.
     """
-    batches = pack_batches(comments.drop(*ANSWER_COLUMNS), batch_size)
-    return _label_members(batches, "text", "Comments:", model, task)
+    rows, task = comments.drop(*ANSWER_COLUMNS), task or tasks.label_each()
+
+    def in_batches(short: DataFrame) -> DataFrame:
+        return _label_members(pack_batches(short, batch_size), "text", "Comments:", model, task)
+
+    def singly(pieces: DataFrame) -> DataFrame:
+        return _label_members(_batches_of_one(pieces), "text", "Comments:", model, task)
+
+    return _by_length(rows, "text", message_bytes(model, task), batch_size, in_batches, singly)
 
 
 def no_labels(comments: DataFrame) -> DataFrame:
@@ -77,19 +89,37 @@ def no_labels(comments: DataFrame) -> DataFrame:
 
 
 def classify_transcripts(transcripts: DataFrame, model: Model, task: Task | None = None) -> DataFrame:
-    """As ``classify_comments``, with one prompt for each whole ``transcript``."""
-    batches = spread(transcripts.drop(*ANSWER_COLUMNS)).select(F.array(F.struct("*")).alias("members"))
-    return _label_members(batches, "transcript", "Transcript:", model, task)
+    """As ``classify_comments``, with one prompt for each ``transcript``, or for each passage of a long one."""
+    rows, task = spread(transcripts.drop(*ANSWER_COLUMNS)), task or tasks.label_each()
+
+    def singly(texts: DataFrame) -> DataFrame:
+        return _label_members(_batches_of_one(texts), "transcript", "Transcript:", model, task)
+
+    return _by_length(rows, "transcript", message_bytes(model, task), 1, singly, singly)
+
+
+def comment_groups(comments: DataFrame, group_size: int = COMMENTS_PER_VIDEO) -> DataFrame:
+    """Per video, the ``comment_ids`` and ``texts`` of its most-liked comments, in that order."""
+    members = _in_order(F.struct("comment_id", "text"), "place").alias("members")
+    groups = top_comments(comments, group_size).groupBy("video_id").agg(members)
+    return groups.selectExpr("video_id", "members.comment_id AS comment_ids", "members.text AS texts")
 
 
 def classify_groups(
     comments: DataFrame, model: Model, task: Task | None = None, group_size: int = COMMENTS_PER_VIDEO
 ) -> DataFrame:
-    """One set of labels per video, from one prompt that holds its most-liked comments."""
-    groups = top_comments(comments, group_size).groupBy("video_id").agg(_in_order("text", "place").alias("texts"))
-    prompts = _with_message(spread(groups).withColumn("n_comments", F.size("texts")), "Comments:")
-    replies = model.answer(prompts, task or tasks.label_group())
-    return read_object_replies(replies.select("video_id", "n_comments", "reply"))
+    """One set of labels per video, from one prompt that holds its most-liked comments, or from their passages."""
+    task = task or tasks.label_group()
+
+    def together(groups: DataFrame) -> DataFrame:
+        return read_object_replies(model.answer(_with_message(groups, "Comments:"), task).drop("user_message"))
+
+    def singly(pieces: DataFrame) -> DataFrame:
+        return together(pieces.withColumn("texts", F.array("listing")))
+
+    groups = spread(comment_groups(comments, group_size)).withColumn("listing", batch_prompt("texts", heading=""))
+    labelled = _by_length(groups, "listing", message_bytes(model, task), 1, together, singly)
+    return labelled.select("video_id", F.size("texts").alias("n_comments"), *ANSWER_COLUMNS)
 
 
 def top_comment_topics(comments: DataFrame, model: Model) -> DataFrame:
@@ -112,6 +142,44 @@ def top_comment_topics(comments: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _by_length(
+    rows: DataFrame,
+    text: str,
+    room: int | None,
+    texts_per_prompt: int,
+    label_short: Callable[[DataFrame], DataFrame],
+    label_passages: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Label the texts that fit their share of a message's ``room`` in the usual way, and the others in passages."""
+    if room is None:
+        return label_short(rows)
+    fits = F.octet_length(or_empty(text)) <= max(room // texts_per_prompt - QUOTING_BYTES, 0)
+    long = judge_in_passages(rows.where(~fits), text, room - QUOTING_BYTES, label_passages, _merged_labels)
+    return label_short(rows.where(fits)).unionByName(long)
+
+
+def _merged_labels(passages: GroupedData) -> DataFrame:
+    """A flag or keyword holds if it does for any passage, and the topics are those of the most passages.
+
+    If only some passages got a usable answer, these count and the status is ``partial``.
+    """
+    merged = passages.agg(
+        F.expr("sort_array(array_distinct(flatten(collect_list(keywords)))) AS keywords"),
+        F.expr("flatten(collect_list(array_distinct(topics))) AS topics"),
+        *(F.expr(f"any({flag}) AS {flag}") for flag in FLAG_LABELS),
+        F.expr(
+            """CASE WHEN every(parse_status = 'ok') THEN 'ok' WHEN any(parse_status = 'ok') THEN 'partial'
+                    ELSE min_by(parse_status, passage_no) END AS parse_status"""
+        ),
+        F.expr("if(any(parse_status = 'ok'), NULL, min_by(raw_output, passage_no)) AS raw_output"),
+    )
+    return merged.withColumn("topics", most_frequent("topics", tasks.MAX_TOPICS))
+
+
+def _batches_of_one(rows: DataFrame) -> DataFrame:
+    return rows.select(F.array(F.struct("*")).alias("members"))
+
+
 def _label_members(batches: DataFrame, text: str, heading: str, model: Model, task: Task | None) -> DataFrame:
     prompts = _with_message(batches.selectExpr("members", f"members.{text} AS texts"), heading)
     return _unpack(model.answer(prompts, task or tasks.label_each()).select("members", "reply"))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from commentlens.functions.lists import most_frequent
-from commentlens.functions.prompts import on_one_line
 from commentlens.functions.text import collapse_repeats, or_empty
 from commentlens.models import tasks
 from commentlens.models.base import Model
-from commentlens.operators.answers import FLAG_LABELS, read_object_replies
-from commentlens.operators.partitioning import lookup_join, spread
-from commentlens.sources.workspace import materialize
+from commentlens.models.hosted import message_bytes
+from commentlens.operators.answers import FLAG_LABELS, LABELS, read_object_replies
+from commentlens.operators.partitioning import spread, with_costly_column
+from commentlens.operators.passages import QUOTING_BYTES, judge_in_passages
 
-# At about three characters per token, this fits a context of 8,192 tokens beside the instructions and the reply.
-PASSAGE_CHARS = 16_000
+# For a model whose context is not known. At three bytes per token, this fits 8,192 tokens with the instructions.
+PASSAGE_BYTES = 16_000
+
+CONFIDENCES = ("conf_total", "conf_rationale", "conf_classification")
+
+_UP_TO_FENCED_PAYLOAD = r"(?s)\A(.*?)```.*?(?=```)"
+_UP_TO_BARE_PAYLOAD = r"(?s)\A([^{]*+).*\}"
+_UP_TO_LAST_VERDICT = r'(?s)\A.*"is_ai_related"\s*:\s*(true|false)'
 
 
 def collapse_transcripts(transcripts: DataFrame) -> DataFrame:
@@ -24,50 +30,80 @@ def collapse_transcripts(transcripts: DataFrame) -> DataFrame:
     return collapsed.withColumn("chars_removed", F.length(or_empty("transcript")) - F.length("collapsed"))
 
 
-def score_transcripts(transcripts: DataFrame, model: Model, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """Add a summary, labels and three confidence scores to every transcript.
+def score_transcripts(transcripts: DataFrame, model: Model, passage_bytes: int | None = None) -> DataFrame:
+    """Add a summary, labels and the confidence scores of ``score_replies`` to every transcript.
 
     Each distinct text is cut at white space into passages that fit the model's context, and all passages are
     judged. A flag holds if it does for any passage; topics and keywords are those of the most passages. A transcript
     that is blank or got no readable reply has null in every added column.
+    """
+    task = tasks.score()
+
+    def judge(passages: DataFrame) -> DataFrame:
+        prompts = passages.dropna().withColumn("user_message", F.concat(F.lit("Transcript:\n"), "transcript"))
+        judged = read_object_replies(_with_span_sums(model.answer(prompts, task)), ["summary"])
+        return judged.where("parse_status = 'ok'")
+
+    passage_bytes = passage_bytes or (message_bytes(model, task) or PASSAGE_BYTES) - QUOTING_BYTES
+    return judge_in_passages(transcripts, "transcript", passage_bytes, judge, _combine_passages)
+
+
+def score_replies(replies: DataFrame) -> DataFrame:
+    """Replace each logged ``reply``, with its ``tokens`` and ``logprobs``, by a summary, labels and confidences.
 
-    A confidence is the geometric mean of the model's token probabilities: over the whole reply (``conf_total``), over
-    the reasoning (``conf_rationale``) and over the JSON object (``conf_classification``).
+    A confidence is the geometric mean probability of the tokens that touch a span of the reply: all of it
+    (``conf_total``), the reasoning before the JSON (``conf_rationale``), or the value of ``is_ai_related``
+    (``conf_classification``). Impossible probabilities are skipped. All three are null unless the tokens spell the
+    reply, and the last two also if it is unreadable.
     """
-    keyed = transcripts.withColumn("_digest", F.sha2("transcript", 256))
-    passage = rf"\S.{{0,{passage_chars - 1}}}(?!\S)|\S{{{passage_chars}}}"
-    passages = F.regexp_extract_all(on_one_line("transcript"), F.lit(passage), 0)
-    prompts = (
-        keyed.select("_digest", "transcript")
-        .distinct()
-        .select("_digest", F.posexplode(passages).alias("passage_no", "passage"))
-        .select("_digest", "passage_no", F.concat(F.lit("Transcript:\n"), "passage").alias("user_message"))
+    judged = read_object_replies(_with_span_sums(replies), ["summary"])
+    scores = {name: F.expr(f"exp(try_divide({name}.total, {name}.n))") for name in CONFIDENCES}
+    scores.update({name: F.when(F.col("parse_status") == "ok", scores[name]) for name in CONFIDENCES[1:]})
+    passed = replies.drop("reply", "tokens", "logprobs").columns
+    return judged.withColumns(scores).select(*passed, "summary", *LABELS, "parse_status", *CONFIDENCES)
+
+
+def _with_span_sums(replies: DataFrame) -> DataFrame:
+    """Add for each confidence the number ``n`` of usable log-probabilities in its span, and their ``total``."""
+    has_fence = F.size(F.split("reply", "```", 3)) == 3
+
+    def up_to_payload(group: int) -> Column:
+        fenced, bare = (F.regexp_extract("reply", end, group) for end in (_UP_TO_FENCED_PAYLOAD, _UP_TO_BARE_PAYLOAD))
+        return F.when(has_fence, fenced).otherwise(bare)
+
+    marked = replies.withColumn("_reasoned", F.length(up_to_payload(1)))
+    payload = F.substr(up_to_payload(0), F.col("_reasoned") + 1)
+    marked = with_costly_column(marked, "_verdict", F.regexp_extract(payload, _UP_TO_LAST_VERDICT, 0))
+    verdict_end = "_reasoned + length(_verdict)"
+    verdict_start = f"{verdict_end} - CASE right(_verdict, 4) WHEN '' THEN 0 WHEN 'true' THEN 4 ELSE 5 END"
+    spans = [("0", "length(reply)"), ("0", "_reasoned"), (verdict_start, verdict_end)]
+    is_aligned = F.expr(
+        "array_size(tokens) = array_size(logprobs) AND forall(tokens, token -> token IS NOT NULL)"
+        " AND array_join(tokens, '') = reply"
     )
-    judged = read_object_replies(model.answer(prompts, tasks.score()), ["summary"]).where("parse_status = 'ok'")
-    scores = materialize(_combine_passages(_with_reasoning_share(judged)))
-    return lookup_join(keyed, scores, "_digest", F.xxhash64("video_id", F.spark_partition_id())).drop("_digest")
-
-
-def _with_reasoning_share(judged: DataFrame) -> DataFrame:
-    """Count and sum the log-probabilities of all tokens, and of those before the JSON object opens."""
-    opening = "array_position(transform(tokens, token -> contains(token, '{')), true)"
-    return judged.selectExpr("*", f"int(greatest({opening} - 1, 0)) AS n_reasoning").selectExpr(
-        "*",
-        "array_size(logprobs) AS n_tokens",
-        "aggregate(logprobs, 0D, (total, next) -> total + next) AS log_total",
-        "aggregate(slice(logprobs, 1, n_reasoning), 0D, (total, next) -> total + next) AS log_reasoning",
+    sums = F.struct(*(_span_sum(*span).alias(name) for name, span in zip(CONFIDENCES, spans)))
+    return with_costly_column(marked, "_sums", F.when(is_aligned, sums)).select(*replies.columns, "_sums.*")
+
+
+def _span_sum(start: str, end: str) -> Column:
+    """Walk along the tokens with the span's edges measured from the current token."""
+    counts = "greatest(s.start, 0) < least(s.end, length(t.tokens)) AND t.logprobs <= 0 AND t.logprobs > double('-inf')"
+    return F.expr(
+        f"""aggregate(
+            arrays_zip(tokens, logprobs),
+            ({start} AS start, {end} AS end, 0 AS n, 0D AS total),
+            (s, t) -> (s.start - length(t.tokens) AS start, s.end - length(t.tokens) AS end,
+                       s.n + if({counts}, 1, 0) AS n, s.total + if({counts}, t.logprobs, 0) AS total))"""
     )
 
 
-def _combine_passages(judged: DataFrame) -> DataFrame:
-    combined = judged.groupBy("_digest").agg(
+def _combine_passages(passages: GroupedData) -> DataFrame:
+    combined = passages.agg(
         F.expr("concat_ws(' ', sort_array(collect_list(struct(passage_no, summary))).summary) AS summary"),
         *(F.expr(f"any({flag}) AS {flag}") for flag in FLAG_LABELS),
         F.expr("flatten(collect_list(array_distinct(topics))) AS topics"),
         F.expr("flatten(collect_list(array_distinct(keywords))) AS keywords"),
-        F.expr("exp(try_divide(sum(log_total), sum(n_tokens))) AS conf_total"),
-        F.expr("exp(try_divide(sum(log_reasoning), sum(n_reasoning))) AS conf_rationale"),
-        F.expr("exp(try_divide(sum(log_total - log_reasoning), sum(n_tokens - n_reasoning))) AS conf_classification"),
+        *(F.expr(f"exp(try_divide(sum({name}.total), sum({name}.n))) AS {name}") for name in CONFIDENCES),
     )
     lengths = {"topics": tasks.MAX_TOPICS, "keywords": tasks.MAX_GROUP_KEYWORDS}
     return combined.withColumns({name: most_frequent(name, length) for name, length in lengths.items()})

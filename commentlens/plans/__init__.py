@@ -6,7 +6,7 @@ call the job that it wraps. The ``*_sql`` modules state the same results in Duck
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,11 @@ AREAS = (
 )
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query by name: the public functions of the modules in ``AREAS``."""
+def all_queries(areas: Sequence[str] = AREAS) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of some modules by name. By default, all queries but those of ``with_models``."""
     return {
         name: member
-        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for module in (import_module(f"{__name__}.{area}") for area in areas)
         for name, member in vars(module).items()
         if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__
     }

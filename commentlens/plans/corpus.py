@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.jobs.profile import profile_corpus
-from commentlens.models import configured
 from commentlens.models.base import LanguageDetector
 from commentlens.models.detectors import StopWordDetector
 from commentlens.operators import exports, language, normalization, sketches, transcripts, vocabulary
@@ -44,15 +43,6 @@ def detect_language(spark: SparkSession, data_dir: str, detector: LanguageDetect
     return detector.detect(load(spark, data_dir, "raw_comments")).select("row_no", "comment_id", "detected_language")
 
 
-def detect_language_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every comment by the session's pretrained detector.
-
-    ``model`` names what answered; see ``commentlens.models.configured``.
-    """
-    detector = configured.language_detector(spark)
-    return detect_language(spark, data_dir, detector).withColumn("model", F.lit(detector.name))
-
-
 def language_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each collection is really in its language."""
     detector = StopWordDetector(load_stop_words(spark, data_dir))

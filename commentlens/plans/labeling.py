@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.jobs import classify as jobs
+from commentlens.jobs.requests import export_requests
 from commentlens.jobs.settings import CUE_TERMS_PREFIX, LabelSettings
-from commentlens.models import configured, tasks
-from commentlens.operators import labeling, progress, transcripts
+from commentlens.models import tasks
+from commentlens.models.offline import StoredReplies
+from commentlens.operators import bias, labeling, progress
 from commentlens.operators.answers import LABELS
+from commentlens.operators.screening import clean_comments
 from commentlens.operators.selection import pending_rows, top_comments
 from commentlens.plans.inputs import offline_model
 from commentlens.sources import files
-from commentlens.sources.dataset import load, save, table_path
+from commentlens.sources.dataset import load, load_guide, table_path
 from commentlens.sources.tables import SavedTable
 from commentlens.sources.workspace import new_folder
 
@@ -83,14 +86,20 @@ def classify_trial_run(spark: SparkSession, data_dir: str, row_limit: int = TRIA
     return labels.select("row_no", "comment_id", "video_id", "like_count", *LABELS)
 
 
-def classify_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the top comments with the session's labelling model, and save them.
+def refresh_saved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the saved labels up to date: refresh likes, relabel edited comments and mark vanished ones."""
+    settings = _offline_settings(spark, data_dir)
+    SavedTable(spark, settings.output_file).append(load(spark, data_dir, "labeled_comments"))
+    refreshed = jobs.refresh_labels(spark, settings)
+    return refreshed.select("row_no", "comment_id", "video_id", "text", "like_count", *LABELS, "raw_output", "outcome")
 
-    ``model`` names what answered; see ``commentlens.models.configured``.
-    """
-    model = configured.label_model(spark)
-    settings = LabelSettings(table_path(data_dir, "raw_comments"), new_folder(spark, "labels"))
-    return jobs.classify(spark, settings, model).select(*_LABELLED_COLUMNS, F.lit(model.engine.name).alias("model"))
+
+def export_labeling_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all open labelling work, for comments and whole videos, as complete requests for an outside model."""
+    tables = (load(spark, data_dir, name) for name in ("raw_comments", "labeled_comments", "group_replies"))
+    comment_task = tasks.label_each(tasks.described(load_guide(spark, data_dir)))
+    group_task = tasks.label_group(tasks.described(load_guide(spark, data_dir, "group_topic")))
+    return export_requests(*tables, new_folder(spark, "requests"), comment_task, group_task)
 
 
 def classify_comment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +113,11 @@ def classify_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.classify_transcripts(spark, settings).select("video_id", "title", *LABELS)
 
 
-def score_transcripts_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise and judge every transcript with the session's labelling model, and save a table for ``explore``.
-
-    Transcripts carry no time, so ``published_at`` is null. ``model`` names what answered.
-    """
-    model = configured.label_model(spark)
-    scored = transcripts.score_transcripts(load(spark, data_dir, "transcripts"), model).drop("transcript")
-    added = {"published_at": F.lit(None).cast("string"), "model": F.lit(model.engine.name)}
-    return save(scored.withColumns(added), "scored-videos")
+def top_comment_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far labelling only the ten most-liked comments of each video distorts the shares of topics and flags."""
+    replies = StoredReplies(load(spark, data_dir, "screen_replies"))
+    clean = clean_comments(load(spark, data_dir, "raw_comments"), replies)
+    return bias.top_comment_bias(clean, offline_model(spark, data_dir), load_guide(spark, data_dir))
 
 
 def top_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The results of the labelling queries, stated for DuckDB."""
 
 from commentlens.plans.common_sql import (
+    CLEAN_ROWS,
+    GUIDE,
     LABEL_COLUMNS,
     LONG_ROWS,
     PENDING_ROWS,
@@ -98,3 +100,37 @@ FROM (
     UNION ALL SELECT 'transcript', count(*), count(*), sum(length(transcript)) FROM transcripts
 ) AS stages(stage, n_texts, n_prompts, n_chars)
 """
+
+_REFETCHED_ROWS = """(
+    SELECT saved.* REPLACE (if(now.row_no IS NULL, saved.text, now.text) AS text,
+                            if(now.row_no IS NULL, saved.like_count, now.like_count) AS like_count),
+           CASE WHEN now.row_no IS NULL THEN 'gone' WHEN now.text IS DISTINCT FROM saved.text THEN 'relabeled'
+                ELSE 'kept' END AS outcome
+    FROM labeled_comments saved LEFT JOIN (
+        SELECT * FROM raw_comments
+        QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC, row_no DESC) = 1
+    ) now USING (comment_id))"""
+
+_EDITED_ROWS = f"(SELECT * EXCLUDE ({LABEL_COLUMNS}, raw_output) FROM {_REFETCHED_ROWS} WHERE outcome = 'relabeled')"
+
+REFRESH_SAVED_LABELS = f"""
+SELECT row_no, comment_id, video_id, text, like_count, {LABEL_COLUMNS}, raw_output, outcome
+FROM (FROM {_REFETCHED_ROWS} WHERE outcome <> 'relabeled' UNION ALL BY NAME FROM {cue_labels(_EDITED_ROWS)})
+"""
+
+TOP_COMMENT_BIAS = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC NULLS LAST, row_no) <= 10 AS is_top
+    FROM {cue_labels(CLEAN_ROWS)} WHERE video_id IS NOT NULL),
+names(kind, label_name) AS (
+    VALUES ('flag', 'is_ai_related'), ('flag', 'is_ai_generated_content') UNION ALL SELECT 'topic', topic FROM {GUIDE}),
+judged AS (
+    SELECT *, CASE WHEN kind = 'topic' THEN list_contains(topics, label_name)
+                   WHEN label_name = 'is_ai_related' THEN is_ai_related ELSE is_ai_generated_content END AS applies
+    FROM ranked, names)
+SELECT source_lang, kind, label_name, count(*) AS n_all, count(*) FILTER (is_top) AS n_top,
+       count(*) FILTER (applies) AS n_all_with, count(*) FILTER (applies AND is_top) AS n_top_with,
+       n_all_with / n_all AS all_share, n_top_with / nullif(n_top, 0) AS top_share,
+       top_share / nullif(all_share, 0) AS share_ratio
+FROM judged GROUP BY source_lang, kind, label_name
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from commentlens.jobs.maintenance import merge_logged_answers
 from commentlens.operators import answers
 from commentlens.operators.partitioning import spread
-from commentlens.sources.dataset import load
+from commentlens.operators.transcripts import score_replies
+from commentlens.sources.dataset import load, save
 from commentlens.sources.tables import SavedTable
 from commentlens.sources.workspace import new_folder
 
@@ -28,6 +29,11 @@ def parse_group_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.read_object_replies(spread(load(spark, data_dir, "group_replies")))
 
 
+def score_logged_transcript_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the logged replies about transcripts as judged videos, with confidences from their token probabilities."""
+    return save(score_replies(spread(load(spark, data_dir, "transcript_replies"))), "scored-videos")
+
+
 def reply_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the labelling model's answers are unusable, by day and prompt size."""
     return answers.failure_rates(_batch_replies(spark, data_dir))

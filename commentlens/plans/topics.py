@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlens.operators import agreement, topics, validation, vocabulary
+from commentlens.operators import agreement, bias, topics, validation, vocabulary
 from commentlens.plans.inputs import offline_model
 from commentlens.sources.dataset import load, load_guide, load_stop_words
 from commentlens.sources.word_lists import fetch, in_any_language
@@ -78,6 +78,12 @@ def review_sample_by_topic(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return topics.review_sample(_comments(spark, data_dir), load_guide(spark, data_dir), seed=seed)
 
 
+def topic_guide_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the topics for whole videos map onto those for single comments, to compare results under both guides."""
+    guides = load_guide(spark, data_dir), load_guide(spark, data_dir, "group_topic")
+    return bias.guide_crosswalk(_comments(spark, data_dir), load(spark, data_dir, "group_replies"), *guides)
+
+
 def validate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved labels that break what the prompt asked for, with their problems."""
     checked = validation.with_label_problems(load(spark, data_dir, "labeled_comments"), load_guide(spark, data_dir))

@@ -33,6 +33,10 @@ SCHEMAS = {
     "screen_replies": "comment_id string, reply string",
     "batch_replies": "batch_id bigint, replied_at timestamp, comment_ids array<string>, reply string",
     "group_replies": "reply_id bigint, video_id string, reply string",
+    # Unparsed replies about transcripts, in the model's pieces and with the logarithm of each one's probability.
+    "transcript_replies": """
+        reply_id bigint, video_id string, title string, published_at string, reply string, tokens array<string>,
+        logprobs array<double>""",
     # Word lists, which do not grow with the collection.
     "stop_words": "lang string, word string",
     "lemmas": "form string, lemma string",
@@ -53,9 +57,9 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     return stop_word_lists(load(spark, data_dir, "stop_words"))
 
 
-def load_guide(spark: SparkSession, data_dir: str) -> list[str]:
-    """The topics for single comments."""
-    return topic_guide(load(spark, data_dir, "cue_terms"))
+def load_guide(spark: SparkSession, data_dir: str, column: str = "topic") -> list[str]:
+    """The topics for single comments, or with the column ``group_topic`` those for whole videos."""
+    return topic_guide(load(spark, data_dir, "cue_terms"), column)
 
 
 def save(rows: DataFrame, label: str) -> DataFrame:

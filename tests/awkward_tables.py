@@ -16,6 +16,7 @@ NEVER_NULL = {
     "screen_replies": {"comment_id"},
     "batch_replies": {"batch_id", "replied_at", "comment_ids"},
     "group_replies": {"reply_id", "video_id"},
+    "transcript_replies": {"reply_id", "video_id"},
 }
 WITHOUT_KEY = ("transcripts", "scored_videos", "stop_words")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from commentlens.models.detectors import FastTextIdentifier
 from commentlens.models.engines import VllmEngine
-from commentlens.models.rehearsal import RehearsalEngine
+from tests.rehearsal import RehearsalEngine
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,6 +82,7 @@ class OnFakeVllm:
 
     name: str
     tokens: tuple
+    max_model_len: int = VllmEngine.max_model_len
 
     def load(self):
         sys.modules["vllm"] = types.SimpleNamespace(LLM=self._start, SamplingParams=dict)
@@ -96,11 +97,13 @@ class OnFakeVllm:
 
     def _chat(self, conversations, sampling, **options):
         note(self.name, kind="chat", conversations=conversations, **sampling, **options)
+        if any(len(turns[1]["content"].encode()) + sampling["max_tokens"] > self.max_model_len for turns in conversations):
+            raise ValueError("The prompt is longer than the context.")
         completions = (self._complete(turns[1]["content"], sampling) for turns in conversations)
         return [types.SimpleNamespace(outputs=[completion]) for completion in completions]
 
     def _complete(self, message, sampling):
-        texts = [text.replace("LAST", message.split()[-1]) for text, _ in self.tokens]
+        texts = [text.replace("LAST", message.split()[-1].strip('"')) for text, _ in self.tokens]
         choices = [
             {number: types.SimpleNamespace(decoded_token=texts[number], logprob=logprob)}
             for number, (_, logprob) in enumerate(self.tokens)

@@ -1,17 +1,22 @@
-"""A stand-in engine, for rehearsing a job on the cluster without accelerators."""
+"""A stand-in engine whose replies are made up by rules, for testing the path through the executors."""
 
 from __future__ import annotations
 
 import json
 import math
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
+
 from commentlens.models.base import Task
 from commentlens.models.hosted import Generate, Reply
 from commentlens.models.tasks import MAX_TOPICS
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _AI_WORDS = frozenset("agi ai algorithm algoritmo artificial chatbot ia llm neural".split())
 _GENERATED_WORDS = frozenset("deepfake generated gerado sintético synthetic".split())
 _COMMON_WORDS = {
@@ -24,10 +29,7 @@ _LINK = re.compile(r"https?://|\w\w\.[a-z]{3,}\b")
 
 @dataclass(frozen=True)
 class RehearsalEngine:
-    """Not a language model: a few rules that reply in the right formats, to try a job's plumbing at full size.
-
-    Its labels are crude, and its probabilities say only how much of the text supports them.
-    """
+    """Not a language model: a few rules that reply in the right formats."""
 
     name: str = "rehearsal-rules"
 

@@ -7,18 +7,18 @@ import pytest
 
 from commentlens.jobs.explore import explore, headline_figures
 from commentlens.models import configured, tasks
-from commentlens.models.detectors import PretrainedDetector
-from commentlens.models.engines import TOO_LONG, VllmEngine
+from commentlens.models.detectors import PretrainedDetector, StopWordDetector
+from commentlens.models.engines import VllmEngine
 from commentlens.models.hosted import HostedModel
-from commentlens.models.rehearsal import RehearsalEngine
 from commentlens.operators.labeling import classify_comments, classify_groups, classify_transcripts
 from commentlens.operators.screening import screen_comments
 from commentlens.operators.transcripts import score_transcripts
-from commentlens.plans import corpus, labeling, screening
+from commentlens.plans import corpus, with_models
 from commentlens.plans.common_sql import LONG_ROWS, TOP_ROWS
 from commentlens.sources.dataset import load, load_guide
 from tests.fake_models import OnFakeFastText, OnFakeVllm, notes
 from tests.helpers import assert_rows, column_of, settings, sql_rows, table_rows
+from tests.rehearsal import RehearsalEngine
 
 
 def comments(spark, *texts):
@@ -51,11 +51,35 @@ def test_a_worker_loads_the_model_once_and_only_when_needed(spark, tmp_path):
     assert {(chat["temperature"], chat["max_tokens"]) for chat in notes(tmp_path, "chat")} == {(0, 512)}
 
 
-def test_a_prompt_beyond_the_context_fails_alone(spark, tmp_path):
-    model = HostedModel(OnFakeVllm(str(tmp_path), (("[{}]", 0.0),)), tasks=1)
-    talks = spark.createDataFrame([(n_words, "word " * n_words) for n_words in (5_000, 9_000)], ["n", "transcript"])
-    outcomes = classify_transcripts(talks, model).select("n", "raw_output")
-    assert dict(outcomes.collect()) == {5_000: None, 9_000: TOO_LONG.text}
+def test_a_transcript_beyond_the_context_is_read_to_its_end(spark, tmp_path):
+    model = HostedModel(OnFakeVllm(str(tmp_path), (('[{"keywords": ["LAST"]}]', 0.0),)))
+    talks = {"short": "one word", "long": "ação\n" * 24_000 + "deepfake", "unspaced": "字" * 5_000, "blank": " " * 9_000}
+    labelled = classify_transcripts(spark.createDataFrame(list(talks.items()), ["name", "transcript"]), model)
+    found = {row.name: row for row in labelled.collect()}
+    assert {name: row.transcript for name, row in found.items() if row.parse_status == "ok"} == talks
+    assert (found["short"].keywords, found["long"].keywords) == (["word"], ["ação", "deepfake"])
+    sent = "".join(turns[1]["content"] for chat in notes(tmp_path, "chat") for turns in chat["conversations"])
+    assert "字" in sent and "\ufffd" not in sent
+
+
+def test_a_long_comment_is_labelled_without_failing_its_neighbours(spark, tmp_path):
+    model = HostedModel(OnFakeVllm(str(tmp_path), ((json.dumps([{"keywords": ["LAST"]}] * 5), 0.0),)))
+    rows = comments(spark, "word " * 5_000 + "end", None, *["short text"] * 8)
+    labelled = {row.row_no: row for row in classify_comments(rows, model).collect()}
+    assert [row.parse_status for row in labelled.values()] == ["ok"] * 10 and labelled[0].keywords == ["end", "word"]
+
+    model = HostedModel(OnFakeVllm(str(tmp_path), (('{"keywords": ["LAST"]}', 0.0),)))
+    (group,) = classify_groups(rows.selectExpr("*", "'v' AS video_id", "'c' AS comment_id", "row_no AS like_count"), model).collect()
+    assert (group.n_comments, group.keywords, group.parse_status) == (10, ["end", "word"], "ok")
+
+
+def test_an_advert_beyond_the_context_is_judged_spam(spark, tmp_path):
+    model = HostedModel(OnFakeVllm(str(tmp_path), (("Language: English\nSpam: LAST", 0.0),), max_model_len=1_024))
+    judged = screen_comments(comments(spark, "no " * 3_000 + "yes", "no " * 3_000, "a short advert yes"), model)
+    verdicts = judged.orderBy("row_no").select("is_spam", "detected_lang", "is_answered").collect()
+    assert verdicts == [(True, "en", True), (False, "en", True), (True, "en", True)]
+    with pytest.raises(ValueError, match="leaves no room"):
+        classify_comments(comments(spark, "text"), model)
 
 
 def test_transcripts_are_scored_whole_and_equal_ones_once(spark, tmp_path):
@@ -63,7 +87,7 @@ def test_transcripts_are_scored_whole_and_equal_ones_once(spark, tmp_path):
     model = HostedModel(OnFakeVllm(str(tmp_path), (("It is ", -0.2), ("about work. ", -0.4), (answer, -0.9))))
     talk = "one two three\nfour five sixsixsixsixsix end"
     transcripts = spark.createDataFrame([("a", talk), ("b", talk), ("c", " "), ("d", None)], ["video_id", "transcript"])
-    scored = score_transcripts(transcripts, model, passage_chars=12)
+    scored = score_transcripts(transcripts, model, passage_bytes=12)
     first, second, blank, absent = scored.toArrow().sort_by("video_id").to_pylist()
 
     sent = [turns[1]["content"] for chat in notes(tmp_path, "chat") for turns in chat["conversations"]]
@@ -82,7 +106,9 @@ def test_a_pretrained_detector_sees_one_line_and_no_blank_text(spark):
 
 
 def test_session_settings_choose_the_models(spark):
-    assert configured.label_model(spark).engine == configured.screen_model(spark).engine == RehearsalEngine()
+    for choose in (configured.label_model, configured.screen_model, configured.language_detector):
+        with pytest.raises(ValueError, match="needs a model of yours. Set spark.commentlens"):
+            choose(spark)
     chosen = {configured.LABEL_MODEL: "large", configured.SCREEN_MODEL: "small", configured.LANGUAGE_MODEL: "lid.bin"}
     with settings(spark, chosen):
         assert configured.label_model(spark).engine == VllmEngine("large")
@@ -95,27 +121,28 @@ def test_the_standard_guide_is_that_of_the_cue_terms(spark, tiny_dir):
 
 
 def test_rehearsals_answer_every_prompt_readably(spark, awkward_dir):
-    judged = screening.screen_with_language_model(spark, awkward_dir)
+    model = HostedModel(RehearsalEngine())
+    judged = with_models.screen_with_language_model(spark, awkward_dir, model)
     assert_rows(judged.select("row_no"), sql_rows(awkward_dir, f"SELECT row_no FROM {LONG_ROWS}"))
     assert set(column_of(judged, "is_spam")) == {True, False}
 
-    labelled = labeling.classify_with_language_model(spark, awkward_dir).select("row_no", "raw_output", "model")
-    expected = f"SELECT row_no, NULL AS raw_output, 'rehearsal-rules' AS model FROM {TOP_ROWS}"
+    labelled = with_models.classify_with_language_model(spark, awkward_dir, model).select("row_no", "raw_output")
+    expected = f"SELECT row_no, NULL AS raw_output FROM {TOP_ROWS}"
     assert_rows(labelled, sql_rows(awkward_dir, expected))
 
-    groups = classify_groups(load(spark, awkward_dir, "raw_comments"), HostedModel(RehearsalEngine()))
+    groups = classify_groups(load(spark, awkward_dir, "raw_comments"), model)
     assert set(column_of(groups, "parse_status")) == {"ok"}
 
 
 def test_scored_transcripts_can_be_explored(spark, awkward_dir, tmp_path, at_scale):
-    scored = labeling.score_transcripts_with_language_model(spark, awkward_dir)
+    scored = with_models.score_transcripts_with_language_model(spark, awkward_dir, HostedModel(RehearsalEngine()))
     figures = {row[:2]: row.figure for row in headline_figures(explore(scored, tmp_path)).collect()}
     assert figures["rows", "total"] == len(table_rows(awkward_dir, "transcripts"))
     assert all(0 < figure < 1 for (section, _), figure in figures.items() if section == "mean")
 
 
 def test_the_bundled_detector_mostly_agrees_with_the_file_tags(spark, tiny_dir):
-    detected = dict(corpus.detect_language_pretrained(spark, tiny_dir).select("row_no", "detected_language").collect())
+    detected = dict(corpus.detect_language(spark, tiny_dir, StopWordDetector.bundled()).drop("comment_id").collect())
     rows = table_rows(tiny_dir, "raw_comments")
     assert all((detected[row["row_no"]] is None) == (not (row["text"] or "").strip()) for row in rows)
     assert sum(detected[row["row_no"]] == row["source_lang"] for row in rows) > 0.65 * len(rows)
