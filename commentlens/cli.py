@@ -8,18 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from commentlens.jobs.classify import classify, classify_transcripts, classify_videos, retry_failed
+from commentlens.jobs.classify import classify, classify_transcripts, classify_videos, refresh_labels, retry_failed
 from commentlens.jobs.explore import explore, headline_figures
+from commentlens.jobs.ingest import ingest_exports
 from commentlens.jobs.profile import profile_corpus
 from commentlens.jobs.report import REPORT_VIDEOS, report_from_files
-from commentlens.jobs.screen import screen_sources
+from commentlens.jobs.screen import screen_in_chunks, screen_sources
 from commentlens.jobs.settings import LabelSettings
 from commentlens.models.detectors import StopWordDetector
 from commentlens.models.engines import VllmEngine
 from commentlens.models.hosted import HostedModel
 from commentlens.models.offline import StoredReplies
 from commentlens.operators.normalization import LANGUAGES
-from commentlens.plans import all_queries
+from commentlens.plans import AREAS, all_queries
 from commentlens.session import get_session
 from commentlens.sources.csv_files import COMMENT_COLUMNS, Source, read_sources
 from commentlens.sources.tables import SavedTable, read_table
@@ -30,7 +31,9 @@ _LABEL_JOBS = {
     "videos": classify_videos,
     "transcripts": classify_transcripts,
     "failed": retry_failed,
+    "edited": refresh_labels,
 }
+_QUERIES = all_queries([*AREAS, "with_models"])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,10 +52,19 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
         model = StoredReplies(read_table(spark, options.replies, ["comment_id", "reply"]))
     else:
         model = HostedModel(VllmEngine(options.model))
-    clean = screen_sources(spark, options.sources, options.output, model, options.run_id, options.max_chars)
+    arguments = (spark, options.sources, options.output, model)
+    if options.chunk_size:
+        clean = screen_in_chunks(*arguments, options.chunk_size, max_chars=options.max_chars)
+    else:
+        clean = screen_sources(*arguments, options.run_id, options.max_chars)
     print(f"{clean.count()} clean comments are in {options.output}.")
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the new files in folders of damaged CSV exports into one table."""
+    print(f"{ingest_exports(spark, options.folders, options.output).count()} records are in {options.output}.")
+
+
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Label each video's most-liked comments, resuming from an earlier run, or label videos or transcripts."""
     settings = LabelSettings.from_file(spark, options.settings)
@@ -62,14 +74,15 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the HTML report of a label table."""
-    report = report_from_files(spark, options.labels, options.sources, options.output, options.videos or None)
+    paths = (options.labels, options.sources, options.output)
+    report = report_from_files(spark, *paths, options.videos or None, options.rows_per_page)
     print(*report.pages, sep="\n")
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Normalise one language's CSV files and describe their comment lengths."""
     sources = [Source(path, options.lang) for path in options.paths]
-    comments = read_sources(spark, sources, COMMENT_COLUMNS, ["text"], skip_long_records=True)
+    comments = read_sources(spark, sources, COMMENT_COLUMNS, lenient=True)
     lemmas = read_table(spark, options.lemmas, ["form", "lemma"]) if options.lemmas else None
     if options.stop_words:
         stop_words = stop_word_lists(read_table(spark, options.stop_words, ["lang", "word"]))
@@ -85,7 +98,7 @@ def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    result = _QUERIES[options.name](spark, options.data_dir)
     (SavedTable(spark, options.output).replace(result) if options.output else result).show(truncate=60)
 
 
@@ -109,20 +122,26 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("sources", nargs="+", type=_source, metavar="LANG=PATH")
     screen.add_argument("--output", required=True)
     screen.add_argument("--run-id", help="skip the work if the output was written under this id")
+    screen.add_argument("--chunk-size", type=int, help="save after this many records, and resume a stopped run")
     screen.add_argument("--max-chars", type=int, help="show the model only this much of each comment")
     judge = screen.add_mutually_exclusive_group(required=True)
     judge.add_argument("--model", help="a small chat model for vLLM")
     judge.add_argument("--replies", help="a table of comment_id and reply, in place of a model")
 
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("folders", nargs="+", type=_source, metavar="LANG=PATH")
+    ingest.add_argument("--output", required=True)
+
     label = command("classify", _classify)
     label.add_argument("settings", help="a YAML or JSON file")
-    label.add_argument("--what", choices=_LABEL_JOBS, default="comments", help="'failed' retries saved failures")
+    label.add_argument("--what", choices=_LABEL_JOBS, default="comments", help="'failed' and 'edited' ask again")
 
     report = command("report", _report)
     report.add_argument("labels")
     report.add_argument("sources", nargs="+", type=_source, metavar="LANG=PATH", help="CSV files of video metadata")
     report.add_argument("--output", required=True)
     report.add_argument("--videos", type=int, default=REPORT_VIDEOS, help="how many to show; 0 means all")
+    report.add_argument("--rows-per-page", type=int, help="cut the report into pages of this length")
 
     profile = command("profile", _profile)
     profile.add_argument("lang", choices=LANGUAGES)
@@ -135,9 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("videos")
     charts.add_argument("--output", required=True)
 
-    listing = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    listing = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in _QUERIES.items())
     query = command("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("name", choices=_QUERIES, metavar="NAME")
     query.add_argument("data_dir")
     query.add_argument("--output", help="also save the result here")
     return parser

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commentlens.jobs.classify import classify
 from commentlens.jobs.report import read_video_lists, write_report
-from commentlens.jobs.screen import screen_sources
+from commentlens.jobs.screen import input_version, screen_sources
 from commentlens.jobs.settings import LabelSettings
 from commentlens.models.base import Model
 from commentlens.operators.catalog import attach_metadata
@@ -29,9 +29,10 @@ def screen_classify_report(
 ) -> DataFrame:
     """Write ``clean``, ``labels`` and ``report`` under ``output``, and return a summary per labelled video.
 
-    Each stage reads what the one before has saved. After a stop, call it again: saved labels are kept, and with the
-    same ``run_id`` so is a finished screening.
+    Each stage reads what the one before has saved. After a stop, call it again: saved labels are kept, and so is
+    a finished screening of the same files. Give a new ``run_id`` to screen them again.
     """
+    run_id = run_id or input_version(spark, comment_sources)
     paths = replace(settings or LabelSettings(), input_file=f"{output}/clean", output_file=f"{output}/labels")
     videos = read_video_lists(spark, video_sources)
     clean = screen_sources(spark, comment_sources, paths.input_file, screen_model, run_id)
