@@ -22,7 +22,7 @@ def screen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _paths(spark, "clean-comments")
     model = StoredReplies(load(spark, data_dir, "screen_replies"))
     comments.screen_stream(_stream(spark, data_dir, "raw_comments"), model, output, checkpoint).awaitTermination()
-    return comments.read_screened(spark, output)
+    return read_table(spark, output)
 
 
 def stream_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,7 @@ def stream_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classify_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every new comment as it arrives, without paying the model again for refetched ones."""
     output, checkpoint = _paths(spark, "new-labels")
-    # The files of an existing table need not be in load order, so they are taken as one batch.
-    arrivals = _stream(spark, data_dir, "raw_comments", in_batches=False)
+    arrivals = _stream(spark, data_dir, "raw_comments")
     model, earlier = offline_model(spark, data_dir), load(spark, data_dir, "labeled_comments")
     comments.classify_new_comments(arrivals, model, output, checkpoint, earlier).awaitTermination()
     return read_table(spark, output).select("comment_id", "row_no", "video_id", *LABELS)
@@ -63,8 +62,8 @@ def stream_weekly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, output)
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, in_batches: bool = True) -> DataFrame:
-    limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism if in_batches else None
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism
     return read_arrivals(apply_defaults(spark), table_path(data_dir, name), SCHEMAS[name], files_per_batch=limit)
 
 

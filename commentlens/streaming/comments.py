@@ -1,31 +1,74 @@
-"""Streams of raw comments. None has a watermark, because a comment may be collected years after it was written."""
+"""Streams of raw comments. None has a watermark, because a comment may be collected years after it was written.
+
+A table that serves as a stream's memory is partitioned by a hash of its key, so a small batch reads only its part.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commentlens.models.base import Model
 from commentlens.operators.labeling import classify_comments
-from commentlens.operators.screening import CLEAN_COLUMNS, clean_comments, filter_min_words
+from commentlens.operators.screening import CLEAN_COLUMNS, filter_min_words, screen_batch
 from commentlens.operators.selection import COMMENTS_PER_VIDEO, dedup_keep_first, top_comments
-from commentlens.sources.tables import SavedTable, union_sources
-from commentlens.streaming.runner import start
+from commentlens.sources.csv_files import COMMENT_COLUMNS, CsvFile, Source, read_records, typed_rows
+from commentlens.sources.tables import SavedTable
+from commentlens.sources.workspace import materialize
+from commentlens.streaming.runner import arriving_files, batch_tag, start
+
+KEY_PART = "key_part"
+N_KEY_PARTS = 16
 
 
 def screen_stream(
     comments: DataFrame, model: Model, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the comments that pass screening to a Parquet table split by source language, each exactly once."""
-    writer = clean_comments(comments, model).writeStream.format("parquet").partitionBy("source_lang")
-    return start(writer.option("path", output), checkpoint, interval)
+    """Append the comments that pass screening to a saved table split by source language, each exactly once."""
+    return _start_screening(comments, lambda batch, n_files: (batch, n_files), model, output, checkpoint, interval)
 
 
-def read_screened(spark: SparkSession, output: str) -> DataFrame:
-    """The table of ``screen_stream``, which is readable even before any comment has passed."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS.items())
-    return spark.read.schema(schema).parquet(output).select(*CLEAN_COLUMNS)
+def screen_arriving_files(
+    spark: SparkSession,
+    sources: Sequence[Source],
+    model: Model,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``screen_stream`` for folders of plain comment CSV files with a language tag. ``row_no`` is the arrival order."""
+
+    def read(batch: DataFrame, n_files: int) -> tuple[DataFrame, int]:
+        arrived = sorted(CsvFile(*row) for row in batch.collect())
+        records = read_records(spark, arrived).withColumn("file_no", F.col("file_no") + n_files)
+        return typed_rows(records, COMMENT_COLUMNS), n_files + len(arrived)
+
+    return _start_screening(arriving_files(spark, sources, files_per_batch), read, model, output, checkpoint, interval)
+
+
+def _start_screening(
+    stream: DataFrame,
+    read: Callable[[DataFrame, int], tuple[DataFrame, int]],
+    model: Model,
+    output: str,
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """``read`` turns a batch and the number of files before it into its comments and the number of files after it."""
+    table = SavedTable(stream.sparkSession, output)
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch.sparkSession, checkpoint, batch_id)
+        last_tag, n_files = table.last_tag() if table.publish() else (None, 0)
+        if tag != last_tag:
+            comments, n_files = read(batch, n_files)
+            table.append(screen_batch(comments, model).select(*CLEAN_COLUMNS), "source_lang", [tag, n_files])
+
+    return start(stream.writeStream.foreachBatch(screen), checkpoint, interval)
 
 
 def track_top_comments(
@@ -39,16 +82,18 @@ def track_top_comments(
     table = SavedTable(comments.sparkSession, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{checkpoint}#{batch_id}"
+        tag = batch_tag(batch.sparkSession, checkpoint, batch_id)
         if table.last_tag() == tag:
             return
         counts = batch.groupBy("video_id").agg(F.count("*").alias("n_seen"))
         if table.exists():
-            saved = table.read().join(counts, "video_id", "left_semi")
+            counts = materialize(counts)
+            saved = materialize(_saved_rows(table, counts, "video_id"))
             batch = batch.unionByName(saved.drop("place", "n_seen"))
             both = counts.unionByName(saved.where("place = 1").select("video_id", "n_seen"))
             counts = both.groupBy("video_id").agg(F.sum("n_seen").alias("n_seen"))
-        table.upsert(top_comments(batch, k).join(counts, "video_id"), ["video_id"], tag)
+        changed = top_comments(batch, k).join(counts, "video_id")
+        table.upsert(_in_parts(changed, "video_id"), ["video_id"], KEY_PART, tag)
 
     return start(comments.writeStream.foreachBatch(update), checkpoint, interval)
 
@@ -61,20 +106,43 @@ def classify_new_comments(
     earlier_labels: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Label the first long enough row of every comment that is in neither the output nor ``earlier_labels``.
+    """Label the long enough row with the lowest ``row_no`` of every comment that is not in ``earlier_labels``.
 
-    Checking against the output also makes a batch that is repeated after a stop add nothing.
+    Files that arrive in load order are only appended, and each comment is paid for once. Should an earlier row of a
+    labelled comment arrive late, it takes the saved one's place. A batch that is repeated after a stop adds nothing.
     """
     table = SavedTable(comments.sparkSession, output)
 
     def label(batch: DataFrame, _: int) -> None:
-        new = dedup_keep_first(batch, "comment_id", ["row_no"])
-        labelled = ([] if earlier_labels is None else [earlier_labels]) + ([table.read()] if table.exists() else [])
-        if labelled:
+        new, overtakes = materialize(dedup_keep_first(batch, "comment_id", ["row_no"])), False
+        ids = new.select("comment_id")
+        if earlier_labels is not None:
             # Narrowing the history to this batch's comments first spares it a shuffle whenever the batch is small.
-            history = union_sources(rows.select("comment_id") for rows in labelled)
-            seen = history.join(batch.select("comment_id").distinct(), "comment_id", "left_semi").distinct()
+            seen = earlier_labels.select("comment_id").join(ids, "comment_id", "left_semi").distinct()
             new = new.join(seen, "comment_id", "left_anti")
-        table.append(classify_comments(new.select(*batch.columns), model))
+        if table.exists():
+            saved = _saved_rows(table, ids, "comment_id").selectExpr("comment_id", "row_no AS _saved_row_no")
+            new = materialize(new.join(saved, "comment_id", "left").where("coalesce(row_no < _saved_row_no, true)"))
+            overtakes = not new.where("_saved_row_no IS NOT NULL").isEmpty()
+        labels = _in_parts(classify_comments(new.select(*batch.columns), model), "comment_id")
+        if overtakes:
+            table.upsert(labels, ["comment_id"], KEY_PART)
+        else:
+            table.append(labels, KEY_PART)
 
     return start(filter_min_words(comments).writeStream.foreachBatch(label), checkpoint, interval)
+
+
+def _with_part(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(KEY_PART, F.pmod(F.hash(key), F.lit(N_KEY_PARTS)))
+
+
+def _in_parts(rows: DataFrame, key: str) -> DataFrame:
+    """Gather each part's rows, so that a save has few files."""
+    return _with_part(rows, key).hint("rebalance", KEY_PART)
+
+
+def _saved_rows(table: SavedTable, wanted: DataFrame, key: str) -> DataFrame:
+    """The table's rows for the keys in ``wanted``, read from only the parts that can hold them."""
+    parts = [part for (part,) in _with_part(wanted, key).select(KEY_PART).distinct().collect()]
+    return table.read().where(F.col(KEY_PART).isin(parts)).drop(KEY_PART).join(wanted.select(key), key, "left_semi")

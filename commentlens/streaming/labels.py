@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +14,9 @@ from commentlens.functions.times import week_of
 from commentlens.operators.answers import best_answers
 from commentlens.operators.frequencies import monthly_share
 from commentlens.operators.partitioning import spread, with_costly_column
+from commentlens.sources.workspace import ship_library
 from commentlens.streaming.runner import start_upserts
 
-_SALTS = 256
-
 
 def track_best_answers(replies: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep a saved table of each comment's best answer. Those whose status is not ``ok`` need another try."""
@@ -30,17 +32,23 @@ def track_monthly_share(labels: DataFrame, output: str, checkpoint: str, interva
 def track_weekly_topics(labels: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep a saved table of the distinct comments per week and topic, however often a comment is delivered.
 
-    Repeats are dropped under a salt first, so that a flood of copies of one comment is shared among the tasks.
+    Repeats are first thinned out where they lie, without state, so that a flood of copies never reaches one task.
     """
-    mention = ["week_start", "topic", "comment_id"]
-    counts = (
+    ship_library(labels.sparkSession)
+    mentions = (
         with_costly_column(labels.where("raw_output IS NULL"), "week_start", week_of("published_at"))
         .where("week_start IS NOT NULL")
-        .withColumn("topic", F.explode(distinct_entries("topics")))
-        .select(*mention, F.pmod(F.hash("row_no"), F.lit(_SALTS)).alias("salt"))
-        .dropDuplicates([*mention, "salt"])
-        .dropDuplicates(mention)
+        .select("week_start", F.explode(distinct_entries("topics")).alias("topic"), "comment_id")
+    )
+    counts = (
+        mentions.mapInArrow(_distinct_per_batch, "week_start date, topic string, comment_id string")
+        .dropDuplicates()
         .groupBy("week_start", "topic")
         .agg(F.count("*").alias("n_comments"))
     )
     return start_upserts(counts, ["week_start", "topic"], output, checkpoint, interval)
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlens.sources import files
-from commentlens.sources.csv_files import READ_OPTIONS
-from commentlens.sources.tables import SavedTable
+from commentlens.sources.csv_files import Source
+from commentlens.sources.tables import SavedTable, union_sources
 
 
-def read_arrivals(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet or CSV files that appear in the folder ``path``, oldest first, or of one file.
+def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear in the folder ``path``, oldest first, or of one file.
 
     ``files_per_batch`` bounds the work between two checkpoints; without it a batch takes all waiting files.
     """
+    return _arrivals(spark, "parquet", schema, path, files_per_batch)
+
+
+def arriving_files(spark: SparkSession, sources: Sequence[Source], files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``uri`` and ``lang`` of the CSV files that appear at some sources; no content is read."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return union_sources(
+        _arrivals(spark, "binaryFile", schema, path, files_per_batch).select(
+            F.col("_metadata.file_path").alias("uri"), F.lit(lang).alias("lang")
+        )
+        for path, lang in sources
+    )
+
+
+def _arrivals(spark: SparkSession, file_format: str, schema: str, path: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS, enforceSchema=False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
@@ -31,6 +44,11 @@ def read_arrivals(
     return reader.load(path)
 
 
+def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a batch by the id that its stream keeps across restarts, however the checkpoint's path is spelled."""
+    return f"{json.loads(files.read_text(spark, f'{checkpoint}/metadata'))['id']}#{batch_id}"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Work off the waiting files and stop, or with an ``interval`` such as ``5 minutes``, keep running."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,34 +1,39 @@
 """Streams give the same tables however their input is cut, and across stops that make them repeat a batch."""
 
 import os
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from commentlens.models.hosted import HostedModel
 from commentlens.models.offline import StoredReplies
-from commentlens.models.rehearsal import RehearsalEngine
+from commentlens.operators import partitioning
 from commentlens.operators.answers import best_answers
 from commentlens.plans import streams_sql
 from commentlens.plans.inputs import offline_model
+from commentlens.sources.csv_files import Source
 from commentlens.sources.dataset import SCHEMAS, load, table_path
-from commentlens.sources.tables import read_table
+from commentlens.sources.tables import SavedTable, read_table
 from commentlens.streaming import comments, labels
 from commentlens.streaming.runner import read_arrivals
 from tests.fake_models import Watched
-from tests.helpers import assert_rows, column_of, rows_of, sql_rows
+from tests.helpers import assert_rows, column_of, final_plan, rows_of, sql_rows
+from tests.rehearsal import RehearsalEngine
 
 
 @pytest.fixture
 def replay(spark, awkward_dir, tmp_path):
     """Deliver a table as four files with a stop in between, and return the output's path.
 
-    The stop comes after the second batch has been saved but before its checkpoint is, so that batch runs twice.
+    The stop comes after the second batch has been saved but before its checkpoint is, so that batch runs twice. The
+    restart spells the checkpoint's path differently.
     """
 
-    def run(table, start):
+    def run(table, start, order="ascending"):
         rows = pq.read_table(table_path(awkward_dir, table))
-        rows = rows.sort_by(rows.column_names[0])
+        rows = rows.sort_by([(rows.column_names[0], order)])
         inbox, output, checkpoint = tmp_path / "inbox", tmp_path / "output", tmp_path / "checkpoint"
         inbox.mkdir()
         size = len(rows) // 4 + 1
@@ -37,7 +42,7 @@ def replay(spark, awkward_dir, tmp_path):
                 pq.write_table(rows.slice(part * size, size), inbox / f"{part}.parquet")
                 os.utime(inbox / f"{part}.parquet", (1_000 + part, 1_000 + part))
             arrivals = read_arrivals(spark, str(inbox), SCHEMAS[table], files_per_batch=1)
-            query = start(arrivals, str(output), str(checkpoint))
+            query = start(arrivals, str(output), str(checkpoint) + "/" * (0 not in parts))
             query.awaitTermination()
             for name in ("1", ".1.crc"):
                 (checkpoint / "commits" / name).unlink()
@@ -52,11 +57,12 @@ def assert_table(rows, data_dir, sql):
     assert_rows(rows.select(*expected[0]), expected)
 
 
-def test_screening(spark, awkward_dir, replay):
+def test_screening_with_a_hot_comment_and_a_store_too_large_to_broadcast(spark, awkward_dir, replay, at_scale, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 5)
     model = StoredReplies(load(spark, awkward_dir, "screen_replies"))
     output = replay("raw_comments", lambda arrivals, *paths: comments.screen_stream(arrivals, model, *paths))
-    assert_table(comments.read_screened(spark, output), awkward_dir, streams_sql.SCREEN_STREAM)
-    assert {"source_lang=en", "source_lang=pt"} < set(os.listdir(output))
+    assert_table(spark.read.parquet(output), awkward_dir, streams_sql.SCREEN_STREAM)
+    assert {"source_lang=en", "source_lang=pt"} < {folder.name for folder in Path(output).glob("*/*")}
 
 
 def test_new_comments_are_labelled_once(spark, awkward_dir, replay):
@@ -66,6 +72,20 @@ def test_new_comments_are_labelled_once(spark, awkward_dir, replay):
     assert model.row_numbers() == sorted(column_of(read_table(spark, output), "row_no"))
 
 
+def test_files_out_of_order_still_give_each_comment_its_first_row(spark, awkward_dir, replay):
+    model, earlier = offline_model(spark, awkward_dir), load(spark, awkward_dir, "labeled_comments")
+
+    def start(rows, *paths):
+        return comments.classify_new_comments(rows, model, *paths, earlier)
+
+    table = SavedTable(spark, replay("raw_comments", start, "descending"))
+    assert_table(table.read(), awkward_dir, streams_sql.STREAM_CLASSIFY_NEW_COMMENTS)
+
+    one = spark.createDataFrame([table.read().select("comment_id").first()])
+    saved = comments._saved_rows(table, one, "comment_id")
+    assert saved.count() == 1 and re.search(r"PartitionFilters: \[[^]]*key_part", final_plan(saved))
+
+
 def test_best_answers(spark, awkward_dir, replay):
     output = replay("batch_replies", labels.track_best_answers)
     assert_rows(read_table(spark, output), rows_of(best_answers(load(spark, awkward_dir, "batch_replies"))))
@@ -84,14 +104,14 @@ def test_tracked_tables(spark, awkward_dir, replay, table, start, sql):
     assert_table(read_table(spark, replay(table, start)), awkward_dir, sql)
 
 
-def test_csv_files_are_screened_by_a_hosted_model(spark, tmp_path):
+def test_plain_csv_files_are_screened_by_a_hosted_model(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    # Both comments, the second an advert, are made up for the test.
-    (tmp_path / "inbox" / "1.csv").write_text(
-        "row_no,comment_id,video_id,text,like_count,published_at,source_lang,fetched_at\n"
-        '1,a,v,"this is the\n""best"" one",3,,en,\n2,b,v,get rich now at https://made-up.example,0,,en,\n'
-    )
-    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", SCHEMAS["raw_comments"], "csv")
-    model = HostedModel(RehearsalEngine())
-    comments.screen_stream(arrivals, model, f"{tmp_path}/clean", f"{tmp_path}/checkpoint").awaitTermination()
-    assert column_of(comments.read_screened(spark, f"{tmp_path}/clean"), "text") == ['this is the\n"best" one']
+    # These comments, the second an advert, are made up for the test.
+    header, model = "video_id,comment_id,text,like_count,published_at\n", HostedModel(RehearsalEngine())
+    records = ['v,a,"this is the\n""best"" one",3,\nv,b,get rich now at https://made-up.example,0,\n', "v,c,it came in later,,"]
+    for number, content in enumerate(records):
+        (tmp_path / "inbox" / f"file {number}.csv").write_text(header + content)
+        paths = f"{tmp_path}/clean", f"{tmp_path}/checkpoint"
+        comments.screen_arriving_files(spark, [Source(f"{tmp_path}/inbox", "en")], model, *paths).awaitTermination()
+    clean = read_table(spark, f"{tmp_path}/clean").orderBy("row_no").select("source_lang", "text", "like_count")
+    assert clean.collect() == [("en", 'this is the\n"best" one', 3), ("en", "it came in later", None)]
