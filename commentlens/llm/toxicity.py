@@ -7,6 +7,7 @@ is one word, and training first finds the windows that explain the labels.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
@@ -22,16 +23,17 @@ from commentlens.sources.workspace import materialize, ship_library
 
 MAX_EXAMPLES = 100_000
 WINDOWS_PER_CLASS = 10_000
-DICTIONARY_BYTES = 64 << 10
 MAX_WINDOW_CHARS = 64
 MIN_TOXIC_SHARE = 0.7
-WITNESSES_PER_DOCUMENT = 5
+WITNESSES_PER_DOCUMENT = 3
 STRONGEST_WINDOWS = 2
 
 # zstandard finds no matches in the last bytes of its input, so each window ends in a filler that any dictionary has.
 _FILLER = bytes(16)
-# One byte less than the shortest frame, which holds a single match.
-_FRAME_OVERHEAD = 14
+# One byte less than a frame that holds a single match.
+_FRAME_OVERHEAD = 15
+_TRAINED_BYTES = 2_048
+_MIN_TRAINING_WINDOWS = 200
 _WINDOWS_PER_CALL = 20_000
 
 
@@ -56,16 +58,19 @@ class ToxicityModel:
         return np.concatenate(margins)
 
     def margin(self, words: Column) -> Column:
-        """The mean margin of the strongest windows of a document; windows that it lacks count as -1."""
+        """The mean squared margin of a document's strongest windows; ordinary and missing ones count as 0.
+
+        Squaring keeps the chance resemblances that any long text has far below one clearly toxic word.
+        """
 
         @F.arrow_udf("double")
         def compression_margin(documents: pa.Array) -> pa.Array:
             numbered = documents.flatten().dictionary_encode()
             margins, indexes = self.window_margins(numbered.dictionary.to_pylist()), numbered.indices.to_numpy()
-            strongest = np.full((len(documents), STRONGEST_WINDOWS), -1.0)
+            strongest = np.zeros((len(documents), STRONGEST_WINDOWS))
             for row, own in zip(strongest, np.split(indexes, np.cumsum(documents.value_lengths().to_numpy()))):
                 row[: len(own)] = np.sort(margins[own])[-STRONGEST_WINDOWS:]
-            return pa.array(strongest.mean(axis=1))
+            return pa.array(np.square(strongest.clip(0)).mean(axis=1))
 
         return compression_margin(words)
 
@@ -181,11 +186,13 @@ def _most_common(counts: DataFrame) -> list[str]:
 
 
 def _train_dictionary(words: Sequence[str]) -> bytes:
-    """Text that fits into a dictionary is taken whole; from more, zstandard's trainer picks what covers it best."""
+    """zstandard's trainer supplies the entropy tables and common fragments. It cuts words apart, so they follow whole."""
     windows = [_window(word) for word in reversed(words)]
-    if sum(map(len, windows)) <= DICTIONARY_BYTES:
-        return _FILLER + b"".join(windows)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=256, d=8, split_point=1.0, steps=1).as_bytes()
+    if not windows:
+        return _FILLER
+    samples = windows * math.ceil(_MIN_TRAINING_WINDOWS / len(windows))
+    trained = zstandard.train_dictionary(_TRAINED_BYTES, samples, k=256, d=8, split_point=1.0, steps=1)
+    return trained.as_bytes() + _FILLER + b"".join(windows)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
