@@ -3,50 +3,66 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.corpus import long_array
+from commentlens.sources.tables import union_sources
 
 MAX_WIDTH = 63
 MAX_BROADCAST_KEYS = 1_000_000
 
+_DIGITS = [f"digit_{number}" for number in range(MAX_WIDTH.bit_length())]
+_VOTES_PER_STEP = 21
+
 
 def with_fingerprint(windows: DataFrame, widest: int) -> DataFrame:
     """Replace ``hashes``, a text's 64-bit word hashes, by the ``fingerprint`` of ``width`` of them from ``start`` on.
 
     Each bit of a fingerprint is the majority of that bit over the window's words (Charikar, 2002). Widths are odd, so
     there are no ties, and at most ``widest``. The votes are counted for all 64 bits at once by a tree of bitwise full
-    adders: a few hundred operations per window in generated code, with no shuffle and no row per word.
+    adders: a few hundred operations per window in generated code, with no shuffle and no row per vote.
     """
     if widest > MAX_WIDTH:
         raise ValueError(f"A window has at most {MAX_WIDTH} words.")
     others = [name for name in windows.columns if name != "hashes"]
-    n_digits = widest.bit_length()
-    votes = {f"vote_{number}": _vote(number, widest) for number in range(2**n_digits - 1)}
-    counted = windows.selectExpr(*others, *(f"{vote} AS {name}" for name, vote in votes.items()))
-    digits = [list(votes)] + [[] for _ in range(n_digits - 1)]
-    while any(len(wires) > 1 for wires in digits):
-        digits, layer = _adder_layer(digits)
-        counted = counted.selectExpr(*others, *layer)
-    # Of 2**n - 1 votes, more than half are set exactly if the highest digit of their count is.
-    return counted.selectExpr(*others, f"{digits[-1][0]} AS fingerprint")
+    # The counters start so far below their highest digit that exactly a majority of the votes reaches it.
+    head_start = f"({MAX_WIDTH} - width) div 2"
+    counted = windows.selectExpr("*", *(f"-({head_start} >> {n} & 1) AS {name}" for n, name in enumerate(_DIGITS)))
+    for first in range(0, widest, _VOTES_PER_STEP):
+        places = range(first, min(first + _VOTES_PER_STEP, widest))
+        counted = _add_votes(_in_new_method(counted) if first else counted, windows.columns, places)
+    return _in_new_method(counted.selectExpr(*others, f"{_DIGITS[-1]} AS fingerprint"))
 
 
-def _vote(number: int, widest: int) -> str:
-    """Beyond the window's end, votes are by turns all zeros and all ones, which leaves every majority as it is."""
-    filler = f"{-(number % 2)}L"
-    own = f"coalesce(get(hashes, start + {number}), 0L)"
-    return f"if({number} < width, {own}, {filler})" if number < widest else filler
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """Pass rows through a generator over all their columns, at which Spark's generated code starts a new method.
+
+    The JVM does not compile a method as large as the adders of a whole window, and interpreting it is far slower.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def _add_votes(counted: DataFrame, carried: list[str], places: range) -> DataFrame:
+    """Add the hashes at some places of each window to its counters, of which each column holds one binary digit."""
+    votes = {f"vote_{n}": f"if({n} < width, coalesce(get(hashes, start + {n}), 0L), 0L)" for n in places}
+    inputs = {**{name: f"coalesce({name}, 0L)" for name in _DIGITS}, **votes}
+    counted = counted.selectExpr(*carried, *(f"{value} AS {name}" for name, value in inputs.items()))
+    digits = [[_DIGITS[0], *votes], *([name] for name in _DIGITS[1:])]
+    while any(len(wires) > 1 for wires in digits):
+        digits, layer = _adder_layer(digits)
+        counted = counted.selectExpr(*carried, *layer)
+    return counted.selectExpr(*carried, *(f"{wire} AS {name}" for (wire,), name in zip(digits, _DIGITS)))
 
 
 def _adder_layer(digits: list[list[str]]) -> tuple[list[list[str]], list[str]]:
     """Add up the wires of each binary digit in threes. Returns the wires that remain, and their expressions."""
-    remaining, expressions = [[] for _ in digits], []
+    remaining, expressions = [[] for _ in range(len(digits) + 1)], []
     for digit, wires in enumerate(digits):
+        if len(wires) == 2 and all(len(lower) == 1 for lower in digits[:digit]):
+            wires = [*wires, "0L"]
         n_spare = len(wires) % 3
         remaining[digit] += wires[:n_spare]
         expressions += wires[:n_spare]
@@ -54,7 +70,7 @@ def _adder_layer(digits: list[list[str]]) -> tuple[list[list[str]], list[str]]:
             remaining[digit].append(f"{a}s")
             remaining[digit + 1].append(f"{a}c")
             expressions += [f"{a} ^ {b} ^ {c} AS {a}s", f"({a} & {b}) | ({c} & ({a} | {b})) AS {a}c"]
-    return remaining, expressions
+    return remaining[:-1], expressions
 
 
 def hamming_join(windows: DataFrame, known: DataFrame, radius: int, n_blocks: int) -> DataFrame:
@@ -85,7 +101,7 @@ def hamming_join(windows: DataFrame, known: DataFrame, radius: int, n_blocks: in
     n_slices = max(math.ceil(known.count() * n_blocks * len(changes) / MAX_BROADCAST_KEYS), 1)
     slice_no = F.pmod(F.xxhash64(*index.columns), F.lit(n_slices))
     pairs = [probes.join(F.broadcast(index.where(slice_no == number)), "key") for number in range(n_slices)]
-    measured = reduce(DataFrame.union, pairs).withColumn("distance", F.expr("bit_count(fingerprint ^ known_fingerprint)"))
+    measured = union_sources(pairs).withColumn("distance", F.expr("bit_count(fingerprint ^ known_fingerprint)"))
     return measured.where(F.col("distance") <= radius).drop("key")
 
 
