@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.corpus import texts_of, with_global_start
-from commentlens.llm.tokenization import Vocabulary, encoder_for, packed_ids, runs_of_documents
+from commentlens.llm.tokenization import Vocabulary, encoder_for, packed_ids
 from commentlens.operators.partitioning import spread
 from commentlens.sources.workspace import materialize, ship_library
 
-SEQUENCES_PER_BLOCK = 64
+SEQUENCES_PER_BLOCK = 32
+
+# Blocks are large values, of which Parquet would otherwise put a hundred into each page.
+_SMALL_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 _BLOCKS = "partition int, start bigint, n_tokens bigint, ids binary, doc_ids array<bigint>, edges array<bigint>"
 _WINDOWS = """
@@ -45,7 +48,7 @@ def pack_sequences(
         raise ValueError("A sequence must hold at least one token.")
     ship_library(docs.sparkSession)
     encode = partial(_encode_blocks, vocabulary, end_id, SEQUENCES_PER_BLOCK * sequence_length)
-    blocks = with_global_start(materialize(spread(texts_of(docs)).mapInArrow(encode, _BLOCKS)))
+    blocks = with_global_start(materialize(spread(texts_of(docs)).mapInArrow(encode, _BLOCKS), **_SMALL_PAGES))
     full = blocks.mapInArrow(partial(_cut_blocks, sequence_length, True), _WINDOWS)
     fragments = blocks.mapInArrow(partial(_cut_blocks, sequence_length, False), _WINDOWS)
     return full.unionByName(_joined(fragments, sequence_length, pad_id))
@@ -69,20 +72,18 @@ def _encode_blocks(
 ) -> Iterator[pa.RecordBatch]:
     partition, tokens_before = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
     for batch in batches:
-        ids, ends = encoder_for(vocabulary).encode(batch["text"], end_id)
-        edges = np.concatenate([[0], ends])
-        for low, high in runs_of_documents(edges, tokens_per_block):
+        for doc_ids, ids, edges in encoder_for(vocabulary).runs(batch, end_id, tokens_per_block):
             yield pa.record_batch(
                 {
                     "partition": partition,
-                    "start": [tokens_before + edges[low]],
-                    "n_tokens": [edges[high] - edges[low]],
-                    "ids": [ids[edges[low] : edges[high]].tobytes()],
-                    "doc_ids": pa.ListArray.from_arrays([0, high - low], batch["doc_id"][low:high]),
-                    "edges": [edges[low : high + 1] - edges[low]],
+                    "start": [tokens_before],
+                    "n_tokens": [len(ids)],
+                    "ids": [ids.tobytes()],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                    "edges": [edges],
                 }
             )
-        tokens_before += len(ids)
+            tokens_before += len(ids)
 
 
 def _cut_blocks(length: int, wants_full: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from commentlens.llm.corpus import texts_of, with_global_start
 from commentlens.llm.elias_fano import EliasFano
-from commentlens.llm.tokenization import Vocabulary, encoder_for, packed_ids, runs_of_documents
+from commentlens.llm.tokenization import Run, Vocabulary, encoder_for, packed_ids, runs_of_documents
 from commentlens.sources import files
 from commentlens.sources.sizes import shuffle_partitions, task_count
 from commentlens.sources.workspace import materialize, ship_library
@@ -49,9 +48,6 @@ _LISTING = pa.schema(
     }
 )
 
-# Consecutive documents: their ids, their tokens in a row and their lengths.
-_Run = tuple[pa.Array, np.ndarray, np.ndarray]
-
 
 def write_token_store(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, tokens_per_file: int = TOKENS_PER_FILE
@@ -93,7 +89,7 @@ class TokenFile:
     """Direct access to the documents of one file of a store, as a trainer's data loader needs it."""
 
     def __init__(self, folder: str, name: str):
-        self._system, root = _locate(folder)
+        self._system, root = files.on_executor(folder)
         self._tokens_path = f"{root}/{name}.tokens"
         with self._system.open_input_stream(f"{root}/{name}.index") as stream:
             index = io.BytesIO(stream.read())
@@ -121,22 +117,11 @@ class TokenFile:
             return np.frombuffer(tokens.read_at(size * (end - start), size * start), self.id_type, end - start)
 
 
-def _locate(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop and Arrow have different names for the S3 scheme."""
-    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _write_files(
     folder: str, vocabulary: Vocabulary, end_id: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def encoded_runs() -> Iterator[_Run]:
-        for batch in batches:
-            ids, ends = encoder_for(vocabulary).encode(batch["text"], end_id)
-            edges = np.concatenate([[0], ends])
-            for low, high in runs_of_documents(edges, min(tokens_per_file, TOKENS_PER_RUN)):
-                yield batch["doc_id"][low:high], ids[edges[low] : edges[high]], np.diff(edges[low : high + 1])
-
-    runs, partition, start = encoded_runs(), TaskContext.get().partitionId(), 0
+    run_tokens, partition, start = min(tokens_per_file, TOKENS_PER_RUN), TaskContext.get().partitionId(), 0
+    runs = chain.from_iterable(encoder_for(vocabulary).runs(batch, end_id, run_tokens) for batch in batches)
     for first_run in runs:
         name = f"tokens-{partition:06d}-{start:013d}-{uuid.uuid4().hex}"
         entry = _write_file(folder, name, chain([first_run], runs), tokens_per_file)
@@ -144,17 +129,17 @@ def _write_files(
         start += entry["n_tokens"]
 
 
-def _write_file(folder: str, name: str, runs: Iterator[_Run], tokens_per_file: int) -> dict:
+def _write_file(folder: str, name: str, runs: Iterator[Run], tokens_per_file: int) -> dict:
     """Take runs until the file is full, and return the figures for its row in the manifest."""
-    system, root = _locate(folder)
+    system, root = files.on_executor(folder)
     system.create_dir(root)
     doc_ids, lengths, n_tokens, n_documents = [], [[0]], 0, 0
     with system.open_output_stream(f"{root}/{name}.tokens") as tokens:
-        for run_doc_ids, ids, run_lengths in runs:
+        for run_doc_ids, ids, edges in runs:
             tokens.write(pa.py_buffer(ids))
             doc_ids.append(run_doc_ids.drop_null().to_numpy().copy())
-            lengths.append(run_lengths)
-            n_tokens, n_documents = n_tokens + len(ids), n_documents + len(run_lengths)
+            lengths.append(np.diff(edges))
+            n_tokens, n_documents = n_tokens + len(ids), n_documents + len(run_doc_ids)
             if n_tokens >= tokens_per_file or n_documents >= DOCUMENTS_PER_FILE:
                 break
     named = np.concatenate(doc_ids)

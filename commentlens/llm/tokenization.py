@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +17,21 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-BATCH_BYTES = 6 << 20
-CACHE_BYTES = 48 << 20
+BATCH_BYTES = 4 << 20
+CACHE_BYTES = 24 << 20
 PIECES_PER_CALL = 1_000
 
 # The pre-tokenizer pattern of vocabularies that mark word ends and drop white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# A space or line feed, then Latin, Greek or Cyrillic letters that stay letters in lower case and under NFC.
+_PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
+_SPACE_AS_BYTE_LEVEL = "Ġ"
+
 # The UTF-8 bytes, as numbers, of the white space beyond ASCII. U+180E was white space in earlier Unicode versions.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in range(0x80, 0x3001) if chr(c).isspace() or c == 0x180E]
 _OPENS_PIECE = np.isin(np.arange(256), list(b" \t\r\n,."))
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(256)])
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,14 @@ class Vocabulary:
         return cls(path.read_bytes(), path.suffix == ".model")
 
 
+class Run(NamedTuple):
+    """Consecutive documents, their ids in a row, and the offsets of their edges in those, from 0 to the end."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    edges: np.ndarray
+
+
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The Python worker's encoder, which outlives a task together with the words that it has met."""
@@ -61,21 +75,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, batch_bytes: int = BATCH_BYTES):
         self._batch_bytes = batch_bytes
-        if vocabulary.is_sentencepiece:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
-            self._ask_library = lambda pieces: processor.encode(pieces, num_threads=1)
-            self.cuts_texts, self.largest_id = False, processor.vocab_size() - 1
-        else:
-            # A task has one core, so the library's thread pool would only compete with other tasks.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary.content)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self._ask_library = lambda pieces: [
-                encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            ]
-            self.cuts_texts = _keeps_words_apart(json.loads(vocabulary.content))
-            self.largest_id = max(tokenizer.get_vocab().values())
+        self._library = (_SentencePiece if vocabulary.is_sentencepiece else _Tokenizers)(vocabulary.content)
+        self.cuts_texts, self.largest_id = self._library.keeps_words_apart, self._library.largest_id
         self._known_pieces = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type())))
 
@@ -98,6 +99,15 @@ class Encoder:
             lengths += added
         return np.insert(np.concatenate(parts), np.cumsum(lengths), end_id), np.cumsum(lengths + 1)
 
+    def runs(self, docs: pa.RecordBatch, end_id: int, n_tokens: int) -> Iterator[Run]:
+        """Encode a batch of ``doc_id`` and ``text`` bit by bit, into runs of whole documents of about ``n_tokens``."""
+        for first, stop in runs_of_documents(_bytes_and_offsets(docs["text"])[1], self._batch_bytes):
+            ids, ends = self.encode(docs["text"][first:stop], end_id)
+            edges = np.concatenate([[0], ends])
+            for low, high in runs_of_documents(edges, n_tokens):
+                own = edges[low : high + 1]
+                yield Run(docs["doc_id"][first + low : first + high], ids[own[0] : own[-1]], own - own[0])
+
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray, np.ndarray]]:
         """Per batch: the ids of its distinct pieces, its pieces as indexes of those, and its tokens in each text."""
         data, offsets = _bytes_and_offsets(texts)
@@ -108,6 +118,7 @@ class Encoder:
             tokens_before = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy()[indexes])])
             text_edges = np.searchsorted(edges, offsets.clip(edges[0], edges[-1]))
             yield ids, indexes, np.diff(tokens_before[text_edges])
+        pa.default_memory_pool().release_unused()
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces. A full cache starts again from these pieces, which hold the common words."""
@@ -116,25 +127,74 @@ class Encoder:
         places = np.full(len(pieces), -1)
         places[wanted_at[hits]] = hits
         missing = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(pieces.take(missing), _PLAIN_WORD)) & self.cuts_texts
+        words, others = missing[is_plain], missing[~is_plain]
+        missing = np.concatenate([words, others])
         places[missing] = len(self._known_pieces) + np.arange(len(missing))
 
-        new_pieces = pieces.take(missing)
         new_ids = [
-            pa.array(self._ask_library(new_pieces.slice(first, PIECES_PER_CALL).to_pylist()), self._known_ids.type)
-            for first in range(0, len(new_pieces), PIECES_PER_CALL)
+            *self._asked(self._library.encode_words, pieces.take(words)),
+            *self._asked(self._library.encode, pieces.take(others)),
         ]
-        known = pa.concat_arrays([self._known_pieces, new_pieces]), pa.concat_arrays([self._known_ids, *new_ids])
+        known = pa.concat_arrays([self._known_pieces, pieces.take(missing)]), pa.concat_arrays([self._known_ids, *new_ids])
         ids = known[1].take(places)
         is_full = known[0].nbytes + known[1].nbytes > CACHE_BYTES
         self._known_pieces, self._known_ids = (pieces, ids) if is_full else known
         return ids
 
+    def _asked(self, encode: Callable[[list[str]], list[list[int]]], pieces: pa.Array) -> Iterator[pa.ListArray]:
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            ids = encode(pieces.slice(first, PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist())
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), self.id_type(), offsets[-1]))
+
+
+class _SentencePiece:
+    keeps_words_apart = False
+
+    def __init__(self, content: bytes):
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.largest_id = self._processor.vocab_size() - 1
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
+
+    encode_words = encode
+
+
+class _Tokenizers:
+    def __init__(self, content: bytes):
+        # A task has one core, so the library's thread pool would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.keeps_words_apart = _keeps_words_apart(json.loads(content))
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._to_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """``encode`` for plain words. They are normalised together and go straight to the model, five times as fast."""
+        normalizer, tokenize = self._tokenizer.normalizer, self._tokenizer.model.tokenize
+        text = "".join(words).replace("\n", " ")
+        ((as_bytes, _),) = self._to_bytes.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        ((example, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        space, (line_feed,) = example.removesuffix("a"), self.encode(["\n"])
+        return [
+            [token.id for token in tokenize(space + letters)]
+            if word[0] == " "
+            else line_feed + [token.id for token in tokenize(letters)]
+            for word, letters in zip(words, as_bytes.split(_SPACE_AS_BYTE_LEVEL)[1:], strict=True)
+        ]
+
 
 def piece_edges(data: np.ndarray, offsets: np.ndarray, batch_bytes: int, cuts_texts: bool) -> Iterator[np.ndarray]:
     """For each batch of about ``batch_bytes``, the byte offsets of its pieces' edges, from its start to its end."""
-    start = offsets[0]
-    for low in range(start, offsets[-1], batch_bytes):
-        high = min(low + batch_bytes, offsets[-1])
+    start, n_batches = offsets[0], max(round((offsets[-1] - offsets[0]) / batch_bytes), 1)
+    for low, high in pairwise(np.linspace(start, offsets[-1], n_batches + 1, dtype=np.int64)):
         is_edge = np.zeros(high - low + 1, bool)
         is_edge[offsets[(offsets > low) & (offsets <= high)] - low] = True
         if cuts_texts:
@@ -146,10 +206,11 @@ def piece_edges(data: np.ndarray, offsets: np.ndarray, batch_bytes: int, cuts_te
 
 
 def _safe_cuts(data: np.ndarray, low: int, high: int) -> np.ndarray:
-    """The offsets at which a run of white space begins, or a comma or full stop follows an ASCII letter."""
+    """The offsets at which a run of white space begins, or a comma or full stop follows a Latin-1 letter."""
     places = np.flatnonzero(_OPENS_PIECE[data[low:high]]) + low
     before = data[places - 1]
-    is_safe = np.where(data[places] <= 0x20, before > 0x20, _IS_LETTER[before])
+    is_accented = (data.take(places - 2, mode="clip") == 0xC3) & _IS_LETTER[before | 0x40]
+    is_safe = np.where(data[places] <= 0x20, before > 0x20, np.where(before < 0x80, _IS_LETTER[before], is_accented))
     wide = np.flatnonzero(is_safe & (before >= 0x80))
     last_bytes = sum(data.take(places[wide] - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
     is_safe[wide] = ~(np.isin(last_bytes, _WIDE_SPACES) | np.isin(last_bytes & 0xFFFF, _WIDE_SPACES))
@@ -157,7 +218,7 @@ def _safe_cuts(data: np.ndarray, low: int, high: int) -> np.ndarray:
 
 
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offset_buffer, data = texts.buffers()
@@ -177,14 +238,14 @@ def _keeps_words_apart(config: dict) -> bool:
 
     def is_self_contained(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not looks_around and not _OPENS_PIECE[list(token["content"].encode())].any()
+        fits_into_words = token["content"].isalpha()
+        return not (looks_around or fits_into_words) and not _OPENS_PIECE[list(token["content"].encode())].any()
 
     first, *later = steps(config.get("pre_tokenizer"), "pretokenizers") or [{}]
     splits_bytes = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first["add_prefix_space"]
     splits_words = first == {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
     return (
-        (splits_bytes or splits_words)
-        and all(step["type"] == "ByteLevel" for step in later)
+        (splits_bytes and not later or splits_words and [step["type"] for step in later] == ["ByteLevel"])
         and all(map(is_local, steps(config.get("normalizer"), "normalizers")))
         and all(map(is_self_contained, config.get("added_tokens", [])))
         and not config["model"].get("dropout")
