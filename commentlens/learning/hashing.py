@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 BUCKETS_PER_WORD = 4
+MIN_BUCKETS = 8_000
 
 
 def vector_width(n_words: int, widest: int) -> int:
     """A power of two that gives most words a bucket of their own. Beyond ``widest``, more of them share one."""
-    return min(1 << max(BUCKETS_PER_WORD * n_words, 1_000).bit_length(), widest)
+    return min(1 << max(BUCKETS_PER_WORD * n_words, MIN_BUCKETS).bit_length(), widest)

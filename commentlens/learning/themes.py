@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
 from commentlens.learning.hashing import vector_width
-from commentlens.operators.partitioning import with_costly_column
+from commentlens.operators.partitioning import lookup_join
 from commentlens.session import side_by_side
 from commentlens.sources.sizes import task_count
 from commentlens.sources.tables import union_sources
@@ -49,18 +51,15 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
         buckets = materialize(_buckets(own_uses, n_videos))
         documents = materialize(_documents(own_uses, buckets, width))
         lda = LDA(k=n_themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
-        return _describe(lda.fit(documents), documents, buckets).withColumn("source_lang", F.lit(lang))
+        return _describe(lda.fit(documents), documents, own_uses, buckets).withColumn("source_lang", F.lit(lang))
 
     themes = side_by_side(model_language, sorted(sizes))
     return union_sources([normalized.sparkSession.createDataFrame([], THEME_SCHEMA).limit(0), *themes])
 
 
 def _buckets(uses: DataFrame, n_videos: int) -> DataFrame:
-    """Each bucket in use, named by its most widespread ``term`` and with that term's inverse document frequency."""
-    terms = uses.groupBy("index", "term").count()
-    return terms.groupBy("index").agg(
-        F.expr("min_by(term, struct(-count, term)) AS term"), F.expr(f"ln(({n_videos}L + 1) / max(count)) AS idf")
-    )
+    """Each bucket in use, with the inverse document frequency of its terms."""
+    return uses.groupBy("index").agg(F.expr(f"ln(({n_videos}L + 1) / count(DISTINCT video_id)) AS idf"))
 
 
 def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
@@ -70,7 +69,7 @@ def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     return (
         uses.groupBy("video_id", "index")
         .agg(F.sum("count").alias("count"))
-        .join(F.broadcast(buckets.drop("term")), "index")
+        .join(F.broadcast(buckets), "index")
         .repartition(task_count(uses), "video_id")
         .groupBy("video_id")
         .agg(F.expr("sort_array(collect_list(struct(index, idf * log2(1 + count) AS amount))) AS entries"))
@@ -79,17 +78,22 @@ def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _describe(model: LDAModel, documents: DataFrame, buckets: DataFrame) -> DataFrame:
+def _describe(model: LDAModel, documents: DataFrame, uses: DataFrame, buckets: DataFrame) -> DataFrame:
+    """A theme's leading bucket is named by whichever of its terms the theme's own videos use most."""
+    mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
+    mixtures = materialize(model.transform(documents).select("video_id", mixture))
+    leading = uses.join(F.broadcast(_leading_buckets(model, buckets)), "index")
     terms = (
-        model.describeTopics(TERMS_PER_THEME)
-        .selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (index, weight)")
-        .join(F.broadcast(buckets), "index")
+        lookup_join(leading, mixtures, "video_id", "term", "inner")
+        .groupBy("topic", "index", "weight", "term")
+        .agg(F.expr("sum(mixture[topic]) AS use"))
+        .groupBy("topic", "index", "weight")
+        .agg(F.expr("min_by(term, struct(-use, term)) AS term"))
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(weight, term)), false) AS leading"))
     )
     reach = (
-        with_costly_column(model.transform(documents), "mixture", vector_to_array(F.col("topicDistribution")))
-        .selectExpr("*", "posexplode(mixture) AS (topic, share)")
+        mixtures.selectExpr("*", "posexplode(mixture) AS (topic, share)")
         .groupBy("topic")
         .agg(
             F.expr("count_if(topic + 1 = array_position(mixture, array_max(mixture))) AS n_videos"),
@@ -98,5 +102,15 @@ def _describe(model: LDAModel, documents: DataFrame, buckets: DataFrame) -> Data
         )
     )
     return terms.join(reach, "topic").selectExpr(
-        "topic + 1 AS theme_no", "leading.term AS terms", "leading.weight AS term_weights", *reach.columns[1:]
+        "int(topic + 1) AS theme_no", "leading.term AS terms", "leading.weight AS term_weights", *reach.columns[1:]
     )
+
+
+def _leading_buckets(model: LDAModel, buckets: DataFrame) -> DataFrame:
+    """Each theme's heaviest buckets among those in use. Like the model, these are bounded by ``MAX_BUCKETS``."""
+    used = buckets.select("index").toArrow()["index"].to_numpy()
+    weights = model.topicsMatrix().toArray()[used]
+    best = np.argsort(-weights, axis=0)[:TERMS_PER_THEME]
+    topics = np.broadcast_to(np.arange(weights.shape[1]), best.shape)
+    columns = {"topic": topics, "index": used[best], "weight": (weights / weights.sum(axis=0))[best, topics]}
+    return buckets.sparkSession.createDataFrame(pa.table({name: values.ravel() for name, values in columns.items()}))
