@@ -11,8 +11,10 @@ from commentlens.llm.corpus import texts_of
 from commentlens.operators.partitioning import lookup_join, spread
 from commentlens.sources.workspace import materialize
 
+MIN_LINE_CHARS = 40
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = 40) -> DataFrame:
+
+def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add ``n_lines`` (before dropping) and ``n_dropped``.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A-Z in lower
@@ -52,6 +54,19 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: int
     return split.select(rewritten.alias("row")).select("row.*")
 
 
+def remnant(passage: str, min_chars: int = MIN_LINE_CHARS) -> Column:
+    """What ``drop_repeated_lines`` leaves of a passage that many documents quote in the middle of their own lines.
+
+    Its first and last line run on into other text and stay, and so do its short lines.
+    """
+    last = F.size(_lines(passage)) - 1
+
+    def stays(line: Column, number: Column) -> Column:
+        return number.isin(0, last) | (F.length(F.btrim(line, F.lit(whitespace))) < min_chars)
+
+    return F.array_join(F.filter(_lines(passage), stays), "\n")
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
