@@ -12,15 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import load
+from commentlens.functions.text import has_content
+from commentlens.llm.corpus import load, plain_words
 from commentlens.llm.decontamination import drop_contaminated
-from commentlens.llm.line_dedup import drop_repeated_lines
+from commentlens.llm.line_dedup import drop_repeated_lines, remnant
 from commentlens.llm.near_dedup import drop_near_duplicates
 from commentlens.llm.queries import toxicity_model, training_pieces
 from commentlens.llm.toxicity import drop_toxic
 from commentlens.sources import files
 from commentlens.sources.workspace import new_folder
 
+# Fewer words than this could meet by chance, and so do not show that a document quoted a benchmark item.
+MIN_REMNANT_WORDS = 10
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that score 0.7 or more. Texts without words stay."""
@@ -30,14 +34,14 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a long line that five documents share in only one of them, and update ``n_chars`` where a text changed.
 
-    Every document stays, also one that loses all its lines. One that loses none is unchanged, even if its text is null.
+    A document of nothing but such lines goes. One that loses no line stays unchanged, even if its text is null.
     """
     rewritten = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row"))
-    return rewritten.select(row.alias("row")).select("row.*")
+    return rewritten.where((F.col("n_dropped") == 0) | has_content("text")).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +50,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a passage that matches a benchmark item. Texts without words stay."""
-    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"), shingle_words=5, min_similarity=0.8)
+    """Drop the documents with a passage that matches a benchmark item. Texts without words stay.
+
+    An item that leaked into many documents has lost its inner lines in an earlier stage, so its remnant counts too.
+    """
+    items = load(spark, sf_dir, "benchmark").select("item_id", "text")
+    remnants = items.withColumn("text", remnant("text")).where(F.size(plain_words("text")) >= MIN_REMNANT_WORDS)
+    return drop_contaminated(docs, items.union(remnants), shingle_words=5, min_similarity=0.8)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
