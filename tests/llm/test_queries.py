@@ -8,12 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from commentlens.llm import queries, queries_sql
 from commentlens.sources.dataset import table_path
 from tests.helpers import assert_rows, column_of, table_rows
-from tests.llm.corpora import ODD_ROWS, assert_passed_through, library_ids
+from tests.llm.corpora import ODD_ROWS, assert_passed_through, corpus, library_ids, prose
 from tests.llm.test_near_dedup import all_pairs_groups
 
 TABLES = ["documents", "labels", "benchmark", "embeddings"]
@@ -111,6 +112,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, word_vocabula
     assert corpus_pipeline.run(spark, tiny_dir, str(tmp_path)).count() == len(pieces)
 
 
+def test_a_leak_is_found_after_losing_its_repeated_lines_and_emptied_documents_go(spark, tmp_path):
+    item = "\n".join([prose(6, "first"), prose(30, "inner"), "short line", prose(6, "last")])
+    corpus(spark, [item]).toDF("item_id", "text").write.parquet(table_path(tmp_path, "benchmark"))
+    leaks = [f"{prose(20, number)} {item} {prose(20, -number)}" for number in range(5)]
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, [*leaks, *[prose(50, "copied")] * 5]), "")
+    assert column_of(trimmed.where(F.contains("text", F.lit(item))), "doc_id") == [4]
+    assert column_of(corpus_pipeline.remove_benchmark_leaks(spark, trimmed, str(tmp_path)), "doc_id") == [9]
+
+
 def test_odd_rows_pass_through_all_stages(spark, tiny_dir, odd_docs, tmp_path):
     docs = odd_docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
