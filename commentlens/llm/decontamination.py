@@ -51,10 +51,11 @@ def benchmark_matches(
     items_by_width = dict(items.groupBy("width").count().collect())
     passages = materialize(_candidate_passages(docs, items, sorted(items_by_width) or [1], radius, n_blocks))
     weighted = materialize(_weighted_items(items, shingle_words, sum(items_by_width.values())))
+    hits = F.expr("transform(tiers, tier -> (tier.weight, size(array_intersect(tier.shingles, shingles)) AS n))")
     compared = (
         lookup_join(passages, weighted, "item_no", F.struct("doc_id", "first_word"), "inner")
         .withColumn("shingles", _shingles(shingle_words))
-        .withColumn("hits", F.expr("transform(tiers, t -> (t.weight, size(array_intersect(t.shingles, shingles)) AS n))"))
+        .withColumn("hits", hits)
     )
     shared_weight = F.expr("aggregate(hits, 0L, (total, hit) -> total + hit.weight * hit.n)")
     n_foreign = F.expr("aggregate(hits, size(shingles), (rest, hit) -> rest - hit.n)")

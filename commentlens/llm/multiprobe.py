@@ -79,4 +79,5 @@ def _random_parameters(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The directions, the shifts of the slots, and what a step to the next slot adds to a key."""
     random, shape = np.random.default_rng([seed, n_dimensions]), (n_tables, n_projections)
-    return random.standard_normal((n_dimensions, *shape)), random.random(shape), random.integers(1 << 63, size=shape) | 1
+    directions = random.standard_normal((n_dimensions, *shape))
+    return directions, random.random(shape), random.integers(1 << 63, size=shape) | 1

@@ -8,7 +8,8 @@ WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM split),
 keyed AS (SELECT *, {_ASCII_LOWER.format(_STRIPPED_LINE)} AS key FROM lines),
 repeated AS (
-    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
 judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS is_dropped FROM keyed LEFT JOIN repeated USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT is_dropped), '')) AS kept_sha256

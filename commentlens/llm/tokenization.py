@@ -43,7 +43,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece, by default in ``TOKENIZER_DIR``."""
+        """Read a ``.json`` of tokenizers or a ``.model`` of sentencepiece, by default in ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{path} is neither a .json nor a .model file.")
@@ -136,10 +136,11 @@ class Encoder:
             *self._asked(self._library.encode_words, pieces.take(words)),
             *self._asked(self._library.encode, pieces.take(others)),
         ]
-        known = pa.concat_arrays([self._known_pieces, pieces.take(missing)]), pa.concat_arrays([self._known_ids, *new_ids])
-        ids = known[1].take(places)
-        is_full = known[0].nbytes + known[1].nbytes > CACHE_BYTES
-        self._known_pieces, self._known_ids = (pieces, ids) if is_full else known
+        self._known_pieces = pa.concat_arrays([self._known_pieces, pieces.take(missing)])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        ids = self._known_ids.take(places)
+        if self._known_pieces.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._known_pieces, self._known_ids = pieces, ids
         return ids
 
     def _asked(self, encode: Callable[[list[str]], list[list[int]]], pieces: pa.Array) -> Iterator[pa.ListArray]:

@@ -186,7 +186,7 @@ def _most_common(counts: DataFrame) -> list[str]:
 
 
 def _train_dictionary(words: Sequence[str]) -> bytes:
-    """zstandard's trainer supplies the entropy tables and common fragments. It cuts words apart, so they follow whole."""
+    """zstandard's trainer gives the entropy tables and common fragments. It cuts words apart, so they follow whole."""
     windows = [_window(word) for word in reversed(words)]
     if not windows:
         return _FILLER

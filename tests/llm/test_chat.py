@@ -104,8 +104,9 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_rows_are_gathered_by_turn(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
-    table = spark.createDataFrame([*rows, (None, 0, "user", "stray")], "conv_id long, turn long, role string, text string")
+    tied = [(1, 2, "user", text) for text in "baa"]
+    rows = [(1, None, "user", "last"), *tied, (1, 0, None, None), (None, 0, "user", "stray")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert gather_turns(with_clashing_columns(table)).collect() == [
         (1, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")])
     ]

@@ -57,17 +57,18 @@ def test_the_search_finds_exactly_the_pairs_within_the_radius(spark, monkeypatch
     monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", 600)
     chance = random.Random(0)
     known = [(5 + 2 * (n % 2), chance.getrandbits(64)) for n in range(20)]
-    windows = [
-        (chance.choice([5, 7]), value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, radius + 2))))
-        for _, value in known * 100
-    ]
+    flips = (chance.sample(range(64), chance.randint(0, radius + 2)) for _ in known * 100)
+    windows = [(chance.choice([5, 7]), value ^ sum(1 << bit for bit in next(flips))) for _, value in known * 100]
 
     def table(rows, name):
         return spark.createDataFrame([(width, value - 2**63) for width, value in rows], f"width int, {name} long")
 
     found = simhash.hamming_join(table(windows, "fingerprint"), table(known, "known_fingerprint"), radius, n_blocks)
     assert set(found.select("fingerprint", "known_fingerprint").collect()) == {
-        (a - 2**63, b - 2**63) for width, a in windows for own, b in known if width == own and (a ^ b).bit_count() <= radius
+        (a - 2**63, b - 2**63)
+        for width, a in windows
+        for own, b in known
+        if width == own and (a ^ b).bit_count() <= radius
     }
 
 

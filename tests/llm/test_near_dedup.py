@@ -86,9 +86,11 @@ def test_stars_lose_no_link_and_compare_few_pairs(spark, at_scale, monkeypatch):
 
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     eighty, just_under = words(13, 1), words(22, 2)
-    texts = [*map(" ".join, [eighty, eighty[:11], just_under, just_under[:18]]), "Two words", "two\tWORDS ", "words two"]
+    texts = [*map(" ".join, [eighty, eighty[:11], just_under, just_under[:18]])]
+    texts += ["Two words", "two\tWORDS ", "words two"]
     found = near_dedup.near_duplicate_groups(corpus(spark, texts), shingle_words=4).orderBy("doc_id")
-    assert found.select("n_shingles", "component_id").collect() == [(10, 0), (8, 0), (19, 2), (15, 3), (1, 4), (1, 4), (1, 6)]
+    assert column_of(found, "n_shingles") == [10, 8, 19, 15, 1, 1, 1]
+    assert column_of(found, "component_id") == [0, 0, 2, 3, 4, 4, 6]
 
 
 def test_odd_rows(spark, monkeypatch):

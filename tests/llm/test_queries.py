@@ -24,8 +24,12 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def texts_by_id(rows):
+    return dict(sorted((row["doc_id"], row["text"]) for row in rows))
+
+
 def texts_in(data_dir):
-    return dict(sorted((row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")))
+    return texts_by_id(table_rows(data_dir, "documents"))
 
 
 def leaks_in(texts, data_dir):
@@ -36,7 +40,10 @@ def leaks_in(texts, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES), (queries.near_duplicates, queries_sql.NEAR_DUPLICATES)],
+    [
+        (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES),
+        (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
+    ],
     ids=["lines", "near_duplicates"],
 )
 def test_query_matches_sql(spark, sample_dir, query, sql):
@@ -50,7 +57,7 @@ def test_token_queries(spark, tiny_dir, byte_vocabulary, word_vocabulary):
     ids = [[*library_ids(byte_vocabulary, text), 0] for text in texts.values()]
     stored = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
     assert sorted(queries.stored_token_ids(spark, tiny_dir).collect()) == list(stored)
-    counts = [(doc_id, len(text.encode()), len(own) - 1, len(own) > 513) for (doc_id, text), own in zip(texts.items(), ids)]
+    counts = [(doc_id, len(texts[doc_id].encode()), len(own) - 1, len(own) > 513) for doc_id, own in zip(texts, ids)]
     assert sorted(queries.token_counts(spark, tiny_dir).collect()) == counts
 
     ids = {doc_id: [*library_ids(word_vocabulary, text), 2] for doc_id, text in texts.items()}
@@ -83,12 +90,11 @@ def test_contamination(spark, sample_dir):
 
 def test_neighbours(spark, sample_dir):
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in table_rows(sample_dir, "embeddings")}
-    expected = {
-        (query_id, vec_id)
-        for query_id in vectors
-        if query_id % 100 == 0
-        for vec_id in sorted(vectors.keys() - {query_id}, key=lambda n: np.linalg.norm(vectors[n] - vectors[query_id]))[:10]
-    }
+
+    def nearest(query_id):
+        return sorted(vectors.keys() - {query_id}, key=lambda n: np.linalg.norm(vectors[n] - vectors[query_id]))[:10]
+
+    expected = {(query_id, vec_id) for query_id in vectors if query_id % 100 == 0 for vec_id in nearest(query_id)}
     found = set(queries.nearest_embeddings(spark, sample_dir).select("query_id", "vec_id").collect())
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
@@ -97,7 +103,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_dir, word_vocabula
     pieces = corpus_pipeline.run(spark, tiny_dir, str(tmp_path)).collect()
     stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == pq.read_schema(table_path(tiny_dir, "documents")).names for stage in stages)
-    polite, trimmed, distinct, clean = (dict(sorted(zip(*stage.select([0, 1]).to_pydict().values()))) for stage in stages)
+    polite, trimmed, distinct, clean = (texts_by_id(stage.to_pylist()) for stage in stages)
 
     dropped = texts_in(tiny_dir).keys() - polite.keys()
     assert dropped and not any(row["doc_id"] in dropped and not row["toxic"] for row in table_rows(tiny_dir, "labels"))

@@ -48,7 +48,7 @@ def test_cuts_and_the_cache_never_change_an_id(name, batch_bytes, cache_bytes, m
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_with_any_letter_get_the_ids_of_the_library(name):
-    vocabulary, texts = Vocabulary.load(name), [f" a{chr(code)}b {chr(code)}.\n{chr(code)}," for code in range(1, 0x600)]
+    vocabulary, texts = Vocabulary.load(name), [f" a{sign}b {sign}.\n{sign}," for sign in map(chr, range(1, 0x600))]
     ids, _ = Encoder(vocabulary).encode(pa.array(texts), 0)
     assert ids.tolist() == [n for text in texts for n in [*library_ids(vocabulary, text), 0]]
 
