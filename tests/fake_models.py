@@ -97,7 +97,8 @@ class OnFakeVllm:
 
     def _chat(self, conversations, sampling, **options):
         note(self.name, kind="chat", conversations=conversations, **sampling, **options)
-        if any(len(turns[1]["content"].encode()) + sampling["max_tokens"] > self.max_model_len for turns in conversations):
+        longest = max(len(turns[1]["content"].encode()) for turns in conversations)
+        if longest + sampling["max_tokens"] > self.max_model_len:
             raise ValueError("The prompt is longer than the context.")
         completions = (self._complete(turns[1]["content"], sampling) for turns in conversations)
         return [types.SimpleNamespace(outputs=[completion]) for completion in completions]

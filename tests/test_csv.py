@@ -92,7 +92,8 @@ def test_a_source_without_a_required_column_is_refused(spark, tmp_path):
 
 
 def test_lenient_reading_skips_long_records_and_pads_short_ones(spark, tmp_path):
-    (tmp_path / "en.csv").write_text("text,like_count\nfine,1\nshort\nlong,2,3\nlonger,2,,,,,,,,,,4\nspare,2,\n\"open,3\n")
+    malformed = 'long,2,3\nlonger,2,,,,,,,,,,4\nspare,2,\n"open,3\n'
+    (tmp_path / "en.csv").write_text(f"text,like_count\nfine,1\nshort\n{malformed}")
     rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], COMMENT_COLUMNS, lenient=True)
     assert dict(rows.select("text", "like_count").collect()) == {"fine": 1, "short": None}
     with pytest.raises(Exception, match=r"Record \d of .*en.csv is malformed"):

@@ -69,7 +69,8 @@ def test_a_long_comment_is_labelled_without_failing_its_neighbours(spark, tmp_pa
     assert [row.parse_status for row in labelled.values()] == ["ok"] * 10 and labelled[0].keywords == ["end", "word"]
 
     model = HostedModel(OnFakeVllm(str(tmp_path), (('{"keywords": ["LAST"]}', 0.0),)))
-    (group,) = classify_groups(rows.selectExpr("*", "'v' AS video_id", "'c' AS comment_id", "row_no AS like_count"), model).collect()
+    one_video = rows.selectExpr("*", "'v' AS video_id", "'c' AS comment_id", "row_no AS like_count")
+    (group,) = classify_groups(one_video, model).collect()
     assert (group.n_comments, group.keywords, group.parse_status) == (10, ["end", "word"], "ok")
 
 

@@ -56,7 +56,8 @@ def test_logged_transcript_replies_become_judged_videos(spark, data_dir):
 
 def test_the_spans_of_the_confidences(spark):
     # The reply is made up for the test: one token reaches into the fence, and a verdict is quoted after it.
-    tokens = ["Hm 😀", ".```json{", '"is_ai_related":true,"is_ai_related"', ": fa", "", "lse", '}```"is_ai_related":true']
+    tokens = ["Hm 😀", ".```json{", '"is_ai_related":true,"is_ai_related"', ": fa", "", "lse"]
+    tokens += ['}```"is_ai_related":true']
     row = ("".join(tokens), tokens, [-1.0, -2.0, math.nan, -3.0, -50.0, -5.0, 0.5])
     scored = score_replies(spark.createDataFrame([row], ["reply", "tokens", "logprobs"])).select(*CONFIDENCES).first()
     assert list(scored) == pytest.approx([math.exp(-2.75), math.exp(-1.5), math.exp(-4)])

@@ -57,7 +57,7 @@ def assert_table(rows, data_dir, sql):
     assert_rows(rows.select(*expected[0]), expected)
 
 
-def test_screening_with_a_hot_comment_and_a_store_too_large_to_broadcast(spark, awkward_dir, replay, at_scale, monkeypatch):
+def test_screening_with_a_hot_comment_and_without_broadcasts(spark, awkward_dir, replay, at_scale, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 5)
     model = StoredReplies(load(spark, awkward_dir, "screen_replies"))
     output = replay("raw_comments", lambda arrivals, *paths: comments.screen_stream(arrivals, model, *paths))
@@ -108,8 +108,8 @@ def test_plain_csv_files_are_screened_by_a_hosted_model(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     # These comments, the second an advert, are made up for the test.
     header, model = "video_id,comment_id,text,like_count,published_at\n", HostedModel(RehearsalEngine())
-    records = ['v,a,"this is the\n""best"" one",3,\nv,b,get rich now at https://made-up.example,0,\n', "v,c,it came in later,,"]
-    for number, content in enumerate(records):
+    first = 'v,a,"this is the\n""best"" one",3,\nv,b,get rich now at https://made-up.example,0,\n'
+    for number, content in enumerate([first, "v,c,it came in later,,"]):
         (tmp_path / "inbox" / f"file {number}.csv").write_text(header + content)
         paths = f"{tmp_path}/clean", f"{tmp_path}/checkpoint"
         comments.screen_arriving_files(spark, [Source(f"{tmp_path}/inbox", "en")], model, *paths).awaitTermination()

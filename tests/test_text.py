@@ -119,7 +119,9 @@ def test_collapse_is_quick_on_very_long_lines():
     assert time.monotonic() - started < 10
 
 
-@pytest.mark.parametrize("beats", [["la, ", "la,  "], ["la,  "], ["la - ", "la -  ", "la -   "], ["la,  "] * 30 + ["la, "]])
+@pytest.mark.parametrize(
+    "beats", [["la, ", "la,  "], ["la,  "], ["la - ", "la -  ", "la -   "], ["la,  "] * 30 + ["la, "]]
+)
 def test_collapse_is_quick_on_irregular_chants(beats):
     chant = "".join(random.Random(0).choices(beats, k=30_000))[:120_000]
     assert repeats.collapse(chant[:3_000]) == brute_force.collapse(chant[:3_000])
