@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,20 @@ def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
 
 
+def with_group_figures(
+    rows: DataFrame, key: str, salt_by: str, figures: Sequence[str], having: str = "true"
+) -> DataFrame:
+    """Give each row the SQL aggregates ``figures`` of its ``key``, keeping only the keys ``having`` a condition.
+
+    A window would send all rows of a key to one task. Here they are summed up where they lie and joined under one of
+    64 salts, and the figures are copied only to the salts that their key has. ``rows`` are read twice.
+    """
+    salted = rows.withColumn("salt", F.expr(f"int(xxhash64({salt_by}) & 63)"))
+    groups = salted.groupBy(key).agg(*map(F.expr, ["bit_or(shiftleft(1L, salt)) AS salts", *figures])).where(having)
+    copies = groups.withColumn("salt", F.expr("explode(sequence(0, 63))")).where("getbit(salts, salt) = 1")
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt", "salts")
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array that is cheap to build even when it has an entry for each of very many partitions."""
     return F.regexp_extract_all(F.lit(" ".join(map(str, values))), F.lit(r"\S+"), 0).cast("array<bigint>")

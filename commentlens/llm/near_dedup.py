@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import only_ids, texts_of, without_ids
+from commentlens.llm.corpus import only_ids, texts_of, with_group_figures, without_ids
 from commentlens.llm.minhash import MinHasher, shingle_sets
 from commentlens.operators.graphs import connected_components
 from commentlens.operators.partitioning import ROWS_PER_SALT, lookup_join, spread
@@ -43,7 +43,7 @@ def near_duplicate_groups(
     ship_library(docs.sparkSession)
     texts = spread(texts_of(docs).where("doc_id IS NOT NULL"))
     sketches = materialize(_per_document(texts, shingle_words, MinHasher(n_bands, band_size).buckets))
-    sets = materialize(
+    sets = (
         sketches.where("n_shingles > 0")
         .groupBy("set_hash")
         .agg(F.min("doc_id").alias("node"), F.first("hashes").alias("buckets"))
@@ -53,12 +53,15 @@ def near_duplicate_groups(
     shingles = materialize(in_stars.selectExpr("doc_id AS node", "hashes AS shingles"))
 
     spokes = stars.where("node <> hub")
-    components = connected_components(_confirmed(spokes.selectExpr("node AS a", "hub AS b"), shingles, min_percent))
+    star_pairs = materialize(spokes.selectExpr("node AS a", "hub AS b").distinct())
+    components = connected_components(_confirmed(star_pairs, shingles, min_percent))
     contested = materialize(_contested(spokes, components).join(shingles, "node"))
-    late_links = _confirmed(_possible_links(_prefixes(contested, min_percent)), shingles, min_percent)
-    components = connected_components(components.toDF("a", "b").union(late_links))
+    late_pairs = materialize(_possible_links(_prefixes(contested, min_percent)))
+    if not late_pairs.isEmpty():
+        late_links = _confirmed(late_pairs, contested.select("node", "shingles"), min_percent)
+        components = connected_components(components.toDF("a", "b").union(late_links))
 
-    set_components = materialize(_with_component(sets, components).select("set_hash", "component"))
+    set_components = _with_component(sets, components).select("set_hash", "component")
     return (
         lookup_join(sketches.drop("hashes"), set_components, "set_hash", "doc_id")
         .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
@@ -97,19 +100,15 @@ def _stars(members: DataFrame) -> DataFrame:
     The hub is the member that meets most others in all its buckets. That is the one nearest to the middle of a group
     of variants, so nearly all links are found at the first try.
     """
-    sizes = materialize(members.groupBy("bucket").agg(F.expr("count(*) - 1 AS n_others")).where("n_others > 0"))
-    shared = materialize(
-        lookup_join(members, sizes, "bucket", "node", "inner").select(
-            "bucket", "node", F.sum("n_others").over(Window.partitionBy("node")).alias("n_met")
-        )
-    )
-    hubs = shared.groupBy("bucket").agg(F.max_by("node", F.struct("n_met", "node")).alias("hub"))
-    return materialize(lookup_join(shared.drop("n_met"), hubs, "bucket", "node", "inner"))
+    shared = with_group_figures(members, "bucket", "node", ["count(*) - 1 AS n_others"], "n_others > 0")
+    rated = materialize(shared.selectExpr("bucket", "node", "sum(n_others) OVER (PARTITION BY node) AS n_met"))
+    hub = "max_by(node, struct(n_met, node)) AS hub"
+    return materialize(with_group_figures(rated, "bucket", "node", [hub]).drop("n_met"))
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough. Either end may be in very many pairs."""
-    with_a = lookup_join(materialize(pairs.distinct()), shingles.toDF("a", "set_a"), "a", "b", "inner")
+    """The saved pairs ``(a, b)`` whose full sets are similar enough. The end ``b`` may be in very many of them."""
+    with_a = pairs.join(shingles.toDF("a", "set_a"), "a")
     with_both = lookup_join(with_a, shingles.toDF("b", "set_b"), "b", "a", "inner")
     n_shared = "size(array_intersect(set_a, set_b))"
     is_similar = f"{100 + min_percent}L * {n_shared} >= {min_percent}L * (size(set_a) + size(set_b))"
@@ -122,9 +121,8 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def _contested(spokes: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes that share a bucket with a node of another component and have not been compared with it."""
-    placed = materialize(_with_component(spokes.drop("hub"), components))
-    mixed = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
-    return lookup_join(placed, mixed, "bucket", "node", "inner").select("node", "component").distinct()
+    placed, is_mixed = _with_component(spokes.drop("hub"), components), "min(component) < max(component) AS is_mixed"
+    return with_group_figures(placed, "bucket", "node", [is_mixed], "is_mixed").select("node", "component").distinct()
 
 
 def _prefixes(contested: DataFrame, min_percent: int) -> DataFrame:
@@ -135,10 +133,9 @@ def _prefixes(contested: DataFrame, min_percent: int) -> DataFrame:
     far from its group has used them up on its own changes.
     """
     held = contested.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    holders = materialize(held.groupBy("shingle").agg(F.count("*").alias("n_holders")).where("n_holders > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle")
     return materialize(
-        lookup_join(held, holders, "shingle", "node", "inner")
+        with_group_figures(held, "shingle", "node", ["count(*) AS n_holders"], "n_holders > 1")
         .withColumn("max_overlap", F.row_number().over(commonest_first))
         .where(f"100L * max_overlap >= {min_percent} * size")
         .withColumn("max_partner", F.expr(f"({100 + min_percent}L * max_overlap) div {min_percent} - size"))
@@ -164,13 +161,14 @@ def _possible_links(prefixes: DataFrame) -> DataFrame:
         )
         .where("n_components > 1")
     )
-    ends = materialize(lookup_join(prefixes, shingles, "shingle", "node", "inner").where("max_partner >= least_size"))
+    ends = lookup_join(prefixes, materialize(shingles), "shingle", "node", "inner").where("max_partner >= least_size")
     few = ends.where("component <> largest").withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))"))
     many = ends.withColumn("salt", F.pmod(F.xxhash64("node"), F.col("n_salts")))
     return (
-        few.alias("a")
-        .join(many.alias("b"), ["shingle", "salt"])
-        .where("a.component < b.component OR b.component = b.largest")
+        many.alias("a")
+        .join(few.alias("b"), ["shingle", "salt"])
+        .where("a.component < b.component OR a.component = a.largest")
         .where("a.size <= b.max_partner AND b.size <= a.max_partner")
         .selectExpr("a.node AS a", "b.node AS b")
+        .distinct()
     )
