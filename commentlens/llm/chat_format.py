@@ -9,7 +9,7 @@ percent-encoded, which leaves ordinary names alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from commentlens.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# Appending to an array copies it, and finding a code point scans the text before it. Working in chunks of turns keeps
+# both cheap in a very long conversation.
+_CHUNK = 128
+
 
 def format_chats(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, learned_roles: Sequence[str] = ("assistant",)
@@ -69,15 +73,46 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     """The original texts under the spans of a loss mask, in order."""
-    return F.transform(loss_mask, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+
+    def texts_of_chunk(spans: Column) -> Column:
+        first, last = spans[0]["start"], F.element_at(spans, -1)
+
+        def cut(stretch: Column) -> Column:
+            return F.transform(spans, lambda span: F.substr(stretch, span["start"] - first + 1, span["length"]))
+
+        return _computed_once(F.substr(formatted, first + 1, last["start"] + last["length"] - first), cut)
+
+    return F.transform(F.flatten(F.transform(_chunks(loss_mask), texts_of_chunk)), unescape)
 
 
 def _loss_mask(turns: Column) -> Column:
+    def progress(end: Column, spans: Column) -> Column:
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
     def add_turn(so_far: Column, turn: Column) -> Column:
         start, length = so_far["end"] + F.length(turn.head), F.length(turn.body)
         span = F.struct(start.alias("start"), length.alias("length"))
         spans = F.when(turn.is_learned, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
-        return F.struct((start + length + len(TURN_END)).alias("end"), spans.alias("spans"))
+        return progress(start + length + len(TURN_END), spans)
+
+    def add_chunk(so_far: Column, chunk: Column) -> Column:
+        def joined(own: Column) -> Column:
+            return progress(own["end"], F.concat(so_far["spans"], own["spans"]))
+
+        return F.aggregate(chunk, progress(so_far["end"], no_spans), add_turn, joined)
+
+    no_spans = F.array().cast("array<struct<start: int, length: int>>")
+    return F.aggregate(_chunks(turns), progress(F.lit(0), no_spans), add_chunk)["spans"]
+
+
+def _chunks(entries: Column) -> Column:
+    def cut(own: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(1), F.size(own) + 1, F.lit(_CHUNK)), lambda first: first <= F.size(own))
+        return F.when(own.isNotNull(), F.transform(firsts, lambda first: F.slice(own, first, _CHUNK)))
+
+    return _computed_once(entries, cut)
+
 
-    nothing = F.expr("struct(0 AS end, CAST(array() AS array<struct<start: int, length: int>>) AS spans)")
-    return F.aggregate(turns, nothing, add_turn, lambda total: total["spans"])
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable; an expression inside a lambda would be evaluated again for every element."""
+    return F.transform(F.array(value), use)[0]

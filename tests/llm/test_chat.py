@@ -94,7 +94,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         return "".join(chance.choices(pieces, k=chance.randrange(8)))
 
     chats = [[(chance.choice(["assistant", noise()]), noise()) for _ in range(1 + n % 5)] for n in range(1_000)]
-    chats += [[("assistant", "<" + "\\" * 200_000 + "| long " * 50_000)], [("assistant", "many")] * 1_000]
+    chats += [[("assistant", "<" + "\\" * 200_000 + "| long " * 50_000)]]
+    chats += [[("assistant", f"é{n} " * 20) for n in range(30_000)]]
     text = F.col("formatted")
     formatted = format_chats(records_of(spark, map(as_messages, chats)))
     found = formatted.select(text, read_turns(text), masked_texts(text, F.col("loss_mask"))).collect()
