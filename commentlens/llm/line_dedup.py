@@ -7,8 +7,8 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import texts_of
-from commentlens.operators.partitioning import lookup_join, spread
+from commentlens.llm.corpus import texts_of, with_group_figures
+from commentlens.operators.partitioning import spread
 from commentlens.sources.workspace import materialize
 
 MIN_LINE_CHARS = 40
@@ -30,19 +30,16 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: int
     through, except that the two new ones replace any of the same name.
     """
     lines = materialize(_hashed_lines(spread(texts_of(docs)), min_chars))
-    repeated = materialize(
-        lines.groupBy("line_hash")
-        .agg(F.count_distinct("doc_id").alias("n_documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_documents") >= min_documents)
-        .select("line_hash", "keeper")
-    )
-    losses = materialize(
-        lookup_join(lines, repeated, "line_hash", F.struct("row_key", "position"), "inner")
+    figures = ["count(DISTINCT doc_id) AS n_documents", "max(doc_id) AS keeper"]
+    losses = (
+        with_group_figures(lines, "line_hash", "row_key, position", figures, f"n_documents >= {min_documents:d}")
         .where("doc_id IS DISTINCT FROM keeper")
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key")).join(losses, "row_key", "left")
+    # Common lines reach a fixed share of all documents, so the losses grow with the corpus and are never broadcast.
+    keyed = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    rows = keyed.join(losses.hint("merge"), "row_key", "left")
     split = rows.select("row", _lines("row.text").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\\n')")
     rewritten = (
