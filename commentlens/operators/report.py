@@ -69,14 +69,21 @@ def report_sections(rows: DataFrame) -> DataFrame:
 
 
 def page_body(rows: DataFrame) -> DataFrame:
-    """Render ``report_rows`` as the ``html`` fragments of a single page, sorted across range partitions."""
-    sections = rows.groupBy("section_no", "title", "channel_title").agg(
-        F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no")
+    """Render ``report_rows`` as the ``html`` fragments of a single page, whose last section is left open.
+
+    Each ``block`` of rows lies in order in one partition. It also sees the row before it, to tell where sections begin.
+    """
+    blocks = F.expr(f"explode(sequence((line_no - 1) div {ROWS_PER_PAGE}, line_no div {ROWS_PER_PAGE}))")
+    heading = F.concat_ws("", F.when(F.isnotnull("before"), html.SECTION_END), _heading())
+    line = F.concat_ws("", F.when(~F.equal_null("before", "section_no"), heading), _row_html())
+    return (
+        rows.withColumn("block", blocks)
+        .withColumn("before", F.lag("section_no").over(Window.partitionBy("block").orderBy("line_no")))
+        .where(f"line_no > block * {ROWS_PER_PAGE}")
+        .select("block", "line_no", line.alias("html"))
+        .sortWithinPartitions("block", "line_no")
+        .drop("line_no")
     )
-    opening = _fragment("first_line_no", -1, html.section_start("title", "channel_title"))
-    closing = _fragment("last_line_no", 1, F.lit(html.SECTION_END))
-    lines = rows.select(F.inline(F.array(_fragment("line_no", 0, _row_html()))))
-    return lines.union(sections.select(F.inline(F.array(opening, closing)))).orderBy("line_no", "side")
 
 
 def paged_body(rows: DataFrame, rows_per_page: int) -> DataFrame:
@@ -88,7 +95,7 @@ def paged_body(rows: DataFrame, rows_per_page: int) -> DataFrame:
     before, after = F.lag("section_no").over(page), F.lead("section_no").over(page)
     line = F.concat_ws(
         "",
-        F.when(~F.equal_null(before, "section_no"), html.section_start("title", "channel_title")),
+        F.when(~F.equal_null(before, "section_no"), _heading()),
         _row_html(),
         F.when(~F.equal_null(after, "section_no"), html.SECTION_END),
     )
@@ -96,8 +103,8 @@ def paged_body(rows: DataFrame, rows_per_page: int) -> DataFrame:
     return paged.select("page", "line_no", line.alias("html")).sortWithinPartitions("page", "line_no").drop("line_no")
 
 
-def _fragment(line_no: str, side: int, markup: Column) -> Column:
-    return F.struct(F.col(line_no).alias("line_no"), F.lit(side).alias("side"), markup.alias("html"))
+def _heading() -> Column:
+    return html.section_start("title", "channel_title")
 
 
 def _row_html() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -12,7 +13,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlens.functions.html import PAGE_END, PAGE_START
+from commentlens.functions.html import PAGE_END, PAGE_START, SECTION_END
 from commentlens.sources import files
 from commentlens.sources.tables import SAVE_FOLDERS, next_save_number
 from commentlens.sources.workspace import scratch_path, ship_library
@@ -21,14 +22,15 @@ _MARKER = "_pages.json"
 
 
 def write_page(fragments: DataFrame, path: str) -> list[str]:
-    """Write the sorted ``html`` column as the body of one page, however long, and return that file.
+    """Write the ``html`` column, ``block`` by ``block``, as one page, however long, and return that file.
 
-    The executors write their ranges of the page side by side, and these are joined in bounded memory.
+    The executors write the blocks side by side, and these are joined in bounded memory.
     """
     spark = fragments.sparkSession
     folder, parts = _new_report(spark, path), scratch_path(spark)
-    fragments.select("html").write.option("maxRecordsPerFile", 0).text(parts, compression="none")
-    return _finish_one_page(spark, folder, files.glob(spark, f"{parts}/part-*"))
+    fragments.write.option("maxRecordsPerFile", 0).partitionBy("block").text(parts, compression="none")
+    blocks = {int(re.findall(r"/block=(\d+)/", part)[-1]): part for part in files.glob(spark, f"{parts}/*/part-*")}
+    return _finish_one_page(spark, folder, [blocks[number] for number in sorted(blocks)])
 
 
 def write_pages(fragments: DataFrame, path: str) -> list[str]:
@@ -57,7 +59,8 @@ def _new_report(spark: SparkSession, path: str) -> str:
 
 
 def _finish_one_page(spark: SparkSession, folder: str, parts: list[str]) -> list[str]:
-    files.concatenate(spark, f"{folder}/{_page_name(1)}", PAGE_START.encode(), parts, PAGE_END.encode())
+    end = SECTION_END + PAGE_END if parts else PAGE_END
+    files.concatenate(spark, f"{folder}/{_page_name(1)}", PAGE_START.encode(), parts, end.encode())
     return _finish(spark, folder, 1)
 
 

@@ -160,7 +160,7 @@ def test_merged_answers(spark, data_dir):
 def test_merging_twice_changes_no_label(spark, sample_dir, tmp_path):
     SavedTable(spark, tmp_path).append(load(spark, sample_dir, "labeled_comments"))
     log = load(spark, sample_dir, "batch_replies")
-    once = merge_logged_answers(str(tmp_path), log)
+    once = rows_of(merge_logged_answers(str(tmp_path), log))
     twice = merge_logged_answers(str(tmp_path), log)
-    assert {row.outcome for row in once.collect()} == {"kept", "repaired", "inserted"}
-    assert_rows(twice, [{**row, "outcome": "kept"} for row in rows_of(once)])
+    assert {row["outcome"] for row in once} == {"kept", "repaired", "inserted"}
+    assert_rows(twice, [{**row, "outcome": "kept"} for row in once])
