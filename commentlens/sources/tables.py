@@ -104,7 +104,8 @@ class SavedTable:
         self._markers: dict[int, dict] = {}
 
     def exists(self) -> bool:
-        return bool(self._current_saves() or self._plain_sources())
+        has_content = self._current_saves() or self._plain_entries()
+        return bool(has_content) or files.is_file(self.spark, self.path)
 
     def last_tag(self) -> Any:
         saves = self._current_saves()

@@ -42,6 +42,10 @@ def test_a_missing_table_is_named(table):
         table.read()
 
 
+def test_an_empty_folder_is_not_a_table_yet(spark, tmp_path):
+    assert not SavedTable(spark, tmp_path).exists()
+
+
 def test_replacing_doubles_nothing_for_any_reader(spark, table, tmp_path):
     pairs(spark, ("plain", 0)).write.parquet(table.path)
     table.replace(pairs(spark, ("01", 1), ("02", 2)), partition_by="key")
