@@ -171,9 +171,11 @@ def _suspect_words(counts: DataFrame) -> DataFrame:
     evidence = f"""
         n_toxic * ln(n_toxic / n / {share!r}D)
         + coalesce((n - n_toxic) * ln((n - n_toxic) / n / {1 - share!r}D), 0) AS evidence"""
+    # A word is in at most all examples, so there are no more different counts than examples.
+    peers = F.broadcast(counts.groupBy("n").agg(F.count("*").alias("n_peers")))
     return (
         counts.where(F.col("n_toxic") >= (share + MIN_TOXIC_SHARE * (1 - share)) * F.col("n"))
-        .join(counts.groupBy("n").agg(F.count("*").alias("n_peers")), "n")
+        .join(peers, "n")
         .selectExpr("word", "n_peers", evidence)
         .where("evidence >= ln(n_peers)")
         .orderBy(F.desc("evidence"), "word")
