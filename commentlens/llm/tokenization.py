@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,6 +28,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # A space or line feed, then Latin, Greek or Cyrillic letters that stay letters in lower case and under NFC.
 _PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
 _SPACE_AS_BYTE_LEVEL = "Ġ"
+_SPACE_AS_PIECE = "▁"
 
 # The UTF-8 bytes, as numbers, of the white space beyond ASCII. U+180E was white space in earlier Unicode versions.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in range(0x80, 0x3001) if chr(c).isspace() or c == 0x180E]
@@ -110,8 +112,8 @@ class Encoder:
 
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray, np.ndarray]]:
         """Per batch: the ids of its distinct pieces, its pieces as indexes of those, and its tokens in each text."""
-        data, offsets = _bytes_and_offsets(texts)
-        for edges in piece_edges(data, offsets, self._batch_bytes, self.cuts_texts):
+        data, offsets = _bytes_and_offsets(self._library.prepared(texts))
+        for edges in piece_edges(data, offsets, self._batch_bytes, self.cuts_texts, self._library.cuts_only_at_spaces):
             pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
             numbered = pieces.dictionary_encode()
             ids, indexes = self._ids_of(numbered.dictionary), numbered.indices.to_numpy()
@@ -151,19 +153,32 @@ class Encoder:
 
 
 class _SentencePiece:
-    keeps_words_apart = False
+    cuts_only_at_spaces = True
 
     def __init__(self, content: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.keeps_words_apart = _spaces_open_pieces(self._processor)
         self.largest_id = self._processor.vocab_size() - 1
 
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """Write out the space that the model puts before a text, so that every piece of a cut text starts with one."""
+        if not self.keeps_words_apart:
+            return texts
+        spaced = pc.replace_substring(texts, _SPACE_AS_PIECE, " ")
+        return pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._processor.encode(texts, num_threads=1)
+        if not self.keeps_words_apart:
+            return self._processor.encode(texts, num_threads=1)
+        lone_space = [self._processor.piece_to_id(_SPACE_AS_PIECE)]
+        return [ids or lone_space for ids in self._processor.encode([text[1:] for text in texts], num_threads=1)]
 
     encode_words = encode
 
 
 class _Tokenizers:
+    cuts_only_at_spaces = False
+
     def __init__(self, content: bytes):
         # A task has one core, so the library's thread pool would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -174,6 +189,9 @@ class _Tokenizers:
         self._to_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        return texts
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -192,14 +210,17 @@ class _Tokenizers:
         ]
 
 
-def piece_edges(data: np.ndarray, offsets: np.ndarray, batch_bytes: int, cuts_texts: bool) -> Iterator[np.ndarray]:
+def piece_edges(
+    data: np.ndarray, offsets: np.ndarray, batch_bytes: int, cuts_texts: bool, only_at_spaces: bool = False
+) -> Iterator[np.ndarray]:
     """For each batch of about ``batch_bytes``, the byte offsets of its pieces' edges, from its start to its end."""
     start, n_batches = offsets[0], max(round((offsets[-1] - offsets[0]) / batch_bytes), 1)
     for low, high in pairwise(np.linspace(start, offsets[-1], n_batches + 1, dtype=np.int64)):
         is_edge = np.zeros(high - low + 1, bool)
         is_edge[offsets[(offsets > low) & (offsets <= high)] - low] = True
         if cuts_texts:
-            is_edge[_safe_cuts(data, low + 1, high + 1) - low] = True
+            cuts = _safe_cuts(data, low + 1, high + 1)
+            is_edge[(cuts[data[cuts] == ord(" ")] if only_at_spaces else cuts) - low] = True
         edges = np.concatenate([[start], np.flatnonzero(is_edge) + low])
         if len(edges) > 1:
             yield edges
@@ -253,6 +274,20 @@ def _keeps_words_apart(config: dict) -> bool:
     )
 
 
+def _spaces_open_pieces(processor: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether a model changes a text only by a space before it, and has no piece that runs on into the next word."""
+    every_sign = "".join(map(chr, chain(range(1, 0xD800), range(0xE000, sys.maxunicode + 1))))
+    probe = f"  {every_sign}  a "
+    pieces = processor.id_to_piece(list(range(processor.vocab_size())))
+    return (
+        processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_AS_PIECE)
+        and _SPACE_AS_PIECE in pieces
+        and not any(_SPACE_AS_PIECE in piece.lstrip(_SPACE_AS_PIECE) for piece in pieces)
+        # Merge ranks are whole numbers. A unigram model adds up its scores, so rounding could tip a tie after a cut.
+        and all(processor.get_score(number).is_integer() for number in range(len(pieces)))
+    )
+
+
 def packed_ids(ids: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
     """The ids between each two ``edges`` as little-endian unsigned 32-bit integers, the form of ``ids`` columns."""
     data = pa.py_buffer(ids[edges[0] : edges[-1]].astype("<u4"))

@@ -60,14 +60,31 @@ def test_batches_are_even_in_bytes_whatever_the_lengths_of_the_texts():
     assert sum(sizes) == len(data) and all(980 <= size <= 1_020 for size in sizes)
 
 
+@pytest.mark.parametrize("batch_bytes", [1 << 20, 97])
+def test_sentencepiece_texts_are_cut_without_changing_an_id(batch_bytes):
+    vocabulary = Vocabulary.load("piece_bpe_32k.model")
+    marked = [text.replace("l", "▁").replace("7", ";") for text in tricky_texts(2_000)]
+    texts = [None, "", " ", "▁", "a" + " " * 40 + "b ", "<s> <unk>", prose(20_000, 0), *tricky_texts(3_000), *marked]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content).encode([t or "" for t in texts])
+    encoder, column = Encoder(vocabulary, batch_bytes), pa.array(["sliced off", *texts])[1:]
+    ids, ends = encoder.encode(column, 2)
+    assert encoder.cuts_texts
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == [[*own, 2] for own in expected]
+    assert encoder.lengths(column).tolist() == list(map(len, expected))
+    assert encoder.lengths(column[:0]).tolist() == [] and encoder.lengths(column[:1]).tolist() == [0]
+
+
 def test_other_tokenizers_get_whole_texts(byte_vocabulary):
     config, texts = json.loads(byte_vocabulary.content), tricky_texts(300)
     config["pre_tokenizer"]["add_prefix_space"] = True
     prefixed = Vocabulary(json.dumps(config).encode(), is_sentencepiece=False)
     assert Encoder(prefixed, 50).lengths(pa.array(texts)).tolist() == [len(library_ids(prefixed, t)) for t in texts]
 
-    pieces = Vocabulary.load("piece_bpe_32k.model")
+    # Appended to a model, this field switches on its removal of extra white space.
+    squeezes_spaces = b"\x1a\x02\x20\x01"
+    pieces = Vocabulary(Vocabulary.load("piece_bpe_32k.model").content + squeezes_spaces, is_sentencepiece=True)
     expected = sentencepiece.SentencePieceProcessor(model_proto=pieces.content).encode(texts)
+    assert not Encoder(pieces).cuts_texts
     assert Encoder(pieces, 50).lengths(pa.array(texts)).tolist() == list(map(len, expected))
     with pytest.raises(ValueError, match="neither"):
         Vocabulary.load("byte_bpe_50k.tiktoken")
