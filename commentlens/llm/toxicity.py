@@ -22,7 +22,7 @@ from commentlens.operators.partitioning import spread, with_costly_column
 from commentlens.sources.workspace import materialize, ship_library
 
 MAX_EXAMPLES = 100_000
-WINDOWS_PER_CLASS = 10_000
+DICTIONARY_WINDOWS = 10_000
 MAX_WINDOW_CHARS = 64
 MIN_TOXIC_SHARE = 0.7
 WITNESSES_PER_DOCUMENT = 3
@@ -78,15 +78,20 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.slope * self.margin(_distinct_words(text)) + self.intercept)))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, dictionary_windows: int = DICTIONARY_WINDOWS
+) -> ToxicityModel:
     """Train both dictionaries and calibrate the score, on the documents that ``labels`` (doc_id, toxic 0 or 1) cover.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Their words are counted in
-    Spark, and at most ``WINDOWS_PER_CLASS`` words per dictionary are collected.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. All their words are counted
+    in Spark. ``dictionary_windows`` is the size of each dictionary, which holds the commonest windows of its class;
+    only these are collected. It sets no limit on scoring, where other words compress as far as they resemble them.
 
     Labels with a null are left out, and a document with conflicting labels counts as toxic. Without toxic examples
     the model scores every text low, and without any examples 0.5. Other columns of both tables are ignored.
     """
+    if max_examples < 1 or dictionary_windows < 1:
+        raise ValueError("Training needs room for at least one example and one window per dictionary.")
     ship_library(docs.sparkSession)
     texts = texts_of(docs)
     chosen = (
@@ -100,7 +105,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     )
     labelled = spread(texts).join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.select("doc_id", "toxic", _distinct_words("text").alias("words")))
-    model = ToxicityModel(*map(_train_dictionary, _training_words(examples)))
+    model = ToxicityModel(*map(_train_dictionary, _training_words(examples, dictionary_windows)))
     histogram = (
         examples.groupBy(F.round(model.margin(F.col("words")), 2).alias("margin"))
         .agg(F.count("*"), F.sum("toxic"))
@@ -137,7 +142,7 @@ def _window(word: str) -> bytes:
     return f" {word} ".encode() + _FILLER
 
 
-def _training_words(examples: DataFrame) -> tuple[list[str], list[str]]:
+def _training_words(examples: DataFrame, n_words: int) -> tuple[list[str], list[str]]:
     """The toxic and the ordinary training text, most common words first.
 
     A toxic document contributes only its few most telling words. Its other rare words look just as toxic when it has
@@ -152,16 +157,16 @@ def _training_words(examples: DataFrame) -> tuple[list[str], list[str]]:
     telling_first = Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "word")
     witnesses = (
         mentions.where("toxic = 1")
-        .join(F.broadcast(_suspect_words(counts)), "word")
+        .join(F.broadcast(_suspect_words(counts, n_words)), "word")
         .withColumn("rank", F.dense_rank().over(telling_first))
         .where(F.col("rank") <= WITNESSES_PER_DOCUMENT)
         .groupBy("word")
         .agg(F.count("*").alias("n"))
     )
-    return _most_common(witnesses), _most_common(counts.where("2 * n_toxic < n"))
+    return _most_common(witnesses, n_words), _most_common(counts.where("2 * n_toxic < n"), n_words)
 
 
-def _suspect_words(counts: DataFrame) -> DataFrame:
+def _suspect_words(counts: DataFrame, n_words: int) -> DataFrame:
     """The words that lean towards toxic documents further than any equally common word would by chance.
 
     ``evidence`` is the exponent of the Chernoff bound on that chance for one word.
@@ -179,12 +184,12 @@ def _suspect_words(counts: DataFrame) -> DataFrame:
         .selectExpr("word", "n_peers", evidence)
         .where("evidence >= ln(n_peers)")
         .orderBy(F.desc("evidence"), "word")
-        .limit(WINDOWS_PER_CLASS)
+        .limit(n_words)
     )
 
 
-def _most_common(counts: DataFrame) -> list[str]:
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(WINDOWS_PER_CLASS).collect()]
+def _most_common(counts: DataFrame, n_words: int) -> list[str]:
+    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(n_words).collect()]
 
 
 def _train_dictionary(words: Sequence[str]) -> bytes:
@@ -199,10 +204,11 @@ def _train_dictionary(words: Sequence[str]) -> bytes:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """A compressor that searches its dictionary thoroughly and writes the shortest frame header."""
+    window_log = max(len(dictionary).bit_length() + 1, 20)
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=20,
-        hash_log=17,
-        chain_log=17,
+        window_log=window_log,
+        hash_log=window_log - 3,
+        chain_log=window_log - 3,
         search_log=4,
         min_match=4,
         strategy=zstandard.STRATEGY_LAZY,

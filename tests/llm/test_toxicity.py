@@ -57,3 +57,15 @@ def test_odd_rows_are_scored_low_and_kept(odd_docs, model):
 def test_training_without_toxic_examples_flags_nothing(spark, odd_docs, labels, low, high):
     scores = column_of(score_toxicity(odd_docs, train_toxicity(odd_docs, labels_of(spark, labels))), "score")
     assert low <= min(scores) and max(scores) <= high
+
+
+def test_a_small_dictionary_still_scores_every_word(spark, model):
+    chance = random.Random(2)
+    texts = [document(chance, chance.sample(INSULTS, 2) if n % 5 == 0 else ()) for n in range(300)]
+    docs, labels = corpus(spark, texts), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    small = train_toxicity(docs, labels, dictionary_windows=50)
+    assert len(small.ordinary_dictionary) < len(model.ordinary_dictionary) / 4
+    flagged = score_toxicity(docs, small).where("predicted = 1")
+    assert sorted(column_of(flagged, "doc_id")) == list(range(0, 300, 5))
+    with pytest.raises(ValueError, match="at least one"):
+        train_toxicity(docs, labels, dictionary_windows=0)
