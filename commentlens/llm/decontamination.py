@@ -12,6 +12,7 @@ from commentlens.sources.workspace import materialize
 
 # The window widths, in words, each with the distance between a document's windows of that width.
 STRIDES = {width: max(round(width / 6), 1) for width in (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 53, 63)}
+SHORT_ITEM_WORDS = 512
 _WEIGHT_UNIT = 1_000
 
 
@@ -49,7 +50,9 @@ def benchmark_matches(
         .selectExpr("*", "monotonically_increasing_id() AS item_no", f"{_width_for('size(words)')} AS width")
     )
     items_by_width = dict(items.groupBy("width").count().collect())
-    passages = materialize(_candidate_passages(docs, items, sorted(items_by_width) or [1], radius, n_blocks))
+    texts = texts_of(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    candidates = materialize(_candidates(texts, items, sorted(items_by_width) or [1], radius, n_blocks))
+    passages = _passages(candidates, texts)
     weighted = materialize(_weighted_items(items, shingle_words, sum(items_by_width.values())))
     hits = F.expr("transform(tiers, tier -> (tier.weight, size(array_intersect(tier.shingles, shingles)) AS n))")
     compared = (
@@ -99,24 +102,49 @@ def _windows(texts: DataFrame, widest: int) -> DataFrame:
     return with_fingerprint(texts.withColumn("start", F.explode(starts)).drop("stride"), widest)
 
 
-def _candidate_passages(docs: DataFrame, items: DataFrame, widths: list[int], radius: int, n_blocks: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, widths: list[int], radius: int, n_blocks: int) -> DataFrame:
+    """The distinct places at which an item may lie. That of a short item brings its ``passage`` along."""
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     known = _windows(items.withColumns({"hashes": hashes, "stride": F.lit(1)}), widths[-1]).selectExpr(
         "item_no", "size(words) AS item_words", "start AS item_start", "width", "fingerprint AS known_fingerprint"
     )
     sizes = ", ".join(f"({width} AS width, {STRIDES[width]} AS stride)" for width in widths)
-    texts = spread(texts_of(docs)).select("doc_id", plain_words("text").alias("words")).withColumn("hashes", hashes)
-    windows = _windows(texts.selectExpr("*", f"inline(array({sizes}))"), widths[-1])
+    split = spread(texts).select("doc_id", "row_key", plain_words("text").alias("words")).withColumn("hashes", hashes)
+    windows = _windows(split.selectExpr("*", f"inline(array({sizes}))"), widths[-1])
     return (
         hamming_join(windows, materialize(known), radius, n_blocks)
         .withColumn("first_word", F.expr("greatest(least(start - item_start, size(words) - item_words), 0)"))
-        .withColumn("passage", F.expr("array_join(slice(words, first_word + 1, item_words), ' ')"))
-        .groupBy("doc_id", "item_no", "first_word", "passage")
+        .withColumn("passage", F.when(F.col("item_words") <= SHORT_ITEM_WORDS, F.array_join(_passage_words(), " ")))
+        .groupBy("doc_id", "row_key", "item_no", "item_words", "first_word", "passage")
         .agg(F.min("distance").alias("distance"))
-        .select("doc_id", "item_no", "first_word", "distance", F.split("passage", " ").alias("words"))
     )
 
 
+def _passages(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``words`` at each of the saved ``candidates``.
+
+    A long item is hit by ever more windows, so cutting its passage for each hit would be quadratic in its length. Its
+    places are therefore joined back to their texts, which are then split only once.
+    """
+    place = ["item_no", "first_word", "distance"]
+    short = candidates.where("passage IS NOT NULL").select("doc_id", *place, F.split("passage", " ").alias("words"))
+    uncut = candidates.where("passage IS NULL")
+    if uncut.isEmpty():
+        return short
+    places = materialize(uncut.groupBy("row_key").agg(F.collect_list(F.struct(*place, "item_words")).alias("places")))
+    long = (
+        lookup_join(texts, places, "row_key", F.spark_partition_id(), "inner")
+        .select("doc_id", "places", plain_words("text").alias("words"))
+        .select("doc_id", "words", F.inline("places"))
+        .select("doc_id", *place, _passage_words().alias("words"))
+    )
+    return short.union(materialize(long))
+
+
+def _passage_words() -> Column:
+    return F.expr("slice(words, first_word + 1, item_words)")
+
+
 def _shingles(size: int) -> Column:
     """The distinct shingles of ``words``; a passage that is shorter than one has itself as its only shingle."""
     starts = f"sequence(1, greatest(size(words) - {size - 1}, 1))"

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from commentlens.llm import simhash
+from commentlens.llm import decontamination, simhash
 from commentlens.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tests.helpers import column_of, final_plan
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, corpus, prose, with_clashing_columns, words
@@ -72,7 +72,9 @@ def test_the_search_finds_exactly_the_pairs_within_the_radius(spark, monkeypatch
     }
 
 
-def test_matches_are_those_of_comparing_every_passage(spark, at_scale):
+@pytest.mark.parametrize("short_item_words", [decontamination.SHORT_ITEM_WORDS, 14])
+def test_matches_are_those_of_comparing_every_passage(spark, at_scale, monkeypatch, short_item_words):
+    monkeypatch.setattr(decontamination, "SHORT_ITEM_WORDS", short_item_words)
     template = prose(12, "template")
     items = [prose(length, f"item {length}") for length in (5, 6, 9, 10, 14, 18, 19, 30, 47, 59, 62, 73, 150)]
     items += [f"{template} {prose(3, f'question {number}')}" for number in range(6)]
@@ -89,6 +91,16 @@ def test_matches_are_those_of_comparing_every_passage(spark, at_scale):
     assert sum(similarity < 1 for similarity in expected.values()) > 10 and min(expected)[0] == 2
 
 
+def test_a_very_long_item_is_found_whole_and_changed(spark):
+    item = words(12_000, "long item")
+    changed = ["other" if number % 100 == 50 else word for number, word in enumerate(item)]
+    texts = {1: [*words(7, "before"), *item], None: changed, 2: item[:6_000], 3: words(12_000, "clean")}
+    docs = corpus(spark, [(doc_id, " ".join(own)) for doc_id, own in texts.items()])
+    found = {row.doc_id: row for row in benchmark_matches(docs, benchmark_of(spark, [" ".join(item)])).collect()}
+    assert found.keys() == {1, None} and found[1] == (1, 0, 1.0, 7, 12_000, 0)
+    assert found[None].similarity == pytest.approx((11_996 - 600) / (11_996 + 600))
+
+
 def test_odd_documents_and_items(spark, odd_docs):
     ending = " ".join(ODD_ROWS[-1][1].split()[-20:])
     rows = [(1, None), (2, ""), (3, "The least id"), (8, ending), (8, ending), (7, ending), (None, ODD_ROWS[7][1])]
