@@ -3,7 +3,7 @@
 The result is that of ``REPEAT.sub(r"\\1", text)``. Used that way, the pattern tries every length of phrase at every
 word, which takes minutes on a transcript that is one long line. A repeat is a stretch of tokens that equals itself
 shifted by some period, so all such stretches are found first, in array operations (Main and Lorentz, 1984), and the
-pattern runs only where it will match.
+pattern runs only where it will match. In a short text it is quicker to compare the tokens between equal ones.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ import numpy as np
 # The shortest phrase without a line feed that is followed by white space and by itself, once or more.
 REPEAT = re.compile(r"\b([^\n]+?)(?:\s+\1\b)+")
 
-# Up to this length, the pattern alone is quicker.
-SHORT_TEXT_CHARS = 400
+SHORT_TEXT_CHARS = 1_000
 
 _TOKEN = re.compile(r"(\w+|[^\w\s]+)")
 _WORD = re.compile(r"\w")
@@ -29,20 +28,29 @@ _ANCHORS_PER_STEP = 200_000
 
 def collapse(text: str) -> str:
     """Replace every repeat by its first copy, in one pass from left to right."""
-    if len(text) <= SHORT_TEXT_CHARS:
-        return REPEAT.sub(r"\1", text)
+    gaps = (gap.start() for gap in _WIDE_GAP.finditer(text) if REPEAT.match(text, gap.start(), gap.end() + 1))
+    phrases = _possible_starts(text) if len(text) <= SHORT_TEXT_CHARS else _repeat_starts(text)
     kept, done = [], 0
-    for start in sorted(set(_repeat_starts(text))):
-        if start >= done:
-            repeat = REPEAT.match(text, start)
+    for start in sorted({*gaps, *phrases}):
+        if start >= done and (repeat := REPEAT.match(text, start)):
             kept.append(text[done : repeat.end(1)])
             done = repeat.end()
     return "".join(kept) + text[done:]
 
 
+def _possible_starts(text: str) -> Iterator[int]:
+    """The offsets of the tokens from which some tokens come twice in a row, and of the white space before them."""
+    pieces = _TOKEN.split(text)
+    tokens, ends, later = pieces[1::2], list(accumulate(map(len, pieces))), {}
+    for first in reversed(range(len(tokens))):
+        copies = later.setdefault(tokens[first], [])
+        if copies and any(tokens[first:copy] == tokens[copy : 2 * copy - first] for copy in reversed(copies)):
+            yield from (ends[2 * first] - len(pieces[2 * first]), ends[2 * first])
+        copies.append(first)
+
+
 def _repeat_starts(text: str) -> Iterator[int]:
-    """Every offset at which the pattern matches. The text's pieces are by turns white space and tokens."""
-    yield from (gap.start() for gap in _WIDE_GAP.finditer(text) if REPEAT.match(text, gap.start(), gap.end() + 1))
+    """Every offset at which a phrase with a token repeats. The text's pieces are by turns white space and tokens."""
     pieces = _TOKEN.split(text)
     edges = [0, *accumulate(map(len, pieces))]
     is_inner = np.zeros(len(pieces), bool)

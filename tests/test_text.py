@@ -101,6 +101,13 @@ def test_collapse_equals_the_pattern_on_random_texts(as_for_long_texts):
         assert repeats.collapse(text) == brute_force.collapse(text), repr(text)
 
 
+def test_collapse_equals_the_pattern_on_short_texts():
+    chance, pieces = random.Random(2), ["a", "b", "ab", "é", "_", " ", " ", " ", "  ", "\n", "\t", ".", "!", "-"]
+    chants = ("".join(chance.choices(chance.sample(pieces, 5), k=chance.randrange(16))) for _ in range(30_000))
+    for text in [*random_texts(10_000, seed=2), *chants]:
+        assert repeats.collapse(text) == brute_force.collapse(text), repr(text)
+
+
 def test_collapse_equals_the_pattern_on_nearly_periodic_texts(as_for_long_texts):
     chance = random.Random(3)
     for _ in range(3_000):
