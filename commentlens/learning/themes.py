@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
 from commentlens.learning.hashing import vector_width
+from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import lookup_join
 from commentlens.session import side_by_side
 from commentlens.sources.sizes import task_count
@@ -49,7 +50,7 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
         width = vector_width(n_terms, MAX_BUCKETS)
         own_uses = uses.where(F.col("source_lang") == lang).withColumn("index", F.pmod(F.hash("term"), F.lit(width)))
         buckets = materialize(_buckets(own_uses, n_videos))
-        documents = materialize(_documents(own_uses, buckets, width))
+        documents = materialize(_documents(own_uses, buckets))
         lda = LDA(k=n_themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
         return _describe(lda.fit(documents), documents, own_uses, buckets).withColumn("source_lang", F.lit(lang))
 
@@ -58,13 +59,18 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
 
 
 def _buckets(uses: DataFrame, n_videos: int) -> DataFrame:
-    """Each bucket in use, with the inverse document frequency of its terms."""
-    return uses.groupBy("index").agg(F.expr(f"ln(({n_videos}L + 1) / count(DISTINCT video_id)) AS idf"))
+    """Each bucket in use, with the inverse document frequency of its terms and its ``feature`` number from 0.
+
+    Every task of every pass sends back a dense matrix of themes by features, so the empty buckets get no number.
+    """
+    used = uses.groupBy("index").agg(F.expr(f"ln(({n_videos}L + 1) / count(DISTINCT video_id)) AS idf"))
+    return with_position(used, ["index"], "feature").withColumn("feature", F.col("feature") - 1)
 
 
-def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
+def _documents(uses: DataFrame, buckets: DataFrame) -> DataFrame:
     """One sparse vector per video. Spark has no expression that builds one, but it reads them from JSON."""
-    sparse = f"struct(0 AS type, {width} AS size, entries.index AS indices, entries.amount AS values) AS vector"
+    width = buckets.count()
+    sparse = f"struct(0 AS type, {width} AS size, entries.feature AS indices, entries.amount AS values) AS vector"
     vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType([StructField("vector", VectorUDT())])).vector
     return (
         uses.groupBy("video_id", "index")
@@ -72,7 +78,7 @@ def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
         .join(F.broadcast(buckets), "index")
         .repartition(task_count(uses), "video_id")
         .groupBy("video_id")
-        .agg(F.expr("sort_array(collect_list(struct(index, idf * log2(1 + count) AS amount))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(feature, idf * log2(1 + count) AS amount))) AS entries"))
         .sortWithinPartitions("video_id")
         .select("video_id", vector.alias("features"))
     )
@@ -107,9 +113,9 @@ def _describe(model: LDAModel, documents: DataFrame, uses: DataFrame, buckets: D
 
 
 def _leading_buckets(model: LDAModel, buckets: DataFrame) -> DataFrame:
-    """Each theme's heaviest buckets among those in use. Like the model, these are bounded by ``MAX_BUCKETS``."""
-    used = buckets.select("index").toArrow()["index"].to_numpy()
-    weights = model.topicsMatrix().toArray()[used]
+    """Each theme's heaviest buckets. Like the model, these are bounded by ``MAX_BUCKETS``."""
+    used = np.sort(buckets.select("index").toArrow()["index"].to_numpy())
+    weights = model.topicsMatrix().toArray()
     best = np.argsort(-weights, axis=0)[:TERMS_PER_THEME]
     topics = np.broadcast_to(np.arange(weights.shape[1]), best.shape)
     columns = {"topic": topics, "index": used[best], "weight": (weights / weights.sum(axis=0))[best, topics]}
