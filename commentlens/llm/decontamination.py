@@ -37,7 +37,8 @@ def benchmark_matches(
        similarity of their shingle sets reaches ``min_similarity``. A shingle weighs by its inverse frequency among
        the items, so a template that many items share counts little; one that the item lacks weighs most.
 
-    A verbatim copy is always found. Only candidate passages are shuffled, never the documents' windows.
+    A verbatim copy is always found. Candidate passages are shuffled, never the documents' windows. Candidates for
+    items of over ``SHORT_ITEM_WORDS`` words take one more join with the documents.
 
     Texts that are null, empty or shorter than a shingle match nothing, whether documents or items; long ones are
     searched whole. Of equally similar passages the first counts. Rows that share an id, or lack one, count as one
@@ -50,7 +51,10 @@ def benchmark_matches(
         .selectExpr("*", "monotonically_increasing_id() AS item_no", f"{_width_for('size(words)')} AS width")
     )
     items_by_width = dict(items.groupBy("width").count().collect())
-    texts = texts_of(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    texts = texts_of(docs)
+    # Every column is copied several times per window, and only long items need the way back to a text.
+    if not items.where(F.size("words") > SHORT_ITEM_WORDS).isEmpty():
+        texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     candidates = materialize(_candidates(texts, items, sorted(items_by_width) or [1], radius, n_blocks))
     passages = _passages(candidates, texts)
     weighted = materialize(_weighted_items(items, shingle_words, sum(items_by_width.values())))
@@ -109,13 +113,14 @@ def _candidates(texts: DataFrame, items: DataFrame, widths: list[int], radius: i
         "item_no", "size(words) AS item_words", "start AS item_start", "width", "fingerprint AS known_fingerprint"
     )
     sizes = ", ".join(f"({width} AS width, {STRIDES[width]} AS stride)" for width in widths)
-    split = spread(texts).select("doc_id", "row_key", plain_words("text").alias("words")).withColumn("hashes", hashes)
+    keys = texts.drop("text").columns
+    split = spread(texts).select(*keys, plain_words("text").alias("words")).withColumn("hashes", hashes)
     windows = _windows(split.selectExpr("*", f"inline(array({sizes}))"), widths[-1])
     return (
         hamming_join(windows, materialize(known), radius, n_blocks)
         .withColumn("first_word", F.expr("greatest(least(start - item_start, size(words) - item_words), 0)"))
         .withColumn("passage", F.when(F.col("item_words") <= SHORT_ITEM_WORDS, F.array_join(_passage_words(), " ")))
-        .groupBy("doc_id", "row_key", "item_no", "item_words", "first_word", "passage")
+        .groupBy(*keys, "item_no", "item_words", "first_word", "passage")
         .agg(F.min("distance").alias("distance"))
     )
 
