@@ -1,6 +1,7 @@
 """Compare results with DuckDB's and with plain Python's."""
 
 import math
+import uuid
 from contextlib import contextmanager
 
 import duckdb
@@ -24,6 +25,22 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def finished_stages(spark):
+    """Gives a list that afterwards holds Spark's figures for each stage that ran within the block."""
+    context = spark.sparkContext._jsc.sc()
+    group, stages = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += [context.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+
+
 def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

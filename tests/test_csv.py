@@ -15,7 +15,7 @@ from commentlens.sources.csv_files import COMMENT_COLUMNS, WRITE_OPTIONS, Source
 from commentlens.sources.dataset import SCHEMAS
 from commentlens.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_rows, column_of, settings, table_rows
+from tests.helpers import assert_rows, column_of, finished_stages, settings, table_rows
 
 VALUES = ["", " ", "NA", "null", "a,b", 'say "hi"', '"', '""', "x\ny", "x\r\ny\r", "\\", "12", "-3.0", "1.2K", "9" * 19]
 
@@ -144,6 +144,20 @@ def test_the_rows_of_one_large_file_are_dealt_out_and_keep_their_order(spark, tm
         assert column_of(rows.orderBy("row_no"), "like_count") == list(range(2_000))
 
 
+def test_a_large_file_is_saved_once_and_only_its_broken_records_are_shuffled(spark, tmp_path):
+    chance = random.Random(2)
+    texts = [chance.randbytes(100).hex() + ("" if number % 50 else '\n\n"end"') for number in range(5_000)]
+    with open(tmp_path / "en.csv", "w", newline="") as file:
+        csv.writer(file).writerows([text] for text in ["text", *texts])
+    small = {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.execution.arrow.maxRecordsPerBatch": "53"}
+    with settings(spark, small), finished_stages(spark) as stages:
+        rows = read_sources(spark, [Source(f"{tmp_path}/en.csv", "en")], {"text": "string"}).collect()
+    assert sorted(row[:2] for row in rows) == list(enumerate(texts, 1))
+    size = (tmp_path / "en.csv").stat().st_size
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < size / 10
+    assert 0 < sum(stage.outputBytes() for stage in stages) < size
+
+
 @pytest.mark.parametrize("lenient", [False, True])
 def test_crlf_files_keep_their_quoted_line_breaks(spark, tmp_path, lenient):
     content = b'text,a.b,like_count,published_at\r\n"x\r\ny\nz",,1,now\r\n\r\nshort\r\nlast empty,,2,\r\n'
