@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from commentlens.functions.lists import distinct_entries
 from commentlens.functions.literals import sql_array, sql_in
 from commentlens.functions.text import letter_words, split_words
-from commentlens.operators.partitioning import lookup_join, reuse, spread, with_costly_column
+from commentlens.operators.partitioning import lookup_join, reuse, spread, spread_for_growth, with_costly_column
 from commentlens.operators.selection import top_k_per_group
 from commentlens.operators.sketches import frequent_items
 from commentlens.sources.workspace import materialize
 
+# Counting videos holds an entry per video and term, which takes about this many times the comments' stored size.
+_TERM_GROWTH = 16
+
 
 def corpus_vocabulary(normalized: DataFrame) -> DataFrame:
     """Every term of ``normalized_text`` per language, with its uses and the rows and videos that hold it."""
+    texts = spread_for_growth(normalized.select("source_lang", "video_id", "normalized_text"), _TERM_GROWTH)
     return (
-        with_costly_column(normalized, "terms", F.sort_array(split_words("normalized_text")))
+        with_costly_column(texts, "terms", F.sort_array(split_words("normalized_text")))
         .selectExpr("*", "posexplode(terms) AS (index, term)")
         .selectExpr("*", "NOT term <=> get(terms, index - 1) AS is_first_use")
         .groupBy("source_lang", "term")

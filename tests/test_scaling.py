@@ -11,9 +11,10 @@ from commentlens.operators.labeling import pack_batches
 from commentlens.operators.ordering import cumulative_counts, with_position
 from commentlens.operators.selection import limit_rows
 from commentlens.operators.topics import cooccurrence
+from commentlens.operators.vocabulary import corpus_vocabulary
 from commentlens.plans import corpus, exploration, labeling, replies, screening, topics
 from commentlens.sources.dataset import load
-from tests.helpers import assert_rows, column_of, final_plan, rows_of, settings
+from tests.helpers import assert_rows, column_of, final_plan, finished_stages, rows_of, settings
 
 
 @pytest.fixture
@@ -65,6 +66,20 @@ def test_a_very_long_list_is_paired_in_blocks(spark):
     assert sorted(map(tuple, pairs.collect())) == [(*pair, 2) for pair in combinations(names, 2)]
 
 
+def test_a_vocabulary_task_holds_no_more_terms_when_the_collection_grows(spark, tmp_path):
+    def terms_per_task(n_rows):
+        text = "concat('everywhere everywhere ', md5(string(id))) AS normalized_text"
+        rows = spark.range(n_rows, numPartitions=4).selectExpr("'en' AS source_lang", "string(id) AS video_id", text)
+        rows.write.parquet(path := f"{tmp_path}/{n_rows}")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), finished_stages(spark) as stages:
+            found = corpus_vocabulary(spark.read.parquet(path)).collect()
+        assert len(found) == n_rows + 1 and ("en", "everywhere", 2 * n_rows, n_rows, n_rows) in found
+        counting = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+        return counting.shuffleWriteRecords() / counting.numTasks()
+
+    assert terms_per_task(40_000) < 1.5 * terms_per_task(10_000)
+
+
 def test_only_small_inputs_are_dealt_out(spark, tiny_dir):
     comments = load(spark, tiny_dir, "raw_comments")
     assert partitioning.spread(comments).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
