@@ -31,7 +31,7 @@ def result_of(spark, request, finished_runs):
 
     def result(name, folder):
         if folder not in finished_runs:
-            cases = [item for item in request.session.items if item.originalname == request.node.originalname]
+            cases = [item for item in request.session.items if item.function is request.function]
             names = dict.fromkeys(case.callspec.params["name"] for case in cases)
             with ThreadPoolExecutor(4) as pool:
                 finished_runs[folder] = {other: pool.submit(run, other, folder) for other in names}
