@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from commentlens.functions.text import split_words
+from commentlens.learning import lda
 from commentlens.learning.hashing import vector_width
 from commentlens.operators.ordering import with_position
 from commentlens.operators.partitioning import lookup_join
@@ -50,9 +49,11 @@ def discover_themes(normalized: DataFrame, n_themes: int = 20, passes: int = 10,
         width = vector_width(n_terms, MAX_BUCKETS)
         own_uses = uses.where(F.col("source_lang") == lang).withColumn("index", F.pmod(F.hash("term"), F.lit(width)))
         buckets = materialize(_buckets(own_uses, n_videos))
-        documents = materialize(_documents(own_uses, buckets))
-        lda = LDA(k=n_themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
-        return _describe(lda.fit(documents), documents, own_uses, buckets).withColumn("source_lang", F.lit(lang))
+        n_features = buckets.count()
+        documents = materialize(_documents(own_uses, buckets, n_features))
+        model = lda.fit(documents, "video_id", n_features, n_themes, passes, seed)
+        mixtures = lda.mixtures(model, documents, "video_id")
+        return _describe(model, mixtures, own_uses, buckets).withColumn("source_lang", F.lit(lang))
 
     themes = side_by_side(model_language, sorted(sizes))
     return union_sources([normalized.sparkSession.createDataFrame([], THEME_SCHEMA).limit(0), *themes])
@@ -67,16 +68,16 @@ def _buckets(uses: DataFrame, n_videos: int) -> DataFrame:
     return with_position(used, ["index"], "feature").withColumn("feature", F.col("feature") - 1)
 
 
-def _documents(uses: DataFrame, buckets: DataFrame) -> DataFrame:
+def _documents(uses: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     """One sparse vector per video. Spark has no expression that builds one, but it reads them from JSON."""
-    width = buckets.count()
     sparse = f"struct(0 AS type, {width} AS size, entries.feature AS indices, entries.amount AS values) AS vector"
     vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType([StructField("vector", VectorUDT())])).vector
     return (
-        uses.groupBy("video_id", "index")
+        uses.select("video_id", "index", "count")
+        .repartition(task_count(uses), "video_id")
+        .groupBy("video_id", "index")
         .agg(F.sum("count").alias("count"))
         .join(F.broadcast(buckets), "index")
-        .repartition(task_count(uses), "video_id")
         .groupBy("video_id")
         .agg(F.expr("sort_array(collect_list(struct(feature, idf * log2(1 + count) AS amount))) AS entries"))
         .sortWithinPartitions("video_id")
@@ -84,10 +85,8 @@ def _documents(uses: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
-def _describe(model: LDAModel, documents: DataFrame, uses: DataFrame, buckets: DataFrame) -> DataFrame:
+def _describe(model: lda.TopicModel, mixtures: DataFrame, uses: DataFrame, buckets: DataFrame) -> DataFrame:
     """A theme's leading bucket is named by whichever of its terms the theme's own videos use most."""
-    mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-    mixtures = materialize(model.transform(documents).select("video_id", mixture))
     leading = uses.join(F.broadcast(_leading_buckets(model, buckets)), "index")
     terms = (
         lookup_join(leading, mixtures, "video_id", "term", "inner")
@@ -112,10 +111,10 @@ def _describe(model: LDAModel, documents: DataFrame, uses: DataFrame, buckets: D
     )
 
 
-def _leading_buckets(model: LDAModel, buckets: DataFrame) -> DataFrame:
+def _leading_buckets(model: lda.TopicModel, buckets: DataFrame) -> DataFrame:
     """Each theme's heaviest buckets. Like the model, these are bounded by ``MAX_BUCKETS``."""
     used = np.sort(buckets.select("index").toArrow()["index"].to_numpy())
-    weights = model.topicsMatrix().toArray()
+    weights = model.weights.T
     best = np.argsort(-weights, axis=0)[:TERMS_PER_THEME]
     topics = np.broadcast_to(np.arange(weights.shape[1]), best.shape)
     columns = {"topic": topics, "index": used[best], "weight": (weights / weights.sum(axis=0))[best, topics]}

@@ -2,17 +2,21 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from commentlens.learning import classifiers, themes
+from commentlens.learning import classifiers, lda, themes
 from commentlens.learning.text_classifier import TextClassifier, naive_bayes
 from commentlens.operators.language import keep_language
 from commentlens.plans import learning
 from commentlens.plans.common_sql import CURRENT_LABELS, verdicts
 from commentlens.plans.inputs import normalized_comments
 from commentlens.sources.dataset import load, load_guide
+from commentlens.sources.workspace import materialize
 from tests.helpers import column_of, rows_of, sql_rows, table_rows
 
 
@@ -153,6 +157,34 @@ def test_planted_themes_are_found(spark):
     assert len({subject for theme in subjects if len(theme) == 1 for subject in theme}) >= 9
 
 
+@pytest.mark.parametrize("n_documents", [1, 120])
+def test_topics_learned_in_blocks_are_those_of_spark_ml(spark, n_documents):
+    chance = random.Random(3)
+    used = [chance.sample(range(300), chance.choice([1, 5, 40, 300])) for _ in range(n_documents)]
+    vectors = [Vectors.sparse(300, {feature: chance.uniform(0.1, 9) for feature in own}) for own in used]
+    documents = materialize(spark.createDataFrame(list(enumerate(vectors)), ["id", "features"]))
+    expected = LDA(k=5, maxIter=4, seed=7, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01).fit(documents)
+
+    model = lda.fit(documents, "id", n_features=300, n_topics=5, passes=4, seed=7)
+    assert model.weights.T == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-7)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray(), rel=1e-7)
+    mixtures = column_of(lda.mixtures(model, documents, "id").orderBy("id"), "mixture")
+    shares = column_of(expected.transform(documents).orderBy("id"), "topicDistribution")
+    assert np.array(mixtures) == pytest.approx(np.array(shares), rel=1e-7)
+
+
+def test_a_long_document_settles_where_single_steps_lead_with_far_fewer_of_them(monkeypatch):
+    chance, prior, length = np.random.default_rng(0), np.full(20, 0.05), 16_000
+    affinities, amounts = chance.gamma(100, 0.01, (length, 20)), chance.uniform(10, 40, length)
+    start, steps, digamma = chance.gamma(100, 0.01, (1, 20)), [], lda._digamma
+    monkeypatch.setattr(lda, "_digamma", lambda weights: steps.append(1) or digamma(weights))
+    found = lda._settle(np.array([length]), np.arange(length), amounts, affinities, prior, start)
+    n_with_leaps = len(steps)
+    expected, _ = lda._refine(start, affinities.T[None].copy(), amounts[None], prior)
+    assert found == pytest.approx(expected, rel=1e-6)
+    assert 3 * n_with_leaps < len(steps) - n_with_leaps
+
+
 def test_themes_cover_both_languages(spark, sample_dir):
     found = learning.discover_discussion_themes(spark, sample_dir).collect()
     assert sorted(theme[:2] for theme in found) == [(lang, no) for lang in ("en", "pt") for no in range(1, 21)]
