@@ -6,9 +6,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from commentlens.models.offline import StoredReplies
 from commentlens.operators import partitioning
 from commentlens.operators.labeling import pack_batches
 from commentlens.operators.ordering import cumulative_counts, with_position
+from commentlens.operators.screening import screen_comments
 from commentlens.operators.selection import limit_rows
 from commentlens.operators.topics import cooccurrence
 from commentlens.operators.vocabulary import corpus_vocabulary
@@ -80,6 +82,22 @@ def test_a_vocabulary_task_holds_no_more_terms_when_the_collection_grows(spark,
     assert terms_per_task(40_000) < 1.5 * terms_per_task(10_000)
 
 
+def test_a_screening_task_sorts_no_more_comments_when_the_collection_grows(spark, tmp_path, at_scale):
+    def comments_per_task(n_rows):
+        # The comments and replies are made up for the test.
+        ids = spark.range(n_rows).selectExpr("id AS row_no", "md5(string(id)) AS comment_id")
+        ids.selectExpr("comment_id", "'Spam: yes' AS reply").write.parquet(path := f"{tmp_path}/{n_rows}")
+        comments, replies = ids.withColumn("text", F.lit("one two three four")), spark.read.parquet(path)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            screened = screen_comments(comments, StoredReplies(replies))
+            with finished_stages(spark) as stages:
+                assert column_of(screened, "is_spam") == [True] * n_rows
+        assert sum(stage.shuffleWriteRecords() for stage in stages) == 2 * n_rows
+        return n_rows / max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks()
+
+    assert comments_per_task(20_000) < 1.5 * comments_per_task(5_000)
+
+
 def test_only_small_inputs_are_dealt_out(spark, tiny_dir):
     comments = load(spark, tiny_dir, "raw_comments")
     assert partitioning.spread(comments).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
