@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_TEXTS_PER_STEP = 1_000
+# Words and their hashes take over ten times the memory of their text.
+_BYTES_PER_STEP = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -18,8 +20,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     Words are separated by ASCII white space, with A-Z in lower case. A text with fewer words than a shingle has them
     all as its one shingle, and a text without words has none.
     """
-    for first in range(0, len(texts), _TEXTS_PER_STEP):
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(first, _TEXTS_PER_STEP).fill_null("")))
+    for step in _steps(texts):
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(step.fill_null("")))
         words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
         numbered = words.flatten().cast(pa.large_binary()).dictionary_encode()
         vocabulary = numbered.dictionary.to_numpy(zero_copy_only=False)
@@ -63,6 +65,14 @@ class MinHasher:
         return _mix(self.signature(shingles) + self._bin_starts).reshape(self._shape).sum(axis=1).view(np.int64)
 
 
+def _steps(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``_BYTES_PER_STEP`` together; a longer one stays whole."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    firsts = np.flatnonzero(np.diff(starts // _BYTES_PER_STEP, prepend=-1)).tolist()
+    return (texts[first:stop] for first, stop in pairwise([*firsts, len(texts)]))
+
+
 def _hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive values that depends on their order."""
     runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)

@@ -11,11 +11,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import only_ids, texts_of, with_group_figures, without_ids
+from commentlens.llm.corpus import only_ids, prepare_workers, texts_of, with_group_figures, without_ids
 from commentlens.llm.minhash import MinHasher, shingle_sets
 from commentlens.operators.graphs import connected_components
 from commentlens.operators.partitioning import ROWS_PER_SALT, lookup_join, spread
-from commentlens.sources.workspace import materialize, ship_library
+from commentlens.sources.workspace import materialize
 
 
 def near_duplicate_groups(
@@ -40,7 +40,7 @@ def near_duplicate_groups(
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("The threshold must be from 1 to 100 per cent, and a shingle must have a word.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread(texts_of(docs).where("doc_id IS NOT NULL"))
     sketches = materialize(_per_document(texts, shingle_words, MinHasher(n_bands, band_size).buckets))
     sets = (

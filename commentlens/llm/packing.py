@@ -11,10 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import texts_of, with_global_start
+from commentlens.llm.corpus import prepare_workers, texts_of, with_global_start
 from commentlens.llm.tokenization import Vocabulary, encoder_for, packed_ids
 from commentlens.operators.partitioning import spread
-from commentlens.sources.workspace import materialize, ship_library
+from commentlens.sources.workspace import materialize
 
 SEQUENCES_PER_BLOCK = 32
 
@@ -46,7 +46,7 @@ def pack_sequences(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encode = partial(_encode_blocks, vocabulary, end_id, SEQUENCES_PER_BLOCK * sequence_length)
     blocks = with_global_start(materialize(spread(texts_of(docs)).mapInArrow(encode, _BLOCKS), **_SMALL_PAGES))
     full = blocks.mapInArrow(partial(_cut_blocks, sequence_length, True), _WINDOWS)

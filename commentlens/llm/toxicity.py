@@ -8,7 +8,7 @@ is one word, and training first finds the windows that explain the labels.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -17,9 +17,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.llm.corpus import plain_words, texts_of
+from commentlens.llm.corpus import plain_words, prepare_workers, texts_of
 from commentlens.operators.partitioning import spread, with_costly_column
-from commentlens.sources.workspace import materialize, ship_library
+from commentlens.sources.workspace import materialize
 
 MAX_EXAMPLES = 100_000
 DICTIONARY_WINDOWS = 10_000
@@ -35,6 +35,7 @@ _FRAME_OVERHEAD = 15
 _TRAINED_BYTES = 2_048
 _MIN_TRAINING_WINDOWS = 200
 _WINDOWS_PER_CALL = 20_000
+_CACHE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -60,17 +61,25 @@ class ToxicityModel:
     def margin(self, words: Column) -> Column:
         """The mean squared margin of a document's strongest windows; ordinary and missing ones count as 0.
 
-        Squaring keeps the chance resemblances that any long text has far below one clearly toxic word.
+        Squaring keeps the chance resemblances that any long text has far below one clearly toxic word. A task remembers
+        the margins of the first ``_CACHE_BYTES`` of words that it meets, which hold the common ones.
         """
 
         @F.arrow_udf("double")
-        def compression_margin(documents: pa.Array) -> pa.Array:
-            numbered = documents.flatten().dictionary_encode()
-            margins, indexes = self.window_margins(numbered.dictionary.to_pylist()), numbered.indices.to_numpy()
-            strongest = np.zeros((len(documents), STRONGEST_WINDOWS))
-            for row, own in zip(strongest, np.split(indexes, np.cumsum(documents.value_lengths().to_numpy()))):
-                row[: len(own)] = np.sort(margins[own])[-STRONGEST_WINDOWS:]
-            return pa.array(np.square(strongest.clip(0)).mean(axis=1))
+        def compression_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known, known_margins = pa.array([], pa.large_string()), np.zeros(0)
+            for documents in batches:
+                # Words are numbered as they first occur, so the known ones keep their places.
+                numbered = pa.concat_arrays([known, documents.flatten().cast(known.type)]).dictionary_encode()
+                margins = np.append(known_margins, self.window_margins(numbered.dictionary[len(known) :].to_pylist()))
+                indexes = numbered.indices.to_numpy()[len(known) :]
+                if numbered.dictionary.nbytes <= _CACHE_BYTES:
+                    known, known_margins = numbered.dictionary, margins
+                strongest = np.zeros((len(documents), STRONGEST_WINDOWS))
+                for row, own in zip(strongest, np.split(indexes, np.cumsum(documents.value_lengths().to_numpy()))):
+                    row[: len(own)] = np.sort(margins[own])[-STRONGEST_WINDOWS:]
+                pa.default_memory_pool().release_unused()
+                yield pa.array(np.square(strongest.clip(0)).mean(axis=1))
 
         return compression_margin(words)
 
@@ -92,7 +101,7 @@ def train_toxicity(
     """
     if max_examples < 1 or dictionary_windows < 1:
         raise ValueError("Training needs room for at least one example and one window per dictionary.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = texts_of(docs)
     chosen = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
@@ -122,14 +131,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     empty or without words has the lowest margin. Equal texts get equal scores, repeated rows all stay, and an empty
     table stays empty. Other columns pass through, except that the two new ones replace any of the same name.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     scored = spread(docs).withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows that ``score_toxicity`` would not flag, with their columns unchanged."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = spread(docs).select(F.struct("*").alias("row"))
     return with_costly_column(rows, "score", model.score("row.text")).where(F.col("score") < threshold).select("row.*")
 
